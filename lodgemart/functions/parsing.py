@@ -14,9 +14,11 @@ NUMBER_FORMAT = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_JSON_FRACTION = r"-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?(?=\s*+[,}])"
-_UP_TO_NEXT_FRACTION = (
-    rf'\G((?:[^":]++|{_JSON_STRING}|:(?!\s*+{_JSON_FRACTION}))*+:\s*+)({_JSON_FRACTION})'
+# The value of a field, if it is a JSON number other than a plain whole one.
+_JSON_NUMBER = r"(?![0-9]++\s*+[,}])-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+_FIELD_NUMBER = rf"{_JSON_NUMBER}(?=\s*+[,}}])"
+_UP_TO_NEXT_NUMBER = (
+    rf'\G((?:[^":]++|{_JSON_STRING}|:(?!\s*+{_FIELD_NUMBER}))*+:\s*+)({_FIELD_NUMBER})'
 )
 
 
@@ -42,11 +44,11 @@ def json_object(text: Column) -> Column:
     """The top-level fields of one strict JSON object as a map of texts; null for anything else.
 
     A map, unlike a struct, tells an omitted field from a null one. Two habits of ``from_json``
-    need working around. It reads a fraction as a double, which loses digits, so fractions are
+    need working around. It respells numbers and loses digits of fractions, so numbers are
     quoted first. And it ignores whatever follows the first value, so the text is parsed as the
     head of an array that has to end in a marker derived from the text itself.
     """
-    quoted = F.regexp_replace(text, _UP_TO_NEXT_FRACTION, '$1"$2"')
+    quoted = F.regexp_replace(text, _UP_TO_NEXT_NUMBER, '$1"$2"')
     marker = F.xxhash64(text).cast("string")
     framed = F.concat(F.lit("["), quoted, F.lit(',{"end":"'), marker, F.lit('"}]'))
     parsed = F.array(F.from_json(framed, "array<map<string,string>>", _STRICT_JSON))
