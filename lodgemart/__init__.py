@@ -9,6 +9,7 @@ from lodgemart.operators.cascade import Deletion, cascade_delete
 from lodgemart.operators.conform import conform, fill_defaults
 from lodgemart.operators.inserts import append_batch
 from lodgemart.operators.rules import ChangeRefused
+from lodgemart.plans.reports.read_model import create_views
 from lodgemart.session import build_session
 from lodgemart.sources.store import Store
 from lodgemart.sources.tables import SchemaMismatch, Tables, load_tables
@@ -23,6 +24,7 @@ __all__ = [
     "build_session",
     "cascade_delete",
     "conform",
+    "create_views",
     "fill_defaults",
     "load_tables",
     "mark_booked",

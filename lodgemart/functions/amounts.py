@@ -30,5 +30,7 @@ def rounded_ratio(total: Column | str, count: Column | str, result_type: str) ->
     ``avg`` would not do: it keeps six places of a decimal, which rounds twice, and turns
     integers into doubles, which misplaces exact halves.
     """
-    exact = F.try_divide(_column(total).cast("decimal(22,2)"), _column(count).cast("bigint"))
-    return F.round(exact, 2).cast(result_type)
+    total, count = _column(total), F.nullif(_column(count).cast("bigint"), F.lit(0))
+    half = F.when(total < 0, -count).otherwise(count)
+    hundredths = F.call_function("div", total * 200 + half, count * 2)
+    return (hundredths * F.expr("0.01")).cast(result_type)

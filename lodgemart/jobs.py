@@ -16,6 +16,7 @@ from lodgemart.plans.deletes.purges import (
     cascade_delete_bookings,
     cascade_delete_catalog,
     cascade_delete_users,
+    cascade_feed_deletes,
     delete_blockers,
 )
 from lodgemart.plans.estimates.sketches import (
@@ -50,6 +51,7 @@ from lodgemart.plans.listings.prices import nearby_price_comparison, relisting_p
 from lodgemart.plans.listings.ratings import rating_at_booking_time
 from lodgemart.plans.loading.availability import mark_listings_booked
 from lodgemart.plans.loading.exchange import export_import_csv
+from lodgemart.plans.loading.increment import load_increment
 from lodgemart.plans.loading.layout import write_table_layout
 from lodgemart.plans.loading.marketplace import load_and_report, load_marketplace
 from lodgemart.plans.loading.yearly import partition_bookings_by_year
@@ -123,6 +125,7 @@ __all__ = [
     "write_table_layout",
     "load_marketplace",
     "load_and_report",
+    "load_increment",
     "partition_bookings_by_year",
     "ingest_booking_feed",
     "append_booking_batches",
@@ -130,6 +133,7 @@ __all__ = [
     "apply_defaults",
     "merge_booking_changes",
     "cascade_delete_bookings",
+    "cascade_feed_deletes",
     "delete_blockers",
     "cascade_delete_users",
     "cascade_delete_catalog",

@@ -272,11 +272,12 @@ TABLES = {
 }
 
 # Admins are not stored on their own: they are the users who have an ``admin_role``.
+ADMIN_COLUMNS = ("admin_role", "access_level")
 ADMIN = Table(
     "admin",
     (
         Field("user_id", ID, parent="users", cascade=True),
-        Field("role", TEXT, required=True, max_length=50),
+        Field("role", TEXT, max_length=50),
         Field("access_level", INT, at_least=1, at_most=5),
     ),
 )

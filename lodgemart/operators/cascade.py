@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgemart.model import ADMIN, RELATIONS, Field, Table
-from lodgemart.operators.joins import flag_matches, lookup, union_all
+from lodgemart.operators.joins import lookup, union_all
 from lodgemart.operators.rules import ChangeRefused, row_key
 from lodgemart.sources.scratch import staged
-from lodgemart.sources.tables import Tables
+from lodgemart.sources.tables import Tables, with_admins
 
 
 class Deletion:
@@ -74,7 +74,7 @@ class Deletion:
     def remaining(self) -> dict[str, DataFrame]:
         """What is left of each stored table that the delete reaches, copies once."""
         if self.name == ADMIN.name:
-            return {"users": self._users_without_doomed_roles()}
+            return {"users": with_admins(self.tables["users"], self._unselected())}
         left = {self.name: self._unselected()}
         for child, field in self._references(cascade=True):
             if child is not ADMIN:
@@ -88,11 +88,6 @@ class Deletion:
         key = RELATIONS[self.name].key
         return lookup(self.tables.once(self.name), self.doomed[self.name], key, "left_anti")
 
-    def _users_without_doomed_roles(self) -> DataFrame:
-        users = flag_matches(self.tables["users"], self.doomed[ADMIN.name].drop("root"), "_doomed")
-        kept = {c: F.when(~F.col("_doomed"), F.col(c)) for c in ("admin_role", "access_level")}
-        return users.withColumns(kept).drop("_doomed")
-
 
 def cascade_delete(tables: Tables, name: str, keys: DataFrame) -> Tables:
     """The tables without the rows that ``keys`` name and all rows that cascade from them.

@@ -7,12 +7,18 @@ first in line for all their items wins, and whoever wants an item of a winner lo
 
 from __future__ import annotations
 
+from collections import defaultdict
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgemart.operators.joins import lookup, union_all
+from lodgemart.session import send_with_tasks
 from lodgemart.sources.scratch import staged
 
+send_with_tasks(__name__)
+
 # A chain of rivals takes one wave per two links. Once no more contested claims than this are
 # left, one task walks through them in order instead.
 MAX_CLAIMS_PER_TASK = 1_000_000
@@ -36,7 +42,7 @@ def losing_claimants(
         losers.append(lost)
         undecided = _contested(lookup(undecided, waiting.subtract(lost), "claimant", "left_semi"))
     if claims_left:
-        losers.append(_serve_in_order(undecided))
+        losers.append(staged(undecided.groupBy().applyInPandas(_serve_in_order, "claimant bigint")))
     return union_all(losers).toDF(claimant)
 
 
@@ -45,14 +51,14 @@ def _contested(claims: DataFrame) -> DataFrame:
     return staged(lookup(claims, wanted_twice, "item", "left_semi"))
 
 
-def _serve_in_order(claims: DataFrame) -> DataFrame:
-    def serve(queue):
-        taken, losers = set(), []
-        for claimant, items in queue.groupby("claimant")["item"].agg(set).items():
-            if taken.isdisjoint(items):
-                taken.update(items)
-            else:
-                losers.append(claimant)
-        return queue.loc[queue["claimant"].isin(losers), ["claimant"]].drop_duplicates()
-
-    return staged(claims.groupBy().applyInPandas(serve, "claimant bigint"))
+def _serve_in_order(claims: pd.DataFrame) -> pd.DataFrame:
+    wishes = defaultdict(set)
+    for claimant, item in zip(claims["claimant"].tolist(), claims["item"].tolist()):
+        wishes[claimant].add(item)
+    taken, losers = set(), []
+    for claimant in sorted(wishes):
+        if taken.isdisjoint(wishes[claimant]):
+            taken.update(wishes[claimant])
+        else:
+            losers.append(claimant)
+    return pd.DataFrame({"claimant": losers}, dtype="int64")

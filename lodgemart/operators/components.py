@@ -2,12 +2,14 @@
 
 Each step gives the nodes fresh hashed priorities and merges every node into the best one it can
 see, which shrinks any graph, long chains included, by a constant factor (Łącki, Mirrokni and
-Włodarczyk, 2018). A task follows all the links of its partition, not just one hop, so the closer
-the graph comes to fitting few partitions, the faster it collapses.
+Włodarczyk, 2018). A task follows all the links of its partition, not just one hop, so the fewer
+partitions the graph fills, the faster it collapses.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
 from itertools import count
 
 import numpy as np
@@ -16,10 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgemart.operators.joins import lookup
+from lodgemart.session import send_with_tasks
 from lodgemart.sources.scratch import staged
 
-# A task holds no more links than this in memory at a time.
-LINKS_PER_CHUNK = 4_000_000
+send_with_tasks(__name__)
+
+# A task works on about this many links at a time, however large its partition.
+LINKS_PER_CHUNK = 2_000_000
 
 
 def connected_components(links: DataFrame, links_per_chunk: int = LINKS_PER_CHUNK) -> DataFrame:
@@ -31,8 +36,8 @@ def connected_components(links: DataFrame, links_per_chunk: int = LINKS_PER_CHUN
     for step in count():
         leaders = staged(_leaders(links, step, links_per_chunk))
         merges.append(leaders)
-        links = _relabel(_relabel(links, "a", leaders), "b", leaders)
-        links = staged(links.where("a != b").selectExpr("least(a, b) a", "greatest(a, b) b").distinct())
+        between = _relabel(_relabel(links, "a", leaders), "b", leaders).where("a != b")
+        links = staged(between.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
         if links.isEmpty():
             break
     groups = merges.pop()
@@ -50,39 +55,42 @@ def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
 
 def _leaders(links: DataFrame, step: int, links_per_chunk: int) -> DataFrame:
     """Each ``node`` and the best-priority ``leader`` that some task finds it connected to."""
-
-    def contract(batches):
-        a, b, a_priority, b_priority = (c.to_numpy() for c in pa.Table.from_batches(batches).columns)
-        nodes, seen_at, ends = np.unique(np.append(a, b), return_index=True, return_inverse=True)
-        by_priority = np.argsort(np.append(a_priority, b_priority)[seen_at])
-        nodes, ends = nodes[by_priority], np.argsort(by_priority)[ends].reshape(2, -1)
-        root = np.arange(len(nodes))
-        while ends.size:
-            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-            while (root[root] != root).any():
-                root = root[root]
-            ends = root[ends]
-            ends = ends[:, ends[0] != ends[1]]
-        return pa.record_batch({"node": nodes, "leader": nodes[root]})
-
-    def contract_partition(batches):
-        chunk, size = [], 0
-        for batch in batches:
-            for start in range(0, batch.num_rows, links_per_chunk):
-                chunk.append(batch.slice(start, links_per_chunk))
-                size += chunk[-1].num_rows
-                if size >= links_per_chunk:
-                    yield contract(chunk)
-                    chunk, size = [], 0
-        if chunk:
-            yield contract(chunk)
-
     return (
         links.selectExpr("stack(2, a, b, b, a) AS (a, b)")
         # Rebalancing keeps a node's links together, unless it has too many for one task.
         .hint("rebalance", "a")
-        .selectExpr("a", "b", f"xxhash64(a, {step})", f"xxhash64(b, {step})")
-        .mapInArrow(contract_partition, "node bigint, leader bigint")
+        .selectExpr("*", *(f"xxhash64({end}, {step}) AS {end}_priority" for end in "ab"))
+        .mapInArrow(partial(_leaders_by_chunk, links_per_chunk), "node bigint, leader bigint")
         .groupBy("node")
         .agg(F.expr(f"min_by(leader, xxhash64(leader, {step})) AS leader"))
     )
+
+
+def _leaders_by_chunk(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    chunk, held = [], 0
+    for batch in batches:
+        for start in range(0, batch.num_rows, size):
+            chunk.append(batch.slice(start, size))
+            held += chunk[-1].num_rows
+            if held >= size:
+                yield _local_leaders(pa.Table.from_batches(chunk))
+                chunk, held = [], 0
+    if chunk:
+        yield _local_leaders(pa.Table.from_batches(chunk))
+
+
+def _local_leaders(links: pa.Table) -> pa.RecordBatch:
+    """A vectorised union-find. Nodes are numbered by priority, so the lowest number leads."""
+    ids = np.append(links["a"], links["b"])
+    priorities = np.append(links["a_priority"], links["b_priority"])
+    nodes, first_seen, ends = np.unique(ids, return_index=True, return_inverse=True)
+    by_priority = np.argsort(priorities[first_seen])
+    nodes, ends = nodes[by_priority], np.argsort(by_priority)[ends].reshape(2, -1)
+    root = np.arange(len(nodes))
+    while ends.size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while (root[root] != root).any():
+            root = root[root]
+        ends = root[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    return pa.record_batch({"node": nodes, "leader": nodes[root]})

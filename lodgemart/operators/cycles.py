@@ -8,6 +8,8 @@ A piece that has become small enough for one task is finished there with Tarjan'
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from itertools import count
 
 import pandas as pd
@@ -15,8 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgemart.operators.joins import lookup, union_all
+from lodgemart.session import send_with_tasks
 from lodgemart.sources.scratch import staged
 
+send_with_tasks(__name__)
+
 MAX_ARROWS_PER_TASK = 500_000
 
 
@@ -32,19 +37,21 @@ def strong_components(
     for step in count():
         arrows = staged(_without_dead_ends(arrows))
         large = arrows.groupBy("piece").count().where(F.col("count") > max_arrows_per_task)
-        found.append(_within_pieces(lookup(arrows, large, "piece", "left_anti")))
+        small = lookup(arrows, large, "piece", "left_anti").groupBy("piece")
+        found.append(small.applyInPandas(_tarjan, "node bigint, component bigint, size bigint"))
         if large.isEmpty():
             return union_all(found)
-        components, arrows = _split(lookup(arrows, large, "piece", "left_semi"), step)
+        components, arrows = _split(staged(lookup(arrows, large, "piece", "left_semi")), step)
         found.append(components)
 
 
 def _without_dead_ends(arrows: DataFrame) -> DataFrame:
     """Keep the arrows between nodes that have both an arrow in and an arrow out."""
-    ends = arrows.selectExpr("stack(2, tail, 1, head, 2) AS (node, side)")
-    through = ends.groupBy("node").agg(F.bit_or("side").alias("sides")).where("sides = 3")
+    ends = arrows.selectExpr("stack(2, tail, true, head, false) AS (node, leaves)")
+    nodes = ends.groupBy("node").agg(F.expr("min(leaves) != max(leaves) AS passable"))
     for end in ("tail", "head"):
-        arrows = lookup(arrows, through.selectExpr(f"node AS {end}"), end, "left_semi")
+        passable = nodes.where("passable").selectExpr(f"node AS {end}")
+        arrows = lookup(arrows, passable, end, "left_semi")
     return arrows
 
 
@@ -54,13 +61,15 @@ def _split(arrows: DataFrame, step: int) -> tuple[DataFrame, DataFrame]:
     downstream = _best_source(arrows.select("head", "tail"), step).toDF("node", "downstream")
     labels = upstream.join(downstream, "node")
 
-    settled = labels.where("upstream = downstream")
+    is_settled = F.col("upstream") == F.col("downstream")
+    settled, unsettled = labels.where(is_settled), labels.where(~is_settled)
     sets = settled.groupBy("upstream").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
     components = lookup(settled, sets.where("size > 1"), "upstream")
 
-    pieces = labels.where("upstream != downstream").selectExpr("node", "xxhash64(upstream, downstream)")
+    # Two pieces that get the same hash are merely worked on together.
+    pieces = unsettled.select("node", F.xxhash64("upstream", "downstream"))
     arrows = lookup(arrows.drop("piece"), pieces.toDF("tail", "piece"), "tail")
     arrows = lookup(arrows, pieces.toDF("head", "piece"), ["head", "piece"])
     return components.select("node", "component", "size"), arrows
@@ -72,49 +81,45 @@ def _best_source(arrows: DataFrame, step: int) -> DataFrame:
     A node also listens to its current best source, so news crosses long paths in leaps.
     """
     arrows = arrows.toDF("speaker", "node")
-    best = staged(arrows.selectExpr("stack(2, node, node, speaker, speaker) AS (node, best)").distinct())
+    nodes = arrows.selectExpr("stack(2, node, speaker) AS node").distinct()
+    best = staged(nodes.withColumn("best", F.col("node")))
+    best_heard = F.expr(f"min_by(best, xxhash64(best, {step})) AS best")
     while True:
         listening = arrows.unionByName(best.toDF("node", "speaker"))
         heard = lookup(listening, best.toDF("speaker", "best"), "speaker").drop("speaker")
-        update = staged(
-            union_all([heard, best.withColumn("before", F.col("best"))])
-            .groupBy("node")
-            .agg(F.expr(f"min_by(best, xxhash64(best, {step})) AS best"), F.max("before").alias("before"))
-        )
+        by_node = union_all([heard, best.withColumn("before", F.col("best"))]).groupBy("node")
+        update = staged(by_node.agg(best_heard, F.max("before").alias("before")))
         best = update.drop("before")
         if update.where("best != before").isEmpty():
             return best
 
 
-def _within_pieces(arrows: DataFrame) -> DataFrame:
-    def tarjan(piece):
-        heads = {}
-        for tail, head in zip(piece["tail"].tolist(), piece["head"].tolist()):
-            heads.setdefault(tail, []).append(head)
-        low, stack, members = {}, [], []
-
-        def enter(node):
-            low[node] = len(stack)
-            stack.append(node)
-            return node, low[node], iter(heads.get(node, ()))
-
-        for start in heads:
-            path = [] if start in low else [enter(start)]
-            while path:
-                node, depth, successors = path[-1]
-                unseen = next((head for head in successors if head not in low), None)
-                if unseen is not None:
-                    path.append(enter(unseen))
-                    continue
-                path.pop()
-                low[node] = min([depth, *(low[head] for head in heads.get(node, ()))])
-                if low[node] == depth:
-                    component, stack[depth:] = stack[depth:], []
-                    low.update(dict.fromkeys(component, float("inf")))
-                    if len(component) > 1:
-                        label = min(component), len(component)
-                        members.extend((member, *label) for member in component)
-        return pd.DataFrame(members, columns=["node", "component", "size"], dtype="int64")
-
-    by_piece = arrows.groupBy("piece")
-    return by_piece.applyInPandas(tarjan, "node bigint, component bigint, size bigint")
+def _tarjan(piece: pd.DataFrame) -> pd.DataFrame:
+    """The components of one piece, without recursion, so that paths may have any length."""
+    heads = defaultdict(list)
+    for tail, head in zip(piece["tail"].tolist(), piece["head"].tolist()):
+        heads[tail].append(head)
+    # ``low`` is the lowest place on the stack that a node reaches, or infinity once it is placed.
+    low, stack, members = {}, [], []
+
+    def enter(node):
+        low[node] = len(stack)
+        stack.append(node)
+        return node, low[node], iter(heads[node])
+
+    for start in list(heads):
+        path = [] if start in low else [enter(start)]
+        while path:
+            node, place, successors = path[-1]
+            unseen = next((head for head in successors if head not in low), None)
+            if unseen is not None:
+                path.append(enter(unseen))
+                continue
+            path.pop()
+            low[node] = min([place, *(low[head] for head in heads[node])])
+            if low[node] == place:
+                component, stack[place:] = stack[place:], []
+                low.update(dict.fromkeys(component, math.inf))
+                lowest, size = min(component), len(component)
+                members.extend((member, lowest, size) for member in component if size > 1)
+    return pd.DataFrame(members, columns=["node", "component", "size"], dtype="int64")

@@ -11,10 +11,10 @@ from lodgemart.functions.filters import present
 from lodgemart.model import ADMIN, BOOKING, RELATIONS, Table
 from lodgemart.operators.availability import mark_booked
 from lodgemart.operators.conform import conform, fill_defaults
-from lodgemart.operators.joins import lookup, union_all
+from lodgemart.operators.joins import lookup, lookup_group, union_all
 from lodgemart.operators.rules import ChangeRefused, Fault, faulty_rows, violations
 from lodgemart.sources.scratch import staged
-from lodgemart.sources.tables import Tables
+from lodgemart.sources.tables import Tables, with_admins
 
 
 def append_batch(
@@ -38,12 +38,12 @@ def append_batch(
     ChangeRefused.raise_if_any(
         f"insert into {name}", union_all(violations(found, table) for found in faulty).distinct()
     )
+    extended = tables[name].unionByName(batch)
     if table is ADMIN:
-        return tables.replace(users=_grant_admin_roles(tables["users"], batch))
-    changed = {name: tables[name].unionByName(batch)}
+        return tables.replace(users=with_admins(tables["users"], extended))
     if table is BOOKING:
-        changed["listing"] = mark_booked(tables["listing"], batch)
-    return tables.replace(**changed)
+        return tables.replace(booking=extended, listing=mark_booked(tables["listing"], batch))
+    return tables.replace(**{name: extended})
 
 
 def _key_conflicts(batch: DataFrame, table: Table, tables: Tables) -> list[DataFrame]:
@@ -54,13 +54,6 @@ def _key_conflicts(batch: DataFrame, table: Table, tables: Tables) -> list[DataF
     conflicts = [doubled.withColumn("faults", repeated), taken.withColumn("faults", repeated)]
     for column in table.unique_columns:
         values = tables[table.name].where(present(column)).select(column).distinct()
-        clashing = lookup(batch, values, column, "left_semi")
+        clashing = lookup_group(batch, values, column, "left_semi")
         conflicts.append(clashing.withColumn("faults", F.lit(f"{Fault.CLASHING}:{column}")))
     return conflicts
-
-
-def _grant_admin_roles(users: DataFrame, admins: DataFrame) -> DataFrame:
-    granted = users.join(admins.toDF("user_id", "_role", "_level"), "user_id", "left")
-    level = F.when(present("_role"), F.col("_level")).otherwise(F.col("access_level"))
-    changes = {"admin_role": F.coalesce("_role", "admin_role"), "access_level": level}
-    return granted.withColumns(changes).select(*users.columns)

@@ -1,4 +1,11 @@
-"""Joins and unions."""
+"""Joins in which one key of the larger side may be very frequent, and unions.
+
+Spark broadcasts the smaller side while its size allows. Beyond that, adaptive execution splits the
+partition of a hot key, but only if both sides come straight out of a shuffle and nothing after
+the join relies on its partitioning. A plain join next to an aggregation on the same key meets
+neither condition. These joins match on an equivalent expression of the key instead of the key
+itself, so they get a shuffle of their own and can always be split.
+"""
 
 from __future__ import annotations
 
@@ -8,30 +15,30 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+Keys = str | Sequence[str]
+
+
+def lookup(rows: DataFrame, per_id: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
+    """Join ``rows`` to a side with few rows per integer id. A null id matches nothing."""
+    return _join(rows, per_id, on, how, "~{} = ~{}")
+
 
-def lookup(
-    rows: DataFrame, per_key: DataFrame, on: str | Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join ``rows``, in which one key may be very frequent, to a side with few rows per key.
+def lookup_group(rows: DataFrame, per_group: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
+    """Join ``rows`` to a side with few rows per group. As in a grouping, null matches null."""
+    return _join(rows, per_group, on, how, "{} <=> {}")
 
-    Spark broadcasts ``per_key`` while its size allows. Beyond that, adaptive execution splits the
-    partition of a hot key, but only if both sides come straight out of a shuffle and nothing
-    after the join relies on its partitioning. A plain join next to an aggregation on the same key
-    meets neither condition. A null-safe join hashes other expressions than an aggregation does,
-    so it meets both.
 
-    A null key matches a null key. The keys of the marketplace's tables are never null.
-    """
-    keys = [on] if isinstance(on, str) else list(on)
-    theirs = {key: f"_their_{key}" for key in keys}
-    matches = F.expr(" AND ".join(f"{key} <=> {their}" for key, their in theirs.items()))
-    return rows.join(per_key.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
+def _join(rows: DataFrame, other: DataFrame, on: Keys, how: str, test: str) -> DataFrame:
+    theirs = {key: f"_their_{key}" for key in ([on] if isinstance(on, str) else on)}
+    matches = F.expr(" AND ".join(test.format(*names) for names in theirs.items()))
+    joined = rows.join(other.withColumnsRenamed(theirs), matches, how)
+    return joined if how in ("left_semi", "left_anti") else joined.drop(*theirs.values())
 
 
-def flag_matches(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
-    """Add a boolean column: whether the row's values occur in ``keys``, which has no repeats."""
-    found = lookup(rows, keys.withColumn(flag, F.lit(True)), keys.columns, "left")
-    return found.withColumn(flag, F.col(flag).isNotNull())
+def flag_matches(rows: DataFrame, ids: DataFrame, flag: str) -> DataFrame:
+    """Add a boolean column: whether the row's ids occur in ``ids``, which has no repeats."""
+    found = lookup(rows, ids.selectExpr("*", f"true AS {flag}"), ids.columns, "left")
+    return found.withColumn(flag, F.expr(f"{flag} IS NOT NULL"))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

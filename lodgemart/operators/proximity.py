@@ -15,7 +15,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgemart.operators.joins import lookup, union_all
+from lodgemart.operators.joins import lookup_group, union_all
+from lodgemart.session import shuffle_partitions
 from lodgemart.sources.scratch import checkpointed
 
 EARTH_RADIUS_KM = 6371.0
@@ -29,11 +30,11 @@ CROWD = 256
 
 
 class Neighbourhoods(NamedTuple):
-    """Every point within range of a probe, exactly once, in ``pairs`` or through ``blocks``.
+    """Every point within range of a point, exactly once, in ``pairs`` or through ``blocks``.
 
-    ``pairs`` are probes with one point as the struct ``other``. ``blocks`` are probes with a
-    ``block`` wholly in range, its ``block_size``, and ``at_home`` if the probe lies in it.
-    ``members`` are the points of each ``block``. The last two are None if no cell is crowded.
+    ``pairs`` are points with one neighbour as the struct ``other``. ``blocks`` are points with a
+    ``block`` that is wholly in range, and ``at_home`` if they lie in it themselves. ``members``
+    are the points of each ``block``. The last two are None if no cell is crowded.
     """
 
     pairs: DataFrame
@@ -59,37 +60,57 @@ def huddle() -> Column:
     return _cell(RANGE_LEVEL - 1)
 
 
-def neighbourhoods(probes: DataFrame, points: DataFrame, crowd: int = CROWD) -> Neighbourhoods:
-    """Find the ``points`` within range of each probe. Both are read often, so checkpoint them."""
-    # A probe is a small row that causes much work, so its bytes say little about parallelism.
-    tasks = int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    reach = {f"{a}_low": F.col(a) - RANGE for a in AXES} | {f"{a}_high": F.col(a) + RANGE for a in AXES}
-    searching, unplaced = probes.repartition(tasks, *probes.columns).withColumns(reach), points
+def bounding_box() -> list[Column]:
+    """Aggregates: ``x_low``, ``x_high`` and so on."""
+    return [F.expr(f"min({axis}) AS {axis}_low") for axis in AXES] + [
+        F.expr(f"max({axis}) AS {axis}_high") for axis in AXES
+    ]
+
+
+def in_range(gap: str) -> Column:
+    """Whether a distance is in range, given SQL for its extent along the axis ``{0}``."""
+    squares = " + ".join(f"({gap}) * ({gap})".format(axis) for axis in AXES)
+    return F.expr(f"{squares} <= {RANGE**2}")
+
+
+def seen_by_scouts(scouts: DataFrame, points: DataFrame) -> DataFrame:
+    """Each scout with each point in range as ``other``.
+
+    A huddle may hold only a bounded number of scouts. Then a bounded number sees any one point,
+    and the result grows with the points and not with their square.
+    """
+    visits = _cells_in_range(_spread(scouts), LEVELS[0]).select(*scouts.columns, "cell")
+    return _meet(visits, points.withColumn("cell", _cell(LEVELS[0])))
+
+
+def neighbourhoods(points: DataFrame, crowd: int = CROWD) -> Neighbourhoods:
+    """Find the points in range of each point. They are read often, so checkpoint them first."""
+    searching, unplaced = _spread(points), points
     calls, residents, blocks, members = [], [], [], []
     for level in LEVELS:
-        visits = _cells_in_box(searching, level).select(*probes.columns, "cell")
+        visits = _cells_in_range(searching, level).select(*points.columns, "cell")
         placed = unplaced.withColumn("cell", _cell(level))
         crowded = checkpointed(_crowded_cells(placed, level, crowd))
         if crowded.isEmpty():
             calls.append(visits)
             residents.append(placed)
             break
-        calls.append(lookup(visits, crowded, "cell", "left_anti"))
-        residents.append(lookup(placed, crowded, "cell", "left_anti"))
-        members.append(lookup(placed, crowded, "cell").select(*points.columns, "block"))
-
-        met = lookup(visits, crowded, "cell")
-        touches = _in_range("greatest({0}_low - {0}, {0} - {0}_high, 0)")
-        covers = _in_range("greatest({0} - {0}_low, {0}_high - {0})")
+        calls.append(lookup_group(visits, crowded, "cell", "left_anti"))
+        residents.append(lookup_group(placed, crowded, "cell", "left_anti"))
+        in_crowds = lookup_group(points.withColumn("cell", _cell(level)), crowded, "cell")
+        members.append(in_crowds.select(*points.columns, "block"))
+
+        met = lookup_group(visits, crowded, "cell")
+        touches = in_range("greatest({0}_low - {0}, {0} - {0}_high, 0)")
+        covers = in_range("greatest({0} - {0}_low, {0}_high - {0})")
         at_home = (F.col("cell") == _cell(level)).alias("at_home")
-        blocks.append(met.where(covers).select(*probes.columns, "block", "block_size", at_home))
+        blocks.append(met.where(covers).select(*points.columns, "block", at_home))
         searching = met.where(touches & ~covers)
         # Points on one spot are in or out of range together, so their cell is never divided.
-        divisible = crowded.where(" OR ".join(f"{a}_low < {a}_high" for a in AXES))
-        unplaced = lookup(points.withColumn("cell", _cell(level)), divisible, "cell", "left_semi")
+        is_divisible = " OR ".join(f"{axis}_low < {axis}_high" for axis in AXES)
+        unplaced = in_crowds.where(is_divisible).select(*points.columns)
 
-    others = union_all(residents).select("cell", F.struct(*points.columns).alias("other"))
-    pairs = lookup(union_all(calls), others, "cell").where(_in_range("{0} - other.{0}")).drop("cell")
+    pairs = _meet(union_all(calls), union_all(residents))
     if not blocks:
         return Neighbourhoods(pairs, None, None)
     return Neighbourhoods(pairs, union_all(blocks), union_all(members))
@@ -100,26 +121,32 @@ def _cell(level: int, index: str = "shiftright({0}, {level})") -> Column:
     return F.expr(f"struct({level} AS level, {indices})")
 
 
-def _in_range(gap: str) -> Column:
-    """Whether the distance whose extent along an axis is the SQL template ``gap`` is in range."""
-    squares = " + ".join(f"({gap}) * ({gap})".format(axis) for axis in AXES)
-    return F.expr(f"{squares} <= {RANGE**2}")
+def _spread(probes: DataFrame) -> DataFrame:
+    """A probe is a small row that causes much work, so its bytes say little about parallelism."""
+    return probes.repartition(shuffle_partitions(probes.sparkSession), *probes.columns)
+
+
+def _cells_in_range(probes: DataFrame, level: int) -> DataFrame:
+    """Each probe with every ``cell`` in its range; below the top level, within the parent's box."""
+    for axis in AXES:
+        low, high = f"{axis} - {RANGE}", f"{axis} + {RANGE}"
+        if level != LEVELS[0]:
+            low, high = f"greatest({low}, {axis}_low)", f"least({high}, {axis}_high)"
+        indices = f"sequence(shiftright({low}, {level}), shiftright({high}, {level}))"
+        probes = probes.selectExpr("*", f"explode({indices}) AS {axis}_index")
+    corner = f"shiftleft({{0}}_index, {level})"
+    gap = f"greatest({corner} - {{0}}, {{0}} - {corner} - {2**level - 1}, 0)"
+    return probes.where(in_range(gap)).withColumn("cell", _cell(level, "{0}_index"))
 
 
 def _crowded_cells(placed: DataFrame, level: int, crowd: int) -> DataFrame:
     """The crowded cells, each with a ``block`` number and the box that its points span."""
-    box = [F.expr(f"min({a}) AS {a}_low") for a in AXES] + [F.expr(f"max({a}) AS {a}_high") for a in AXES]
-    cells = placed.groupBy("cell").agg(F.count("*").alias("block_size"), *box)
+    cells = placed.groupBy("cell").agg(F.count("*").alias("size"), *bounding_box())
     number = F.monotonically_increasing_id() * (LEVELS[0] + 1) + level
-    return cells.where(F.col("block_size") > crowd).withColumn("block", number)
+    return cells.where(F.col("size") > crowd).drop("size").withColumn("block", number)
 
 
-def _cells_in_box(probes: DataFrame, level: int) -> DataFrame:
-    """Each probe with every ``cell`` that lies in its box and comes within its range."""
-    for a in AXES:
-        first = f"shiftright(greatest({a}_low, {a} - {RANGE}), {level})"
-        last = f"shiftright(least({a}_high, {a} + {RANGE}), {level})"
-        probes = probes.withColumn(f"{a}_index", F.expr(f"explode(sequence({first}, {last}))"))
-    corner = f"shiftleft({{0}}_index, {level})"
-    gap = f"greatest({corner} - {{0}}, {{0}} - {corner} - {2**level - 1}, 0)"
-    return probes.where(_in_range(gap)).withColumn("cell", _cell(level, "{0}_index"))
+def _meet(visits: DataFrame, residents: DataFrame) -> DataFrame:
+    other = F.struct(*(column for column in residents.columns if column != "cell"))
+    met = lookup_group(visits, residents.select("cell", other.alias("other")), "cell")
+    return met.where(in_range("{0} - other.{0}")).drop("cell")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgemart.operators.scans import group_sum, ordered_scan, running_sum
+from lodgemart.session import shuffle_partitions
 
 NUMBERS_PER_ARRAY = 100_000
 
@@ -41,7 +42,7 @@ def count_up(rows: DataFrame, limit: str, number: str) -> DataFrame:
 
     A large count is first broken into blocks, which are spread over the cluster.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     starts = F.expr(f"explode(sequence(1L, {limit}, {NUMBERS_PER_ARRAY}))")
     blocks = rows.withColumn("_start", starts).repartition(partitions, *rows.columns, "_start")
     numbers = F.expr(f"explode(sequence(_start, least({limit}, _start + {NUMBERS_PER_ARRAY - 1})))")

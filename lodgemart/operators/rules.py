@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgemart.model import Table
-from lodgemart.operators.joins import flag_matches
+from lodgemart.operators.joins import lookup, lookup_group
 from lodgemart.sources.tables import Tables
 
 
@@ -67,7 +67,7 @@ def _tests(table: Table) -> Iterator[tuple[Fault, str, str]]:
         if field.max_length:
             yield Fault.TOO_LONG, name, f"length(rtrim({name})) > {field.max_length}"
         if field.parent:
-            yield Fault.ORPHAN, name, f"{name} IS NOT NULL AND NOT _known_{name}"
+            yield Fault.ORPHAN, name, f"{name} IS NOT NULL AND _known_{name} IS NULL"
         if field.unique:
             yield Fault.CLASHING, name, f"_shared_{name}"
     for name, condition in table.row_checks:
@@ -99,15 +99,12 @@ def with_faults(
     tested = rows.withColumn("_own", F.expr(_fault_list(table, ROW_FAULTS & set(kinds))))
     if Fault.CLASHING in kinds:
         for column in table.unique_columns:
-            # Joining on a struct keeps this join apart from a reference on the same column:
-            # adaptive execution cannot split two joins that share one shuffle.
-            shared = _shared_values(rows, table, column).select(F.struct(column).alias("_value"))
-            tested = tested.withColumn("_value", F.struct(column))
-            tested = flag_matches(tested, shared, f"_shared_{column}")
+            tested = lookup_group(tested, _shared_values(rows, table, column), column, "left")
     if Fault.ORPHAN in kinds:
         for field in table.references:
             known = parents.keys(field.parent, field.name)
-            tested = flag_matches(tested, known, f"_known_{field.name}")
+            known = known.selectExpr("*", f"true AS _known_{field.name}")
+            tested = lookup(tested, known, field.name, "left")
     others = _fault_list(table, set(kinds) - ROW_FAULTS)
     return tested.select(*rows.columns, F.expr(f"concat_ws(',', _own, {others}) AS faults"))
 
@@ -147,6 +144,6 @@ def row_key(table: Table) -> Column:
 
 def _shared_values(rows: DataFrame, table: Table, column: str) -> DataFrame:
     """The non-null values of a column that rows with different keys have in common."""
-    (key,) = table.key
+    (key,), flag = table.key, f"_shared_{column}"
     by_value = rows.where(F.col(column).isNotNull()).groupBy(column)
-    return by_value.agg((F.min(key) != F.max(key)).alias("shared")).where("shared")
+    return by_value.agg((F.min(key) != F.max(key)).alias(flag)).where(flag)

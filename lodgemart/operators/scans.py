@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lodgemart.functions.amounts import or_zero
-from lodgemart.operators.joins import lookup
+from lodgemart.operators.joins import lookup_group
+from lodgemart.session import shuffle_partitions
 
 CUTS_PER_PARTITION = 4
 # The cuts and the carried values are broadcast; this bounds both.
@@ -110,7 +111,7 @@ def ordered_scan(
     scanned = sliced.withColumns(
         {f"_own_{name}": measure.within(own_slice) for name, measure in measures.items()}
     )
-    return lookup(scanned, F.broadcast(carried), [*by, "_slice"], "left").select(
+    return lookup_group(scanned, F.broadcast(carried), [*by, "_slice"], "left").select(
         *rows.columns,
         *(
             measure.combine(F.col(f"_own_{name}"), F.col(f"_carried_{name}")).alias(name)
@@ -121,8 +122,7 @@ def ordered_scan(
 
 def _sliced(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Number each row's slice: how many of its group's cuts lie at or before it."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    draws = min(CUTS_PER_PARTITION * partitions - 1, MAX_CUTS)
+    draws = min(CUTS_PER_PARTITION * shuffle_partitions(rows.sparkSession) - 1, MAX_CUTS)
     columns = [*by, *order]
     lot = F.xxhash64(*columns, *(F.isnull(column) for column in columns))
     cuts = (
@@ -134,7 +134,7 @@ def _sliced(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFra
         .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
     )
     if by:
-        sliced = lookup(rows, F.broadcast(cuts), by, "left")
+        sliced = lookup_group(rows, F.broadcast(cuts), by, "left")
     else:
         sliced = rows.withColumn("_cuts", cuts.scalar())
     sliced = sliced.withColumns(

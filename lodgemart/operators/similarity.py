@@ -16,12 +16,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgemart.operators.joins import lookup, union_all
+from lodgemart.operators.joins import lookup_group, union_all
 from lodgemart.operators.ranking import count_up, top_per_group
 from lodgemart.operators.scans import ordered_scan, row_number
+from lodgemart.session import send_with_tasks, shuffle_partitions
 from lodgemart.sources.scratch import checkpointed
 
-HASHES_PER_SIGNATURE = 8
+send_with_tasks(__name__)
+
+# Eight MinHash values, one byte of each. Sets that agree on many of them sort close together.
+SIGNATURE = " | ".join(
+    f"shiftleft(array_min(transform(items, item -> xxhash64(item, ordering, {n}))) & 255, {8 * n})"
+    for n in range(8)
+)
 
 
 @dataclass(frozen=True)
@@ -47,22 +54,17 @@ class SimilarSets:
         if large.isEmpty():
             matches = self._compare(kept, "group")
         else:
-            exact = self._compare(lookup(kept, large, "group", "left_anti"), "group")
-            matches = exact.union(self._search_large(lookup(kept, large, "group")))
+            exact = self._compare(lookup_group(kept, large, "group", "left_anti"), "group")
+            matches = exact.union(self._search_large(lookup_group(kept, large, "group")))
         shared = kept.select("id", *twins).join(matches, "id").drop("id")
-        return lookup(sets, shared, twins).select("id", "match", "similarity")
+        return lookup_group(sets, shared, twins).select("id", "match", "similarity")
 
     def _blocks_needed(self, sets: DataFrame, name: str) -> DataFrame:
         return sets.groupBy("group").agg(F.ceil(F.count("*") / self.block_size).alias(name))
 
     def _search_large(self, sets: DataFrame) -> DataFrame:
-        bytes_of_signature = (
-            f"shiftleft(array_min(transform(items, i -> xxhash64(i, ordering, {n}))) & 255, {8 * n})"
-            for n in range(HASHES_PER_SIGNATURE)
-        )
-        signed = sets.selectExpr("*", f"explode(sequence(1, {self.orders})) AS ordering").selectExpr(
-            "*", f"{' | '.join(bytes_of_signature)} AS signature", "xxhash64(items) AS content"
-        )
+        copies = sets.selectExpr("*", f"explode(sequence(1, {self.orders})) AS ordering")
+        signed = copies.selectExpr("*", f"{SIGNATURE} AS signature", "xxhash64(items) AS content")
         placed = ordered_scan(
             checkpointed(signed),
             by=["group", "ordering"],
@@ -79,10 +81,11 @@ class SimilarSets:
     def _search_everywhere(self, askers: DataFrame, sets: DataFrame) -> DataFrame:
         """Compare the askers, a party of one block's size at a time, with each block of sets."""
         parties = self._blocks_needed(askers, "parties")
-        questions = count_up(lookup(askers, parties, "group"), "blocks", "block").withColumns(
+        askers, sets = (lookup_group(side, parties, "group") for side in (askers, sets))
+        questions = count_up(askers, "blocks", "block").withColumns(
             {"party": F.expr("1 + pmod(xxhash64(id), parties)"), "offers": F.lit(False)}
         )
-        answers = count_up(lookup(sets, parties, "group"), "parties", "party").withColumns(
+        answers = count_up(sets, "parties", "party").withColumns(
             {"block": F.expr("1 + pmod(xxhash64(id), blocks)"), "asks": F.lit(False)}
         )
         return self._best(self._compare(questions.unionByName(answers), "group", "party", "block"))
@@ -92,36 +95,38 @@ class SimilarSets:
         return top_per_group(matches.distinct(), ["id"], best_first, self.k, "rank")
 
     def _compare(self, sets: DataFrame, *block: str) -> DataFrame:
-        """Within each block, the best sets that ``offers`` marks for each one that ``asks``."""
         k, threshold = self.k, self.threshold
-
-        def best_in_block(table):
-            table = table.sort_by("id")
-            ids, owners, asks, offers = (
-                table[name].to_numpy() for name in ("id", "owner", "asks", "offers")
-            )
-            items = table["items"].combine_chunks()
-            sizes = items.value_lengths().to_numpy()
-            vocabulary, codes = np.unique(items.flatten().to_numpy(), return_inverse=True)
-            has = np.zeros((len(ids), len(vocabulary)), np.float32)
-            has[np.repeat(np.arange(len(ids)), sizes), codes] = 1
-            common = has[asks] @ has[offers].T
-            similarity = common / (sizes[asks, None] + sizes[offers] - common)
-            similarity[owners[asks, None] == owners[offers]] = -1
-            rows, wanted = np.arange(asks.sum()), min(k, offers.sum())
-            picks, scores = np.zeros((wanted, len(rows)), int), np.zeros((wanted, len(rows)))
-            for turn in range(wanted):
-                picks[turn] = similarity.argmax(axis=1)
-                scores[turn] = similarity[rows, picks[turn]]
-                similarity[rows, picks[turn]] = -1
-            good = scores >= threshold
-            found = [ids[asks][good.nonzero()[1]], ids[offers][picks[good]], scores[good]]
-            return pa.table(found, names=["id", "match", "similarity"])
-
-        tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         return (
             sets.select(*block, "id", "owner", "items", "asks", "offers")
-            .repartition(tasks, *block)
+            .repartition(shuffle_partitions(sets.sparkSession), *block)
             .groupBy(*block)
-            .applyInArrow(best_in_block, "id bigint, match bigint, similarity double")
+            .applyInArrow(
+                lambda rows: _best_in_block(rows, k, threshold),
+                "id bigint, match bigint, similarity double",
+            )
         )
+
+
+def _best_in_block(block: pa.Table, k: int, threshold: float) -> pa.Table:
+    """For each set that ``asks``, its best matches among those that the block ``offers``."""
+    block = block.sort_by("id")
+    ids, owners, asks, offers = (block[c].to_numpy() for c in ("id", "owner", "asks", "offers"))
+    items = block["items"].combine_chunks()
+    sizes = items.value_lengths().to_numpy()
+    vocabulary, codes = np.unique(items.flatten().to_numpy(), return_inverse=True)
+    has = np.zeros((len(ids), len(vocabulary)), np.float32)
+    has[np.repeat(np.arange(len(ids)), sizes), codes] = 1
+
+    common = has[asks] @ has[offers].T
+    similarity = common / (sizes[asks, None] + sizes[offers] - common)
+    similarity[owners[asks, None] == owners[offers]] = -1
+
+    askers, turns = np.arange(asks.sum()), min(k, offers.sum())
+    picks, scores = np.zeros((turns, len(askers)), int), np.zeros((turns, len(askers)))
+    for turn in range(turns):
+        picks[turn] = similarity.argmax(axis=1)
+        scores[turn] = similarity[askers, picks[turn]]
+        similarity[askers, picks[turn]] = -1
+    good = scores >= threshold
+    found = [ids[asks][good.nonzero()[1]], ids[offers][picks[good]], scores[good]]
+    return pa.table(found, names=["id", "match", "similarity"])

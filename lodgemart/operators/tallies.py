@@ -32,3 +32,20 @@ def tally(
 def tallied() -> Column:
     """The measure that counts a frame's rows."""
     return F.count("_tallied")
+
+
+def count_events(
+    events: Mapping[str, Mapping[str, DataFrame]], label: str, **labelled: DataFrame
+) -> DataFrame:
+    """One row per name in ``events``, and one column for the row count of each of its frames.
+
+    The rows of a ``labelled`` frame are counted under the name in their own ``label`` column.
+    """
+    frames = {
+        name: union_all(rows.selectExpr(f"'{event}' AS _event") for event, rows in found.items())
+        for name, found in events.items()
+    }
+    shared = [rows.selectExpr(label, f"'{event}' AS _event") for event, rows in labelled.items()]
+    columns = [*next(iter(events.values())), *labelled]
+    counts = {event: F.expr(f"count_if(_event = '{event}')") for event in columns}
+    return tally(frames, label, *shared, **counts)

@@ -15,7 +15,7 @@ from lodgemart.functions.calendar import AS_OF, stay_nights
 from lodgemart.functions.filters import is_confirmed, is_earning, is_stay, present
 from lodgemart.operators.availability import BOOKED
 from lodgemart.operators.dimensions import property_by_listing
-from lodgemart.operators.joins import lookup
+from lodgemart.operators.joins import lookup, lookup_group
 from lodgemart.sources.tables import Source, open_tables
 
 
@@ -60,8 +60,8 @@ def overlapping_stays(spark: SparkSession, source: Source) -> DataFrame:
     at_departure = calendar.selectExpr(
         "listing_id", "day AS check_out_date", "arrived - arriving AS arrived", "shared"
     )
-    stays = lookup(stays, at_arrival, ["listing_id", "check_in_date"])
-    stays = lookup(stays, at_departure, ["listing_id", "check_out_date"])
+    stays = lookup_group(stays, at_arrival, ["listing_id", "check_in_date"])
+    stays = lookup_group(stays, at_departure, ["listing_id", "check_out_date"])
     return stays.selectExpr(
         "booking_id",
         "listing_id",
@@ -97,7 +97,7 @@ def review_consistency_audit(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     firsts = tables["review"].groupBy("booking_id").agg(F.min("review_id").alias("first_review"))
     bookings = (
-        tables.once("booking", "guest_id", "listing_id", "booking_status", "check_out_date")
+        tables.by_key("booking", "guest_id", "listing_id", "booking_status", "check_out_date")
         .withColumnsRenamed({"guest_id": "booked_by", "listing_id": "booked_listing"})
         .join(firsts, "booking_id")
     )

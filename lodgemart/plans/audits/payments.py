@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lodgemart.functions.amounts import TOTAL, or_zero
 from lodgemart.functions.calendar import seconds_between
 from lodgemart.functions.filters import is_collected, is_earning, is_failed, present
-from lodgemart.operators.joins import lookup
+from lodgemart.operators.joins import lookup, lookup_group
 from lodgemart.operators.ranking import exact_median
 from lodgemart.operators.scans import ordered_scan, previous
 from lodgemart.sources.scratch import checkpointed
@@ -30,9 +30,8 @@ def payment_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
             F.sum(F.when(is_collected(), F.col("amount"))).alias("paid"),
         )
     )
-    due = F.when(is_earning(), F.col("total_amount")).otherwise(0)
-    # Dropping copies by grouping on the key alone leaves the bookings partitioned for the join.
-    dues = tables["booking"].groupBy("booking_id").agg(F.max(due).cast(TOTAL).alias("due"))
+    due = F.when(is_earning(), F.col("total_amount")).otherwise(0).alias("due")
+    dues = tables["booking"].select("booking_id", due).dropDuplicates(["booking_id"])
     balance = (F.col("due") - or_zero("paid")).cast(TOTAL)
     outcome = (
         F.when(F.isnull("booked"), "no_booking")
@@ -48,7 +47,7 @@ def payment_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
             "booking_id",
             or_zero("payment_count").alias("payment_count"),
             or_zero("paid").alias("paid"),
-            "due",
+            F.col("due").cast(TOTAL),
             balance.alias("balance"),
             outcome.alias("outcome"),
         )
@@ -105,6 +104,6 @@ def payment_retry_recovery(spark: SparkSession, source: Source) -> DataFrame:
         F.count("*").alias("failed_bookings"), F.count("wait").alias("recovered_bookings")
     )
     medians = exact_median(waits, ["payment_method"], "wait")
-    return lookup(counts, medians, "payment_method", "left").select(
+    return lookup_group(counts, medians, "payment_method", "left").select(
         *counts.columns, F.col("median").cast("double").alias("median_wait_seconds")
     )

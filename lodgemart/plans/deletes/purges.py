@@ -16,7 +16,8 @@ from lodgemart.model import TABLES
 from lodgemart.operators.cascade import Deletion
 from lodgemart.operators.joins import flag_matches, union_all
 from lodgemart.operators.tallies import tally
-from lodgemart.sources.scratch import checkpointed
+from lodgemart.plans.feed.lines import is_operation
+from lodgemart.sources.scratch import checkpointed, staged
 from lodgemart.sources.store import Store
 from lodgemart.sources.tables import Source, Tables, open_tables
 
@@ -37,7 +38,24 @@ def cascade_delete_bookings(
     Returns, for each of the four tables, the rows removed and left and the sum of the keys left.
     """
     deletion = Deletion(open_tables(spark, source), "booking", F.col("check_out_date") < before)
-    with Store(spark, out).transaction() as purge:
+    return _purge(deletion, Store(spark, out))
+
+
+def cascade_feed_deletes(spark: SparkSession, source: Source, out: str | None = None) -> DataFrame:
+    """Remove the landed bookings that the feed deletes, and everything that hangs on them.
+
+    Merging the feed changes the booking table alone and would leave payments, reviews and
+    cancellations as orphans. They go even if the feed later inserts the id again, since they
+    belong to the deleted booking. Returns the same account as the purge of old bookings.
+    """
+    tables = open_tables(spark, source)
+    named = tables["booking_feed"].where(is_operation("delete")).select("booking_id").distinct()
+    deleted = tables.keys("booking").join(named, "booking_id", "left_semi")
+    return _purge(Deletion(tables, "booking", staged(deleted)), Store(spark, out))
+
+
+def _purge(deletion: Deletion, store: Store) -> DataFrame:
+    with store.transaction() as purge:
         purge.replace_all(deletion.remaining())
 
     def fates(name: str) -> DataFrame:

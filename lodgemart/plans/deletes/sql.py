@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
-_OLD_BOOKINGS = "(SELECT booking_id FROM booking WHERE check_out_date < '2023-01-01')"
 
-CASCADE_DELETE_BOOKINGS = " UNION ALL ".join(
-    f"""SELECT '{table}' AS table_name, count(*) FILTER (gone) AS rows_removed,
-               count(*) FILTER (NOT gone) AS rows_left,
-               coalesce(sum({table}_id) FILTER (NOT gone), 0)::DECIMAL(38,0) AS key_sum
-        FROM (SELECT DISTINCT {table}_id, (booking_id IN {_OLD_BOOKINGS}) IS TRUE AS gone
-              FROM {table})"""
-    for table in ("booking", "payment", "review", "cancellation")
+def _purge(doomed: str) -> str:
+    bookings = f"(SELECT booking_id FROM booking WHERE {doomed})"
+    return " UNION ALL ".join(
+        f"""SELECT '{table}' AS table_name, count(*) FILTER (gone) AS rows_removed,
+                   count(*) FILTER (NOT gone) AS rows_left,
+                   coalesce(sum({table}_id) FILTER (NOT gone), 0)::DECIMAL(38,0) AS key_sum
+            FROM (SELECT DISTINCT {table}_id, (booking_id IN {bookings}) IS TRUE AS gone
+                  FROM {table})"""
+        for table in ("booking", "payment", "review", "cancellation")
+    )
+
+
+CASCADE_DELETE_BOOKINGS = _purge("check_out_date < '2023-01-01'")
+
+CASCADE_FEED_DELETES = _purge(
+    "booking_id IN (SELECT booking_id FROM booking_feed WHERE operation = 'delete')"
 )
 
 _BLOCKING = " UNION ALL ".join(

@@ -39,7 +39,7 @@ def merge_booking_changes(spark: SparkSession, source: Source, out: str | None =
     with Store(spark, out).transaction() as merge:
         lines = merge.stage(screen_lines(tables.once("booking_feed")))
         changes = net_changes(line_effects(lines))
-        merged = apply_changes(tables.once("booking"), changes, "full")
+        merged = apply_changes(tables.by_key("booking"), changes, "full")
         merge.replace_all(
             {
                 "booking": merged.where("NOT gone").drop("gone"),

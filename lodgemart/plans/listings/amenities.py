@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from lodgemart.functions.filters import is_available, is_priced, present
 from lodgemart.operators.dimensions import PLACE, amenity_names, with_property
-from lodgemart.operators.joins import lookup
+from lodgemart.operators.joins import lookup_group
 from lodgemart.operators.ranking import exact_median
+from lodgemart.session import shuffle_partitions
 from lodgemart.sources.scratch import checkpointed
 from lodgemart.sources.tables import Source, open_tables
 
@@ -25,7 +26,7 @@ def amenity_price_premium(spark: SparkSession, source: Source) -> DataFrame:
     medians = exact_median(listings, PLACE, "price_per_night")
     # "Without" is the total less "with". Decimals keep that difference exact next to an outlier.
     ratio = "(double(price_per_night) / double(median))::decimal(30,18) AS ratio"
-    relative = checkpointed(lookup(listings, medians, PLACE).selectExpr("listing_id", ratio))
+    relative = checkpointed(lookup_group(listings, medians, PLACE).selectExpr("listing_id", ratio))
     sums = [F.count("*").alias("listing_count"), F.sum("ratio").alias("ratios")]
     rest = "double(market.ratios::decimal(37,18) - ratios::decimal(37,18))"
     return (
@@ -62,8 +63,8 @@ def frequent_amenity_bundles(
     needed = max(min_listings, -(-listings * min_percent // 100))
     # FP-growth rounds support times rows up. Half a listing less keeps that clear of float error.
     support = min(1.0, (needed - 0.5) / max(listings, 1))
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    frequent = FPGrowth(minSupport=support, numPartitions=tasks).fit(baskets).freqItemsets
+    miner = FPGrowth(minSupport=support, numPartitions=shuffle_partitions(spark))
+    frequent = miner.fit(baskets).freqItemsets
     return frequent.where((F.size("items") > 1) & (F.col("freq") >= needed)).selectExpr(
         "array_join(sort_array(items), '|') AS bundle",
         "size(items) AS bundle_size",

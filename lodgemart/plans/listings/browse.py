@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +14,12 @@ from lodgemart.functions.filters import is_available, is_priced, is_stay, presen
 from lodgemart.operators.dimensions import (
     PLACE,
     amenity_names,
+    amenity_sets,
     listing_ratings,
     mean_rating,
     property_by_listing,
     with_property,
 )
-from lodgemart.operators.joins import lookup
 from lodgemart.operators.ranking import top_per_group
 from lodgemart.operators.similarity import SimilarSets
 from lodgemart.sources.scratch import checkpointed
@@ -39,12 +41,13 @@ def listing_search(
     the nights. ``city_matches`` counts all matches in the city, not just those on the page.
     """
     tables = open_tables(spark, source)
-    listings = tables["listing"].where(is_available() & is_priced() & (F.col("max_guests") >= guests))
+    is_large_enough = F.col("max_guests") >= guests
+    listings = tables["listing"].where(is_available() & is_priced() & is_large_enough)
     if amenities:
         wanted = amenity_names(tables).where(F.col("amenity_name").isin(*amenities))
         has_each = [F.bool_or(F.col("amenity_name") == name) for name in amenities]
-        equipped = wanted.groupBy("listing_id").agg(F.array_min(F.array(*has_each)).alias("all"))
-        listings = listings.join(equipped.where(F.col("all")), "listing_id", "left_semi")
+        equipped = wanted.groupBy("listing_id").agg(reduce(and_, has_each).alias("has_all"))
+        listings = listings.join(equipped.where("has_all"), "listing_id", "left_semi")
     in_the_way = (F.col("check_in_date") < check_out) & (F.col("check_out_date") > check_in)
     occupied = tables["booking"].where(is_stay() & in_the_way).select("listing_id").distinct()
     free = listings.join(occupied, "listing_id", "left_anti")
@@ -82,13 +85,11 @@ def similar_listings(
     exist, but a near-best one may stand in for the best.
     """
     tables = open_tables(spark, source)
-    links = lookup(tables["listing_amenity"], tables.keys("amenity"), "amenity_id", "left_semi")
-    items = links.groupBy("listing_id").agg(F.sort_array(F.collect_set("amenity_id")).alias("items"))
     available = tables["listing"].where(is_available())
     sets = (
         with_property(tables, available, *PLACE, where=present(*PLACE))
-        .join(items, "listing_id")
-        .select("listing_id", "property_id", F.struct(*PLACE), "items")
+        .join(amenity_sets(tables), "listing_id")
+        .select("listing_id", "property_id", F.struct(*PLACE), "amenity_ids")
         .toDF("id", "owner", "group", "items")
     )
     matches = SimilarSets(k, min_similarity).find(checkpointed(sets))

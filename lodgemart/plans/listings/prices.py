@@ -57,7 +57,7 @@ def nearby_price_comparison(
     offers = checkpointed(
         on_lattice(located, range_km).selectExpr("listing_id", "property_id", cents, "x", "y", "z")
     )
-    near = neighbourhoods(offers, offers, crowd)
+    near = neighbourhoods(offers, crowd)
     parts = [
         offers.select("listing_id"),
         near.pairs.where("property_id != other.property_id").selectExpr(

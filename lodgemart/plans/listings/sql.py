@@ -110,7 +110,8 @@ WITH relative_prices AS (
     FROM {_IN_CITIES} WHERE price_per_night > 0)
 SELECT amenity_name, count(*) AS listing_count, avg(ratio) AS mean_with,
        (SELECT avg(ratio) FROM relative_prices WHERE listing_id NOT IN (
-            SELECT listing_id FROM {_NAMES} m WHERE m.amenity_name = n.amenity_name)) AS mean_without
+            SELECT listing_id FROM {_NAMES} m WHERE m.amenity_name = n.amenity_name)
+       ) AS mean_without
 FROM relative_prices JOIN {_NAMES} n USING (listing_id) GROUP BY amenity_name
 """
 

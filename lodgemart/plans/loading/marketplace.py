@@ -11,15 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgemart.functions.calendar import AS_OF
+from lodgemart.functions.filters import present
 from lodgemart.model import RELATIONS, TABLES, Table
-from lodgemart.operators.availability import mark_booked
-from lodgemart.operators.joins import lookup, union_all
-from lodgemart.operators.rules import ROW_FAULTS, Fault, faulty_rows, has_fault, row_key
-from lodgemart.operators.tallies import tally
+from lodgemart.operators.availability import mark_booked, newly_booked
+from lodgemart.operators.joins import lookup_group, union_all
+from lodgemart.operators.rules import ROW_FAULTS, Fault, has_fault, row_key, with_faults
+from lodgemart.operators.tallies import count_events
 from lodgemart.plans.reports.publish import run_reports
 from lodgemart.plans.reports.read_model import active_listings_with_ratings
 from lodgemart.sources.scratch import new_folder
-from lodgemart.sources.store import Snapshot, Store
+from lodgemart.sources.store import Snapshot, Store, Transaction
 from lodgemart.sources.tables import Source, Tables, open_tables
 
 VERDICTS = ("broken", "orphaned", "clashing")
@@ -54,28 +55,26 @@ def load_and_report(
 def load_store(landed: Tables, store: Store) -> Snapshot:
     """Replace the store's tables and its quarantine in one commit.
 
-    The rules are decided on keys and references alone, parents first, which yields a short list
-    of refused keys per table. Whole rows are shuffled just once, to drop their copies.
+    Each landed table is read once. Its references are looked up in the parents just written, and
+    its sound and its refused rows leave in the same pass.
     """
-    accepted, refused = landed, {}
+    refused = []
     with store.transaction() as load:
-        for generation in _parents_first():
-            judging = [partial(load.stage, _verdicts(accepted, table)) for table in generation]
-            for table, verdicts in zip(generation, load.together(*judging)):
-                refused[table.name] = verdicts
-                sound = lookup(landed[table.name], verdicts, table.key, "left_anti")
-                accepted = accepted.replace(**{table.name: sound})
-        loaded = {name: accepted.once(name) for name in TABLES}
-        loaded["listing"] = mark_booked(loaded["listing"], accepted["booking"])
-        quarantine = union_all(
-            _quarantined(landed[name], refused[name], table) for name, table in TABLES.items()
+        parents = load.tables()
+        for generation in parents_first():
+            writes = [partial(_load, load, table, landed, parents) for table in generation]
+            refused += load.together(*writes)
+        listings, bookings = parents["listing"], parents["booking"]
+        load.marks["marked_booked"], *_ = load.together(
+            newly_booked(listings, bookings).count,
+            partial(load.replace, "listing", mark_booked(listings, bookings)),
+            partial(load.replace, "quarantine", union_all(refused)),
         )
-        load.replace_all({**loaded, "quarantine": quarantine.distinct()})
     active_listings_with_ratings(store.spark, load.tables())
     return load
 
 
-def _parents_first() -> Iterator[list[Table]]:
+def parents_first() -> Iterator[list[Table]]:
     """The tables in groups, each of which depends on earlier groups only."""
     parents = {name: [field.parent for field in t.references] for name, t in RELATIONS.items()}
     order = TopologicalSorter(parents)
@@ -85,25 +84,48 @@ def _parents_first() -> Iterator[list[Table]]:
         order.done(*ready)
 
 
-def _verdicts(tables: Tables, table: Table) -> DataFrame:
-    """The key, ``verdict`` and ``faults`` of each row that may not be loaded."""
+def _load(load: Transaction, table: Table, landed: Tables, parents: Tables) -> DataFrame:
+    """Write one table's sound rows, and return the quarantine entries of the others."""
+    judged = with_verdicts(landed.once(table.name), table, parents)
+    refused = load.sift(table.name, judged, F.isnull("verdict"), table.schema)
+    return quarantine_entries(refused, table)
+
+
+def with_verdicts(
+    rows: DataFrame, table: Table, parents: Tables, stored: DataFrame | None = None
+) -> DataFrame:
+    """Add ``faults`` and a ``verdict``, null if the row may be loaded, to rows without copies.
+
+    A unique value stays with the ``stored`` row that has it, or goes to the lowest sound key.
+    Refused rows lose their secret values here, before anything is written.
+    """
+    judged = with_faults(rows, table, parents, ROW_FAULTS | {Fault.ORPHAN})
+    is_sound = F.col("faults") == ""
+    for column in table.unique_columns:
+        (key,) = table.key
+        claims = judged.where(is_sound).select(column, key)
+        if stored is not None:
+            claims = union_all([claims, stored.select(column)])
+        # A stored row claims without a key, which leaves its value no holder among the new rows.
+        holder = F.when(F.count(key) == F.count("*"), F.min(key)).alias("holder")
+        contested = claims.where(present(column)).groupBy(column)
+        contested = contested.agg(holder, F.expr("count(*) > 1 AS contested")).where("contested")
+        clashes = is_sound & F.expr(f"contested AND NOT {key} <=> holder")
+        faults = F.when(clashes, f"{Fault.CLASHING}:{column}").otherwise(F.col("faults"))
+        judged = lookup_group(judged, contested, column, "left").withColumn("faults", faults)
     verdict = (
         F.when(has_fault(*ROW_FAULTS), "broken")
         .when(has_fault(Fault.ORPHAN), "orphaned")
-        .otherwise("clashing")
+        .when(has_fault(Fault.CLASHING), "clashing")
     )
-    faulty = faulty_rows(tables[table.name], table, tables)
-    suspects = faulty.select(*table.key, *table.unique_columns, "faults").distinct()
-    suspects = suspects.withColumn("verdict", verdict)
-    if table.unique_columns:
-        (key,), (unique,) = table.key, table.unique_columns
-        rivals = suspects.where("verdict = 'clashing'").groupBy(unique)
-        suspects = suspects.join(rivals.agg(F.min(key).alias(key)), key, "left_anti")
-    return suspects.select(*table.key, "verdict", "faults")
-
-
-def _quarantined(rows: DataFrame, verdicts: DataFrame, table: Table) -> DataFrame:
-    return lookup(rows, verdicts, table.key).select(
+    secrets = {f.name: F.when(is_sound, F.col(f.name)) for f in table.fields if f.secret}
+    judged = judged.withColumns({**secrets, "verdict": verdict})
+    return judged.select(*table.columns, "faults", "verdict")
+
+
+def quarantine_entries(refused: DataFrame, table: Table) -> DataFrame:
+    """Refused rows in the one shape that all tables share, without their secret columns."""
+    return refused.select(
         F.lit(table.name).alias("table_name"),
         row_key(table),
         "verdict",
@@ -114,23 +136,17 @@ def _quarantined(rows: DataFrame, verdicts: DataFrame, table: Table) -> DataFram
 
 def _account(landed: Tables, store: Snapshot) -> DataFrame:
     """Per table: the rows read, what became of them, and the listings marked Booked."""
-    status = ["listing_id", "availability_status"]
-    marked = lookup(store.read("listing"), landed["listing"].select(*status), status, "left_anti")
-    rows = {
-        name: landed[name]
-        .selectExpr("'read' AS event")
-        .union(store.read(name).selectExpr("'loaded' AS event"))
-        for name in TABLES
-    }
-    read, marks = F.expr("count_if(event = 'read')"), F.expr("count_if(event = 'marked')")
-    fates = {fate: F.expr(f"count_if(event = '{fate}')") for fate in (*VERDICTS, "loaded")}
-    return tally(
-        rows,
+    quarantine = store.read("quarantine")
+    counts = count_events(
+        {name: {"rows_read": landed[name], "loaded": store.read(name)} for name in TABLES},
+        "table_name",
+        **{verdict: quarantine.where(F.col("verdict") == verdict) for verdict in VERDICTS},
+    )
+    fates = [*VERDICTS, "loaded"]
+    return counts.selectExpr(
         "table_name",
-        store.read("quarantine").selectExpr("table_name", "verdict AS event"),
-        marked.selectExpr("'listing' AS table_name", "'marked' AS event"),
-        rows_read=read,
-        repeats=read - sum(fates.values()),
-        **fates,
-        marked_booked=marks,
+        "rows_read",
+        f"rows_read - {' - '.join(fates)} AS repeats",
+        *fates,
+        f"if(table_name = 'listing', {store.marks['marked_booked']}L, 0) AS marked_booked",
     )

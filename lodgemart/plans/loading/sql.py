@@ -57,6 +57,18 @@ LOAD_MARKETPLACE = _LOAD + " UNION ALL ".join(
 
 LOAD_AND_REPORT = _LOAD + _from_store(RUN_REPORTS, "stored")
 
+_HISTORY = ", ".join(
+    f"{log} AS (FROM main.{log} WHERE ({log}_date >= '2025-12-01') IS NOT TRUE)"
+    for log in ("booking", "payment", "review", "cancellation")
+)
+
+LOAD_INCREMENT = f"""
+SELECT table_name, whole.loaded - earlier.loaded AS appended, whole.loaded AS stored,
+       whole.broken + whole.orphaned + whole.clashing AS quarantined
+FROM ({LOAD_MARKETPLACE}) whole
+    JOIN (WITH {_HISTORY} FROM ({LOAD_MARKETPLACE})) earlier USING (table_name)
+"""
+
 WRITE_TABLE_LAYOUT = " UNION ALL ".join(
     f"""SELECT '{table}' AS table_name, '{path}' AS access_path,
                (SELECT count(DISTINCT {KEYS[table]}) FROM {table}) AS row_count,

@@ -10,7 +10,7 @@ from lodgemart.functions.filters import is_collected, is_earning, is_failed
 from lodgemart.model import PAYMENT
 from lodgemart.operators.joins import lookup
 from lodgemart.operators.rules import Fault, with_faults
-from lodgemart.sources.scratch import checkpointed
+from lodgemart.sources.scratch import staged
 from lodgemart.sources.tables import Source, Tables, open_tables
 
 # Each signal is 0 or null for an ordinary booking and grows with what is odd about it. Sums of
@@ -36,44 +36,41 @@ def payment_anomaly_scores(spark: SparkSession, source: Source) -> DataFrame:
 
     No weights are set by hand. Each signal adds its surprise in bits: 10 if only one booking in
     1024 shows it as strongly. This is outlier detection by empirical tail probabilities (Li et
-    al., 2022). ``reasons`` lists the signals that fired, the most surprising first.
+    al., 2022). ``reasons`` lists the signals that fired.
     """
     # Signals are graded by doubling, so the table of tail probabilities has a fixed size.
     grades = [f"int(ceil(log2(1 + greatest({sql}, 0)))) AS {name}" for name, sql in SIGNALS.items()]
     shown = ["booking_id", "guest_id", "total_amount", "collected", "refunded"]
-    graded = checkpointed(_money_trails(open_tables(spark, source)).selectExpr(*shown, *grades))
-    bits = _surprise(graded)
-    fired = [F.struct((-bits[name]).alias("order"), F.lit(name).alias("name")) for name in SIGNALS]
-    reasons = F.filter(F.sort_array(F.array(*fired)), lambda signal: signal["order"] < 0)["name"]
-    return (
-        graded.withColumn("anomaly_score", F.round(sum(bits.values()), 3))
-        .orderBy(F.desc("anomaly_score"), "booking_id")
-        .select(*shown, "anomaly_score", F.array_join(reasons, ",").alias("reasons"))
-    )
+    graded = staged(_money_trails(open_tables(spark, source)).selectExpr(*shown, *grades))
+    reasons = F.concat_ws(",", *(F.when(F.col(name) > 0, name) for name in SIGNALS))
+    return graded.select(
+        *shown, _surprise(graded).alias("anomaly_score"), reasons.alias("reasons")
+    ).orderBy(F.desc("anomaly_score"), "booking_id")
 
 
-def _surprise(graded: DataFrame) -> dict[str, Column]:
-    """For each signal, the bits of surprise in a booking's grade."""
-    per_signal = Window.partitionBy("signal")
-    as_strong = F.sum("count").over(per_signal.orderBy(F.desc("grade")))
+def _surprise(graded: DataFrame) -> Column:
+    """The bits of surprise in all of a booking's grades."""
+    as_strong = F.sum("count").over(Window.partitionBy("signal").orderBy(F.desc("grade")))
     tails = (
         graded.unpivot([], list(SIGNALS), "signal", "grade")
+        .where("grade > 0")
         .groupBy("signal", "grade")
         .count()
-        .select("signal", "grade", F.log2(F.sum("count").over(per_signal) / as_strong))
-        .where("grade > 0")
+        .select("signal", "grade", F.log2(graded.count() / as_strong))
     )
     bits = dict.fromkeys(SIGNALS, F.lit(0.0))
     for signal, grade, surprise in tails.collect():
         bits[signal] = F.when(F.col(signal) == grade, surprise).otherwise(bits[signal])
-    return bits
+    return sum(bits.values())
 
 
 def _money_trails(tables: Tables) -> DataFrame:
     """Each booking with what its payments, its refunds and its guest's account show."""
     was_received = F.col("payment_status").isin("Completed", "Refunded")
     payments = (
-        with_faults(tables.once("payment"), PAYMENT, tables, [Fault.CLASHING])
+        with_faults(tables["payment"], PAYMENT, tables, [Fault.CLASHING])
+        .drop("transaction_ref", "payment_method")
+        .distinct()
         .groupBy("booking_id")
         .agg(
             F.count_if(is_failed()).alias("failures"),
@@ -95,7 +92,7 @@ def _money_trails(tables: Tables) -> DataFrame:
         )
     )
     bookings = (
-        tables.once("booking", "guest_id", "booking_date", "booking_status", "total_amount")
+        tables.by_key("booking", "guest_id", "booking_date", "booking_status", "total_amount")
         .join(payments, "booking_id", "left")
         .join(refunds, "booking_id", "left")
     )

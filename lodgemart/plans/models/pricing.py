@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from lodgemart.functions.amounts import or_zero
 from lodgemart.functions.calendar import midnight
 from lodgemart.functions.filters import is_priced, present
-from lodgemart.operators.dimensions import PLACE, with_property
-from lodgemart.operators.joins import lookup
+from lodgemart.operators.dimensions import PLACE, amenity_sets, with_property
+from lodgemart.operators.joins import lookup_group
 from lodgemart.sources.scratch import checkpointed
 from lodgemart.sources.tables import Source, Tables, open_tables
 
@@ -50,7 +50,7 @@ def predict_nightly_price(
         model = Pipeline(stages=stages).fit(history)
         level = F.sum(F.expr("label - prediction")) / (F.count("*") + CITY_PRIOR_LISTINGS)
         cities = model.transform(history).groupBy(*PLACE).agg(level.alias("level"))
-        new = lookup(model.transform(new), cities, PLACE, "left")
+        new = lookup_group(model.transform(new), cities, PLACE, "left")
         estimate = F.col("prediction") + or_zero("level")
         log_price = F.least(F.greatest(estimate, F.lit(lowest)), F.lit(highest))
     return new.select("listing_id", "price_per_night", F.exp(log_price).alias("predicted_price"))
@@ -58,22 +58,19 @@ def predict_nightly_price(
 
 def _described_listings(tables: Tables, cutoff: date) -> DataFrame:
     """Listings with their sizes and ``traits``. Only priced earlier ones have a ``label``."""
-    links = lookup(tables["listing_amenity"], tables.keys("amenity"), "amenity_id", "left_semi")
-    amenities = links.groupBy("listing_id").agg(
-        F.expr("collect_set('amenity ' || amenity_id) AS amenities")
-    )
+    amenities = "coalesce(amenity_ids::array<string>, array())"
     gaps = ", ".join(f"if({size} IS NULL, 'no {size}', NULL)" for size in SIZES)
     kind = "'type ' || coalesce(property_type, '')"
     is_new = (F.col("created_at") >= midnight(cutoff)).eqNullSafe(True)
     return (
         with_property(tables, tables["listing"], *PLACE, "property_type")
-        .join(amenities, "listing_id", "left")
+        .join(amenity_sets(tables), "listing_id", "left")
         .select(
             "listing_id",
             "price_per_night",
             *PLACE,
             *(F.expr(f"least(greatest({size}, 0), {LARGEST_SIZE}) AS {size}") for size in SIZES),
-            F.expr(f"array_compact(array({kind}, {gaps})) || nvl(amenities, array()) AS traits"),
+            F.expr(f"array_compact(array({kind}, {gaps})) || {amenities} AS traits"),
             is_new.alias("is_new"),
             F.when(~is_new & is_priced(), F.log("price_per_night")).alias("label"),
         )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lodgemart.functions.calendar import midnight
 from lodgemart.functions.filters import is_available, is_earning, present
 from lodgemart.operators.dimensions import PLACE
-from lodgemart.operators.joins import lookup, union_all
+from lodgemart.operators.joins import lookup, lookup_group, union_all
 from lodgemart.operators.ranking import count_up, top_per_group
 from lodgemart.operators.scans import group_sum, ordered_scan, row_number
 from lodgemart.sources.scratch import checkpointed
@@ -50,7 +50,7 @@ def recommend_listings(
 
     tastes = history.withColumn("pool", city_and_market).groupBy("guest_id", "pool").count()
     wanted = count_up(tastes.withColumn("depth", F.col("count") + k), "depth", "place")
-    candidates = lookup(wanted, charts, ["pool", "place"]).selectExpr(
+    candidates = lookup_group(wanted, charts, ["pool", "place"]).selectExpr(
         "guest_id", "listing_id", f"share * if(pool IS NULL, {MARKET_PULL}D, count) AS score"
     )
     scored = (

@@ -28,7 +28,8 @@ def guest_segments(
     spent = F.when(F.col("total_amount") > 0, F.col("total_amount"))
     guests = checkpointed(guest_activity(open_tables(spark, source), as_of, spent))
     logs = [F.log1p(measure) for measure in MEASURES]
-    means, spreads = guests.agg(F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))).first()
+    moments = guests.agg(F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs)))
+    means, spreads = moments.first()
     if not any(spreads):
         return guests.withColumn("segment", F.lit(1))
     scaled = [(log - mean) / (spread or 1.0) for log, mean, spread in zip(logs, means, spreads)]

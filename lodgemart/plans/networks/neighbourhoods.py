@@ -1,4 +1,9 @@
-"""Neighbourhoods as dense clusters of properties on the map (DBSCAN, Ester et al., 1996)."""
+"""Neighbourhoods as dense clusters of properties on the map.
+
+This is DBSCAN (Ester et al., 1996) on a grid. A *huddle* is a grid cell so small that all its
+properties neighbour each other: in a full one all are cores without a look around, and its cores
+share a cluster, so its lowest core, the *anchor*, can stand for them all.
+"""
 
 from __future__ import annotations
 
@@ -7,8 +12,16 @@ from pyspark.sql import functions as F
 
 from lodgemart.functions.filters import is_located, present
 from lodgemart.operators.components import connected_components
-from lodgemart.operators.joins import lookup, union_all
-from lodgemart.operators.proximity import AXES, CROWD, huddle, neighbourhoods, on_lattice
+from lodgemart.operators.joins import lookup, lookup_group
+from lodgemart.operators.proximity import (
+    AXES,
+    bounding_box,
+    huddle,
+    in_range,
+    neighbourhoods,
+    on_lattice,
+    seen_by_scouts,
+)
 from lodgemart.sources.scratch import checkpointed
 from lodgemart.sources.tables import Source, open_tables
 
@@ -18,63 +31,82 @@ def property_density_clusters(
     source: Source,
     range_km: float = 0.3,
     min_neighbours: int = 5,
-    crowd: int = CROWD,
+    crowd: int = 32,
 ) -> DataFrame:
     """Label each located property as the core of a neighbourhood, its border, or noise.
 
     A core has ``min_neighbours`` within ``range_km``, itself included. Chains of neighbouring
     cores form a cluster, named after its lowest core. A border property neighbours a core and
-    joins the lowest such cluster. The result is exact; ``crowd`` only tunes how it is reached.
+    joins the lowest such cluster.
+
+    In a huddle of more than ``crowd`` cores only the anchor looks around. That can miss a link
+    between two such huddles, so those that end up apart although they are close are then searched
+    in full. The result is exact whatever ``crowd`` is.
     """
     tables = open_tables(spark, source)
     located = tables.once("property", "latitude", "longitude", where=is_located())
-    places = checkpointed(on_lattice(located, range_km))
-    cores = _cores(places, min_neighbours, crowd).withColumn("huddle", huddle())
-    # The cores of one huddle all neighbour each other, so the lowest can stand for them all.
-    anchors = cores.groupBy("huddle").agg(F.min("property_id").alias("anchor"))
-    anchored = lookup(cores, anchors, "huddle").select("property_id", "anchor")
-    places = checkpointed(
-        places.join(anchored, "property_id", "left").selectExpr(
-            "property_id", *AXES, "anchor IS NOT NULL AS core", "nvl(anchor, property_id) AS node"
-        )
+    places = checkpointed(_with_roles(on_lattice(located, range_km), min_neighbours, crowd))
+    scouts = places.where("NOT crowded OR property_id = node")
+    seen = seen_by_scouts(scouts, places.where("core").select("node", *AXES))
+    contacts = checkpointed(seen.selectExpr("node", "other.node AS anchor", "core").distinct())
+    clusters = _clusters(contacts)
+    doubtful = checkpointed(_crowds_close_to_other_clusters(places, clusters))
+    if not doubtful.isEmpty():
+        clusters = _clusters(contacts.union(checkpointed(_all_contacts(doubtful, crowd))))
+    kind = F.when(F.col("core"), "core").when(present("cluster_id"), "border").otherwise("noise")
+    labelled = lookup(places, clusters, "node", "left")
+    return labelled.select("property_id", kind.alias("kind"), "cluster_id")
+
+
+def _with_roles(places: DataFrame, min_neighbours: int, crowd: int) -> DataFrame:
+    """Add ``core``, ``crowded`` and ``node``: a core's anchor, or any other place's own id."""
+    huddled = places.withColumn("huddle", huddle())
+    full = huddled.groupBy("huddle").count().where(F.col("count") >= min_neighbours)
+    unsure = lookup_group(huddled, full, "huddle", "left_anti")
+    counted = seen_by_scouts(unsure, places.select(*AXES)).groupBy(*huddled.columns).count()
+    cores = lookup_group(huddled, full, "huddle").union(counted)
+    cores = cores.where(F.col("count") >= min_neighbours).select("property_id", "huddle")
+    anchors = cores.groupBy("huddle").agg(
+        F.min("property_id").alias("anchor"), (F.count("*") > crowd).alias("crowded")
     )
-    contacts = checkpointed(_contacts_with_cores(places, crowd))
+    return places.join(lookup_group(cores, anchors, "huddle"), "property_id", "left").selectExpr(
+        *places.columns,
+        "anchor IS NOT NULL AS core",
+        "crowded IS TRUE AS crowded",
+        "coalesce(anchor, property_id) AS node",
+    )
+
+
+def _clusters(contacts: DataFrame) -> DataFrame:
+    """The lowest ``cluster_id`` among the anchors that each ``node`` is in contact with."""
     joined = connected_components(contacts.where("core").select("node", "anchor"))
-    clusters = (
+    return (
         lookup(contacts, joined.toDF("anchor", "component"), "anchor", "left")
         .groupBy("node")
         .agg(F.min(F.coalesce("component", "anchor")).alias("cluster_id"))
     )
-    kind = F.when(F.col("core"), "core").when(present("cluster_id"), "border").otherwise("noise")
-    labelled = lookup(places, clusters, "node", "left")
-    return labelled.select("property_id", kind.alias("kind"), "cluster_id")
 
 
-def _cores(places: DataFrame, min_neighbours: int, crowd: int) -> DataFrame:
-    """The places with enough neighbours. Those in a full huddle need not look around."""
-    huddled = places.withColumn("huddle", huddle())
-    full = huddled.groupBy("huddle").count().where(F.col("count") >= min_neighbours)
-    sure, unsure = (lookup(huddled, full, "huddle", how).drop("huddle") for how in ("semi", "anti"))
-    near = neighbourhoods(unsure, places.select(*AXES), crowd)
-    sightings = [near.pairs.selectExpr(*places.columns, "1L AS block_size")]
-    if near.blocks is not None:
-        sightings.append(near.blocks)
-    counted = union_all(sightings).groupBy(*places.columns).agg(F.sum("block_size").alias("seen"))
-    return sure.union(counted.where(F.col("seen") >= min_neighbours).drop("seen"))
+def _crowds_close_to_other_clusters(places: DataFrame, clusters: DataFrame) -> DataFrame:
+    """The cores of crowded huddles whose box is in range of such a box of another cluster."""
+    crowds = places.where("crowded").select("node", *AXES)
+    boxes = crowds.groupBy("node").agg(*bounding_box()).join(clusters, "node")
+    # The low corners of two boxes in range are less than three ranges apart.
+    corners = boxes.selectExpr("*", *(f"{axis}_low div 3 AS {axis}" for axis in AXES))
+    close = in_range("greatest({0}_low - other.{0}_high, other.{0}_low - {0}_high, 0)")
+    rivals = seen_by_scouts(corners, corners).where("cluster_id != other.cluster_id").where(close)
+    return lookup(crowds, rivals.select("node").distinct(), "node", "left_semi")
 
 
-def _contacts_with_cores(places: DataFrame, crowd: int) -> DataFrame:
-    """Each ``node``, whether it is ``core``, and an ``anchor`` of each cluster that it touches."""
-    cores = places.where("core").selectExpr("node AS anchor", *AXES)
-    near = neighbourhoods(places, cores, crowd)
-    contacts = [near.pairs.select("node", "core", "other.anchor")]
+def _all_contacts(cores: DataFrame, crowd: int) -> DataFrame:
+    """Contacts that connect any two of these cores that are in range of each other."""
+    near = neighbourhoods(cores, crowd)
+    contacts = near.pairs.selectExpr("node", "other.node AS anchor")
     if near.blocks is not None:
         # A core that has a whole block in range ties the block's members to each other.
-        heads = near.members.groupBy("block").agg(F.min("anchor").alias("anchor"))
-        members = near.members.selectExpr("block", "anchor AS node", "true AS core")
-        seen = near.blocks.where("core").select(*members.columns)
-        tied = lookup(members, seen.select("block").distinct(), "block", "left_semi")
-        contacts.append(lookup(seen.union(tied), heads, "block"))
-        # Any other place has too few neighbours for its blocks to be large.
-        contacts.append(lookup(near.blocks.where("NOT core"), near.members.drop(*AXES), "block"))
-    return union_all(found.select("node", "core", "anchor") for found in contacts).distinct()
+        seen = near.blocks.select("block", "node")
+        tied = lookup(near.members, seen.select("block").distinct(), "block", "left_semi")
+        heads = near.members.groupBy("block").agg(F.min("node").alias("anchor"))
+        through_blocks = lookup(seen.union(tied.select("block", "node")), heads, "block")
+        contacts = contacts.union(through_blocks.select("node", "anchor"))
+    return contacts.distinct().withColumn("core", F.lit(True))

@@ -9,7 +9,7 @@ from lodgemart.functions.filters import present
 from lodgemart.operators.components import connected_components
 from lodgemart.operators.cycles import strong_components
 from lodgemart.operators.dimensions import property_by_listing
-from lodgemart.operators.joins import lookup
+from lodgemart.operators.joins import lookup, lookup_group
 from lodgemart.sources.scratch import checkpointed
 from lodgemart.sources.tables import Source, open_tables
 
@@ -34,8 +34,9 @@ def linked_account_clusters(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.min("user_id").alias("first_holder"), F.count("*").alias("holders"))
         .where("holders > 1")
     )
-    links = lookup(contacts, shared, ["is_phone", "contact"]).select("user_id", "first_holder")
-    members = connected_components(checkpointed(links)).toDF("user_id", "cluster_id")
+    sharers = lookup_group(contacts, shared, ["is_phone", "contact"])
+    links = checkpointed(sharers.select("user_id", "first_holder"))
+    members = connected_components(links).toDF("user_id", "cluster_id")
     suspended = users.where(F.col("status") == "Suspended")
     clusters = (
         members.join(suspended, "user_id", "left")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lodgemart.functions.amounts import or_zero
 from lodgemart.functions.calendar import midnight
 from lodgemart.functions.filters import is_available, is_rated
+from lodgemart.model import RELATIONS
 from lodgemart.operators.availability import confirmed_listings
 from lodgemart.operators.dimensions import (
     listing_ratings,
@@ -55,6 +56,14 @@ def active_listings_with_ratings(spark: SparkSession, source: Source) -> DataFra
     return model
 
 
+def create_views(spark: SparkSession, source: Source) -> None:
+    """Offer every table, the admins and the read model to ``spark.sql`` by name, copies once."""
+    tables = open_tables(spark, source)
+    for name in RELATIONS:
+        tables.by_key(name).createOrReplaceTempView(name)
+    active_listings_with_ratings(spark, tables)
+
+
 def store_read_model(tables: Tables, store: Store) -> None:
     """Write the read model from scratch, and note which reviews it has counted."""
     counted = tables.once("review", "review_id", where=is_rated())

@@ -1,7 +1,8 @@
 """The ten standard reports.
 
 Each counts a repeated row once and compares text exactly, so it can run on landed tables as well
-as on a loaded store. Where a sort key can be null, the place of the nulls is stated.
+as on a loaded store. Where a sort key can be null, the place of the nulls is stated. Long reports
+sort by an id last, because rows that tie would otherwise all go to one task.
 """
 
 from __future__ import annotations
@@ -22,9 +23,9 @@ from lodgemart.operators.dimensions import (
     role_names,
     with_property,
 )
-from lodgemart.operators.joins import lookup
+from lodgemart.operators.joins import lookup, lookup_group
 from lodgemart.plans.reports.read_model import active_listings
-from lodgemart.sources.tables import Source, Tables, open_tables
+from lodgemart.sources.tables import Source, open_tables
 
 
 def top_rated_listings(
@@ -62,7 +63,7 @@ def host_revenue(spark: SparkSession, source: Source) -> DataFrame:
         )
         .join(role_names(tables, "host"), "host_id")
         .select("host_name", "host_id", "total_bookings", "total_revenue")
-        .orderBy(F.desc_nulls_first("total_revenue"))
+        .orderBy(F.desc_nulls_first("total_revenue"), "host_id")
     )
 
 
@@ -82,7 +83,7 @@ def listing_occupancy(spark: SparkSession, source: Source, as_of: date = AS_OF)
         .join(nights, "listing_id", "left")
         .select("listing_id", "title", "nights_booked", days_listed.alias("days_listed"))
         .withColumn("occupancy_pct", share)
-        .orderBy(F.desc_nulls_last("occupancy_pct"))
+        .orderBy(F.desc_nulls_last("occupancy_pct"), "listing_id")
     )
 
 
@@ -100,7 +101,7 @@ def guest_cancellations(spark: SparkSession, source: Source) -> DataFrame:
     return (
         made.join(role_names(tables, "guest"), "guest_id")
         .select("guest_name", "guest_id", "cancellations", "total_refunded")
-        .orderBy(F.desc("cancellations"))
+        .orderBy(F.desc("cancellations"), "guest_id")
     )
 
 
@@ -172,13 +173,13 @@ def unreviewed_stays(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = open_tables(spark, source)
     is_completed = F.col("booking_status") == "Completed"
-    completed = tables.once("booking", "guest_id", "check_out_date", where=is_completed)
+    completed = tables.by_key("booking", "guest_id", "check_out_date", where=is_completed)
     reviewed = tables["review"].select("booking_id").distinct()
     unreviewed = completed.join(reviewed, "booking_id", "left_anti")
     return (
         lookup(unreviewed, role_names(tables, "guest"), "guest_id")
         .select("guest_name", "booking_id", "check_out_date")
-        .orderBy(F.desc_nulls_first("check_out_date"))
+        .orderBy(F.desc_nulls_first("check_out_date"), "booking_id")
     )
 
 
@@ -196,8 +197,8 @@ def best_value_listings(spark: SparkSession, source: Source, min_rating: float =
     ratings = listing_ratings(tables).select("listing_id", mean_rating(), "review_count")
     well_rated = active.join(ratings.where(F.col("avg_rating") >= min_rating), "listing_id")
     return (
-        lookup(well_rated, cities, "city")
+        lookup_group(well_rated, cities, "city")
         .where(F.col("price_per_night") * F.col("city_count") < F.col("city_sum"))
+        .orderBy(F.desc("avg_rating"), "listing_id")
         .select("title", "city", "price_per_night", "avg_rating", "review_count")
-        .orderBy(F.desc("avg_rating"))
     )

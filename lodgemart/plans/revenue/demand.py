@@ -40,7 +40,7 @@ def booking_pace(
     closes = F.least(night_of("check_out_date"), night_of("cancelled_at") + ahead, F.lit(nights))
     dates = ["check_in_date", "check_out_date", "booking_date"]
     steps = (
-        tables.once("booking", *dates, where=present(*dates))
+        tables.by_key("booking", *dates, where=present(*dates))
         .join(cancelled, "booking_id", "left")
         .withColumn("days_ahead", each_distance)
         .select("days_ahead", opens.alias("opens"), closes.alias("closes"))
@@ -74,7 +74,7 @@ def cancellation_by_lead_time(spark: SparkSession, source: Source) -> DataFrame:
         .otherwise("unknown")
     )
     return (
-        tables.once("booking", "check_in_date", "booking_date", "booking_status")
+        tables.by_key("booking", "check_in_date", "booking_date", "booking_status")
         .join(booking_refunds(tables), "booking_id", "left")
         .groupBy(band.alias("lead_band"))
         .agg(

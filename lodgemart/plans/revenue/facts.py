@@ -27,7 +27,7 @@ def booking_fact_table(spark: SparkSession, source: Source, out: str | None = No
     ratings = tables["review"].where(is_rated()).groupBy("booking_id").agg(latest.alias("rating"))
     stay = ["guest_id", "listing_id", "check_in_date", "check_out_date"]
     bookings = (
-        tables.once("booking", *stay, "booking_status", "total_amount")
+        tables.by_key("booking", *stay, "booking_status", "total_amount")
         .join(paid, "booking_id", "left")
         .join(booking_refunds(tables), "booking_id", "left")
         .join(ratings, "booking_id", "left")

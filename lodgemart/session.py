@@ -1,12 +1,13 @@
-"""The Spark session that the jobs are tuned for, and running independent Spark actions at once."""
+"""The Spark session that the jobs are tuned for, and small helpers for submitting work to it."""
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
@@ -15,6 +16,7 @@ Result = TypeVar("Result")
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -30,6 +32,16 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session's owner wants a shuffle to be spread over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def send_with_tasks(module: str) -> None:
+    """Let a module's functions travel with their tasks, so executors need not install it."""
+    cloudpickle.register_pickle_by_value(sys.modules[module])
+
+
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent actions together, so that small ones use the cores large ones leave idle.
 

@@ -33,7 +33,8 @@ class Folder:
         return self._fs.getContentSummary(self._at(name)).getLength()
 
     def children(self, name: str) -> list[str]:
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._at(name)))
+        entries = self._fs.listStatus(self._at(name)) if self.exists(name) else []
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._at(name))

@@ -18,9 +18,9 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType
 
-from lodgemart.operators.joins import lookup
+from lodgemart.operators.joins import lookup_group
 from lodgemart.session import in_parallel
 from lodgemart.sources.files import Folder, TemporaryFolder
 from lodgemart.sources.scratch import new_folder, shared_folder
@@ -75,12 +75,20 @@ class Snapshot:
             return rows
         changes = self._latest_changes(table)
         if table.key:
-            rows = lookup(rows, changes.select(*table.key), table.key, "left_anti")
+            rows = lookup_group(rows, changes.select(*table.key), table.key, "left_anti")
         return rows.unionByName(changes.where(~F.col("_removed")).select(*schema.names))
 
     def read_matching(self, name: str, rows: DataFrame, *key: str) -> DataFrame:
-        """The current rows of a table whose ``key`` columns occur in ``rows``."""
-        return lookup(self.read(name), rows.select(*key).distinct(), key, "left_semi")
+        """The current rows of a table whose ``key`` columns occur in ``rows``.
+
+        Ids rise with time and changes favour recent ones, so the scan is also told their range,
+        which lets it skip the row groups and pages that lie outside.
+        """
+        stored, leading = self.read(name), F.col(key[0])
+        if self._tables[name].base and rows.schema[key[0]].dataType == LongType():
+            lowest, highest = rows.agg(F.min(leading), F.max(leading)).first()
+            stored = stored.where(leading.between(lowest, highest) | leading.isNull())
+        return lookup_group(stored, rows.select(*key).distinct(), key, "left_semi")
 
     def tables(self) -> Tables:
         """The stored marketplace tables, ready to be the source of any job."""
@@ -88,11 +96,12 @@ class Snapshot:
 
     def superseded_folders(self) -> list[str]:
         """The data folders that this version does not use, for a retention policy to expire."""
+        used = [path for table in self._tables.values() for path in (table.base, *table.changes)]
         return [
-            self._folder.path(folder)
-            for name, table in self._tables.items()
-            for folder in (f"{name}/{child}" for child in self._folder.children(name))
-            if folder != table.base and folder not in table.changes
+            self._folder.path(f"{name}/{child}")
+            for name in self._tables
+            for child in self._folder.children(name)
+            if not any(path and path.startswith(f"{name}/{child}") for path in used)
         ]
 
     def _latest_changes(self, table: StoredTable) -> DataFrame:
@@ -147,6 +156,18 @@ class Transaction(Snapshot):
         """Replace several tables at the same time."""
         self.together(*(partial(self.replace, name, rows) for name, rows in tables.items()))
 
+    def sift(self, name: str, rows: DataFrame, keep: Column, schema: StructType) -> DataFrame:
+        """Make the rows that meet ``keep`` the whole of a table, and return the others.
+
+        Both parts are written in one pass, so ``rows`` is computed only once.
+        """
+        folder = self._new_folder(name)
+        rows.withColumn("kept", keep).write.partitionBy("kept").parquet(self._folder.path(folder))
+        base = f"{folder}/kept=true" if self._folder.exists(f"{folder}/kept=true") else None
+        self._tables[name] = StoredTable(schema.jsonValue(), base)
+        sifted = StructType([*rows.schema]).add("kept", "boolean")
+        return self.spark.read.schema(sifted).parquet(self._folder.path(folder)).where("NOT kept")
+
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows whose keys the table does not hold yet."""
         self._add_change(name, rows, [], F.lit(False))

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from lodgemart.model import ADMIN, table_named
+from lodgemart.model import ADMIN, ADMIN_COLUMNS, USERS, table_named
 from lodgemart.session import in_parallel
 from lodgemart.sources.csv import read_csv
 from lodgemart.sources.files import Folder
@@ -54,11 +55,17 @@ class Tables:
         Filtering and projecting come first, so only what the job needs is shuffled. The shuffle
         is even whatever the data, because it hashes the key and copies merge on the map side.
         """
-        table = table_named(name)
+        rows = self._selected(name, columns, where)
+        return rows.distinct() if self.has_copies and table_named(name).log else rows
+
+    def by_key(self, name: str, *columns: str, where: Column | None = None) -> DataFrame:
+        """Like ``once``, for rows that are next joined on their key: one shuffle serves both."""
+        table, rows = table_named(name), self._selected(name, columns, where)
+        return rows.dropDuplicates(table.key) if self.has_copies and table.log else rows
+
+    def _selected(self, name: str, columns: Sequence[str], where: Column | None) -> DataFrame:
         rows = self[name] if where is None else self[name].where(where)
-        if columns:
-            rows = rows.select(*dict.fromkeys([*table.key, *columns]))
-        return rows.distinct() if table.log and self.has_copies else rows
+        return rows.select(*dict.fromkeys([*table_named(name).key, *columns])) if columns else rows
 
     def keys(self, name: str, alias: str | None = None) -> DataFrame:
         """Each key of a table once, under the name of the column that refers to it."""
@@ -74,16 +81,31 @@ class Tables:
 Source = str | Tables
 
 
-def load_tables(spark: SparkSession, root: str, fmt: str = "parquet") -> Tables:
-    """Open ``<root>/<table>.<fmt>``, each a file or a folder of Parquet, ORC, JSON or CSV."""
+def load_tables(
+    spark: SparkSession, root: str, fmt: str = "parquet", admin_table: bool = False
+) -> Tables:
+    """Open ``<root>/<table>.<fmt>``, each a file or a folder of Parquet, ORC, JSON or CSV.
+
+    With ``admin_table`` the admins come as a table of their own, as in a normalised database,
+    instead of as two columns of ``users``.
+    """
 
-    def read(name: str) -> DataFrame:
-        path, schema = f"{root}/{name}.{fmt}", table_named(name).schema
+    def read(name: str, schema: StructType | None = None) -> DataFrame:
+        path, schema = f"{root}/{name}.{fmt}", schema or table_named(name).schema
         if fmt == "csv":
             return read_csv(spark, path, schema)
         return spark.read.load(path, format=fmt, schema=schema, mode="FAILFAST")
 
-    return Tables(read)
+    if not admin_table:
+        return Tables(read)
+    accounts = StructType([column for column in USERS.schema if column.name not in ADMIN_COLUMNS])
+    return Tables(read).replace(users=with_admins(read("users", accounts), read(ADMIN.name)))
+
+
+def with_admins(users: DataFrame, admins: DataFrame) -> DataFrame:
+    """The users, with exactly these admins. A null role becomes empty text, to stay an admin."""
+    roles = admins.selectExpr("user_id", "coalesce(role, '') AS admin_role", "access_level")
+    return users.drop(*ADMIN_COLUMNS).join(roles, "user_id", "left")
 
 
 def open_tables(spark: SparkSession, source: Source) -> Tables:

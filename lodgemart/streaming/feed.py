@@ -56,7 +56,7 @@ def keep_booking_changes(
             partial(change.upsert, "quarantine", quarantined(lines), BY_LINE),
         )
 
-    prepare(store, booking=tables.once("booking").selectExpr("*", "bigint(NULL) AS last_seq"))
+    prepare(store, booking=tables.by_key("booking").selectExpr("*", "bigint(NULL) AS last_seq"))
     start = store.snapshot(1)
     return write_to_store(feed, store, apply, every)
 
@@ -98,8 +98,8 @@ def keep_booking_ingest(
             partial(change.upsert, "quarantine", quarantined(settled), BY_LINE),
         )
 
-    landed = {name: tables.once(name) for name in ("booking", "listing")}
-    prepare(store, **landed, accepted_lines=TYPED_LINE)
+    landed = {name: tables.by_key(name) for name in ("booking", "listing")}
+    prepare(store, **landed, accepted_lines=TYPED_LINE.simpleString())
     return write_to_store(feed.where(is_operation("insert")), store, apply, every)
 
 

@@ -40,7 +40,8 @@ def keep_unpaid_bookings(
         waiting = change.read_matching("early_payments", new, "booking_id")
         events = union_all([new, flagged, waiting])
         known = events.where(present("booking_date")).select(*booked).distinct()
-        timely = lookup(events.where(present("payment_id")).select(*paid), known, "booking_id").where(
+        attempts = events.where(present("payment_id")).select(*paid)
+        timely = lookup(attempts, known, "booking_id").where(
             f"payment_date BETWEEN booking_date AND booking_date + {TIME_TO_PAY}"
         )
         flags = (

@@ -65,7 +65,8 @@ def _merged(spans: DataFrame) -> DataFrame:
     timeline = Window.partitionBy("guest_id").orderBy("first_booked")
     busy_until = F.max("last_booked").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.expr(f"if(first_booked < busy_until + INTERVAL {PAUSE}, NULL, first_booked)")
-    placed = spans.withColumn("busy_until", busy_until).withColumn("start", F.max(opens).over(timeline))
+    placed = spans.withColumn("busy_until", busy_until)
+    placed = placed.withColumn("start", F.max(opens).over(timeline))
     sessions = placed.groupBy("guest_id", F.col("start").alias("first_booked")).agg(
         F.max("last_booked").alias("last_booked"),
         F.sum("bookings").alias("bookings"),

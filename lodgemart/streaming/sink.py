@@ -18,6 +18,7 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -33,7 +34,7 @@ def first_seen(rows: DataFrame) -> DataFrame:
     return seen.where("_is_new").drop("_is_new")
 
 
-def prepare(store: Store, **tables: DataFrame | StructType | str) -> None:
+def prepare(store: Store, **tables: DataFrame | str) -> None:
     """Create the tables that a store lacks, from their first rows or empty from their schema."""
     current = store.snapshot()
     absent = {name: start for name, start in tables.items() if name not in current}
@@ -42,8 +43,8 @@ def prepare(store: Store, **tables: DataFrame | StructType | str) -> None:
     with store.transaction() as setup:
         setup.replace_all({n: rows for n, rows in absent.items() if isinstance(rows, DataFrame)})
         for name, schema in absent.items():
-            if name not in setup:
-                setup.declare(name, StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+            if isinstance(schema, str):
+                setup.declare(name, StructType.fromDDL(schema))
 
 
 def add_to_totals(change: Transaction, name: str, gains: DataFrame, *key: str) -> DataFrame:

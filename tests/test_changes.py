@@ -123,8 +123,7 @@ def test_values_are_converted_before_they_are_checked(spark, tables):
 
 
 def test_a_unique_value_may_not_be_taken(spark, tables):
-    # The password is made up for the test.
-    batch = spark.sql("SELECT 9 user_id, 'A' full_name, 'user1@example.invalid' email, 'x' password")
+    batch = spark.createDataFrame([row("users", 9, email="user1@example.invalid")])
     assert refusal(append_batch, tables, "users", batch) == [("users", "clashing", "email", "9")]
 
 
@@ -136,7 +135,8 @@ def test_admins_are_inserted_and_deleted_like_a_table(spark, tables):
 
 
 def test_a_delete_cascades_from_the_user_down_to_amenity_links(spark, tables):
-    after = cascade_delete(tables, "users", spark.sql("SELECT explode(array(2, 2, 404)) AS user_id"))
+    keys = spark.sql("SELECT explode(array(2, 2, 404)) AS user_id")
+    after = cascade_delete(tables, "users", keys)
     for name in ("host", "property", "listing", "listing_amenity"):
         assert tuples(after[name], TABLES[name].key[0]) == [(1,)]
     assert jobs.check_foreign_keys(spark, after).isEmpty()

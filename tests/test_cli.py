@@ -25,5 +25,5 @@ def test_a_result_is_printed(spark, landed, capsys):
 def test_a_job_reads_a_store_and_saves_its_result(spark, landed, out):
     with Store(spark, f"{out}/store").transaction() as load:
         load.replace("payment", load_tables(spark, landed(payment=[row("payment", 1)]))["payment"])
-    main(["payment_status_breakdown", f"{out}/store", "--format", "store", "--save", f"{out}/result"])
+    main(f"payment_status_breakdown {out}/store --format store --save {out}/result".split())
     assert tuples(spark.read.parquet(f"{out}/result")) == [("Completed", 1, 300)]

@@ -1,20 +1,22 @@
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from lodgemart import SchemaMismatch, Store, jobs, load_tables
-from lodgemart.model import GUEST, TABLES
+from lodgemart import SchemaMismatch, Store, create_views, jobs, load_tables
+from lodgemart.model import GUEST, RELATIONS, TABLES
 from lodgemart.operators.rules import ALL_FAULTS
 from lodgemart.plans.integrity.checks import find_violations
+from lodgemart.plans.loading.increment import extend_store
 from lodgemart.plans.loading.layout import arrivals_between, listings_with_status
+from lodgemart.plans.loading.marketplace import load_store
 from lodgemart.plans.loading.sql import LOAD_MARKETPLACE
 from lodgemart.plans.loading.yearly import add_yearly_bookings, read_yearly_bookings
 from lodgemart.sources.csv import read_csv, write_csv
 from lodgemart.sources.store import Transaction
 from tests.odd_rows import TEXTS
-from tests.support import assert_same_rows, executed_plan, row, run_sql, tuples
+from tests.support import assert_same_rows, executed_plan, one_of_each, row, run_sql, tuples
 
 
 def data_files(folder):
@@ -44,11 +46,42 @@ def test_a_restarted_load_leaves_a_clean_store_and_a_full_quarantine(spark, odd,
     assert "made-up-secret" not in str(quarantine)
 
 
+def test_an_increment_respects_stored_rows_and_releases_mended_ones(spark, landed, out):
+    early = row("payment", 5, transaction_ref="T")
+    store = Store(spark, out)
+    load_store(load_tables(spark, landed(**one_of_each(payment=[early]))), store)
+    arrived = landed(
+        users=[row("users", 1, full_name="Other"), row("users", 0, email="user1@example.invalid")],
+        booking=[row("booking", 1, booking_status="Confirmed")] * 2,
+        payment=[early, row("payment", 6, transaction_ref="T")],
+    )
+    after = extend_store(load_tables(spark, arrived), store)
+    assert tuples(after.read("users"), "user_id", "full_name") == [(1, "Ada Example")]
+    assert tuples(after.read("payment"), "payment_id") == [(5,)]
+    assert tuples(after.read("listing"), "availability_status") == [("Booked",)]
+    quarantine = tuples(after.read("quarantine"), "table_name", "row_key", "verdict")
+    assert_same_rows(quarantine, [("payment", "6", "clashing"), ("users", "0", "clashing")])
+
+
+def test_a_database_export_with_an_admin_table_can_be_queried_in_sql(spark, tmp_path):
+    # The rows, passwords included, are made up for the test.
+    rows = {
+        "users": "1,Ada,a@example.invalid,,x,,2025-03-09 02:30:00.5,Active\n2,Bo,b,,y,,,\n",
+        "admin": "1,,3\n",
+    }
+    for name, table in RELATIONS.items():
+        columns = table.columns[:-2] if name == "users" else table.columns
+        (tmp_path / f"{name}.csv").write_text(",".join(columns) + "\n" + rows.get(name, ""))
+    create_views(spark, load_tables(spark, str(tmp_path), "csv", admin_table=True))
+    admins = spark.sql("SELECT created_at, a.access_level FROM admin a JOIN users USING (user_id)")
+    assert tuples(admins) == [(datetime(2025, 3, 9, 2, 30, 0, 500_000), 3)]
+
+
 def test_the_scorecard_refuses_inputs_of_another_shape(spark, landed):
     root = landed()
     file = Path(root, "guest.parquet", "part-0.parquet")
     pq.write_table(pq.read_table(file).rename_columns({"loyalty_points": "points"}), file)
-    with pytest.raises(SchemaMismatch, match="guest.loyalty_points is missing.*guest.points is int"):
+    with pytest.raises(SchemaMismatch, match="loyalty_points is missing.*guest.points is int"):
         jobs.integrity_scorecard(spark, root)
 
 

@@ -45,8 +45,18 @@ def test_density_clusters_through_blocks(spark, districts):
     assert_matches_sql(clusters, PROPERTY_DENSITY_CLUSTERS, districts)
 
 
+def test_crowds_that_touch_only_at_their_edges_form_one_cluster(spark, landed):
+    def east(metres):
+        return round(metres / 111_194.93, 6)
+
+    # Only the properties at 140 and 420 metres are in range of each other; 750 is out of reach.
+    spots = [10] * 8 + [140] + [445] * 8 + [420] + [750] * 8
+    properties = [row("property", n, latitude=0, longitude=east(m)) for n, m in enumerate(spots)]
+    clusters = jobs.property_density_clusters(spark, landed(property=properties), crowd=3)
+    assert sorted(found.cluster_id for found in clusters.collect()) == [0] * 18 + [18] * 8
+
+
 def test_a_crowd_on_one_spot_makes_no_pairs(spark):
     crowd = spark.range(20_000).selectExpr("id", "48.0 AS latitude", "2.0 AS longitude")
-    points = on_lattice(crowd, 0.5)
-    near = neighbourhoods(points, points)
+    near = neighbourhoods(on_lattice(crowd, 0.5))
     assert (near.pairs.count(), near.blocks.count()) == (0, 20_000)

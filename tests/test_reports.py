@@ -34,13 +34,13 @@ def test_the_read_model_rounds_halves_up_and_keeps_unreviewed_listings(spark, la
 
 
 def test_namesake_hosts_stay_apart_and_unknown_revenue_comes_first(spark, landed):
-    ids = (1, 2, 3)
+    amounts = {1: 5, 2: None, 3: 9}
     root = landed(
-        users=[row("users", n) for n in ids],
-        host=[row("host", n) for n in ids],
-        property=[row("property", n, host_id=n) for n in ids],
-        listing=[row("listing", n, property_id=n) for n in ids],
-        booking=[row("booking", n, listing_id=n, total_amount=a) for n, a in zip(ids, (5, None, 9))],
+        users=[row("users", n) for n in amounts],
+        host=[row("host", n) for n in amounts],
+        property=[row("property", n, host_id=n) for n in amounts],
+        listing=[row("listing", n, property_id=n) for n in amounts],
+        booking=[row("booking", n, listing_id=n, total_amount=a) for n, a in amounts.items()],
     )
     revenue = tuples(jobs.host_revenue(spark, root).drop("host_name"))
     assert revenue == [(2, 1, None), (3, 1, 9), (1, 1, 5)]
