@@ -302,6 +302,8 @@ BOOKING_FEED = Table(
     log=True,
 )
 
+LOGS = frozenset(table.name for table in (*TABLES.values(), BOOKING_FEED) if table.log)
+
 PAYLOAD_FIELDS = tuple(field for field in BOOKING.fields if field.name not in BOOKING_FEED.columns)
 
 

@@ -129,7 +129,6 @@ def _sliced(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFra
         rows.select(*columns, lot.alias("_lot"))
         .groupBy(F.pmod("_lot", F.lit(draws)))
         .agg(*(F.min_by(column, "_lot").alias(column) for column in columns))
-        .repartition(1)
         .groupBy(*by)
         .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
     )

@@ -3,8 +3,9 @@
 Sets are compared in blocks of bounded size, as one matrix product per block from which only each
 set's best few leave the task. A group that fits one block is searched exactly. A larger one is
 sorted several times by different MinHash signatures, which brings similar sets together, and each
-order is cut into blocks, so the work grows with the group and not with its square. A set that
-still lacks matches after that is compared with its whole group.
+order is cut into blocks, so the work grows with the group and not with its square. An exact
+search of the whole group takes care of the rest: it serves each set that still lacks matches, it
+audits a sample, and it takes over any group whose sample falls too far short of the best matches.
 """
 
 from __future__ import annotations
@@ -39,6 +40,8 @@ class SimilarSets:
     threshold: float
     block_size: int = 2048
     orders: int = 4
+    audited_sets: int = 256
+    required_quality: float = 0.93
 
     def find(self, sets: DataFrame) -> DataFrame:
         """``id``, ``match`` and their exact ``similarity``.
@@ -73,11 +76,23 @@ class SimilarSets:
         )
         blocked = placed.withColumn("block", F.expr(f"(place - 1) div {self.block_size}"))
         nearby = checkpointed(self._best(self._compare(blocked, "group", "ordering", "block")))
-        served = nearby.where(F.col("rank") == self.k)
-        wanting = checkpointed(sets.where("asks").join(served, "id", "left_anti"))
+        askers = sets.where("asks")
+        trusted = lookup_group(askers, self._passing_groups(sets, nearby), "group", "left_semi")
+        served = nearby.where(F.col("rank") == self.k).join(trusted, "id", "left_semi")
+        wanting = checkpointed(askers.join(served, "id", "left_anti"))
         found = [nearby.join(wanting, "id", "left_anti"), self._search_everywhere(wanting, sets)]
         return union_all(found).select("id", "match", "similarity")
 
+    def _passing_groups(self, sets: DataFrame, found: DataFrame) -> DataFrame:
+        """The groups in which the matches found for a sample are nearly as good as the best."""
+        askers, by_lot = sets.where("asks"), [F.xxhash64("id")]
+        drawn = top_per_group(askers, ["group"], by_lot, self.audited_sets, "draw")
+        sample = checkpointed(drawn.drop("draw"))
+        ideal = self._search_everywhere(sample, sets).withColumnRenamed("similarity", "ideal")
+        quality = F.try_divide(F.sum("similarity"), F.sum("ideal")).alias("quality")
+        audit = union_all([found, ideal]).join(sample, "id").groupBy("group").agg(quality)
+        return audit.where(F.col("quality") >= self.required_quality)
+
     def _search_everywhere(self, askers: DataFrame, sets: DataFrame) -> DataFrame:
         """Compare the askers, a party of one block's size at a time, with each block of sets."""
         parties = self._blocks_needed(askers, "parties")

@@ -41,10 +41,8 @@ def overlapping_stays(spark: SparkSession, source: Source) -> DataFrame:
     )
     moves = "stack(2, check_in_date, 1, 0, check_out_date, 0, 1) AS (day, arrives, leaves)"
     by_day = Window.partitionBy("listing_id").orderBy("day")
-    shared_since_last_move = F.when(
-        F.lag(F.col("arrived") - F.col("departed")).over(by_day) > 1,
-        F.datediff("day", F.lag("day").over(by_day)),
-    ).otherwise(0)
+    was_shared = F.lag(F.col("arrived") - F.col("departed")).over(by_day) > 1
+    newly_shared = F.when(was_shared, F.datediff("day", F.lag("day").over(by_day))).otherwise(0)
     calendar = (
         stays.selectExpr("listing_id", moves)
         .groupBy("listing_id", "day")
@@ -52,22 +50,25 @@ def overlapping_stays(spark: SparkSession, source: Source) -> DataFrame:
         .withColumns(
             {"arrived": F.sum("arriving").over(by_day), "departed": F.sum("leaving").over(by_day)}
         )
-        .withColumn("shared", F.sum(shared_since_last_move).over(by_day))
+        .withColumn("shared", F.sum(newly_shared).over(by_day))
     )
-    at_arrival = calendar.selectExpr(
-        "listing_id", "day AS check_in_date", "departed", "shared AS shared_before"
+    # Most stays have the place to themselves until they leave, and drop out at the first join.
+    stays_alone = F.expr("arrived - departed = 1") & (F.lead("leaving").over(by_day) == 1)
+    at_arrival = (
+        calendar.withColumn("alone", stays_alone)
+        .where("NOT alone")
+        .selectExpr("listing_id", "day AS check_in_date", "departed", "shared AS shared_before")
     )
-    at_departure = calendar.selectExpr(
+    at_departure = calendar.where("leaving > 0 AND shared > 0").selectExpr(
         "listing_id", "day AS check_out_date", "arrived - arriving AS arrived", "shared"
     )
     stays = lookup_group(stays, at_arrival, ["listing_id", "check_in_date"])
-    stays = lookup_group(stays, at_departure, ["listing_id", "check_out_date"])
-    return stays.selectExpr(
+    return lookup_group(stays, at_departure, ["listing_id", "check_out_date"]).selectExpr(
         "booking_id",
         "listing_id",
         "arrived - departed - 1 AS overlap_count",
         "int(shared - shared_before) AS shared_nights",
-    ).where("overlap_count > 0")
+    )
 
 
 def booking_terms_audit(spark: SparkSession, source: Source) -> DataFrame:

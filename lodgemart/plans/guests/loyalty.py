@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lodgemart.functions.amounts import TOTAL, total_or_zero
 from lodgemart.functions.calendar import AS_OF, midnight, month_start, months_apart
 from lodgemart.functions.filters import is_earning, present
-from lodgemart.operators.joins import lookup
+from lodgemart.operators.joins import lookup_group
 from lodgemart.operators.scans import group_sum, ordered_scan, previous, row_number, running_sum
 from lodgemart.sources.scratch import checkpointed
 from lodgemart.sources.tables import Source, Tables, open_tables
@@ -100,7 +100,7 @@ def guest_booking_history(spark: SparkSession, source: Source) -> DataFrame:
         .where("visits > 1")
         .select(*visit, F.col("first.booking_id").alias("first_visit"))
     )
-    return lookup(sequenced, revisited, visit, "left").selectExpr(
+    return lookup_group(sequenced, revisited, visit, "left").selectExpr(
         "booking_id",
         "guest_id",
         "booking_number",

@@ -25,6 +25,8 @@ TERM_SLOTS = 2**16
 THEME_SHARE, THEME_COMMENTS = 0.01, 5
 # How far the ratings around a theme word may differ from all ratings, as total variation distance.
 THEME_SLANT = 0.08
+# Words without a subject of their own that Spark's English stop words lack.
+FILLERS = ("also", "even", "much", "one", "quite", "really", "us")
 # The tone of a sentence from which it counts as praise, and below which as a complaint.
 PRAISE, COMPLAINT = 3.5, 2.5
 
@@ -126,6 +128,6 @@ def _theme_words(reviews: DataFrame, limit: int) -> list[str]:
         .where(F.col("uses") >= max(THEME_COMMENTS, THEME_SHARE * total))
         # A rare word strays from the overall ratings by chance alone.
         .where(F.col("slant") <= THEME_SLANT + 1 / F.sqrt("uses"))
-        .where(~F.col("word").isin(StopWordsRemover.loadDefaultStopWords("english")))
+        .where(~F.col("word").isin(*StopWordsRemover.loadDefaultStopWords("english"), *FILLERS))
     )
     return [row.word for row in themes.orderBy(F.desc("uses"), "word").take(limit)]

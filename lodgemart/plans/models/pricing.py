@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lodgemart.functions.amounts import or_zero
 from lodgemart.functions.calendar import midnight
 from lodgemart.functions.filters import is_priced, present
-from lodgemart.operators.dimensions import PLACE, amenity_sets, with_property
+from lodgemart.operators.dimensions import PLACE, with_property
 from lodgemart.operators.joins import lookup_group
 from lodgemart.sources.scratch import checkpointed
 from lodgemart.sources.tables import Source, Tables, open_tables
@@ -23,6 +23,10 @@ SIZES = ["bedrooms", "bathrooms", "max_guests"]
 LARGEST_SIZE = 20
 # The most frequent property types and amenities get a weight each.
 TRAITS = 512
+# Amenity ids are folded onto this many codes, which bounds a listing's set whatever its links.
+AMENITY_CODES = 9973
+# The ridge penalty weighs as much as this many listings, so it matters only while there are few.
+RIDGE_LISTINGS = 20
 # A city's own level counts half once it has this many priced listings.
 CITY_PRIOR_LISTINGS = 0.5
 
@@ -38,14 +42,14 @@ def predict_nightly_price(
     """
     listings = checkpointed(_described_listings(open_tables(spark, source), cutoff))
     history, new = listings.where(present("label")), listings.where("is_new")
-    lowest, highest = history.agg(F.min("label"), F.max("label")).first()
+    lowest, highest, known = history.agg(F.min("label"), F.max("label"), F.count("*")).first()
     if lowest == highest:
         log_price = F.lit(lowest or 0.0)
     else:
         stages = [
             CountVectorizer(inputCol="traits", outputCol="trait_flags", vocabSize=TRAITS),
             VectorAssembler(inputCols=[*SIZES, "trait_flags"], outputCol="features"),
-            LinearRegression(solver="normal", regParam=0.05),
+            LinearRegression(solver="normal", regParam=RIDGE_LISTINGS / known),
         ]
         model = Pipeline(stages=stages).fit(history)
         level = F.sum(F.expr("label - prediction")) / (F.count("*") + CITY_PRIOR_LISTINGS)
@@ -58,19 +62,20 @@ def predict_nightly_price(
 
 def _described_listings(tables: Tables, cutoff: date) -> DataFrame:
     """Listings with their sizes and ``traits``. Only priced earlier ones have a ``label``."""
-    amenities = "coalesce(amenity_ids::array<string>, array())"
+    codes = F.expr(f"collect_set(string(pmod(amenity_id, {AMENITY_CODES}))) AS codes")
+    amenities = tables["listing_amenity"].groupBy("listing_id").agg(codes)
     gaps = ", ".join(f"if({size} IS NULL, 'no {size}', NULL)" for size in SIZES)
     kind = "'type ' || coalesce(property_type, '')"
     is_new = (F.col("created_at") >= midnight(cutoff)).eqNullSafe(True)
     return (
         with_property(tables, tables["listing"], *PLACE, "property_type")
-        .join(amenity_sets(tables), "listing_id", "left")
+        .join(amenities, "listing_id", "left")
         .select(
             "listing_id",
             "price_per_night",
             *PLACE,
             *(F.expr(f"least(greatest({size}, 0), {LARGEST_SIZE}) AS {size}") for size in SIZES),
-            F.expr(f"array_compact(array({kind}, {gaps})) || {amenities} AS traits"),
+            F.expr(f"array_compact(array({kind}, {gaps})) || coalesce(codes, array()) AS traits"),
             is_new.alias("is_new"),
             F.when(~is_new & is_priced(), F.log("price_per_night")).alias("label"),
         )

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from lodgemart.functions.amounts import or_zero
 from lodgemart.functions.calendar import AS_OF
+from lodgemart.functions.filters import is_earning
+from lodgemart.model import BOOKING
 from lodgemart.operators.tallies import tallied, tally
 from lodgemart.plans.reports import standard
 from lodgemart.sources.store import Store
@@ -28,6 +30,7 @@ CONTROL_COLUMNS = {
     standard.unreviewed_stays: "booking_id",
     standard.best_value_listings: "price_per_night",
 }
+REPORTED_COLUMNS = [name for name in BOOKING.columns if name not in ("no_of_guests", "admin_id")]
 
 
 def run_reports(
@@ -39,6 +42,10 @@ def run_reports(
     """
     tables, store = open_tables(spark, source), Store(spark, out)
     with store.transaction() as edition:
+        if "booking" in tables.with_copies:
+            # Four reports read bookings, and only earning ones, so their copies are dropped once.
+            earning = tables.once("booking", *REPORTED_COLUMNS, where=is_earning())
+            tables = tables.replace(booking=edition.stage(earning), distinct=True)
 
         def publish(report) -> None:
             options = {"as_of": as_of} if report is standard.listing_occupancy else {}

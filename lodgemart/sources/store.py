@@ -92,7 +92,7 @@ class Snapshot:
 
     def tables(self) -> Tables:
         """The stored marketplace tables, ready to be the source of any job."""
-        return Tables(self.read, has_copies=False)
+        return Tables(self.read, with_copies=())
 
     def superseded_folders(self) -> list[str]:
         """The data folders that this version does not use, for a retention policy to expire."""

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lodgemart.model import ADMIN, ADMIN_COLUMNS, USERS, table_named
+from lodgemart.model import ADMIN, ADMIN_COLUMNS, LOGS, USERS, table_named
 from lodgemart.session import in_parallel
 from lodgemart.sources.csv import read_csv
 from lodgemart.sources.files import Folder
@@ -25,19 +25,19 @@ class SchemaMismatch(ValueError):
 class Tables:
     """A set of marketplace tables, each read when it is first asked for.
 
-    ``has_copies`` says whether the logs may hold a row twice. Landed tables do. A loaded store
-    does not, which spares every job on it the shuffle that drops the copies.
+    ``with_copies`` names the tables that may hold a row twice. Landed logs do. A loaded store's
+    do not, which spares every job on it the shuffle that drops the copies.
     """
 
-    def __init__(self, read: Callable[[str], DataFrame], has_copies: bool = True) -> None:
-        self.has_copies = has_copies
+    def __init__(self, read: Callable[[str], DataFrame], with_copies: Iterable[str] = LOGS) -> None:
+        self.with_copies = frozenset(with_copies)
         self._read = read
         self._frames: dict[str, DataFrame] = {}
 
     @classmethod
-    def of(cls, frames: Mapping[str, DataFrame], has_copies: bool = True) -> Tables:
+    def of(cls, frames: Mapping[str, DataFrame], with_copies: Iterable[str] = LOGS) -> Tables:
         """Tables from DataFrames that the caller has read, from a catalog or anywhere else."""
-        return cls(frames.__getitem__, has_copies)
+        return cls(frames.__getitem__, with_copies)
 
     def __getitem__(self, name: str) -> DataFrame:
         """A table as it stands, copies included."""
@@ -56,12 +56,12 @@ class Tables:
         is even whatever the data, because it hashes the key and copies merge on the map side.
         """
         rows = self._selected(name, columns, where)
-        return rows.distinct() if self.has_copies and table_named(name).log else rows
+        return rows.distinct() if name in self.with_copies else rows
 
     def by_key(self, name: str, *columns: str, where: Column | None = None) -> DataFrame:
         """Like ``once``, for rows that are next joined on their key: one shuffle serves both."""
-        table, rows = table_named(name), self._selected(name, columns, where)
-        return rows.dropDuplicates(table.key) if self.has_copies and table.log else rows
+        rows = self._selected(name, columns, where)
+        return rows.dropDuplicates(table_named(name).key) if name in self.with_copies else rows
 
     def _selected(self, name: str, columns: Sequence[str], where: Column | None) -> DataFrame:
         rows = self[name] if where is None else self[name].where(where)
@@ -72,9 +72,10 @@ class Tables:
         keys = self.once(name, *table_named(name).key)
         return keys.toDF(alias) if alias else keys
 
-    def replace(self, **frames: DataFrame) -> Tables:
-        """The same tables with some of them exchanged."""
-        return Tables(lambda name: frames[name] if name in frames else self[name], self.has_copies)
+    def replace(self, distinct: bool = False, **frames: DataFrame) -> Tables:
+        """The same tables with some exchanged. ``distinct`` says that the new ones lack copies."""
+        with_copies = self.with_copies.difference(frames if distinct else ())
+        return Tables(lambda name: frames[name] if name in frames else self[name], with_copies)
 
 
 # What a job reads: a folder of landed Parquet tables, or tables that are already open.

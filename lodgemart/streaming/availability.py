@@ -26,7 +26,7 @@ def keep_listing_availability(
 
     prepare(store, listing=listings)
     confirmed = bookings.where(is_confirmed()).select("listing_id", "booking_status")
-    return write_to_store(confirmed, store, apply, every)
+    return write_to_store("listing_availability", confirmed, store, apply, every)
 
 
 def stream_listing_availability(

@@ -46,6 +46,7 @@ def keep_booking_changes(
         if "net_changes" in change:
             effects = effects.unionByName(change.read_matching("net_changes", effects, *BY_BOOKING))
         net = change.stage(net_changes(effects))
+        start = store.snapshot(change.marks.setdefault("booking_changes.start", change.version))
         landed = start.read_matching("booking", net, *BY_BOOKING)
         changed = apply_changes(landed, net, "right")
         deleted = deleted_bookings(landed.select(*BY_BOOKING), net)
@@ -57,8 +58,7 @@ def keep_booking_changes(
         )
 
     prepare(store, booking=tables.by_key("booking").selectExpr("*", "bigint(NULL) AS last_seq"))
-    start = store.snapshot(1)
-    return write_to_store(feed, store, apply, every)
+    return write_to_store("booking_changes", feed, store, apply, every)
 
 
 def stream_booking_changes(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
@@ -100,7 +100,8 @@ def keep_booking_ingest(
 
     landed = {name: tables.by_key(name) for name in ("booking", "listing")}
     prepare(store, **landed, accepted_lines=TYPED_LINE.simpleString())
-    return write_to_store(feed.where(is_operation("insert")), store, apply, every)
+    insert_lines = feed.where(is_operation("insert"))
+    return write_to_store("booking_ingest", insert_lines, store, apply, every)
 
 
 def stream_booking_ingest(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:

@@ -61,7 +61,7 @@ def keep_unpaid_bookings(
         bookings.where(is_earning() & present(*booked)).select(*booked),
         payments.where(is_collected() & present(*paid)).select(*paid),
     ]
-    return write_to_store(union_all(streams), store, apply, every)
+    return write_to_store("unpaid_bookings", union_all(streams), store, apply, every)
 
 
 def stream_unpaid_bookings(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
@@ -93,6 +93,7 @@ def keep_review_reminders(
             *(F.max(column).alias(column) for column in ("guest_id", "remind_on", "undated")),
             F.min("reviewed_on").alias("reviewed_on"),
         )
+        .where(present("remind_on"))
     )
 
     def apply(change: Transaction, batch: DataFrame) -> None:
@@ -100,7 +101,7 @@ def keep_review_reminders(
         change.upsert("review_reminders", batch, ["booking_id"], remove=is_reviewed)
 
     prepare(store, review_reminders=REMINDERS)
-    return write_to_store(states.where(present("remind_on")), store, apply, every)
+    return write_to_store("review_reminders", states, store, apply, every)
 
 
 def stream_review_reminders(

@@ -57,7 +57,7 @@ def keep_guest_booking_sessions(
     prepare(store, sessions=SESSIONS)
     made = ["guest_id", "booking_date"]
     dated = bookings.where(present(*made)).select("booking_id", *made, "total_amount")
-    return write_to_store(first_seen(dated), store, apply, every)
+    return write_to_store("guest_booking_sessions", first_seen(dated), store, apply, every)
 
 
 def _merged(spans: DataFrame) -> DataFrame:

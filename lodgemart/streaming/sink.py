@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from lodgemart.sources.files import Folder
 from lodgemart.sources.store import Store, Transaction
 
 # Without a watermark, state grows with the stream. RocksDB keeps it on disk instead of the heap,
@@ -20,6 +23,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_SETTINGS_LOCK = Lock()
 
 
 def first_seen(rows: DataFrame) -> DataFrame:
@@ -55,6 +59,7 @@ def add_to_totals(change: Transaction, name: str, gains: DataFrame, *key: str) -
 
 
 def write_to_store(
+    name: str,
     rows: DataFrame,
     store: Store,
     apply: Callable[[Transaction, DataFrame], None],
@@ -66,29 +71,39 @@ def write_to_store(
     changes nothing. ``apply`` must read the batch exactly once, as ``Transaction.stage`` does.
     With an interval in ``every`` the query runs on; without, it ends once it has caught up.
     """
+    mark, progress = f"{name}.last_batch", Folder(store.spark, f"{store.root}/_progress/{name}")
+    if mark in store.snapshot().marks and not progress.exists("offsets"):
+        # Spark would number its batches from 0 again, and they would all pass for replays.
+        raise FileNotFoundError(f"the stream's saved progress is gone from {progress.root}")
 
     def commit_once(batch: DataFrame, number: int) -> None:
-        if number <= store.snapshot().marks.get("last_batch", -1):
+        if number <= store.snapshot().marks.get(mark, -1):
             # The stream's own state still has to take in the replayed batch.
             batch.write.format("noop").mode("append").save()
             return
         with store.transaction() as change:
             apply(change, batch)
-            change.marks["last_batch"] = number
-
-    writer = (
-        rows.writeStream.outputMode("update")
-        .foreachBatch(commit_once)
-        .option("checkpointLocation", f"{store.root}/_progress")
-        .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-    )
-    # A query copies the session's settings as it starts, so they are only borrowed.
-    conf = store.spark.conf
-    borrowed = [name for name in STATE_SETTINGS if conf.get(name, None) is None]
-    try:
-        for name in borrowed:
-            conf.set(name, STATE_SETTINGS[name])
-        return writer.start()
-    finally:
-        for name in borrowed:
-            conf.unset(name)
+            change.marks[mark] = number
+
+    with _state_on_disk(store.spark):
+        return (
+            rows.writeStream.outputMode("update")
+            .foreachBatch(commit_once)
+            .option("checkpointLocation", progress.root)
+            .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+            .start()
+        )
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Lend the session the state settings it lacks. A query copies them as it starts."""
+    with _SETTINGS_LOCK:
+        lent = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+        try:
+            for name in lent:
+                spark.conf.set(name, STATE_SETTINGS[name])
+            yield
+        finally:
+            for name in lent:
+                spark.conf.unset(name)

@@ -45,7 +45,7 @@ def keep_monthly_booking_trend(
 
     prepare(store, monthly_booking_trend=MONTHS)
     earning = bookings.where(is_earning()).select("booking_id", "booking_date", "total_amount")
-    return write_to_store(first_seen(earning), store, apply, every)
+    return write_to_store("monthly_booking_trend", first_seen(earning), store, apply, every)
 
 
 def stream_monthly_booking_trend(
@@ -77,7 +77,7 @@ def keep_host_revenue(
 
     prepare(store, host_revenue=HOSTS)
     earning = bookings.where(is_earning()).select("booking_id", "listing_id", "total_amount")
-    return write_to_store(first_seen(earning), store, apply, every)
+    return write_to_store("host_revenue", first_seen(earning), store, apply, every)
 
 
 def stream_host_revenue(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
@@ -115,7 +115,7 @@ def keep_listing_ratings(
 
     prepare(store, listing_ratings=RATINGS)
     rated = reviews.where(is_rated() & present("listing_id")).select("listing_id", *review)
-    return write_to_store(first_seen(rated), store, apply, every)
+    return write_to_store("listing_ratings", first_seen(rated), store, apply, every)
 
 
 def stream_listing_ratings(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
@@ -148,7 +148,7 @@ def keep_payment_health(
     dated = payments.where(present("payment_date")).select(
         "payment_id", "payment_date", "payment_method", "payment_status", "amount"
     )
-    return write_to_store(first_seen(dated), store, apply, every)
+    return write_to_store("payment_health", first_seen(dated), store, apply, every)
 
 
 def stream_payment_health(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:

@@ -44,7 +44,7 @@ def test_top_lists_are_cut_before_the_shuffle(spark, odd):
 
 def test_tables_without_copies_save_a_shuffle(spark, odd):
     landed = load_tables(spark, odd)
-    loaded = Tables.of({"payment": landed["payment"]}, has_copies=False)
+    loaded = Tables.of({"payment": landed["payment"]}, with_copies=())
     plans = [executed_plan(jobs.payment_status_breakdown(spark, t)) for t in (landed, loaded)]
     assert [plan.count("Exchange hashpartitioning") for plan in plans] == [2, 1]
 

@@ -28,7 +28,12 @@ def test_small_cities_are_searched_exactly(spark, request, tables):
     assert share_of_ideal(found, candidates) == pytest.approx(1)
 
 
-def test_a_group_of_many_blocks_gets_nearly_the_best_matches(spark):
+@pytest.mark.parametrize(
+    ("settings", "share"),
+    [(dict(required_quality=0), 0.9), (dict(orders=1, required_quality=0.99), 1 - 1e-9)],
+    ids=["passing the audit", "failing the audit"],
+)
+def test_a_group_of_many_blocks_gets_nearly_the_best_matches(spark, settings, share):
     dice = random.Random(7)
     odds = [1 / rank for rank in range(1, 41)]
     sets = [
@@ -44,5 +49,5 @@ def test_a_group_of_many_blocks_gets_nearly_the_best_matches(spark):
         if (similarity := len({*items} & {*others}) / len({*items, *others})) >= 0.4
     ]
     frame = spark.createDataFrame(sets, "id long, owner long, group string, items array<long>")
-    found = tuples(SimilarSets(k=5, threshold=0.4, block_size=64).find(frame))
-    assert share_of_ideal(found, candidates) >= 0.9
+    found = tuples(SimilarSets(k=5, threshold=0.4, block_size=64, **settings).find(frame))
+    assert share_of_ideal(found, candidates) >= share

@@ -1,5 +1,6 @@
 """Each job against the SQL definition that lies beside it."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -17,14 +18,24 @@ def definition(name):
 
 DEFINED = [name for name in jobs.__all__ if definition(name)]
 # The streams meet the odd rows in their own tests, where the rows arrive bit by bit.
-BATCH = [name for name in DEFINED if not name.startswith("stream_")]
+CASES = [(name, "sample") for name in DEFINED]
+CASES += [(name, "odd") for name in DEFINED if not name.startswith("stream_")]
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_the_sample_tables(spark, sample, name):
-    assert_matches_sql(getattr(jobs, name)(spark, sample), definition(name), sample)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample, odd):
+    """The selected comparisons, running several at a time: one small job leaves most cores idle."""
 
+    def compare(name, tables):
+        root = {"sample": sample, "odd": odd}[tables]
+        assert_matches_sql(getattr(jobs, name)(spark, root), definition(name), root)
 
-@pytest.mark.parametrize("name", BATCH)
-def test_on_odd_rows(spark, odd, name):
-    assert_matches_sql(getattr(jobs, name)(spark, odd), definition(name), odd)
+    selected = [test.callspec.params for test in request.session.items if test.path == request.path]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("name", "tables"), CASES)
+def test_a_job_returns_what_its_sql_defines(comparisons, name, tables):
+    comparisons[name, tables].result()

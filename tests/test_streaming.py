@@ -29,8 +29,9 @@ STREAMED_TABLES = {
 
 def forget_first_batch(out):
     """Leave things as if the job died after committing its tables but before Spark noted that."""
+    (commits,) = Path(out).glob("_progress/*/commits")
     for name in ("0", ".0.crc"):
-        Path(out, "_progress", "commits", name).unlink()
+        (commits / name).unlink()
 
 
 @pytest.mark.parametrize("name", STREAMED_TABLES)
@@ -43,7 +44,14 @@ def test_shuffled_and_repeated_rows_with_a_restart_and_a_replay(spark, landed, o
     for table, rows in streamed.items():
         add_file(root, table, rows[1::2] + rows[:100])
     assert_matches_sql(job(spark, root, out), getattr(sql, name.upper()), root)
-    assert Store(spark, out).snapshot().marks == {"last_batch": 1}
+    assert Store(spark, out).snapshot().marks[f"{name.removeprefix('stream_')}.last_batch"] == 1
+
+
+def test_a_stream_that_lost_its_progress_refuses_to_start(spark, landed, out):
+    with Store(spark, out).transaction() as change:
+        change.marks["payment_health.last_batch"] = 7
+    with pytest.raises(FileNotFoundError, match="progress"):
+        jobs.stream_payment_health(spark, landed(), out)
 
 
 def test_a_late_line_displaces_an_accepted_one_and_its_mark(spark, landed, out):
