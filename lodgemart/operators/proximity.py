@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from lodgemart.operators.joins import lookup_group, union_all
@@ -25,22 +25,45 @@ AXES = ("x", "y", "z")
 RANGE_LEVEL = 27
 RANGE = 2**RANGE_LEVEL
 LEVELS = range(RANGE_LEVEL + 1, -1, -2)
-# A cell with more points than this is crowded.
-CROWD = 256
 
 
 class Neighbourhoods(NamedTuple):
-    """Every point within range of a point, exactly once, in ``pairs`` or through ``blocks``.
+    """Every point within range of a point, exactly once, as a resident or in a block.
 
-    ``pairs`` are points with one neighbour as the struct ``other``. ``blocks`` are points with a
-    ``block`` that is wholly in range, and ``at_home`` if they lie in it themselves. ``members``
-    are the points of each ``block``. The last two are None if no cell is crowded.
+    ``visits`` are points with each ``cell`` whose ``residents`` they have to compare themselves
+    with one by one. ``blocks`` are points with a ``block`` that is wholly in range, and
+    ``at_home`` if they lie in it themselves; ``members`` are the points of each block. The last
+    two are None if no cell is crowded.
     """
 
-    pairs: DataFrame
+    visits: DataFrame
+    residents: DataFrame
     blocks: DataFrame | None
     members: DataFrame | None
 
+    def pairs(self) -> DataFrame:
+        """Each visitor with each resident in range as the struct ``other``."""
+        return _meet(self.visits, self.residents)
+
+    def meetings(self, party_size: int) -> GroupedData:
+        """Groups of a cell's points, marked ``resident``, with about ``party_size`` visitors.
+
+        A cell with more visitors than that meets them in several groups.
+        """
+        visitors = self.visits.withColumn("resident", F.lit(False))
+        residents = self.residents.withColumn("resident", F.lit(True))
+        parties = F.ceil(F.expr("count_if(NOT resident)") / party_size).alias("parties")
+        everyone = visitors.unionByName(residents)
+        cells = everyone.groupBy("cell").agg(parties, F.bool_or("resident").alias("inhabited"))
+        own_party = F.array(1 + F.pmod(F.xxhash64(*visitors.columns), "parties"))
+        party = F.when(F.col("resident"), F.sequence(F.lit(1), "parties")).otherwise(own_party)
+        return (
+            lookup_group(everyone, cells.where("inhabited AND parties > 0"), "cell")
+            .select(*visitors.columns, F.explode(party).alias("party"))
+            .repartition(shuffle_partitions(everyone.sparkSession), "cell", "party")
+            .groupBy("cell", "party")
+        )
+
 
 def on_lattice(places: DataFrame, range_km: float) -> DataFrame:
     """Replace ``latitude`` and ``longitude`` by lattice coordinates for a great-circle range."""
@@ -83,8 +106,11 @@ def seen_by_scouts(scouts: DataFrame, points: DataFrame) -> DataFrame:
     return _meet(visits, points.withColumn("cell", _cell(LEVELS[0])))
 
 
-def neighbourhoods(points: DataFrame, crowd: int = CROWD) -> Neighbourhoods:
-    """Find the points in range of each point. They are read often, so checkpoint them first."""
+def neighbourhoods(points: DataFrame, crowd: int) -> Neighbourhoods:
+    """Find the points in range of each point, dividing cells that hold more than ``crowd``.
+
+    The points are read often, so checkpoint them first.
+    """
     searching, unplaced = _spread(points), points
     calls, residents, blocks, members = [], [], [], []
     for level in LEVELS:
@@ -110,10 +136,8 @@ def neighbourhoods(points: DataFrame, crowd: int = CROWD) -> Neighbourhoods:
         is_divisible = " OR ".join(f"{axis}_low < {axis}_high" for axis in AXES)
         unplaced = in_crowds.where(is_divisible).select(*points.columns)
 
-    pairs = _meet(union_all(calls), union_all(residents))
-    if not blocks:
-        return Neighbourhoods(pairs, None, None)
-    return Neighbourhoods(pairs, union_all(blocks), union_all(members))
+    parts = calls, residents, blocks, members
+    return Neighbourhoods(*(union_all(levels) if levels else None for levels in parts))
 
 
 def _cell(level: int, index: str = "shiftright({0}, {level})") -> Column:

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgemart.functions.filters import is_available, is_priced, present
 from lodgemart.operators.dimensions import PLACE, amenity_names, with_property
-from lodgemart.operators.joins import lookup_group
+from lodgemart.operators.itemsets import frequent_itemsets
+from lodgemart.operators.joins import lookup, lookup_group
 from lodgemart.operators.ranking import exact_median
-from lodgemart.session import shuffle_partitions
 from lodgemart.sources.scratch import checkpointed
 from lodgemart.sources.tables import Source, open_tables
 
@@ -53,20 +52,11 @@ def frequent_amenity_bundles(
     Enough is ``min_percent`` of all Available listings, and no fewer than ``min_listings``.
     """
     tables = open_tables(spark, source)
-    names = amenity_names(tables).groupBy("listing_id")
-    baskets = checkpointed(
-        tables.once("listing", "listing_id", where=is_available())
-        .join(names.agg(F.collect_set("amenity_name").alias("items")), "listing_id", "left")
-        .selectExpr("coalesce(items, array()) AS items")
-    )
-    listings = baskets.count()
-    needed = max(min_listings, -(-listings * min_percent // 100))
-    # FP-growth rounds support times rows up. Half a listing less keeps that clear of float error.
-    support = min(1.0, (needed - 0.5) / max(listings, 1))
-    miner = FPGrowth(minSupport=support, numPartitions=shuffle_partitions(spark))
-    frequent = miner.fit(baskets).freqItemsets
-    return frequent.where((F.size("items") > 1) & (F.col("freq") >= needed)).selectExpr(
-        "array_join(sort_array(items), '|') AS bundle",
-        "size(items) AS bundle_size",
-        "freq AS listing_count",
+    available = tables.once("listing", "listing_id", where=is_available())
+    offered = lookup(amenity_names(tables), available, "listing_id", "left_semi")
+    baskets = offered.groupBy("listing_id").agg(F.collect_set("amenity_name").alias("items"))
+    needed = max(min_listings, -(-available.count() * min_percent // 100))
+    bundles = frequent_itemsets(checkpointed(baskets.select("items")), needed)
+    return bundles.where(F.size("items") > 1).selectExpr(
+        "array_join(items, '|') AS bundle", "size(items) AS bundle_size", "count AS listing_count"
     )

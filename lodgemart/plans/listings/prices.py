@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,11 +11,18 @@ from lodgemart.functions.amounts import PRICE, or_zero, rounded_ratio
 from lodgemart.functions.filters import is_available, is_located, is_priced, present
 from lodgemart.operators.dimensions import with_property
 from lodgemart.operators.joins import union_all
-from lodgemart.operators.proximity import CROWD, Neighbourhoods, neighbourhoods, on_lattice
+from lodgemart.operators.proximity import AXES, RANGE, Neighbourhoods, neighbourhoods, on_lattice
 from lodgemart.operators.scans import following, group_sum, ordered_scan, previous, running_sum
+from lodgemart.session import send_with_tasks
 from lodgemart.sources.scratch import checkpointed
 from lodgemart.sources.tables import Source, open_tables
 
+send_with_tasks(__name__)
+
+RIVALS = "listing_id bigint, rivals bigint, cheaper bigint, cents bigint"
+# Few enough for a task's working arrays to stay in the processor's cache.
+COMPARISONS_AT_ONCE = 2**16
+
 
 def relisting_price_history(spark: SparkSession, source: Source) -> DataFrame:
     """Each property's prices across its relistings, as periods without gaps or overlaps.
@@ -44,7 +53,7 @@ def relisting_price_history(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def nearby_price_comparison(
-    spark: SparkSession, source: Source, range_km: float = 0.5, crowd: int = CROWD
+    spark: SparkSession, source: Source, range_km: float = 0.5, crowd: int = 8192
 ) -> DataFrame:
     """Each Available listing's price against those of other properties within ``range_km``.
 
@@ -58,12 +67,8 @@ def nearby_price_comparison(
         on_lattice(located, range_km).selectExpr("listing_id", "property_id", cents, "x", "y", "z")
     )
     near = neighbourhoods(offers, crowd)
-    parts = [
-        offers.select("listing_id"),
-        near.pairs.where("property_id != other.property_id").selectExpr(
-            "listing_id", "1 AS rivals", "int(other.cents < cents) AS cheaper", "other.cents"
-        ),
-    ]
+    in_cells = near.meetings(crowd).applyInArrow(_rivals_in_cell, RIVALS)
+    parts = [offers.select("listing_id"), in_cells]
     if near.blocks is not None:
         parts.append(_rivals_in_blocks(offers, near))
     mean_price = rounded_ratio(F.sum("cents"), 100 * F.sum("rivals"), PRICE)
@@ -78,6 +83,27 @@ def nearby_price_comparison(
     )
 
 
+def _rivals_in_cell(meeting: pa.Table) -> pa.Table:
+    """What a cell's residents add to each visitor. Only these sums leave the task, no pairs."""
+    ids, owners, cents, resident = (
+        meeting[name].to_numpy() for name in ("listing_id", "property_id", "cents", "resident")
+    )
+    spots = np.column_stack([meeting[axis] for axis in AXES])
+    spots = (spots - spots[0]) / RANGE
+    squares = (spots**2).sum(axis=1)
+    towards, slack = -2 * spots[resident].T, 1 - squares[resident]
+    landlords, prices = owners[resident], cents[resident].astype(float)
+    sums = np.zeros((3, len(ids)), np.int64)
+    visitors = np.flatnonzero(~resident)
+    for some in np.array_split(visitors, 1 + len(visitors) * len(prices) // COMPARISONS_AT_ONCE):
+        is_rival = spots[some] @ towards + squares[some, None] <= slack
+        is_rival &= owners[some, None] != landlords
+        is_cheaper = is_rival & (prices < cents[some, None].astype(float))
+        sums[:, some] = is_rival.sum(axis=1), is_cheaper.sum(axis=1), is_rival @ prices
+    found = pa.table([ids, *sums], names=["listing_id", "rivals", "cheaper", "cents"])
+    return found.filter(sums[0] > 0)
+
+
 def _rivals_in_blocks(offers: DataFrame, near: Neighbourhoods) -> DataFrame:
     """What whole blocks add to each listing's ``rivals``, ``cheaper`` ones and sum of ``cents``.
 

@@ -101,7 +101,7 @@ def _crowds_close_to_other_clusters(places: DataFrame, clusters: DataFrame) -> D
 def _all_contacts(cores: DataFrame, crowd: int) -> DataFrame:
     """Contacts that connect any two of these cores that are in range of each other."""
     near = neighbourhoods(cores, crowd)
-    contacts = near.pairs.selectExpr("node", "other.node AS anchor")
+    contacts = near.pairs().selectExpr("node", "other.node AS anchor")
     if near.blocks is not None:
         # A core that has a whole block in range ties the block's members to each other.
         seen = near.blocks.select("block", "node")
