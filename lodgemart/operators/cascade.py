@@ -32,8 +32,12 @@ class Deletion:
             selection = tables.once(name, *key, where=selection)
         self.doomed = {name: selection.select(*key, F.col(key[0]).alias("root"))}
         for child, field in self._references(cascade=True):
-            rows = tables.once(child.name, field.name)
-            reached = lookup(rows, self._doomed_parents(field), field.name)
+            rows, parents = tables.once(child.name, field.name), self._doomed_parents(field)
+            # A role row has its user's key. A plain join leaves the next lookup on it splittable.
+            if child.key == [field.name]:
+                reached = rows.join(parents, field.name)
+            else:
+                reached = lookup(rows, parents, field.name)
             self.doomed[child.name] = reached.select(*child.key, "root")
 
     def _references(self, cascade: bool) -> Iterator[tuple[Table, Field]]:

@@ -37,8 +37,9 @@ def losing_claimants(
         heads = undecided.groupBy("item").agg(F.min("claimant").alias("head"))
         behind = lookup(undecided, heads, "item").where("claimant != head")
         waiting = staged(behind.select("claimant").distinct())
-        won_items = lookup(undecided, waiting, "claimant", "left_anti").select("item")
-        lost = staged(lookup(behind, won_items, "item", "left_semi").select("claimant").distinct())
+        won = lookup(undecided, waiting, "claimant", "left_anti").toDF("winner", "item")
+        beaten = lookup(undecided, won, "item").where("claimant != winner")
+        lost = staged(beaten.select("claimant").distinct())
         losers.append(lost)
         undecided = _contested(lookup(undecided, waiting.subtract(lost), "claimant", "left_semi"))
     if claims_left:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from functools import partial
 from itertools import count
 
 import pandas as pd
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgemart.operators.joins import lookup, union_all
-from lodgemart.session import send_with_tasks
+from lodgemart.session import in_parallel, send_with_tasks
 from lodgemart.sources.scratch import staged
 
 send_with_tasks(__name__)
@@ -57,9 +58,10 @@ def _without_dead_ends(arrows: DataFrame) -> DataFrame:
 
 def _split(arrows: DataFrame, step: int) -> tuple[DataFrame, DataFrame]:
     """The components that one labelling settles, and the remaining arrows in smaller pieces."""
-    upstream = _best_source(arrows.select("tail", "head"), step).toDF("node", "upstream")
-    downstream = _best_source(arrows.select("head", "tail"), step).toDF("node", "downstream")
-    labels = upstream.join(downstream, "node")
+    directions = arrows.select("tail", "head"), arrows.select("head", "tail")
+    searches = [partial(_best_source, direction, step) for direction in directions]
+    upstream, downstream = in_parallel(arrows.sparkSession, searches)
+    labels = upstream.toDF("node", "upstream").join(downstream.toDF("node", "downstream"), "node")
 
     is_settled = F.col("upstream") == F.col("downstream")
     settled, unsettled = labels.where(is_settled), labels.where(~is_settled)

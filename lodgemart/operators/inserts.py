@@ -11,8 +11,14 @@ from lodgemart.functions.filters import present
 from lodgemart.model import ADMIN, BOOKING, RELATIONS, Table
 from lodgemart.operators.availability import mark_booked
 from lodgemart.operators.conform import conform, fill_defaults
-from lodgemart.operators.joins import lookup, lookup_group, union_all
-from lodgemart.operators.rules import ChangeRefused, Fault, faulty_rows, violations
+from lodgemart.operators.joins import lookup_group, matching, union_all
+from lodgemart.operators.rules import (
+    ChangeRefused,
+    Fault,
+    faulty_rows,
+    parents_named_by,
+    violations,
+)
 from lodgemart.sources.scratch import staged
 from lodgemart.sources.tables import Tables, with_admins
 
@@ -32,7 +38,7 @@ def append_batch(
     ill_typed = F.regexp_replace("bad_fields", "([^,]+)", "ill_typed:$1")
     faulty = [
         rejects.withColumn("faults", ill_typed),
-        faulty_rows(batch, table, tables),
+        faulty_rows(batch, table, parents_named_by(batch, table, tables)),
         *_key_conflicts(batch, table, tables),
     ]
     ChangeRefused.raise_if_any(
@@ -50,10 +56,10 @@ def _key_conflicts(batch: DataFrame, table: Table, tables: Tables) -> list[DataF
     """Rows whose key comes twice or is taken, and rows whose unique value is taken."""
     repeated = F.lit("repeated_key:repeated_key")
     doubled = batch.where(present(*table.key)).groupBy(*table.key).count().where("count > 1")
-    taken = lookup(batch, tables.keys(table.name), table.key, "left_semi")
+    taken = matching(tables[table.name], batch, *table.key)
     conflicts = [doubled.withColumn("faults", repeated), taken.withColumn("faults", repeated)]
     for column in table.unique_columns:
-        values = tables[table.name].where(present(column)).select(column).distinct()
-        clashing = lookup_group(batch, values, column, "left_semi")
+        values = matching(tables[table.name].where(present(column)).select(column), batch, column)
+        clashing = lookup_group(batch, values.distinct(), column, "left_semi")
         conflicts.append(clashing.withColumn("faults", F.lit(f"{Fault.CLASHING}:{column}")))
     return conflicts

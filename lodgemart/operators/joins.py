@@ -4,7 +4,8 @@ Spark broadcasts the smaller side while its size allows. Beyond that, adaptive e
 partition of a hot key, but only if both sides come straight out of a shuffle and nothing after
 the join relies on its partitioning. A plain join next to an aggregation on the same key meets
 neither condition. These joins match on an equivalent expression of the key instead of the key
-itself, so they get a shuffle of their own and can always be split.
+itself, so they get a shuffle of their own. Two of them in a row on one key would share theirs
+again: combine the two smaller sides first, with a plain join.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 Keys = str | Sequence[str]
 
@@ -41,6 +43,19 @@ def flag_matches(rows: DataFrame, ids: DataFrame, flag: str) -> DataFrame:
     return found.withColumn(flag, F.expr(f"{flag} IS NOT NULL"))
 
 
+def matching(table: DataFrame, batch: DataFrame, *key: str) -> DataFrame:
+    """The rows of a large table whose ``key`` occurs in a batch. A small batch saves its shuffle.
+
+    Ids rise with time and batches favour recent ones, so the scan is also told their range, which
+    lets it skip the row groups and pages that lie outside.
+    """
+    if batch.schema[key[0]].dataType == LongType():
+        leading = F.col(key[0])
+        lowest, highest = batch.agg(F.min(leading), F.max(leading)).first()
+        table = table.where(leading.between(lowest, highest) | leading.isNull())
+    return lookup_group(table, batch.select(*key).distinct(), key, "left_semi")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. A column that a frame lacks is null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

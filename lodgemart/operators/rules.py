@@ -11,7 +11,7 @@ from enum import StrEnum, auto
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgemart.model import Table
+from lodgemart.model import Table, table_named
 from lodgemart.operators.joins import lookup, lookup_group
 from lodgemart.sources.tables import Tables
 
@@ -109,6 +109,18 @@ def with_faults(
     return tested.select(*rows.columns, F.expr(f"concat_ws(',', _own, {others}) AS faults"))
 
 
+def parents_named_by(batch: DataFrame, table: Table, tables: Tables) -> Tables:
+    """The tables, with the parents of ``table`` cut down to the rows that a small batch names.
+
+    An outer join cannot broadcast the batch and would shuffle every parent; this semi join can.
+    """
+    named = {}
+    for field in table.references:
+        ids = batch.select(field.name).distinct().toDF(*table_named(field.parent).key)
+        named[field.parent] = tables[field.parent].join(ids, ids.columns, "left_semi")
+    return tables.replace(**named)
+
+
 def faulty_rows(
     rows: DataFrame, table: Table, parents: Tables, kinds: Collection[Fault] = ALL_FAULTS
 ) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lodgemart.model import BOOKING
 from lodgemart.operators.availability import newly_booked
 from lodgemart.operators.claims import losing_claimants
-from lodgemart.operators.joins import flag_matches, lookup
+from lodgemart.operators.joins import flag_matches, lookup, matching
 from lodgemart.operators.rules import ROW_FAULTS, Fault, has_fault, with_faults
 from lodgemart.plans.feed.lines import (
     PAYLOAD_COLUMNS,
@@ -86,7 +86,8 @@ def append_booking_batches(
 
     One bad line refuses its batch, and so does a booking id that it holds twice, that is stored,
     or that an earlier committed batch took. The ids of a refused batch stay free, so it can be
-    sent again mended. All its lines go to the quarantine. Returns one row per batch.
+    sent again mended. All its lines go to the quarantine. A batch is decided once, so its lines
+    have to land together. Returns one row per batch.
     """
     with Store(spark, out).transaction() as change:
         judged = _judge_new_inserts(change, open_tables(spark, source), "batches", "batch_id")
@@ -101,12 +102,15 @@ def _judge_new_inserts(change: Transaction, tables: Tables, ledger: str, unit: s
     inserts = tables.once("booking_feed", where=is_operation("insert"))
     if ledger in change:
         inserts = lookup(inserts, change.read(ledger).select(unit), unit, "left_anti")
-    bookings = change.tables() if "booking" in change else tables
+    stored = change.read("booking") if "booking" in change else tables["booking"]
     absent = [name for name in ("booking", "listing") if name not in change]
-    judged, *_ = change.together(
-        lambda: change.stage(judge_inserts(inserts, tables, bookings.keys("booking"))),
-        *(partial(change.replace, name, tables.once(name)) for name in absent),
-    )
+
+    def judge() -> DataFrame:
+        taken = matching(stored.select("booking_id"), tables["booking_feed"], "booking_id")
+        return change.stage(judge_inserts(inserts, tables, taken.distinct()))
+
+    copying = [partial(change.replace, name, tables.by_key(name)) for name in absent]
+    judged, *_ = change.together(judge, *copying)
     return judged
 
 
@@ -132,8 +136,8 @@ def _decide_batches(change: Transaction, judged: DataFrame) -> DataFrame:
     )
     claims = lookup(judged, batches.where("clean"), "batch_id", "left_semi")
     losers = losing_claimants(claims, claimant="batch_id", item="booking_id")
-    return flag_matches(batches, losers, "lost").selectExpr(
-        "batch_id", "line_count", "bad_lines", "clean AND NOT lost AS committed"
+    return batches.join(losers.withColumn("lost", F.lit(True)), "batch_id", "left").selectExpr(
+        "batch_id", "line_count", "bad_lines", "clean AND lost IS NULL AS committed"
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lodgemart.functions.calendar import midnight
 from lodgemart.model import TABLES, Table
 from lodgemart.operators.availability import newly_booked
-from lodgemart.operators.joins import lookup, union_all
+from lodgemart.operators.joins import union_all
 from lodgemart.operators.tallies import count_events
 from lodgemart.plans.loading.marketplace import (
     load_store,
@@ -83,7 +83,7 @@ def extend_store(arrived: Tables, store: Store) -> Snapshot:
 def _extend(load: Transaction, table: Table, arrived: Tables) -> DataFrame:
     """Append one table's sound new rows, and return all its new rows with their verdicts."""
     stored = load.read(table.name)
-    new = lookup(arrived.once(table.name), stored.select(*table.key), table.key, "left_anti")
+    new = arrived.by_key(table.name).join(stored, table.key, "left_anti")
     judged = load.stage(with_verdicts(new, table, load.tables(), stored))
     load.append(table.name, judged.where(F.isnull("verdict")))
     return judged

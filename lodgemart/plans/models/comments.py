@@ -27,8 +27,9 @@ THEME_SHARE, THEME_COMMENTS = 0.01, 5
 THEME_SLANT = 0.08
 # Words without a subject of their own that Spark's English stop words lack.
 FILLERS = ("also", "even", "much", "one", "quite", "really", "us")
-# The tone of a sentence from which it counts as praise, and below which as a complaint.
-PRAISE, COMPLAINT = 3.5, 2.5
+# The tone of a sentence from which it counts as praise, and below which as a complaint. Both lie a
+# little high, because the model pulls every sentence towards the generous mean rating.
+PRAISE, COMPLAINT = 3.75, 2.75
 
 
 def rating_from_comment(

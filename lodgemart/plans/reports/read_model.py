@@ -69,7 +69,7 @@ def store_read_model(tables: Tables, store: Store) -> None:
     counted = tables.once("review", "review_id", where=is_rated())
     with store.transaction() as change:
         change.replace_all({VIEW: rated_active_listings(tables), "counted_reviews": counted})
-        change.marks["built_in_version"] = change.version + 1
+        change.keep_copy(VIEW, "model_as_built")
 
 
 def merge_into_read_model(store: Store, reviews: DataFrame, new_bookings: DataFrame) -> None:
@@ -80,7 +80,8 @@ def merge_into_read_model(store: Store, reviews: DataFrame, new_bookings: DataFr
     """
     with store.transaction() as change:
         rated = reviews.where(is_rated()).select("review_id", "listing_id", "rating").distinct()
-        fresh = change.stage(rated.join(change.read("counted_reviews"), "review_id", "left_anti"))
+        counted = change.read_matching("counted_reviews", reviews, "review_id")
+        fresh = change.stage(rated.join(counted, "review_id", "left_anti"))
         gains = rating_totals(fresh).toDF("listing_id", "more_reviews", "more_rating")
         booked = confirmed_listings(new_bookings).withColumn("booked", F.lit(True))
         totals = {
@@ -116,7 +117,7 @@ def refresh_listing_read_model(
     merge_into_read_model(store, tables["review"].where(is_new), new_bookings)
 
     current = store.snapshot()
-    first = store.snapshot(current.marks["built_in_version"]).read(VIEW)
+    first = current.read("model_as_built")
     outcome = (
         F.when(F.col("review_count").isNull(), "removed")
         .when(F.col("review_count") > F.col("first_count"), "updated")

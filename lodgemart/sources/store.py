@@ -13,18 +13,19 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from copy import deepcopy
 from dataclasses import asdict, dataclass, field
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import StructType
 
-from lodgemart.operators.joins import lookup_group
+from lodgemart.operators.joins import lookup_group, matching
 from lodgemart.session import in_parallel
 from lodgemart.sources.files import Folder, TemporaryFolder
 from lodgemart.sources.scratch import new_folder, shared_folder
-from lodgemart.sources.tables import Tables
+from lodgemart.sources.tables import Tables, no_rows
 
 # Past this many folders of changes to one table they are folded together, to keep reads cheap.
 MAX_CHANGE_FOLDERS = 16
@@ -68,8 +69,7 @@ class Snapshot:
         table = self._tables[name]
         schema = StructType.fromJson(table.schema)
         if table.base is None:
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-            return self.spark.range(0).select(*nulls).limit(0)
+            return no_rows(self.spark, schema)
         rows = self.spark.read.schema(schema).parquet(self._folder.path(table.base))
         if not table.changes:
             return rows
@@ -79,16 +79,9 @@ class Snapshot:
         return rows.unionByName(changes.where(~F.col("_removed")).select(*schema.names))
 
     def read_matching(self, name: str, rows: DataFrame, *key: str) -> DataFrame:
-        """The current rows of a table whose ``key`` columns occur in ``rows``.
-
-        Ids rise with time and changes favour recent ones, so the scan is also told their range,
-        which lets it skip the row groups and pages that lie outside.
-        """
-        stored, leading = self.read(name), F.col(key[0])
-        if self._tables[name].base and rows.schema[key[0]].dataType == LongType():
-            lowest, highest = rows.agg(F.min(leading), F.max(leading)).first()
-            stored = stored.where(leading.between(lowest, highest) | leading.isNull())
-        return lookup_group(stored, rows.select(*key).distinct(), key, "left_semi")
+        """The current rows of a table whose ``key`` columns occur in ``rows``."""
+        is_written = self._tables[name].base is not None
+        return matching(self.read(name), rows, *key) if is_written else self.read(name)
 
     def tables(self) -> Tables:
         """The stored marketplace tables, ready to be the source of any job."""
@@ -139,6 +132,10 @@ class Transaction(Snapshot):
         """Create an empty table."""
         self._tables[name] = StoredTable(schema.jsonValue())
 
+    def keep_copy(self, name: str, copy: str) -> None:
+        """Keep a table as it is now under a second name. The two share their files."""
+        self._tables[copy] = deepcopy(self._tables[name])
+
     def replace(
         self,
         name: str,

@@ -14,8 +14,12 @@ from lodgemart.session import in_parallel
 from lodgemart.sources.csv import read_csv
 from lodgemart.sources.files import Folder
 
-# A backlog is worked off in micro-batches of this size, each committed on its own.
-BYTES_PER_BATCH = 128 * 2**30
+FILE_STREAM_OPTIONS = {
+    # A backlog is worked off in micro-batches of this size, each committed on its own.
+    "maxBytesPerTrigger": 128 * 2**30,
+    # By default Spark passes over a file that is a week older than the newest it has seen.
+    "maxFileAge": "36500d",
+}
 
 
 class SchemaMismatch(ValueError):
@@ -39,6 +43,11 @@ class Tables:
         """Tables from DataFrames that the caller has read, from a catalog or anywhere else."""
         return cls(frames.__getitem__, with_copies)
 
+    @classmethod
+    def empty(cls, spark: SparkSession) -> Tables:
+        """A new marketplace: every table, without rows."""
+        return cls(lambda name: no_rows(spark, table_named(name).schema), with_copies=())
+
     def __getitem__(self, name: str) -> DataFrame:
         """A table as it stands, copies included."""
         if name not in self._frames:
@@ -75,7 +84,9 @@ class Tables:
     def replace(self, distinct: bool = False, **frames: DataFrame) -> Tables:
         """The same tables with some exchanged. ``distinct`` says that the new ones lack copies."""
         with_copies = self.with_copies.difference(frames if distinct else ())
-        return Tables(lambda name: frames[name] if name in frames else self[name], with_copies)
+        exchanged = Tables(self.__getitem__, with_copies)
+        exchanged._frames.update(frames)
+        return exchanged
 
 
 # What a job reads: a folder of landed Parquet tables, or tables that are already open.
@@ -109,6 +120,12 @@ def with_admins(users: DataFrame, admins: DataFrame) -> DataFrame:
     return users.drop(*ADMIN_COLUMNS).join(roles, "user_id", "left")
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty, so that joins with it vanish."""
+    nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
+    return spark.range(0).select(*nulls).limit(0)
+
+
 def open_tables(spark: SparkSession, source: Source) -> Tables:
     """The tables behind a job's ``source`` argument."""
     return source if isinstance(source, Tables) else load_tables(spark, source)
@@ -120,7 +137,7 @@ def read_stream(spark: SparkSession, root: str, name: str) -> DataFrame:
     # The file source takes a folder or a pattern, so a single file is named by a pattern.
     path = folder.path(f"{{{entry}}}" if folder.is_file(entry) else entry)
     reader = spark.readStream.schema(table_named(name).schema)
-    return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH).parquet(path)
+    return reader.options(**FILE_STREAM_OPTIONS).parquet(path)
 
 
 def verify_schemas(spark: SparkSession, source: Source, names: Iterable[str]) -> None:

@@ -12,7 +12,8 @@ from pyspark.sql.types import StructType
 from lodgemart.functions.amounts import or_zero
 from lodgemart.model import BOOKING, BOOKING_FEED
 from lodgemart.operators.availability import mark_booked
-from lodgemart.operators.joins import union_all
+from lodgemart.operators.joins import matching, union_all
+from lodgemart.operators.rules import parents_named_by
 from lodgemart.plans.feed.inserts import judge_inserts, refuse_later_duplicates
 from lodgemart.plans.feed.lines import PAYLOAD_COLUMNS, is_operation, quarantined
 from lodgemart.plans.feed.merge import (
@@ -45,9 +46,10 @@ def keep_booking_changes(
         effects = line_effects(lines)
         if "net_changes" in change:
             effects = effects.unionByName(change.read_matching("net_changes", effects, *BY_BOOKING))
+        else:
+            change.keep_copy("booking", "landed_booking")
         net = change.stage(net_changes(effects))
-        start = store.snapshot(change.marks.setdefault("booking_changes.start", change.version))
-        landed = start.read_matching("booking", net, *BY_BOOKING)
+        landed = change.read_matching("landed_booking", net, *BY_BOOKING)
         changed = apply_changes(landed, net, "right")
         deleted = deleted_bookings(landed.select(*BY_BOOKING), net)
         change.together(
@@ -80,7 +82,9 @@ def keep_booking_ingest(
 
     def apply(change: Transaction, batch: DataFrame) -> None:
         inserts = change.stage(batch.distinct())
-        judged = change.stage(judge_inserts(inserts, tables, tables.keys("booking")))
+        parents = parents_named_by(inserts, BOOKING, tables)
+        taken = matching(tables["booking"].select(*BY_BOOKING), inserts, *BY_BOOKING).distinct()
+        judged = change.stage(judge_inserts(inserts, parents, taken))
         holders = change.read_matching("accepted_lines", judged, *BY_BOOKING)
         settled = change.stage(refuse_later_duplicates(union_all([judged, holders]).distinct()))
         accepted = settled.where(F.isnull("reason"))

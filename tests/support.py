@@ -70,7 +70,7 @@ def add_file(root, name, rows):
     file = folder / f"part-{len(list(folder.iterdir()))}.parquet"
     # Spark ignores hidden files, so a running stream never sees this one half written.
     pq.write_table(pa.table(columns, schema=schema), folder / ".arriving")
-    (folder / ".arriving").rename(file)
+    return (folder / ".arriving").rename(file)
 
 
 def write_tables(root, tables):

@@ -8,6 +8,7 @@ import pytest
 from lodgemart import (
     ChangeRefused,
     SchemaMismatch,
+    Tables,
     append_batch,
     cascade_delete,
     conform,
@@ -91,6 +92,25 @@ def test_numbers_round_and_what_does_not_fit_is_rejected(spark):
     assert tuples(rejects, "bad_fields") == [("bedrooms,price_per_night",), ("bedrooms",)]
 
 
+def test_a_marketplace_is_built_from_nothing_by_inserts(spark):
+    # The password is made up for the test.
+    inserts = {
+        "users": "1 user_id, 'Ada' full_name, 'ada@example.invalid' email, 'x' password",
+        "guest": "1 user_id",
+        "host": "1 user_id, '2020-01-10' host_since, 4.45 host_rating",
+        "admin": "1 user_id",
+        "property": "1 property_id, 1 host_id, 'Loft' title, 12345 pincode",
+        "listing": "explode(array(1, 2)) listing_id, 1 property_id, 100 price_per_night",
+        "booking": """1 booking_id, 1 guest_id, 1 listing_id, 1 admin_id, 200 total_amount,
+            '2026-01-01' check_in_date, '2026-01-03' check_out_date, now() booking_date""",
+    }
+    tables = Tables.empty(spark)
+    for name, values in inserts.items():
+        tables = append_batch(tables, name, spark.sql(f"SELECT {values}"))
+    assert tuples(jobs.host_revenue(spark, tables)) == [("Ada", 1, 1, 200)]
+    assert tuples(jobs.active_listings_with_ratings(spark, tables), "listing_id") == [(2,)]
+
+
 def test_a_booking_without_a_status_is_confirmed_and_marks_its_listing(spark, tables):
     batch = spark.createDataFrame([(2, 1, 2, "2026-01-01", "2026-01-03")], STAY)
     after = append_batch(tables, "booking", batch, NOW)

@@ -58,5 +58,5 @@ def test_crowds_that_touch_only_at_their_edges_form_one_cluster(spark, landed):
 
 def test_a_crowd_on_one_spot_makes_no_pairs(spark):
     crowd = spark.range(20_000).selectExpr("id", "48.0 AS latitude", "2.0 AS longitude")
-    near = neighbourhoods(on_lattice(crowd, 0.5))
+    near = neighbourhoods(on_lattice(crowd, 0.5), crowd=256)
     assert (near.pairs().count(), near.blocks.count()) == (0, 20_000)

@@ -37,6 +37,14 @@ def test_a_replaced_table_stays_readable_in_its_old_version(spark, store):
     ]
 
 
+def test_a_kept_copy_protects_its_files_from_expiry(spark, store):
+    with store.transaction() as change:
+        change.replace("numbers", spark.range(1))
+        change.keep_copy("numbers", "original")
+        change.replace("numbers", spark.range(2))
+    assert store.read("original").count() == 1 and not store.snapshot().superseded_folders()
+
+
 def test_the_slower_of_two_writers_fails(store):
     with pytest.raises(FileExistsError), store.transaction() as slow:
         slow.marks["writer"] = "slow"

@@ -1,5 +1,6 @@
 """Streams must end with the same tables however their rows arrive."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -77,6 +78,13 @@ def test_a_late_booking_joins_two_sessions(spark, landed, out):
     assert tuples(sessions, "bookings", "total_amount") == [(5, 1500)]
 
 
+def test_a_file_with_an_old_timestamp_is_not_passed_over(spark, landed, out):
+    root = landed(booking=[row("booking", 1)])
+    jobs.stream_monthly_booking_trend(spark, root, out)
+    os.utime(add_file(root, "booking", [row("booking", 2)]), (1, 1))
+    assert tuples(jobs.stream_monthly_booking_trend(spark, root, out), "bookings") == [(2,)]
+
+
 def test_a_running_query_follows_new_files(spark, landed, out):
     root, store = landed(**one_of_each()), Store(spark, out)
     bookings, listings = read_stream(spark, root, "booking"), load_tables(spark, root)["listing"]
