@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodgemart.model import DATE, TABLES, TEXT, TIME, Field, Table
+from lodgemart.model import DATE, ID, TABLES, TEXT, TIME, Field, Table
 from lodgemart.operators.joins import union_all
 from lodgemart.session import in_parallel
 from lodgemart.sources.csv import write_csv
@@ -37,7 +37,7 @@ def column_checksums(tables: Tables) -> DataFrame:
 def _checksums(rows: DataFrame, table: Table) -> DataFrame:
     per_column = ", ".join(
         f"'{field.name}', count(*), count(*) - count({field.name}),"
-        f" coalesce(sum({_as_number(field)}), 0)::decimal(38,6)"
+        f" coalesce({_value_sum(field)}, 0)::decimal(38,6)"
         for field in table.fields
     )
     names = "column_name, row_count, null_count, value_sum"
@@ -45,12 +45,12 @@ def _checksums(rows: DataFrame, table: Table) -> DataFrame:
     return stacked.selectExpr(f"'{table.name}' AS table_name", "*")
 
 
-def _as_number(field: Field) -> str:
+def _value_sum(field: Field) -> str:
     if field.type == TEXT:
-        return f"length({field.name})"
+        return f"sum(length({field.name}))"
     if field.type == DATE:
-        return f"unix_date({field.name})"
+        return f"sum(unix_date({field.name}))"
     if field.type == TIME:
-        seconds = f"({field.name} - TIMESTAMP_NTZ '1970-01-01')::decimal(19,6)"
-        return f"{seconds} * 1000000"
-    return f"{field.name}::decimal(25,6)"
+        return f"sum(({field.name} - TIMESTAMP_NTZ '1970-01-01')::decimal(19,6)) * 1000000"
+    # Ids would overflow a bigint sum.
+    return f"sum({field.name}::decimal(20,0))" if field.type == ID else f"sum({field.name})"

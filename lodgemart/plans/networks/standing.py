@@ -1,7 +1,7 @@
 """A listing's standing, worked out by passing values back and forth between guests and listings.
 
-Every pass joins the same checkpointed pairs, so Spark shuffles them once by guest and once by
-listing and reuses both shuffles. After that only one value per node moves.
+Every pass joins the same checkpointed pairs, so consecutive passes reuse one shuffle of them by
+guest and one by listing, and only one value per node moves.
 """
 
 from __future__ import annotations
@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from lodgemart.functions.filters import is_earning, is_rated, present
 from lodgemart.operators.joins import lookup
-from lodgemart.sources.scratch import checkpointed
+from lodgemart.sources.scratch import checkpointed, staged
 from lodgemart.sources.tables import Source, open_tables
 
 SIDES = ["listing_id", "guest_id"]
+# A lost executor costs no more than this many passes.
+PASSES_PER_LINEAGE = 5
 
 
 def _alternate(pairs: DataFrame, values: DataFrame, passes: int, *measures: Column) -> DataFrame:
@@ -22,11 +24,14 @@ def _alternate(pairs: DataFrame, values: DataFrame, passes: int, *measures: Colu
 
     ``values`` starts with the id column of one side; one of the measures is the next ``value``.
     """
-    for _ in range(passes):
+    for done in range(passes):
+        if done and done % PASSES_PER_LINEAGE == 0:
+            values = staged(values)
         sender = values.columns[0]
         (receiver,) = set(SIDES) - {sender}
-        values = lookup(pairs, values.select(sender, "value"), sender).groupBy(receiver)
-        values = values.agg(*measures)
+        # Every pair finds its value. The outer join just keeps the pairs from being broadcast.
+        sent = lookup(pairs, values.select(sender, "value"), sender, "left")
+        values = sent.groupBy(receiver).agg(*measures)
     return values
 
 
