@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 from typing import get_args, get_origin, get_type_hints
 
+from pyspark.sql import SparkSession
+
 from lodgemart import jobs
 from lodgemart.session import build_session
 from lodgemart.sources.store import Store
@@ -16,20 +19,33 @@ from lodgemart.sources.tables import Source, load_tables
 FORMATS = ("parquet", "orc", "json", "csv", "store")
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
-    job, source = getattr(jobs, options.pop("job")), options.pop("source")
-    fmt, save, show = options.pop("format", "parquet"), options.pop("save"), options.pop("show")
-    spark = build_session()
-    if fmt == "store":
-        source = Store(spark, source).snapshot().tables()
-    elif fmt != "parquet":
-        source = load_tables(spark, source, fmt)
-    result = job(spark, source, **options)
-    if save:
-        result.write.parquet(save)
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one job and return the exit status."""
+    options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("lodgemart").setLevel(logging.INFO)
+    spark, job = build_session(), getattr(jobs, options.job)
+    settings = {name: getattr(options, name) for name in _settings(job)}
+    result = job(spark, _open_source(spark, options), **settings)
+    if options.save:
+        result.write.parquet(options.save)
     else:
-        result.show(show, truncate=False)
+        result.show(options.show, truncate=False)
+    return int(options.expect_empty and not result.isEmpty())
+
+
+def _open_source(spark: SparkSession, options: argparse.Namespace) -> Source:
+    if options.format == "store":
+        return Store(spark, options.source).snapshot().tables()
+    if options.format == "parquet" and not options.admin_table:
+        return options.source
+    return load_tables(spark, options.source, options.format, options.admin_table)
+
+
+def _settings(job: Callable) -> dict[str, object]:
+    """A job's optional parameters and their defaults."""
+    parameters = inspect.signature(job).parameters.values()
+    return {p.name: p.default for p in parameters if p.default is not p.empty}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -46,20 +62,22 @@ def build_parser() -> argparse.ArgumentParser:
 def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     hints = get_type_hints(job)
     command.add_argument("source", help="the folder that holds the tables")
+    command.set_defaults(format="parquet", admin_table=False)
     if hints["source"] == Source:
-        command.add_argument("--format", choices=FORMATS, default="parquet", help="of the source")
+        command.add_argument("--format", choices=FORMATS, help="the format of the source")
+        command.add_argument("--admin-table", action="store_true", help="admins come as a table")
     command.add_argument("--save", metavar="FOLDER", help="write the result to a new folder")
     command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
-    for name, parameter in inspect.signature(job).parameters.items():
-        if parameter.default is not parameter.empty:
-            kind = next(iter(get_args(hints[name])), hints[name])
-            command.add_argument(
-                f"--{name.replace('_', '-')}",
-                type=_day if kind is date else kind,
-                nargs="*" if get_origin(hints[name]) is Sequence else None,
-                default=parameter.default,
-                help="default: %(default)s",
-            )
+    command.add_argument("--expect-empty", action="store_true", help="fail if there are any rows")
+    for name, default in _settings(job).items():
+        kind = next(iter(get_args(hints[name])), hints[name])
+        command.add_argument(
+            f"--{name.replace('_', '-')}",
+            type=_day if kind is date else kind,
+            nargs="*" if get_origin(hints[name]) is Sequence else None,
+            default=default,
+            help="default: %(default)s",
+        )
 
 
 def _day(text: str) -> date:

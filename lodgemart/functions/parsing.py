@@ -14,11 +14,13 @@ NUMBER_FORMAT = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
-# The value of a field, if it is a JSON number other than a plain whole one.
-_JSON_NUMBER = r"(?![0-9]++\s*+[,}])-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
-_FIELD_NUMBER = rf"{_JSON_NUMBER}(?=\s*+[,}}])"
+_JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+_FIELD_END = r"\s*+[,}]"
+# A field's value, if it is any number but a plain whole one that fits a bigint.
+_FRAGILE_NUMBER = rf"(?![0-9]{{1,18}}{_FIELD_END}){_JSON_NUMBER}(?={_FIELD_END})"
+# Group 2 is the next such number outside any string, and group 1 all that lies before it.
 _UP_TO_NEXT_NUMBER = (
-    rf'\G((?:[^":]++|{_JSON_STRING}|:(?!\s*+{_FIELD_NUMBER}))*+:\s*+)({_FIELD_NUMBER})'
+    rf'\G((?:[^":]++|{_JSON_STRING}|:(?!\s*+{_FRAGILE_NUMBER}))*+:\s*+)({_FRAGILE_NUMBER})'
 )
 
 

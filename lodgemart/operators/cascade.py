@@ -9,12 +9,15 @@ from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lodgemart.model import ADMIN, RELATIONS, Field, Table
 from lodgemart.operators.joins import lookup, union_all
 from lodgemart.operators.rules import ChangeRefused, row_key
 from lodgemart.sources.scratch import staged
-from lodgemart.sources.tables import Tables, with_admins
+from lodgemart.sources.tables import Tables, no_rows, with_admins
+
+BLOCKERS = "table_name string, rule_name string, row_key string"
 
 
 class Deletion:
@@ -61,8 +64,7 @@ class Deletion:
             for child, field in self._references(cascade=False)
         ]
         if not found:
-            columns = [F.lit("").alias(name) for name in ("table_name", "rule_name", "row_key")]
-            return self.doomed[self.name].select(*columns).limit(0)
+            return no_rows(self.doomed[self.name].sparkSession, StructType.fromDDL(BLOCKERS))
         return union_all(found).distinct()
 
     def blocked_roots(self) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
 from functools import partial
 
@@ -9,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgemart.functions.calendar import midnight
-from lodgemart.model import TABLES, Table
+from lodgemart.model import BOOKING, TABLES, Table
 from lodgemart.operators.availability import newly_booked
 from lodgemart.operators.joins import union_all
+from lodgemart.operators.rules import parents_named_by
 from lodgemart.operators.tallies import count_events
 from lodgemart.plans.loading.marketplace import (
     load_store,
@@ -41,14 +43,14 @@ def load_increment(
     rows now ``stored`` and ``quarantined``.
     """
     landed, store = open_tables(spark, source), Store(spark, out)
-    before = store.snapshot()
+    before, names = store.snapshot(), TABLES
     if not before.version:
         history = {
             name: landed[name].where(F.isnull(time) | (F.col(time) < midnight(since)))
             for name, time in EVENT_TIMES.items()
         }
-        before = load_store(landed.replace(**history), store)
-    after = extend_store(landed, store)
+        before, names = load_store(landed.replace(**history), store), EVENT_TIMES
+    after = extend_store(landed, store, names)
     counts = count_events(
         {name: {"earlier": before.read(name), "stored": after.read(name)} for name in TABLES},
         "table_name",
@@ -57,33 +59,33 @@ def load_increment(
     return counts.selectExpr("table_name", "stored - earlier AS appended", "stored", "quarantined")
 
 
-def extend_store(arrived: Tables, store: Store) -> Snapshot:
-    """Append the sound rows whose keys are new, in one commit.
+def extend_store(arrived: Tables, store: Store, names: Collection[str] = TABLES) -> Snapshot:
+    """Append the named tables' sound rows whose keys are new, in one commit.
 
     A stored row keeps its key and its unique value against any newcomer. A quarantined row that
     comes again is judged again, and leaves the quarantine if it is mended or its parent is there.
     """
-    judged = {}
+    judged, entry, is_sound = {}, ["table_name", "row_key"], F.isnull("verdict")
     with store.transaction() as load:
         for generation in parents_first():
-            found = load.together(*(partial(_extend, load, table, arrived) for table in generation))
-            judged.update(zip((table.name for table in generation), found))
-        entries = union_all(quarantine_entries(judged[name], TABLES[name]) for name in TABLES)
-        entry, is_sound = ["table_name", "row_key"], F.isnull("verdict")
+            due = [table for table in generation if table.name in names]
+            writes = [partial(_extend, load, table, arrived) for table in due]
+            judged.update(zip(due, load.together(*writes)))
+        if BOOKING in judged:
+            marked = newly_booked(load.read("listing"), judged[BOOKING].where(is_sound))
+            load.upsert("listing", marked, ["listing_id"])
+        entries = union_all(quarantine_entries(rows, table) for table, rows in judged.items())
         released = entries.where(is_sound).join(load.read("quarantine"), entry, "left_semi")
-        marked = newly_booked(load.read("listing"), judged["booking"].where(is_sound))
-        changes = entries.where(~is_sound).union(released)
-        load.together(
-            partial(load.upsert, "listing", marked, ["listing_id"]),
-            partial(load.upsert, "quarantine", changes, entry, remove=is_sound),
-        )
+        load.upsert("quarantine", entries.where(~is_sound).union(released), entry, remove=is_sound)
     return load
 
 
 def _extend(load: Transaction, table: Table, arrived: Tables) -> DataFrame:
     """Append one table's sound new rows, and return all its new rows with their verdicts."""
-    stored = load.read(table.name)
-    new = arrived.by_key(table.name).join(stored, table.key, "left_anti")
-    judged = load.stage(with_verdicts(new, table, load.tables(), stored))
+    batch = arrived[table.name]
+    known = load.read_matching(table.name, batch, *table.key)
+    new = arrived.by_key(table.name).join(known, table.key, "left_anti")
+    parents = parents_named_by(batch, table, load.tables())
+    judged = load.stage(with_verdicts(new, table, parents, load.read(table.name)))
     load.append(table.name, judged.where(F.isnull("verdict")))
     return judged

@@ -55,8 +55,8 @@ def load_and_report(
 def load_store(landed: Tables, store: Store) -> Snapshot:
     """Replace the store's tables and its quarantine in one commit.
 
-    Each landed table is read once. Its references are looked up in the parents just written, and
-    its sound and its refused rows leave in the same pass.
+    A table's references are looked up in the parents just written, and its sound and its refused
+    rows leave in the same pass.
     """
     refused = []
     with store.transaction() as load:
@@ -65,11 +65,12 @@ def load_store(landed: Tables, store: Store) -> Snapshot:
             writes = [partial(_load, load, table, landed, parents) for table in generation]
             refused += load.together(*writes)
         listings, bookings = parents["listing"], parents["booking"]
-        load.marks["marked_booked"], *_ = load.together(
+        marked_booked, _, _ = load.together(
             newly_booked(listings, bookings).count,
             partial(load.replace, "listing", mark_booked(listings, bookings)),
             partial(load.replace, "quarantine", union_all(refused)),
         )
+        load.marks["marked_booked"] = marked_booked
     active_listings_with_ratings(store.spark, load.tables())
     return load
 
@@ -105,7 +106,8 @@ def with_verdicts(
         (key,) = table.key
         claims = judged.where(is_sound).select(column, key)
         if stored is not None:
-            claims = union_all([claims, stored.select(column)])
+            wanted = rows.select(column).distinct()
+            claims = union_all([claims, stored.select(column).join(wanted, column, "left_semi")])
         # A stored row claims without a key, which leaves its value no holder among the new rows.
         holder = F.when(F.count(key) == F.count("*"), F.min(key)).alias("holder")
         contested = claims.where(present(column)).groupBy(column)

@@ -9,6 +9,7 @@ without overwriting anything. One job writes to a store at a time.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -27,6 +28,8 @@ from lodgemart.sources.files import Folder, TemporaryFolder
 from lodgemart.sources.scratch import new_folder, shared_folder
 from lodgemart.sources.tables import Tables, no_rows
 
+log = logging.getLogger(__name__)
+
 # Past this many folders of changes to one table they are folded together, to keep reads cheap.
 MAX_CHANGE_FOLDERS = 16
 
@@ -183,6 +186,7 @@ class Transaction(Snapshot):
         tables = {name: asdict(table) for name, table in self._tables.items()}
         text = json.dumps({"tables": tables, "marks": self.marks})
         self._folder.publish_text(_commit_file(self.version + 1), text)
+        log.info("committed version %d of %s", self.version + 1, self._folder.root)
 
     def _new_folder(self, name: str) -> str:
         return f"{name}/{self.version + 1:06d}-{uuid.uuid4().hex[:12]}"

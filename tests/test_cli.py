@@ -1,4 +1,5 @@
 from datetime import date
+from pathlib import Path
 
 from lodgemart import Store, jobs, load_tables
 from lodgemart.cli import build_parser, main
@@ -12,9 +13,10 @@ def test_a_jobs_parameters_become_typed_options():
     assert (options.amenities, options.page_size) == (["Cot", "Sauna"], 20)
 
 
-def test_the_help_lists_every_job():
-    text = build_parser().format_help()
-    assert all(name in text for name in jobs.__all__)
+def test_the_help_and_the_documentation_list_every_job():
+    documentation = Path(__file__).parents[1] / "docs" / "jobs.md"
+    for text in (build_parser().format_help(), documentation.read_text(encoding="utf-8")):
+        assert all(name in text for name in jobs.__all__)
 
 
 def test_a_result_is_printed(spark, landed, capsys):
@@ -22,6 +24,12 @@ def test_a_result_is_printed(spark, landed, capsys):
     assert "300.00" in capsys.readouterr().out
 
 
+def test_a_check_can_stop_a_workflow(spark, landed):
+    reversed_stay = landed(booking=[row("booking", 1, check_in_date="2030-01-01")])
+    assert main(["check_stay_dates", reversed_stay, "--expect-empty"]) == 1
+    assert main(["check_stay_dates", landed(), "--expect-empty"]) == 0
+
+
 def test_a_job_reads_a_store_and_saves_its_result(spark, landed, out):
     with Store(spark, f"{out}/store").transaction() as load:
         load.replace("payment", load_tables(spark, landed(payment=[row("payment", 1)]))["payment"])

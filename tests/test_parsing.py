@@ -91,6 +91,6 @@ def test_payloads_are_read_like_a_strict_json_parser_reads_them(spark):
 
 def test_a_very_long_payload_is_read_whole(spark):
     note = 'a "quoted": 1.5, \\ ' * 30_000
-    text = json.dumps({"note": note, "list": [0.5] * 30_000, "last": 0.25})
+    text = json.dumps({"note": note, "list": [0.5] * 30_000, "huge": 10**2000, "last": 0.25})
     fields = evaluate(spark, [text], json_object)[text]
-    assert (fields["note"], fields["last"]) == (note, "0.25")
+    assert (fields["note"], fields["huge"], fields["last"]) == (note, str(10**2000), "0.25")
