@@ -96,10 +96,10 @@ def ordered_scan(
     one group. Rows that tie in ``order`` stay in one slice, so end it with a unique column.
     """
     sliced = _sliced(rows, by, order)
-    slices = Window.partitionBy(*by or [F.lit(0)]).orderBy("_slice")
+    slices = Window.partitionBy(*by, "_is_cut").orderBy("_slice")
     carried = (
         sliced.where("_is_cut")
-        .groupBy(*by, "_slice")
+        .groupBy(*by, "_is_cut", "_slice")
         .agg(*(measure.summary.alias(name) for name, measure in measures.items()))
         .select(
             *by,

@@ -60,12 +60,12 @@ def _purge(deletion: Deletion, store: Store) -> DataFrame:
 
     def fates(name: str) -> DataFrame:
         left = purge.read(name).selectExpr(f"{TABLES[name].key[0]}::decimal(28,0) AS key_left")
-        return union_all([left, deletion.doomed[name].select("root")])
+        return union_all([left, deletion.tables.keys(name, "key_before")])
 
     return tally(
         {name: fates(name) for name in deletion.doomed},
         "table_name",
-        rows_removed=F.count("root"),
+        rows_removed=F.count("key_before") - F.count("key_left"),
         rows_left=F.count("key_left"),
         key_sum=or_zero(F.sum("key_left")),
     )

@@ -1,6 +1,9 @@
 """Building small tables and comparing results."""
 
+import json
 import math
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -47,6 +50,14 @@ def row(table, key, **values):
     return {table_named(table).key[0]: key, **SOUND_VALUES.get(table, {}), **unique, **values}
 
 
+def line(seq, booking_id, operation="insert", batch_id=1, listing_id=1, **fields):
+    """A made-up feed line whose payload holds the given fields."""
+    if operation == "insert":
+        fields = {"check_in_date": "2026-02-01", "check_out_date": "2026-02-03", **fields}
+    ids = dict(booking_id=booking_id, batch_id=batch_id, listing_id=listing_id)
+    return row("booking_feed", seq, operation=operation, payload=json.dumps(fields), **ids)
+
+
 def one_of_each(**tables):
     """User 1 as guest and as host of property 1 with listing 1, and any other tables."""
     parents = ("users", "guest", "host", "property", "listing")
@@ -124,3 +135,17 @@ def executed_plan(frame):
     """The plan that a DataFrame really ran with, after adaptive execution had its say."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def running_ahead(request, check):
+    """Start ``check`` with the parameters of each selected test that uses the calling fixture.
+
+    One small job leaves most cores idle, so several run at once. Gives a future per test.
+    """
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=5)
+    try:
+        yield {test: pool.submit(check, **test.callspec.params) for test in tests}
+    finally:
+        pool.shutdown(cancel_futures=True)

@@ -1,17 +1,9 @@
 """What the feed jobs leave in their stores. The payloads are made up for the tests."""
 
-import json
 from collections import Counter
 
 from lodgemart import Store, jobs
-from tests.support import add_file, assert_same_rows, one_of_each, row, tuples
-
-
-def line(seq, booking_id, operation="insert", batch_id=1, listing_id=1, **fields):
-    if operation == "insert":
-        fields = {"check_in_date": "2026-02-01", "check_out_date": "2026-02-03", **fields}
-    ids = dict(booking_id=booking_id, batch_id=batch_id, listing_id=listing_id)
-    return row("booking_feed", seq, operation=operation, payload=json.dumps(fields), **ids)
+from tests.support import add_file, assert_same_rows, line, one_of_each, row, tuples
 
 
 def marketplace(feed):

@@ -1,12 +1,11 @@
 """Each job against the SQL definition that lies beside it."""
 
-from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
 from lodgemart import jobs
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, running_ahead
 
 
 def definition(name):
@@ -24,18 +23,14 @@ CASES += [(name, "odd") for name in DEFINED if not name.startswith("stream_")]
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, sample, odd):
-    """The selected comparisons, running several at a time: one small job leaves most cores idle."""
-
     def compare(name, tables):
         root = {"sample": sample, "odd": odd}[tables]
         assert_matches_sql(getattr(jobs, name)(spark, root), definition(name), root)
 
-    selected = [test.callspec.params for test in request.session.items if test.path == request.path]
-    pool = ThreadPoolExecutor(max_workers=5)
-    yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in selected}
-    pool.shutdown(cancel_futures=True)
+    with running_ahead(request, compare) as outcomes:
+        yield outcomes
 
 
 @pytest.mark.parametrize(("name", "tables"), CASES)
-def test_a_job_returns_what_its_sql_defines(comparisons, name, tables):
-    comparisons[name, tables].result()
+def test_a_job_returns_what_its_sql_defines(request, comparisons, name, tables):
+    comparisons[request.node].result()

@@ -11,8 +11,17 @@ from lodgemart.streaming import sql
 from lodgemart.streaming.availability import keep_listing_availability
 from lodgemart.streaming.sink import STATE_SETTINGS
 from tests.odd_rows import odd_marketplace
-from tests.support import add_file, assert_matches_sql, assert_same_rows, one_of_each, row, tuples
-from tests.test_feed import line
+from tests.support import (
+    add_file,
+    assert_matches_sql,
+    assert_same_rows,
+    line,
+    one_of_each,
+    row,
+    running_ahead,
+    tuples,
+    write_tables,
+)
 
 STREAMED_TABLES = {
     "stream_listing_availability": ["booking"],
@@ -35,17 +44,29 @@ def forget_first_batch(out):
         (commits / name).unlink()
 
 
+@pytest.fixture(scope="module")
+def interrupted_runs(request, spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("streams")
+
+    def run_and_compare(name):
+        job, tables, out = getattr(jobs, name), odd_marketplace(), str(folder / name / "out")
+        streamed = {table: tables[table] for table in STREAMED_TABLES[name]}
+        first_half = {table: rows[::2] for table, rows in streamed.items()}
+        root = write_tables(folder / name / "landed", tables | first_half)
+        job(spark, root, out)
+        forget_first_batch(out)
+        for table, rows in streamed.items():
+            add_file(root, table, rows[1::2] + rows[:100])
+        assert_matches_sql(job(spark, root, out), getattr(sql, name.upper()), root)
+        assert list(Store(spark, out).snapshot().marks.values()) == [1]
+
+    with running_ahead(request, run_and_compare) as outcomes:
+        yield outcomes
+
+
 @pytest.mark.parametrize("name", STREAMED_TABLES)
-def test_shuffled_and_repeated_rows_with_a_restart_and_a_replay(spark, landed, out, name):
-    job, tables = getattr(jobs, name), odd_marketplace()
-    streamed = {table: tables[table] for table in STREAMED_TABLES[name]}
-    root = landed(**{**tables, **{table: rows[::2] for table, rows in streamed.items()}})
-    job(spark, root, out)
-    forget_first_batch(out)
-    for table, rows in streamed.items():
-        add_file(root, table, rows[1::2] + rows[:100])
-    assert_matches_sql(job(spark, root, out), getattr(sql, name.upper()), root)
-    assert Store(spark, out).snapshot().marks[f"{name.removeprefix('stream_')}.last_batch"] == 1
+def test_shuffled_and_repeated_rows_with_a_restart_and_a_replay(request, interrupted_runs, name):
+    interrupted_runs[request.node].result()
 
 
 def test_a_stream_that_lost_its_progress_refuses_to_start(spark, landed, out):
