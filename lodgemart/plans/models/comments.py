@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import HashingTF, NGram, Normalizer, RegexTokenizer, StopWordsRemover
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgemart.functions.calendar import midnight
@@ -55,14 +55,12 @@ def review_themes(spark: SparkSession, source: Source, theme_words: int = 100) -
     """
     tables = open_tables(spark, source)
     reviews = _commented_reviews(tables, "listing_id")
-    word = rf"(?:{'|'.join(_theme_words(reviews, theme_words)) or '(?!)'})(?!{LETTER})"
-    phrases = F.regexp_extract_all("wording", F.lit(rf"(?<!{LETTER}){word}(?: {word})?"), 0)
+    phrases = _phrases_of(_theme_words(reviews, theme_words))
     sentences = reviews.select("listing_id", F.explode(F.split("text", SENTENCE_END)).alias("text"))
     tone = F.col("tone")
     return (
         learn_tone(reviews)(sentences.where("text != ''"))
-        .withColumn("wording", F.array_join("words", " "))
-        .select("listing_id", "tone", F.explode(F.array_distinct(phrases)).alias("theme"))
+        .select("listing_id", "tone", F.explode(phrases).alias("theme"))
         .groupBy("listing_id", "theme")
         .agg(
             F.count("*").alias("mentions"),
@@ -114,6 +112,15 @@ def _term_shares(texts: DataFrame) -> DataFrame:
     return weigh.transform(split.transform(texts).withColumn("terms", F.concat("words", "pairs")))
 
 
+def _phrases_of(theme_words: list[str]) -> Column:
+    """The themes among a text's ``words``: each theme word, or each two that stand side by side."""
+    if not theme_words:
+        return F.array().cast("array<string>")
+    word = rf"(?:{'|'.join(theme_words)})(?!\S)"
+    phrase = F.lit(rf"(?<!\S){word}(?: {word})?")
+    return F.array_distinct(F.regexp_extract_all(F.array_join("words", " "), phrase, 0))
+
+
 def _theme_words(reviews: DataFrame, limit: int) -> list[str]:
     """The most frequent words whose presence says next to nothing about a review's rating."""
     per_star = [F.count_if(F.col("rating") == star) for star in STARS]

@@ -90,7 +90,7 @@ def merge_into_read_model(store: Store, reviews: DataFrame, new_bookings: DataFr
         }
         affected = (
             change.read(VIEW)
-            .join(gains.join(booked, "listing_id", "full"), "listing_id")
+            .join(change.stage(gains.join(booked, "listing_id", "full")), "listing_id")
             .withColumns(totals)
             .withColumn("avg_rating", mean_rating())
         )

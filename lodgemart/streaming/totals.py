@@ -17,6 +17,7 @@ from lodgemart.operators.dimensions import (
 )
 from lodgemart.operators.ranking import top_per_group
 from lodgemart.plans.reports.standard import monthly_totals
+from lodgemart.sources.scratch import staged
 from lodgemart.sources.store import Store, Transaction
 from lodgemart.sources.tables import Tables, load_tables, read_stream
 from lodgemart.streaming.sink import add_to_totals, first_seen, prepare, write_to_store
@@ -62,17 +63,21 @@ def keep_host_revenue(
 ) -> StreamingQuery:
     """Keep bookings and revenue per host in the table ``host_revenue``.
 
-    A batch is summed per listing before it meets the static tables, as in the batch report.
+    Who owns which listing is worked out once, when the query starts. A batch is summed per listing
+    before it meets that table, as in the batch report.
     """
+    host = ["host_id", "host_name"]
+    owners = property_by_listing(tables, "host_id").join(role_names(tables, "host"), "host_id")
+    owners = staged(owners)
 
     def apply(change: Transaction, batch: DataFrame) -> None:
         gains = (
             change.stage(revenue_totals(batch))
-            .join(property_by_listing(tables, "host_id"), "listing_id")
-            .selectExpr("host_id", "bookings AS total_bookings", "revenue AS total_revenue")
+            .join(owners, "listing_id")
+            .selectExpr(*host, "bookings AS total_bookings", "revenue AS total_revenue")
         )
-        hosts = add_to_totals(change, "host_revenue", gains, "host_id")
-        named = hosts.join(role_names(tables, "host"), "host_id")
+        totals = add_to_totals(change, "host_revenue", gains.drop("host_name"), "host_id")
+        named = totals.join(gains.select(*host).distinct(), "host_id")
         change.upsert("host_revenue", named, ["host_id"])
 
     prepare(store, host_revenue=HOSTS)
