@@ -54,19 +54,27 @@ class Field:
     secret: bool = False
 
 
+@dataclass(frozen=True)
+class RowCheck:
+    """A named SQL condition over several columns that every row has to meet."""
+
+    name: str
+    columns: tuple[str, ...]
+    condition: str
+
+
 @dataclass(frozen=True)
 class Table:
     """A table whose first ``key_width`` columns are its primary key.
 
-    A ``log`` is delivered at least once, so its rows may repeat as exact copies. ``row_checks``
-    are named SQL conditions over several columns that every row has to meet.
+    A ``log`` is delivered at least once, so its rows may repeat as exact copies.
     """
 
     name: str
     fields: tuple[Field, ...]
     key_width: int = 1
     log: bool = False
-    row_checks: tuple[tuple[str, str], ...] = ()
+    row_checks: tuple[RowCheck, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -209,7 +217,11 @@ BOOKING = Table(
         Field("admin_id", ID, parent="admin"),
     ),
     log=True,
-    row_checks=(("stay_dates", "check_out_date > check_in_date"),),
+    row_checks=(
+        RowCheck(
+            "stay_dates", ("check_in_date", "check_out_date"), "check_out_date > check_in_date"
+        ),
+    ),
 )
 
 PAYMENT = Table(

@@ -55,14 +55,12 @@ class Deletion:
 
     def blockers(self) -> DataFrame:
         """``table_name, rule_name, row_key`` of each reference that refuses the delete."""
-        found = [
-            lookup(self.tables[child.name], self._doomed_parents(field), field.name).select(
-                F.lit(child.name).alias("table_name"),
-                F.lit(field.name).alias("rule_name"),
-                row_key(child),
-            )
-            for child, field in self._references(cascade=False)
-        ]
+        found = []
+        for child, field in self._references(cascade=False):
+            rows = self.tables.for_join(child.name, field.name)
+            names = F.lit(child.name).alias("table_name"), F.lit(field.name).alias("rule_name")
+            blocking = lookup(rows, self._doomed_parents(field), field.name)
+            found.append(blocking.select(*names, row_key(child)))
         if not found:
             return no_rows(self.doomed[self.name].sparkSession, StructType.fromDDL(BLOCKERS))
         return union_all(found).distinct()

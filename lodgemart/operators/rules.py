@@ -70,13 +70,15 @@ def _tests(table: Table) -> Iterator[tuple[Fault, str, str]]:
             yield Fault.ORPHAN, name, f"{name} IS NOT NULL AND _known_{name} IS NULL"
         if field.unique:
             yield Fault.CLASHING, name, f"_shared_{name}"
-    for name, condition in table.row_checks:
-        yield Fault.INCONSISTENT, name, f"NOT ({condition})"
+    for check in table.row_checks:
+        yield Fault.INCONSISTENT, check.name, f"NOT ({check.condition})"
 
 
-def has_rules(table: Table, kinds: Collection[Fault]) -> bool:
-    """Whether the table declares any rule of these kinds."""
-    return any(kind in kinds for kind, _, _ in _tests(table))
+def tested_columns(table: Table, kinds: Collection[Fault]) -> list[str]:
+    """The columns that the table's rules of these kinds look at; none if it has no such rule."""
+    names = {name for kind, name, _ in _tests(table) if kind in kinds}
+    names.update(*(check.columns for check in table.row_checks if check.name in names))
+    return [column for column in table.columns if column in names]
 
 
 def _fault_list(table: Table, kinds: Collection[Fault]) -> str:

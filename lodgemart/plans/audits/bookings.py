@@ -76,7 +76,10 @@ def booking_terms_audit(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     terms = tables.once("listing", "max_guests", "price_per_night")
     list_price = F.when(stay_nights() > 0, stay_nights() * F.col("price_per_night"))
-    compared = lookup(tables["booking"], terms, "listing_id").select(
+    bookings = tables.for_join(
+        "booking", "listing_id", "check_in_date", "check_out_date", "no_of_guests", "total_amount"
+    )
+    compared = lookup(bookings, terms, "listing_id").select(
         "booking_id",
         list_price.cast(TOTAL).alias("list_price"),
         *(F.col(name).cast(TOTAL) for name in ("total_amount", "max_guests", "no_of_guests")),
@@ -85,7 +88,6 @@ def booking_terms_audit(spark: SparkSession, source: Source) -> DataFrame:
         'over_capacity', max_guests, no_of_guests, no_of_guests > max_guests,
         'amount_differs', list_price, total_amount, total_amount != list_price
     ) AS (finding, expected, actual, found)"""
-    # Copies are dropped among the findings, which are far fewer than the bookings.
     return compared.selectExpr("booking_id", tests).where("found").drop("found").distinct()
 
 
@@ -109,8 +111,9 @@ def review_consistency_audit(spark: SparkSession, source: Source) -> DataFrame:
         before_check_out="date(review_date) < check_out_date",
         second_review="review_id > first_review",
     )
-    reviews = lookup(tables["review"], bookings, "booking_id")
-    return reviews.select("review_id", findings, "booking_id").distinct()
+    reviews = tables.for_join("review", "booking_id", "guest_id", "listing_id", "review_date")
+    compared = lookup(reviews, bookings, "booking_id")
+    return compared.select("review_id", findings, "booking_id").distinct()
 
 
 def cancellation_consistency_audit(spark: SparkSession, source: Source) -> DataFrame:

@@ -78,18 +78,19 @@ def payment_retry_recovery(spark: SparkSession, source: Source) -> DataFrame:
     """How often and how fast a booking is paid after a failed attempt, by the method that failed.
 
     A booking's failure is its first Failed payment, and its recovery the next Completed one by
-    any method. Both are minima, so copies make no difference and need no shuffle of their own.
+    any method. Both are minima, so copies make no difference.
     """
-    payments = open_tables(spark, source)["payment"].where(present("booking_id", "payment_date"))
+    tables, dated = open_tables(spark, source), ["booking_id", "payment_date"]
     first = F.min(F.struct("payment_date", "payment_id", "payment_method"))
     failures = (
-        payments.where(is_failed())
+        tables["payment"]
+        .where(is_failed() & present(*dated))
         .groupBy("booking_id")
         .agg(first.alias("failure"))
         .select("booking_id", "failure.*")
         .toDF("booking_id", "failed_at", "failed_id", "payment_method")
     )
-    completed = payments.where(is_collected()).select("booking_id", "payment_date", "payment_id")
+    completed = tables.for_join("payment", *dated, where=is_collected() & present(*dated))
     recoveries = (
         lookup(completed, failures, "booking_id")
         .where("payment_date > failed_at OR (payment_date = failed_at AND payment_id > failed_id)")

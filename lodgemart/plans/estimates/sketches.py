@@ -29,8 +29,8 @@ def approx_distinct_guests(
     of months can be had the same way, without reading a booking.
     """
     tables = open_tables(spark, source)
-    # A sketch counts a guest once however often it sees them, so copies can stay.
-    bookings = tables["booking"].where(is_earning() & present("guest_id", "booking_date"))
+    made = ["guest_id", "booking_date"]
+    bookings = tables.for_join("booking", "listing_id", *made, where=is_earning() & present(*made))
     countries = property_by_listing(tables, "country", where=present("country"))
     sketches = (
         lookup(bookings, countries, "listing_id")

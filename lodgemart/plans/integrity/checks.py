@@ -14,17 +14,26 @@ from lodgemart.functions.filters import present
 from lodgemart.model import TABLES, Table
 from lodgemart.operators.joins import union_all
 from lodgemart.operators.ranking import count_up
-from lodgemart.operators.rules import Fault, faulty_rows, has_rules, row_key, violations
+from lodgemart.operators.rules import (
+    ROW_FAULTS,
+    Fault,
+    faulty_rows,
+    row_key,
+    tested_columns,
+    violations,
+)
 from lodgemart.sources.tables import Source, Tables, open_tables
 
 
 def find_violations(tables: Tables, *kinds: Fault) -> DataFrame:
     """``table_name, kind, rule_name, row_key`` of each fault of the given kinds in any table."""
-    return union_all(
-        violations(faulty_rows(tables[name], table, tables, kinds), table)
-        for name, table in TABLES.items()
-        if has_rules(table, kinds)
-    ).distinct()
+    found = []
+    for name, table in TABLES.items():
+        if columns := tested_columns(table, kinds):
+            is_joined = tested_columns(table, set(kinds) - ROW_FAULTS)
+            rows = tables.for_join(name, *columns) if is_joined else tables[name]
+            found.append(violations(faulty_rows(rows, table, tables, kinds), table))
+    return union_all(found).distinct()
 
 
 def _check(spark: SparkSession, source: Source, kind: Fault) -> DataFrame:

@@ -68,7 +68,7 @@ def _money_trails(tables: Tables) -> DataFrame:
     """Each booking with what its payments, its refunds and its guest's account show."""
     was_received = F.col("payment_status").isin("Completed", "Refunded")
     payments = (
-        with_faults(tables["payment"], PAYMENT, tables, [Fault.CLASHING])
+        with_faults(tables.for_join("payment"), PAYMENT, tables, [Fault.CLASHING])
         .drop("transaction_ref", "payment_method")
         .distinct()
         .groupBy("booking_id")

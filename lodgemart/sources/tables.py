@@ -14,6 +14,9 @@ from lodgemart.session import in_parallel
 from lodgemart.sources.csv import read_csv
 from lodgemart.sources.files import Folder
 
+# Even a third of a table this small is no burden for one task.
+SMALL_TABLE_BYTES = 512 * 2**20
+
 FILE_STREAM_OPTIONS = {
     # A backlog is worked off in micro-batches of this size, each committed on its own.
     "maxBytesPerTrigger": 128 * 2**30,
@@ -72,6 +75,17 @@ class Tables:
         rows = self._selected(name, columns, where)
         return rows.dropDuplicates(table_named(name).key) if name in self.with_copies else rows
 
+    def for_join(self, name: str, *columns: str, where: Column | None = None) -> DataFrame:
+        """Like ``once``, for a join after which copies do no harm. A small table keeps them.
+
+        That saves it a shuffle. A large one cannot risk it: a mass of identical rows compresses so
+        well that adaptive execution, which counts bytes, would leave it to too few tasks.
+        """
+        size = self[name]._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        if int(str(size)) > SMALL_TABLE_BYTES:
+            return self.once(name, *columns, where=where)
+        return self._selected(name, columns, where)
+
     def _selected(self, name: str, columns: Sequence[str], where: Column | None) -> DataFrame:
         rows = self[name] if where is None else self[name].where(where)
         return rows.select(*dict.fromkeys([*table_named(name).key, *columns])) if columns else rows

@@ -35,7 +35,7 @@ def keep_unpaid_bookings(
     booked, paid = ["booking_id", "booking_date"], ["booking_id", "payment_id", "payment_date"]
 
     def apply(change: Transaction, batch: DataFrame) -> None:
-        new = change.stage(batch)
+        new = change.stage(batch.distinct())
         flagged = change.read_matching("payment_flags", new, "booking_id")
         waiting = change.read_matching("early_payments", new, "booking_id")
         events = union_all([new, flagged, waiting])
@@ -53,7 +53,7 @@ def keep_unpaid_bookings(
         early = lookup(new.where(present("payment_id")), known, "booking_id", "left_anti")
         change.together(
             partial(change.upsert, "payment_flags", flags, ["booking_id"]),
-            partial(change.upsert, "early_payments", early.distinct(), ["payment_id"]),
+            partial(change.upsert, "early_payments", early, ["payment_id"]),
         )
 
     prepare(store, payment_flags=FLAGS, early_payments=PAYMENTS)

@@ -4,7 +4,7 @@ import pytest
 
 from lodgemart import Tables, jobs, load_tables
 from lodgemart.operators.joins import lookup
-from tests.support import executed_plan
+from tests.support import assert_same_rows, executed_plan, tuples
 
 # Thresholds scaled down so that a few thousand rows behave like a table too large to broadcast.
 AS_IF_LARGE = {
@@ -24,6 +24,16 @@ def test_a_hot_key_is_split_even_between_aggregations_on_that_key(spark, configu
     assert "skew=true" in executed_plan(lookup(rows, counts, "key", how).groupBy("key").max())
 
 
+@pytest.mark.parametrize("name", ["check_foreign_keys", "delete_blockers", "booking_terms_audit"])
+def test_large_tables_lose_their_copies_before_a_join(spark, odd, monkeypatch, name):
+    as_small = getattr(jobs, name)(spark, odd)
+    monkeypatch.setattr("lodgemart.sources.tables.SMALL_TABLE_BYTES", 0)
+    as_large = getattr(jobs, name)(spark, odd)
+    assert_same_rows(tuples(as_large), tuples(as_small))
+    small_plan, large_plan = executed_plan(as_small), executed_plan(as_large)
+    assert large_plan.count("HashAggregate") > small_plan.count("HashAggregate")
+
+
 def test_reports_filter_and_prune_in_the_scan(spark, odd, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     plan = executed_plan(jobs.host_revenue(spark, odd))
