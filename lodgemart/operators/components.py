@@ -80,17 +80,23 @@ def _leaders_by_chunk(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
 
 
 def _local_leaders(links: pa.Table) -> pa.RecordBatch:
-    """A vectorised union-find. Nodes are numbered by priority, so the lowest number leads."""
+    """Nodes are numbered by priority, so the lowest number leads."""
     ids = np.append(links["a"], links["b"])
     priorities = np.append(links["a_priority"], links["b_priority"])
     nodes, first_seen, ends = np.unique(ids, return_index=True, return_inverse=True)
     by_priority = np.argsort(priorities[first_seen])
     nodes, ends = nodes[by_priority], np.argsort(by_priority)[ends].reshape(2, -1)
-    root = np.arange(len(nodes))
-    while ends.size:
+    root = unite(np.arange(len(nodes)), ends)
+    return pa.record_batch({"node": nodes, "leader": nodes[root]})
+
+
+def unite(root: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A vectorised union-find: each number's lowest root once two rows of ``ends`` are linked."""
+    while True:
+        ends = root[ends]
+        ends = ends[:, ends[0] != ends[1]]
+        if not ends.size:
+            return root
         np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
         while (root[root] != root).any():
             root = root[root]
-        ends = root[ends]
-        ends = ends[:, ends[0] != ends[1]]
-    return pa.record_batch({"node": nodes, "leader": nodes[root]})
