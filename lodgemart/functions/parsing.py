@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import operator
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lodgemart.functions.arrays import bound, running
+
 # The accepted text formats. Spark's casts alone would also take '2026-04', '1e3' or 'NaN'.
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 DATE_FORMAT = rf"\A{_DAY}\z"
@@ -22,6 +26,8 @@ _FRAGILE_NUMBER = rf"(?![0-9]{{1,18}}{_FIELD_END}){_JSON_NUMBER}(?={_FIELD_END})
 _UP_TO_NEXT_NUMBER = (
     rf'\G((?:[^":]++|{_JSON_STRING}|:(?!\s*+{_FRAGILE_NUMBER}))*+:\s*+)({_FRAGILE_NUMBER})'
 )
+_NESTED_VALUE = r":\s*+[{\[]"
+_TOKEN = rf'(?s){_JSON_STRING}|[^"{{}}\[\]]++|.'
 
 
 def to_number(value: Column, target: T.DataType) -> Column:
@@ -46,17 +52,43 @@ def json_object(text: Column) -> Column:
     """The top-level fields of one strict JSON object as a map of texts; null for anything else.
 
     A map, unlike a struct, tells an omitted field from a null one. Two habits of ``from_json``
-    need working around. It respells numbers and loses digits of fractions, so numbers are
-    quoted first. And it ignores whatever follows the first value, so the text is parsed as the
-    head of an array that has to end in a marker derived from the text itself.
+    need working around. It respells numbers and nested values, so these are quoted first. And it
+    ignores whatever follows the first value, so the text is parsed as the head of an array that
+    has to end in a marker derived from the text itself.
     """
-    quoted = F.regexp_replace(text, _UP_TO_NEXT_NUMBER, '$1"$2"')
+    flat = F.when(text.rlike(_NESTED_VALUE), _with_nested_values_quoted(text)).otherwise(text)
     marker = F.xxhash64(text).cast("string")
-    framed = F.concat(F.lit("["), quoted, F.lit(',{"end":"'), marker, F.lit('"}]'))
-    parsed = F.array(F.from_json(framed, "array<map<string,string>>", _STRICT_JSON))
+    end = F.concat(F.lit(',{"end":"'), marker, F.lit('"}]'))
+    framed = F.concat(F.lit("["), _with_numbers_quoted(flat), end)
 
     def head(values: Column) -> Column:
         return F.when((F.size(values) == 2) & (F.get(values, 1)["end"] == marker), values[0])
 
-    # Passing the result through a lambda parses the text once, however often it is referred to.
-    return F.transform(parsed, head)[0]
+    return bound(F.from_json(framed, "array<map<string,string>>", _STRICT_JSON), head)
+
+
+def _with_numbers_quoted(text: Column) -> Column:
+    return F.regexp_replace(text, _UP_TO_NEXT_NUMBER, '$1"$2"')
+
+
+def _with_nested_values_quoted(text: Column) -> Column:
+    """A JSON object whose nested values have become strings of their own text; null if invalid."""
+
+    def step(token: Column) -> Column:
+        return F.when(token.isin("{", "["), 1).when(token.isin("}", "]"), -1).otherwise(0)
+
+    def respelled(token: Column, depth: Column) -> Column:
+        return (
+            F.when((step(token) == 1) & (depth == 2), F.concat(F.lit('"'), token))
+            .when((step(token) == -1) & (depth == 1), F.concat(token, F.lit('"')))
+            .when(depth > 1, F.regexp_extract(F.to_json(F.array(token)), r'(?s)\["(.*)"\]', 1))
+            .otherwise(token)
+        )
+
+    def rejoined(tokens: Column) -> Column:
+        depths = running(F.transform(tokens, step), operator.add)
+        return F.array_join(F.zip_with(tokens, depths, respelled), "")
+
+    as_it_stands = F.from_json(_with_numbers_quoted(text), "map<string,string>", _STRICT_JSON)
+    tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
+    return F.when(as_it_stands.isNotNull(), bound(tokens, rejoined))

@@ -89,6 +89,13 @@ def test_payloads_are_read_like_a_strict_json_parser_reads_them(spark):
             assert isinstance(value, (bool, list, dict)) or fields[name] == value, text
 
 
+def test_nested_values_keep_their_own_text(spark):
+    values = ['{"a":1.5}', "[1.50, 2]", '[ {"b": ["]\\"}", 1e2]},\n"é\\u00e9\\\\" ]', "[]"]
+    payloads = {f'{{"status": {value}, "text": ":[", "n": 1.50}}': value for value in values}
+    for text, fields in evaluate(spark, payloads, json_object).items():
+        assert fields == {"status": payloads[text], "text": ":[", "n": "1.50"}
+
+
 def test_a_very_long_payload_is_read_whole(spark):
     note = 'a "quoted": 1.5, \\ ' * 30_000
     text = json.dumps({"note": note, "list": [0.5] * 30_000, "huge": 10**2000, "last": 0.25})
