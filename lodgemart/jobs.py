@@ -34,6 +34,7 @@ from lodgemart.plans.guests.loyalty import (
     guest_value_scores,
 )
 from lodgemart.plans.integrity.checks import (
+    check_admin_table,
     check_enums,
     check_foreign_keys,
     check_lengths,
@@ -51,7 +52,9 @@ from lodgemart.plans.listings.prices import nearby_price_comparison, relisting_p
 from lodgemart.plans.listings.ratings import rating_at_booking_time
 from lodgemart.plans.loading.availability import mark_listings_booked
 from lodgemart.plans.loading.exchange import export_import_csv
-from lodgemart.plans.loading.increment import load_increment
+from lodgemart.plans.loading.extracts import split_marketplace_by_country
+from lodgemart.plans.loading.history import track_snapshot_history
+from lodgemart.plans.loading.increment import load_increment, load_next_delivery
 from lodgemart.plans.loading.layout import write_table_layout
 from lodgemart.plans.loading.marketplace import load_and_report, load_marketplace
 from lodgemart.plans.loading.yearly import partition_bookings_by_year
@@ -86,6 +89,8 @@ from lodgemart.plans.revenue.demand import booking_pace, cancellation_by_lead_ti
 from lodgemart.plans.revenue.facts import booking_fact_table
 from lodgemart.plans.revenue.hosts import host_revenue_concentration, host_scorecard
 from lodgemart.plans.revenue.places import city_revenue_growth, revenue_rollup
+from lodgemart.plans.statements.deletes import apply_delete_statements
+from lodgemart.plans.statements.inserts import apply_insert_statements
 from lodgemart.streaming.availability import stream_listing_availability
 from lodgemart.streaming.feed import stream_booking_changes, stream_booking_ingest
 from lodgemart.streaming.followups import stream_review_reminders, stream_unpaid_bookings
@@ -119,6 +124,7 @@ __all__ = [
     "check_lengths",
     "check_foreign_keys",
     "check_primary_keys",
+    "check_admin_table",
     "integrity_scorecard",
     "mark_listings_booked",
     "export_import_csv",
@@ -126,9 +132,14 @@ __all__ = [
     "load_marketplace",
     "load_and_report",
     "load_increment",
+    "load_next_delivery",
+    "track_snapshot_history",
+    "split_marketplace_by_country",
     "partition_bookings_by_year",
     "ingest_booking_feed",
     "append_booking_batches",
+    "apply_insert_statements",
+    "apply_delete_statements",
     "conform_types",
     "apply_defaults",
     "merge_booking_changes",

@@ -6,6 +6,7 @@ cascading deletes derive their work from the same declarations, so each rule is
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import types as T
@@ -283,7 +284,7 @@ TABLES = {
     )
 }
 
-# Admins are not stored on their own: they are the users who have an ``admin_role``.
+# Admins usually land as the users who have an ``admin_role``, but may be a table of their own.
 ADMIN_COLUMNS = ("admin_role", "access_level")
 ADMIN = Table(
     "admin",
@@ -297,6 +298,10 @@ ADMIN = Table(
 # Everything a reference can name, parents before children.
 RELATIONS = {USERS.name: USERS, ADMIN.name: ADMIN, **TABLES}
 
+# The tables of a normalised database: the admins apart, and the users without their two columns.
+ACCOUNTS = Table("users", tuple(f for f in USERS.fields if f.name not in ADMIN_COLUMNS))
+NORMALISED = {**RELATIONS, ACCOUNTS.name: ACCOUNTS}
+
 # One line per write to ``booking``. The ids travel as columns and the rest as a JSON payload.
 BOOKING_FEED = Table(
     "booking_feed",
@@ -314,14 +319,45 @@ BOOKING_FEED = Table(
     log=True,
 )
 
-LOGS = frozenset(table.name for table in (*TABLES.values(), BOOKING_FEED) if table.log)
+
+def _all_columns(tables: Iterable[Table]) -> tuple[Field, ...]:
+    """The columns of several tables without their rules, a shared name once."""
+    return tuple(dict.fromkeys(Field(f.name, f.type) for table in tables for f in table.fields))
+
+
+# One line per row to insert into or delete from any table. Again only the ids are columns.
+STATEMENT_FEED = Table(
+    "statement_feed",
+    (
+        Field("line_seq", ID),
+        Field("statement_id", ID, required=True),
+        Field("sent_at", TIME),
+        Field("operation", TEXT),
+        Field("table_name", TEXT),
+        *(field for field in _all_columns(TABLES.values()) if field.type == ID),
+        Field("payload", TEXT),
+    ),
+    log=True,
+)
+
+# A later delivery comes as two bundles, each row of which names the table that it belongs to.
+_BUNDLED = (Field("row_seq", ID), Field("table_name", TEXT))
+SNAPSHOTS = {name: table for name, table in TABLES.items() if not table.log}
+NEXT_SNAPSHOTS = Table("next_snapshots", _BUNDLED + _all_columns(SNAPSHOTS.values()))
+NEXT_LOGS = Table(
+    "next_logs", _BUNDLED + _all_columns(table for table in TABLES.values() if table.log), log=True
+)
+
+FEEDS = {table.name: table for table in (BOOKING_FEED, STATEMENT_FEED, NEXT_SNAPSHOTS, NEXT_LOGS)}
+
+LOGS = frozenset(name for name, table in (TABLES | FEEDS).items() if table.log)
 
 PAYLOAD_FIELDS = tuple(field for field in BOOKING.fields if field.name not in BOOKING_FEED.columns)
 
 
 def table_named(name: str) -> Table:
-    """The declaration of a table, of the admins or of the booking feed."""
-    known = {**RELATIONS, BOOKING_FEED.name: BOOKING_FEED}
+    """The declaration of a table, of the admins or of a feed."""
+    known = RELATIONS | FEEDS
     if name not in known:
         raise KeyError(f"unknown table {name!r}; the tables are {', '.join(known)}")
     return known[name]

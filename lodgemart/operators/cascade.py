@@ -5,15 +5,16 @@ Only the graph of tables is walked in Python. The keys stay in DataFrames throug
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lodgemart.model import ADMIN, RELATIONS, Field, Table
+from lodgemart.model import RELATIONS, Field, Table
 from lodgemart.operators.joins import lookup, union_all
-from lodgemart.operators.rules import ChangeRefused, row_key
+from lodgemart.operators.rules import ChangeRefused
 from lodgemart.sources.scratch import staged
 from lodgemart.sources.tables import Tables, no_rows, with_admins
 
@@ -24,46 +25,45 @@ class Deletion:
     """What deleting some rows of the table ``name`` would bring about.
 
     ``selection`` is a condition on its rows, or a DataFrame of distinct keys that exist in it.
-    ``doomed`` maps each table that the delete reaches to the keys of the rows it would lose. Their
-    ``root`` column is the (first) key column of the deleted row from which they descend.
+    ``reached`` names the tables that would lose rows. No table is opened before it is needed.
     """
 
     def __init__(self, tables: Tables, name: str, selection: Column | DataFrame) -> None:
         self.tables, self.name, self.selection = tables, name, selection
-        key = RELATIONS[name].key
-        if isinstance(selection, Column):
-            selection = tables.once(name, *key, where=selection)
-        self.doomed = {name: selection.select(*key, F.col(key[0]).alias("root"))}
-        for child, field in self._references(cascade=True):
-            rows, parents = tables.once(child.name, field.name), self._doomed_parents(field)
-            # A role row has its user's key. A plain join leaves the next lookup on it splittable.
-            if child.key == [field.name]:
-                reached = rows.join(parents, field.name)
-            else:
-                reached = lookup(rows, parents, field.name)
-            self.doomed[child.name] = reached.select(*child.key, "root")
-
-    def _references(self, cascade: bool) -> Iterator[tuple[Table, Field]]:
-        """The references of one kind into the tables reached so far, parents first."""
-        for child in RELATIONS.values():
-            for field in child.references:
-                if field.cascade == cascade and field.parent in self.doomed:
-                    yield child, field
+        self.reached = cascades_from(name)
+
+    def doomed(self, name: str) -> DataFrame:
+        """The keys that a table would lose, each with the deleted ``root`` it descends from."""
+        key, field = RELATIONS[name].key, self.reached[name]
+        if field is None:
+            rows = self.selection
+            if isinstance(rows, Column):
+                rows = self.tables.once(name, *key, where=rows)
+            return rows.select(*key, F.col(key[0]).alias("root"))
+        rows, parents = self.tables.once(name, field.name), self._doomed_parents(field)
+        # A role row has its user's key. A plain join leaves the next lookup on it splittable.
+        if key == [field.name]:
+            return rows.join(parents, field.name)
+        return lookup(rows, parents, field.name).select(*key, "root")
 
     def _doomed_parents(self, field: Field) -> DataFrame:
-        return self.doomed[field.parent].toDF(field.name, "root")
+        return self.doomed(field.parent).toDF(field.name, "root")
 
     def blockers(self) -> DataFrame:
         """``table_name, rule_name, row_key`` of each reference that refuses the delete."""
-        found = []
-        for child, field in self._references(cascade=False):
-            rows = self.tables.for_join(child.name, field.name)
-            names = F.lit(child.name).alias("table_name"), F.lit(field.name).alias("rule_name")
-            blocking = lookup(rows, self._doomed_parents(field), field.name)
-            found.append(blocking.select(*names, row_key(child)))
-        if not found:
-            return no_rows(self.doomed[self.name].sparkSession, StructType.fromDDL(BLOCKERS))
-        return union_all(found).distinct()
+        by_parent = defaultdict(list)
+        for child, field in blocking_references(self.reached):
+            named = self.tables.once(child.name, field.name, where=F.isnotnull(field.name))
+            names = f"'{child.name}' AS table_name", f"'{field.name}' AS rule_name"
+            ids = f"{child.key[0]} AS key", f"{field.name} AS parent"
+            by_parent[field.parent].append(named.selectExpr(*names, *ids))
+        if not by_parent:
+            return no_rows(self.doomed(self.name).sparkSession, StructType.fromDDL(BLOCKERS))
+        found = (
+            lookup(union_all(named), self.doomed(parent).toDF("parent", "root"), "parent")
+            for parent, named in by_parent.items()
+        )
+        return union_all(found).selectExpr("table_name", "rule_name", "string(key) AS row_key")
 
     def blocked_roots(self) -> DataFrame:
         """Each ``root`` whose own delete is refused, once."""
@@ -71,26 +71,46 @@ class Deletion:
             self._doomed_parents(field).join(
                 self.tables[child.name].select(field.name).distinct(), field.name, "left_semi"
             )
-            for child, field in self._references(cascade=False)
+            for child, field in blocking_references(self.reached)
         ]
-        return union_all(found or [self.doomed[self.name].limit(0)]).select("root").distinct()
+        return union_all(found or [self.doomed(self.name).limit(0)]).select("root").distinct()
 
     def remaining(self) -> dict[str, DataFrame]:
         """What is left of each stored table that the delete reaches, copies once."""
-        if self.name == ADMIN.name:
+        if self.name not in self.tables.declared:
             return {"users": with_admins(self.tables["users"], self._unselected())}
         left = {self.name: self._unselected()}
-        for child, field in self._references(cascade=True):
-            if child is not ADMIN:
-                rows, parents = self.tables.once(child.name), self._doomed_parents(field)
-                left[child.name] = lookup(rows, parents, field.name, "left_anti")
+        for name, field in self.reached.items():
+            if field and name in self.tables.declared:
+                rows, parents = self.tables.as_declared(name), self._doomed_parents(field)
+                left[name] = lookup(rows, parents, field.name, "left_anti")
         return left
 
     def _unselected(self) -> DataFrame:
         if isinstance(self.selection, Column):
-            return self.tables.once(self.name, where=~self.selection.eqNullSafe(True))
+            return self.tables.as_declared(self.name, where=~self.selection.eqNullSafe(True))
         key = RELATIONS[self.name].key
-        return lookup(self.tables.once(self.name), self.doomed[self.name], key, "left_anti")
+        return lookup(self.tables.as_declared(self.name), self.doomed(self.name), key, "left_anti")
+
+
+def cascades_from(name: str) -> dict[str, Field | None]:
+    """The tables that a delete reaches, parents first, and the reference that leads to each."""
+    reached = {name: None}
+    for child in RELATIONS.values():
+        for field in child.references:
+            if field.cascade and field.parent in reached:
+                reached[child.name] = field
+    return reached
+
+
+def blocking_references(parents: Collection[str]) -> list[tuple[Table, Field]]:
+    """The references that refuse a delete from any of these tables."""
+    return [
+        (child, field)
+        for child in RELATIONS.values()
+        for field in child.references
+        if not field.cascade and field.parent in parents
+    ]
 
 
 def cascade_delete(tables: Tables, name: str, keys: DataFrame) -> Tables:

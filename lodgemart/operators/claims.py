@@ -2,64 +2,37 @@
 
 Whether a claimant succeeds depends on which earlier ones did, so this is a greedy maximal
 independent set. It is settled in parallel waves (Blelloch, Fineman and Shun, 2012): whoever is
-first in line for all their items wins, and whoever wants an item of a winner loses.
+first in line for all their items wins, and whoever wants an item of a winner loses. A chain of
+rivals takes one wave for every two links, and each wave reads only the claims still undecided.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgemart.operators.joins import lookup, union_all
-from lodgemart.session import send_with_tasks
+from lodgemart.operators.joins import lookup, lookup_group, union_all
 from lodgemart.sources.scratch import staged
 
-send_with_tasks(__name__)
-
-# A chain of rivals takes one wave per two links. Once no more contested claims than this are
-# left, one task walks through them in order instead.
-MAX_CLAIMS_PER_TASK = 1_000_000
-
 
-def losing_claimants(
-    claims: DataFrame, claimant: str, item: str, max_claims_per_task: int = MAX_CLAIMS_PER_TASK
-) -> DataFrame:
+def losing_claimants(claims: DataFrame, claimant: str, item: str) -> DataFrame:
     """The claimants that find an item taken when they are served in ascending order.
 
-    ``claims`` holds each pair of claimant and item once; both are non-null bigints.
+    ``claims`` holds each pair of claimant and item once. Neither is null; claimants are bigints.
     """
     undecided = _contested(claims.select(claimant, item).toDF("claimant", "item"))
     losers = [undecided.select("claimant").limit(0)]
-    while (claims_left := undecided.count()) > max_claims_per_task:
-        heads = undecided.groupBy("item").agg(F.min("claimant").alias("head"))
-        behind = lookup(undecided, heads, "item").where("claimant != head")
-        waiting = staged(behind.select("claimant").distinct())
-        won = lookup(undecided, waiting, "claimant", "left_anti").toDF("winner", "item")
-        beaten = lookup(undecided, won, "item").where("claimant != winner")
-        lost = staged(beaten.select("claimant").distinct())
+    while not undecided.isEmpty():
+        behind = undecided.where("claimant != head")
+        waiting = behind.select("claimant").distinct()
+        lost = lookup(behind, waiting.toDF("head"), "head", "left_anti").select("claimant")
         losers.append(lost)
         undecided = _contested(lookup(undecided, waiting.subtract(lost), "claimant", "left_semi"))
-    if claims_left:
-        losers.append(staged(undecided.groupBy().applyInPandas(_serve_in_order, "claimant bigint")))
-    return union_all(losers).toDF(claimant)
+    return staged(union_all(losers).distinct().toDF(claimant))
 
 
 def _contested(claims: DataFrame) -> DataFrame:
-    wanted_twice = claims.groupBy("item").count().where("count > 1")
-    return staged(lookup(claims, wanted_twice, "item", "left_semi"))
-
-
-def _serve_in_order(claims: pd.DataFrame) -> pd.DataFrame:
-    wishes = defaultdict(set)
-    for claimant, item in zip(claims["claimant"].tolist(), claims["item"].tolist()):
-        wishes[claimant].add(item)
-    taken, losers = set(), []
-    for claimant in sorted(wishes):
-        if taken.isdisjoint(wishes[claimant]):
-            taken.update(wishes[claimant])
-        else:
-            losers.append(claimant)
-    return pd.DataFrame({"claimant": losers}, dtype="int64")
+    """The claims to items that several want, each with the claimant at the ``head`` of the line."""
+    claims = claims.select("claimant", "item")
+    lines = claims.groupBy("item").agg(F.min("claimant").alias("head"), F.count("*").alias("size"))
+    return staged(lookup_group(claims, lines.where("size > 1").drop("size"), "item"))

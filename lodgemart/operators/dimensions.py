@@ -75,11 +75,11 @@ def booking_refunds(tables: Tables) -> DataFrame:
 def amenity_names(tables: Tables) -> DataFrame:
     """The links of listings to named amenities. A listing may have one name more than once."""
     names = tables.once("amenity", "amenity_name", where=present("amenity_name"))
-    return lookup(tables.for_join("listing_amenity"), names, "amenity_id").drop("amenity_id")
+    return lookup(tables.once("listing_amenity"), names, "amenity_id").drop("amenity_id")
 
 
 def amenity_sets(tables: Tables) -> DataFrame:
     """The sorted ``amenity_ids`` of each listing with any. The catalogue bounds their number."""
-    links = lookup(tables.for_join("listing_amenity"), tables.keys("amenity"), "amenity_id")
+    links = lookup(tables.once("listing_amenity"), tables.keys("amenity"), "amenity_id")
     ids = F.sort_array(F.collect_set("amenity_id"))
     return links.groupBy("listing_id").agg(ids.alias("amenity_ids"))

@@ -15,7 +15,7 @@ from lodgemart.operators.joins import lookup_group, matching, union_all
 from lodgemart.operators.rules import (
     ChangeRefused,
     Fault,
-    faulty_rows,
+    find_faults,
     parents_named_by,
     violations,
 )
@@ -38,14 +38,14 @@ def append_batch(
     ill_typed = F.regexp_replace("bad_fields", "([^,]+)", "ill_typed:$1")
     faulty = [
         rejects.withColumn("faults", ill_typed),
-        faulty_rows(batch, table, parents_named_by(batch, table, tables)),
+        *find_faults(batch, table, parents_named_by(batch, table, tables)),
         *_key_conflicts(batch, table, tables),
     ]
     ChangeRefused.raise_if_any(
         f"insert into {name}", union_all(violations(found, table) for found in faulty).distinct()
     )
     extended = tables[name].unionByName(batch)
-    if table is ADMIN:
+    if table is ADMIN and not tables.admin_table:
         return tables.replace(users=with_admins(tables["users"], extended))
     if table is BOOKING:
         return tables.replace(booking=extended, listing=mark_booked(tables["listing"], batch))

@@ -5,14 +5,14 @@ A fault is written ``<kind>:<rule>``, where the rule is the name of a column or
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Sequence
 from enum import StrEnum, auto
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgemart.model import Table, table_named
-from lodgemart.operators.joins import lookup, lookup_group
+from lodgemart.operators.joins import lookup, lookup_group, union_all
 from lodgemart.sources.tables import Tables
 
 
@@ -50,7 +50,7 @@ ROW_FAULTS = ALL_FAULTS - {Fault.ORPHAN, Fault.CLASHING}
 
 
 def _tests(table: Table) -> Iterator[tuple[Fault, str, str]]:
-    """Each declared rule as its kind, its name and the SQL condition of a row that breaks it."""
+    """Each rule of a single row as its kind, its name and the SQL condition that breaks it."""
     for field in table.fields:
         name = field.name
         if name in table.key:
@@ -66,55 +66,91 @@ def _tests(table: Table) -> Iterator[tuple[Fault, str, str]]:
             yield Fault.OUT_OF_RANGE, name, " OR ".join(beyond)
         if field.max_length:
             yield Fault.TOO_LONG, name, f"length(rtrim({name})) > {field.max_length}"
-        if field.parent:
-            yield Fault.ORPHAN, name, f"{name} IS NOT NULL AND _known_{name} IS NULL"
-        if field.unique:
-            yield Fault.CLASHING, name, f"_shared_{name}"
     for check in table.row_checks:
         yield Fault.INCONSISTENT, check.name, f"NOT ({check.condition})"
 
 
-def tested_columns(table: Table, kinds: Collection[Fault]) -> list[str]:
-    """The columns that the table's rules of these kinds look at; none if it has no such rule."""
-    names = {name for kind, name, _ in _tests(table) if kind in kinds}
-    names.update(*(check.columns for check in table.row_checks if check.name in names))
-    return [column for column in table.columns if column in names]
+def has_rules(table: Table, kinds: Collection[Fault]) -> bool:
+    """Whether a row of the table could have a fault of one of these kinds."""
+    across_rows = {Fault.ORPHAN: table.references, Fault.CLASHING: table.unique_columns}
+    return any(map(across_rows.get, kinds)) or any(kind in kinds for kind, *_ in _tests(table))
 
 
-def _fault_list(table: Table, kinds: Collection[Fault]) -> str:
+def own_faults(table: Table, kinds: Collection[Fault] = ROW_FAULTS) -> Column:
+    """The faults of these kinds that a row shows by itself, joined by commas; empty if none."""
     found = [
         f"if({broken}, '{kind}:{rule}', NULL)"
         for kind, rule, broken in _tests(table)
         if kind in kinds
     ]
-    return f"nullif(concat_ws(',', {', '.join(found or ['NULL'])}), '')"
+    return F.expr(f"concat_ws(',', {', '.join(found or ['NULL'])})")
 
 
-def with_faults(
+def find_faults(
     rows: DataFrame, table: Table, parents: Tables, kinds: Collection[Fault] = ALL_FAULTS
-) -> DataFrame:
-    """Add ``faults``: the row's faults of the given kinds joined by commas, empty if it has none.
-
-    All rules of a single row are tested in the scan, so a caller who keeps only the key does not
-    shuffle the values. References are looked up in ``parents``. Copies of a row do not clash.
-    """
-    tested = rows.withColumn("_own", F.expr(_fault_list(table, ROW_FAULTS & set(kinds))))
+) -> list[DataFrame]:
+    """The key and the ``faults`` of offending rows, as one narrow frame for each search needed."""
+    found = []
+    # Plain conditions reach the scan, where Parquet statistics skip the clean row groups.
+    if broken := " OR ".join(f"({test})" for kind, _, test in _tests(table) if kind in kinds):
+        faults = own_faults(table, kinds).alias("faults")
+        found.append(rows.where(broken).select(*table.key, faults))
+    if Fault.ORPHAN in kinds:
+        found += orphans(rows, table, parents)
     if Fault.CLASHING in kinds:
         for column in table.unique_columns:
-            tested = lookup_group(tested, _shared_values(rows, table, column), column, "left")
-    if Fault.ORPHAN in kinds:
-        for field in table.references:
-            known = parents.keys(field.parent, field.name)
-            known = known.selectExpr("*", f"true AS _known_{field.name}")
-            tested = lookup(tested, known, field.name, "left")
-    others = _fault_list(table, set(kinds) - ROW_FAULTS)
-    return tested.select(*rows.columns, F.expr(f"concat_ws(',', _own, {others}) AS faults"))
+            found.append(at_fault(sharers(rows, table, column), table.key, Fault.CLASHING, column))
+    return found
+
+
+def orphans(
+    rows: DataFrame, table: Table, parents: Tables, key: Sequence[str] = ()
+) -> list[DataFrame]:
+    """For each reference, the ``key`` and the ``faults`` of the rows that name no parent.
+
+    Only the distinct values of a reference meet its parent, and only the unknown ones meet the
+    rows again. So neither a hot listing nor the many null admins ever gather in one task.
+    """
+    found = []
+    for field in table.references:
+        named = rows.where(f"{field.name} IS NOT NULL")
+        known = parents.keys(field.parent, field.name)
+        unknown = named.select(field.name).distinct().join(known, field.name, "left_anti")
+        lost = lookup(named, unknown, field.name, "left_semi")
+        found.append(at_fault(lost, key or table.key, Fault.ORPHAN, field.name))
+    return found
+
+
+def sharers(rows: DataFrame, table: Table, column: str) -> DataFrame:
+    """The rows whose non-null value of a column a row with another key has too."""
+    (key,), valued = table.key, rows.where(f"{column} IS NOT NULL")
+    shared = valued.groupBy(column).agg(F.expr(f"min({key}) != max({key}) AS shared"))
+    return lookup_group(valued, shared.where("shared"), column, "left_semi")
+
+
+def at_fault(rows: DataFrame, key: Sequence[str], kind: str, rule: str) -> DataFrame:
+    """The keys of rows that all have one fault, with that fault as their ``faults``."""
+    return rows.selectExpr(*key, f"'{kind}:{rule}' AS faults")
+
+
+def with_faults(rows: DataFrame, table: Table, found: Sequence[DataFrame]) -> DataFrame:
+    """Add ``faults``: a row's own and those ``found`` for its key, empty if it has none.
+
+    However many rules there are, the whole rows are joined once, and on their key.
+    """
+    if not found:
+        return rows.withColumn("faults", own_faults(table))
+    *key, _ = found[0].columns
+    listed = F.expr("array_join(sort_array(collect_set(faults)), ',') AS _found")
+    joined = rows.join(union_all(found).groupBy(*key).agg(listed), key, "left")
+    faults = F.concat_ws(",", F.nullif(own_faults(table), F.lit("")), "_found")
+    return joined.select(*rows.columns, faults.alias("faults"))
 
 
 def parents_named_by(batch: DataFrame, table: Table, tables: Tables) -> Tables:
     """The tables, with the parents of ``table`` cut down to the rows that a small batch names.
 
-    An outer join cannot broadcast the batch and would shuffle every parent; this semi join can.
+    An anti join cannot broadcast the batch and would shuffle every parent; this semi join can.
     """
     named = {}
     for field in table.references:
@@ -123,17 +159,6 @@ def parents_named_by(batch: DataFrame, table: Table, tables: Tables) -> Tables:
     return tables.replace(**named)
 
 
-def faulty_rows(
-    rows: DataFrame, table: Table, parents: Tables, kinds: Collection[Fault] = ALL_FAULTS
-) -> DataFrame:
-    """The rows that have a fault of the given kinds, with their ``faults``."""
-    if set(kinds) <= ROW_FAULTS:
-        # Plain conditions reach the scan, where Parquet statistics skip the clean row groups.
-        broken = " OR ".join(f"({test})" for kind, _, test in _tests(table) if kind in kinds)
-        return with_faults(rows.where(broken), table, parents, kinds)
-    return with_faults(rows, table, parents, kinds).where("faults != ''")
-
-
 def violations(faulty: DataFrame, table: Table) -> DataFrame:
     """One row of ``table_name, kind, rule_name, row_key`` per fault of each faulty row."""
     faults = faulty.select(row_key(table), F.expr("explode(split(faults, ',')) AS fault"))
@@ -154,10 +179,3 @@ def row_key(table: Table) -> Column:
     """A row's key as text: the parts joined by ':', with a null written as 'null'."""
     parts = ", ".join(f"coalesce(string({column}), 'null')" for column in table.key)
     return F.expr(f"concat_ws(':', {parts}) AS row_key")
-
-
-def _shared_values(rows: DataFrame, table: Table, column: str) -> DataFrame:
-    """The non-null values of a column that rows with different keys have in common."""
-    (key,), flag = table.key, f"_shared_{column}"
-    by_value = rows.where(F.col(column).isNotNull()).groupBy(column)
-    return by_value.agg((F.min(key) != F.max(key)).alias(flag)).where(flag)

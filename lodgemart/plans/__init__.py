@@ -1,5 +1,5 @@
 """The batch jobs, by subject. Each takes a session and a source and returns a DataFrame.
 
-Next to the jobs of a subject, ``sql.py`` states their results as plain DuckDB SQL. The jobs never
+Where SQL can state a subject's results, ``sql.py`` beside its jobs does, for DuckDB. The jobs never
 run it; it is the independent definition that the tests compare them with.
 """

@@ -76,7 +76,7 @@ def booking_terms_audit(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     terms = tables.once("listing", "max_guests", "price_per_night")
     list_price = F.when(stay_nights() > 0, stay_nights() * F.col("price_per_night"))
-    bookings = tables.for_join(
+    bookings = tables.once(
         "booking", "listing_id", "check_in_date", "check_out_date", "no_of_guests", "total_amount"
     )
     compared = lookup(bookings, terms, "listing_id").select(
@@ -111,7 +111,7 @@ def review_consistency_audit(spark: SparkSession, source: Source) -> DataFrame:
         before_check_out="date(review_date) < check_out_date",
         second_review="review_id > first_review",
     )
-    reviews = tables.for_join("review", "booking_id", "guest_id", "listing_id", "review_date")
+    reviews = tables.once("review", "booking_id", "guest_id", "listing_id", "review_date")
     compared = lookup(reviews, bookings, "booking_id")
     return compared.select("review_id", findings, "booking_id").distinct()
 

@@ -90,7 +90,7 @@ def payment_retry_recovery(spark: SparkSession, source: Source) -> DataFrame:
         .select("booking_id", "failure.*")
         .toDF("booking_id", "failed_at", "failed_id", "payment_method")
     )
-    completed = tables.for_join("payment", *dated, where=is_collected() & present(*dated))
+    completed = tables.once("payment", *dated, where=is_collected() & present(*dated))
     recoveries = (
         lookup(completed, failures, "booking_id")
         .where("payment_date > failed_at OR (payment_date = failed_at AND payment_id > failed_id)")

@@ -6,6 +6,8 @@ commit, so no reader ever sees a child whose parent is gone.
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,11 +18,13 @@ from lodgemart.model import TABLES
 from lodgemart.operators.cascade import Deletion
 from lodgemart.operators.joins import flag_matches, union_all
 from lodgemart.operators.tallies import tally
-from lodgemart.plans.feed.lines import is_operation
-from lodgemart.sources.scratch import checkpointed, staged
-from lodgemart.sources.store import Store
+from lodgemart.plans.feed.merge import merge_feed
+from lodgemart.sources.scratch import checkpointed
+from lodgemart.sources.store import Snapshot, Store
 from lodgemart.sources.tables import Source, Tables, open_tables
 
+log = logging.getLogger(__name__)
+
 # The columns of an erasure receipt, and the tables whose removed rows each one counts.
 RECEIPT_COLUMNS = {
     "role_rows": ("guest", "host"),
@@ -38,34 +42,37 @@ def cascade_delete_bookings(
     Returns, for each of the four tables, the rows removed and left and the sum of the keys left.
     """
     deletion = Deletion(open_tables(spark, source), "booking", F.col("check_out_date") < before)
-    return _purge(deletion, Store(spark, out))
+    with Store(spark, out).transaction() as purge:
+        purge.replace_all(deletion.remaining())
+    return _account(purge, {name: deletion.doomed(name) for name in deletion.reached})
 
 
 def cascade_feed_deletes(spark: SparkSession, source: Source, out: str | None = None) -> DataFrame:
-    """Remove the landed bookings that the feed deletes, and everything that hangs on them.
+    """Merge the feed into the bookings, and remove all that hangs on the bookings it deletes.
 
-    Merging the feed changes the booking table alone and would leave payments, reviews and
-    cancellations as orphans. They go even if the feed later inserts the id again, since they
-    belong to the deleted booking. Returns the same account as the purge of old bookings.
+    The merge alone would leave payments, reviews and cancellations as orphans. Here they go in the
+    same commit, even if the feed inserts the id again later, since they belong to the deleted
+    booking. Returns the same account as the purge of old bookings.
     """
     tables = open_tables(spark, source)
-    named = tables["booking_feed"].where(is_operation("delete")).select("booking_id").distinct()
-    deleted = tables.keys("booking").join(named, "booking_id", "left_semi")
-    return _purge(Deletion(tables, "booking", staged(deleted)), Store(spark, out))
+    with Store(spark, out).transaction() as change:
+        merge_feed(change, tables)
+        deletion = Deletion(tables, "booking", change.read("deleted_bookings"))
+        children = deletion.remaining()
+        del children["booking"]
+        change.replace_all(children)
+    return _account(change, {name: deletion.doomed(name) for name in deletion.reached})
 
 
-def _purge(deletion: Deletion, store: Store) -> DataFrame:
-    with store.transaction() as purge:
-        purge.replace_all(deletion.remaining())
-
+def _account(store: Snapshot, removed: Mapping[str, DataFrame]) -> DataFrame:
     def fates(name: str) -> DataFrame:
-        left = purge.read(name).selectExpr(f"{TABLES[name].key[0]}::decimal(28,0) AS key_left")
-        return union_all([left, deletion.tables.keys(name, "key_before")])
+        left = store.read(name).selectExpr(f"{TABLES[name].key[0]}::decimal(28,0) AS key_left")
+        return union_all([left, removed[name].select("root")])
 
     return tally(
-        {name: fates(name) for name in deletion.doomed},
+        {name: fates(name) for name in removed},
         "table_name",
-        rows_removed=F.count("key_before") - F.count("key_left"),
+        rows_removed=F.count("root"),
         rows_left=F.count("key_left"),
         key_sum=or_zero(F.sum("key_left")),
     )
@@ -88,15 +95,16 @@ def cascade_delete_users(spark: SparkSession, source: Source, out: str | None =
 
     Each account is one all-or-nothing delete. Returns one receipt per account, saying whether it
     was deleted and how many rows went with it; the store keeps them as ``erasure_receipts``.
+    Earlier versions in the store still hold the accounts, so their folders are logged for expiry.
     """
     tables = open_tables(spark, source)
     requested = _erasure_of_deactivated(tables)
     with Store(spark, out).transaction() as erasure:
-        requests = flag_matches(requested.doomed["users"], requested.blocked_roots(), "blocked")
+        requests = flag_matches(requested.doomed("users"), requested.blocked_roots(), "blocked")
         verdicts = erasure.stage(requests.selectExpr("user_id", "NOT blocked AS deleted"))
         granted = Deletion(tables, "users", verdicts.where("deleted"))
         removed = [
-            granted.doomed[name].selectExpr("root AS user_id", f"'{column}' AS counted_as")
+            granted.doomed(name).selectExpr("root AS user_id", f"'{column}' AS counted_as")
             for column, names in RECEIPT_COLUMNS.items()
             for name in names
         ]
@@ -104,6 +112,8 @@ def cascade_delete_users(spark: SparkSession, source: Source, out: str | None =
         by_user = union_all([verdicts, *removed]).groupBy("user_id")
         receipts = by_user.agg(F.bool_or("deleted").alias("deleted"), *counts)
         erasure.replace_all({**granted.remaining(), "erasure_receipts": receipts})
+    for folder in erasure.superseded_folders():
+        log.warning("expire %s, which may still hold erased rows", folder)
     return erasure.read("erasure_receipts")
 
 
@@ -124,7 +134,7 @@ def cascade_delete_catalog(
     tables, second = _attempt("inactive_listings", Deletion(tables, "listing", is_inactive))
 
     inactive = Deletion(tables, "listing", is_inactive)
-    unused = inactive.doomed["listing"].join(inactive.blocked_roots(), "root", "left_anti")
+    unused = inactive.doomed("listing").join(inactive.blocked_roots(), "root", "left_anti")
     tables, third = _attempt("unused_listings", Deletion(tables, "listing", checkpointed(unused)))
 
     with Store(spark, out).transaction() as catalog:
@@ -135,9 +145,9 @@ def cascade_delete_catalog(
 def _attempt(request: str, deletion: Deletion) -> tuple[Tables, DataFrame]:
     """The tables after an all-or-nothing delete, and one row that tells how it went."""
     involved = {
-        "matched": deletion.doomed[deletion.name],
+        "matched": deletion.doomed(deletion.name),
         "blocking": deletion.blockers(),
-        "link": deletion.doomed["listing_amenity"],
+        "link": deletion.doomed("listing_amenity"),
     }
     roles = union_all(rows.selectExpr(f"'{role}' AS role") for role, rows in involved.items())
     counts = roles.selectExpr(*(f"count_if(role = '{role}') AS {role}_rows" for role in involved))

@@ -2,25 +2,37 @@
 
 from __future__ import annotations
 
+from lodgemart.plans.feed.sql import REPLAY
 
-def _purge(doomed: str) -> str:
-    bookings = f"(SELECT booking_id FROM booking WHERE {doomed})"
+_CHILDREN = ("payment", "review", "cancellation")
+
+
+def _purge(doomed: str, *tables: str) -> str:
+    bookings = f"(SELECT booking_id FROM {doomed})"
     return " UNION ALL ".join(
         f"""SELECT '{table}' AS table_name, count(*) FILTER (gone) AS rows_removed,
                    count(*) FILTER (NOT gone) AS rows_left,
                    coalesce(sum({table}_id) FILTER (NOT gone), 0)::DECIMAL(38,0) AS key_sum
             FROM (SELECT DISTINCT {table}_id, (booking_id IN {bookings}) IS TRUE AS gone
                   FROM {table})"""
-        for table in ("booking", "payment", "review", "cancellation")
+        for table in tables
     )
 
 
-CASCADE_DELETE_BOOKINGS = _purge("check_out_date < '2023-01-01'")
-
-CASCADE_FEED_DELETES = _purge(
-    "booking_id IN (SELECT booking_id FROM booking_feed WHERE operation = 'delete')"
+CASCADE_DELETE_BOOKINGS = _purge(
+    "booking WHERE check_out_date < '2023-01-01'", "booking", *_CHILDREN
 )
 
+CASCADE_FEED_DELETES = f"""{REPLAY},
+vanished AS (
+    SELECT DISTINCT booking_id FROM replayed
+    QUALIFY lag(present) OVER (PARTITION BY booking_id ORDER BY turn) AND NOT present)
+SELECT 'booking' AS table_name, (SELECT count(*) FROM vanished) AS rows_removed,
+       count(*) AS rows_left, coalesce(sum(booking_id), 0)::DECIMAL(38,0) AS key_sum
+FROM (FROM replayed QUALIFY turn = max(turn) OVER (PARTITION BY booking_id) AND present)
+UNION ALL {_purge("vanished", *_CHILDREN)}
+"""
+
 _BLOCKING = " UNION ALL ".join(
     f"""SELECT DISTINCT '{table}' AS table_name, '{column}' AS rule_name,
                {table}_id::VARCHAR AS row_key, d.user_id

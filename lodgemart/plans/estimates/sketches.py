@@ -30,7 +30,7 @@ def approx_distinct_guests(
     """
     tables = open_tables(spark, source)
     made = ["guest_id", "booking_date"]
-    bookings = tables.for_join("booking", "listing_id", *made, where=is_earning() & present(*made))
+    bookings = tables.once("booking", "listing_id", *made, where=is_earning() & present(*made))
     countries = property_by_listing(tables, "country", where=present("country"))
     sketches = (
         lookup(bookings, countries, "listing_id")

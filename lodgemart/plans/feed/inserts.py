@@ -1,33 +1,36 @@
 """Appending the feed's inserts to a stored booking table, line by line or batch by batch.
 
-Both jobs keep a ledger of what they have decided. Running one again on the same store handles
-only what has arrived since, and so appends nothing twice.
+Both jobs keep a ledger of the lines they have seen. A rerun on the same store types and tests only
+new lines, lets them compete with the earlier ones, and writes only the decisions that change. So
+nothing is appended twice, and lines that come late or in any order end up as one run leaves them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgemart.model import BOOKING
-from lodgemart.operators.availability import newly_booked
+from lodgemart.model import BOOKING, BOOKING_FEED
 from lodgemart.operators.claims import losing_claimants
 from lodgemart.operators.joins import flag_matches, lookup, matching
-from lodgemart.operators.rules import ROW_FAULTS, Fault, has_fault, with_faults
+from lodgemart.operators.rules import orphans, with_faults
 from lodgemart.plans.feed.lines import (
     PAYLOAD_COLUMNS,
+    failure_details,
     is_operation,
-    quarantined,
+    line_failure,
     typed_lines,
-    typing_failure,
     with_defaults,
 )
+from lodgemart.plans.feed.standing import store_marks, store_standing_rows
 from lodgemart.sources.store import Store, Transaction
 from lodgemart.sources.tables import Source, Tables, open_tables
 
 DUPLICATE_KEY = "duplicate_key"
+BY_LINE = BOOKING_FEED.key
 
 
 def judge_inserts(inserts: DataFrame, parents: Tables, taken_ids: DataFrame) -> DataFrame:
@@ -36,17 +39,11 @@ def judge_inserts(inserts: DataFrame, parents: Tables, taken_ids: DataFrame) ->
     The reason is the first that applies of malformed, ill_typed, missing, bad_value, orphan and
     duplicate_key; ``details`` names the fields or rules. Lines are not compared with each other.
     """
-    tested = with_faults(with_defaults(typed_lines(inserts)).drop("fields"), BOOKING, parents)
-    reason = (
-        typing_failure()
-        .when(has_fault(Fault.NULL_KEY, Fault.MISSING), "missing")
-        .when(has_fault(*ROW_FAULTS), "bad_value")
-        .when(has_fault(Fault.ORPHAN), "orphan")
-        .when(F.col("taken"), DUPLICATE_KEY)
-    )
-    details = F.expr("nullif(if(bad_fields = '', faults, bad_fields), '')")
+    typed = with_defaults(typed_lines(inserts)).drop("fields")
+    tested = with_faults(typed, BOOKING, orphans(inserts, BOOKING, parents, BY_LINE))
+    reason = line_failure().when(F.col("taken"), DUPLICATE_KEY)
     return flag_matches(tested, taken_ids, "taken").select(
-        *inserts.columns, *PAYLOAD_COLUMNS, reason.alias("reason"), details.alias("details")
+        *inserts.columns, *PAYLOAD_COLUMNS, reason.alias("reason"), failure_details()
     )
 
 
@@ -61,22 +58,17 @@ def refuse_later_duplicates(judged: DataFrame) -> DataFrame:
 def ingest_booking_feed(spark: SparkSession, source: Source, out: str | None = None) -> DataFrame:
     """Append each sound insert of the feed to the stored bookings and quarantine the others.
 
-    Accepted Confirmed bookings mark their listings Booked. Returns each insert line's outcome,
-    with the stored values if it was accepted.
+    Accepted Confirmed bookings mark their listings Booked. A late line displaces an accepted one
+    with a higher ``feed_seq``. Returns each line's outcome, with the stored values if accepted.
     """
     with Store(spark, out).transaction() as change:
-        judged = _judge_new_inserts(change, open_tables(spark, source), "line_outcomes", "feed_seq")
-        settled = refuse_later_duplicates(judged)
-        is_accepted = F.isnull("reason")
-        outcomes = settled.select(
-            "feed_seq",
-            "booking_id",
-            F.coalesce("reason", F.lit("accepted")).alias("outcome"),
-            *(F.when(is_accepted, F.col(name)).alias(name) for name in PAYLOAD_COLUMNS),
-        )
-        accepted = settled.where(is_accepted)
-        _append(change, accepted, quarantine=quarantined(settled), line_outcomes=outcomes)
-    return change.read("line_outcomes")
+        _settle(change, open_tables(spark, source), "ingested_lines", refuse_later_duplicates)
+    return change.read("ingested_lines").selectExpr(
+        "feed_seq",
+        "booking_id",
+        "coalesce(reason, 'accepted') AS outcome",
+        *(f"if(reason IS NULL, {name}, NULL) AS {name}" for name in PAYLOAD_COLUMNS),
+    )
 
 
 def append_booking_batches(
@@ -86,67 +78,84 @@ def append_booking_batches(
 
     One bad line refuses its batch, and so does a booking id that it holds twice, that is stored,
     or that an earlier committed batch took. The ids of a refused batch stay free, so it can be
-    sent again mended. All its lines go to the quarantine. A batch is decided once, so its lines
-    have to land together. Returns one row per batch.
+    sent again mended. All its lines go to the quarantine. A late line has its batch and that
+    batch's rivals decided again. Returns one row per batch.
     """
     with Store(spark, out).transaction() as change:
-        judged = _judge_new_inserts(change, open_tables(spark, source), "batches", "batch_id")
-        batches = _decide_batches(change, judged)
-        lines = lookup(judged, batches.select("batch_id", "committed"), "batch_id")
-        _append(change, lines.where("committed"), quarantine=_refusals(lines), batches=batches)
-    return change.read("batches")
+        _settle(change, open_tables(spark, source), "batch_lines", _refuse_failed_batches)
+    batches = change.read("batch_lines").groupBy("batch_id")
+    return batches.agg(
+        F.count("*").alias("line_count"),
+        F.count_if(F.col("own_reason") != DUPLICATE_KEY).alias("bad_lines"),
+        (F.count("reason") == 0).alias("committed"),
+    )
+
+
+def _settle(
+    change: Transaction, tables: Tables, ledger: str, compete: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Let new and earlier lines ``compete``, which may give a sound one a ``reason`` too.
+
+    The ledger keeps each line's ``own_reason`` beside its final one.
+    """
+    lines = _judge_new_inserts(change, tables, ledger).selectExpr(
+        "*", "reason AS own_reason", "'unseen' AS earlier_reason"
+    )
+    if ledger in change:
+        again = {"earlier_reason": F.col("reason"), "reason": F.col("own_reason")}
+        lines = lines.unionByName(change.read(ledger).withColumns(again))
+    changed = change.stage(
+        compete(lines)
+        .where("NOT reason <=> earlier_reason")
+        .selectExpr("*", "reason IS NULL AS stands", "earlier_reason IS NULL AS stood")
+    )
+    entries = changed.where("NOT stands OR earlier_reason != 'unseen'")
+    entries = entries.select(*BOOKING_FEED.columns, "reason", "details")
+    standing = changed.where("stands").select(*BOOKING.columns)
+    if ledger in change:
+        kept = change.read(ledger).where("reason IS NULL").join(changed, BY_LINE, "left_anti")
+        standing = standing.union(kept.select(*BOOKING.columns))
+    change.together(
+        partial(store_standing_rows, change, BOOKING, changed),
+        partial(store_marks, change, changed, standing, change.read(f"{ledger}_listings")),
+        partial(change.upsert, "quarantine", entries, BY_LINE, remove=F.isnull("reason")),
+        partial(change.upsert, ledger, changed.drop("earlier_reason", "stands", "stood"), BY_LINE),
+    )
 
 
-def _judge_new_inserts(change: Transaction, tables: Tables, ledger: str, unit: str) -> DataFrame:
+def _judge_new_inserts(change: Transaction, tables: Tables, ledger: str) -> DataFrame:
     """Judge the inserts that the ledger lacks. A new store takes in the landed tables meanwhile."""
     inserts = tables.once("booking_feed", where=is_operation("insert"))
-    if ledger in change:
-        inserts = lookup(inserts, change.read(ledger).select(unit), unit, "left_anti")
     stored = change.read("booking") if "booking" in change else tables["booking"]
     absent = [name for name in ("booking", "listing") if name not in change]
 
     def judge() -> DataFrame:
-        taken = matching(stored.select("booking_id"), tables["booking_feed"], "booking_id")
-        return change.stage(judge_inserts(inserts, tables, taken.distinct()))
-
-    copying = [partial(change.replace, name, tables.by_key(name)) for name in absent]
+        new, taken = inserts, matching(stored.select("booking_id"), inserts, "booking_id")
+        if ledger in change:
+            new = inserts.join(change.read(ledger), BY_LINE, "left_anti")
+            own = change.read(ledger).where("reason IS NULL")
+            taken = taken.join(own, "booking_id", "left_anti")
+        return change.stage(judge_inserts(new, tables, taken.distinct()))
+
+    copying = [partial(change.replace, name, tables.once(name)) for name in absent]
     judged, *_ = change.together(judge, *copying)
+    if ledger not in change:
+        change.keep_copy("listing", f"{ledger}_listings")
     return judged
 
 
-def _append(change: Transaction, bookings: DataFrame, **records: DataFrame) -> None:
-    """Append bookings, mark their listings, and add to the named record tables."""
-    marked = newly_booked(change.read("listing"), bookings)
-    change.together(
-        partial(change.append, "booking", bookings),
-        partial(change.upsert, "listing", marked, ["listing_id"]),
-        *(partial(change.append, name, rows) for name, rows in records.items()),
+def _refuse_failed_batches(lines: DataFrame) -> DataFrame:
+    """Give all lines of a refused batch a reason: 'batch_refused' if they are not at fault."""
+    uses = lines.groupBy("batch_id", "booking_id").agg(
+        F.count_if(F.isnull("reason")).alias("sound"), F.count("reason").alias("unsound")
     )
-
-
-def _decide_batches(change: Transaction, judged: DataFrame) -> DataFrame:
-    """``line_count``, ``bad_lines`` and ``committed`` per ``batch_id``."""
-    is_clean = (F.count("reason") == 0) & (F.count_distinct("booking_id") == F.count("*"))
-    batches = change.stage(
-        judged.groupBy("batch_id").agg(
-            F.count("*").alias("line_count"),
-            F.count_if(F.col("reason") != DUPLICATE_KEY).alias("bad_lines"),
-            is_clean.alias("clean"),
-        )
-    )
-    claims = lookup(judged, batches.where("clean"), "batch_id", "left_semi")
-    losers = losing_claimants(claims, claimant="batch_id", item="booking_id")
-    return batches.join(losers.withColumn("lost", F.lit(True)), "batch_id", "left").selectExpr(
-        "batch_id", "line_count", "bad_lines", "clean AND lost IS NULL AS committed"
-    )
-
-
-def _refusals(lines: DataFrame) -> DataFrame:
-    """All lines of refused batches. One that is not at fault itself says 'batch_refused'."""
-    refused = lines.where("NOT committed")
-    owners = lines.where("committed").select("booking_id", F.col("batch_id").alias("owner"))
-    uses = refused.where(F.isnull("reason")).groupBy("batch_id", "booking_id").count()
-    clashes = lookup(uses, owners, "booking_id", "left").where("count > 1 OR owner < batch_id")
-    flagged = flag_matches(refused, clashes.select("batch_id", "booking_id"), "clashes")
-    fallback = F.when(F.col("clashes"), DUPLICATE_KEY).otherwise("batch_refused")
-    return quarantined(flagged.withColumn("reason", F.coalesce("reason", fallback)))
+    spoilt = uses.where("sound > 1 OR unsound > 0").select("batch_id").distinct()
+    claims = lookup(uses, spoilt, "batch_id", "left_anti")
+    refused = spoilt.union(losing_claimants(claims, claimant="batch_id", item="booking_id"))
+    committed = lookup(uses, refused, "batch_id", "left_anti")
+    owners = committed.selectExpr("booking_id", "batch_id AS owner")
+    rivals = lookup(uses.where("sound > 0"), owners, "booking_id", "left")
+    clashes = rivals.where("sound > 1 OR owner < batch_id").select("batch_id", "booking_id")
+    flagged = flag_matches(flag_matches(lines, refused, "refused"), clashes, "clashes")
+    reason = f"coalesce(reason, if(clashes, '{DUPLICATE_KEY}', if(refused, 'batch_refused', NULL)))"
+    return flagged.withColumn("reason", F.expr(reason)).select(*lines.columns)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgemart.functions.parsing import from_text, json_object
-from lodgemart.model import BOOKING_FEED, PAYLOAD_FIELDS
+from lodgemart.model import BOOKING_FEED, PAYLOAD_FIELDS, Field
 from lodgemart.operators.conform import default_of
+from lodgemart.operators.rules import ROW_FAULTS, Fault, has_fault
 from lodgemart.sources.scratch import checkpointed
 from lodgemart.sources.store import Store
 from lodgemart.sources.tables import Source, open_tables
@@ -25,8 +28,8 @@ def is_given(name: str) -> Column:
     return F.map_contains_key("fields", name)
 
 
-def typed_lines(lines: DataFrame) -> DataFrame:
-    """Add each payload's six fields as typed columns, null where omitted, null or ill-typed.
+def typed_lines(lines: DataFrame, fields: Sequence[Field] = PAYLOAD_FIELDS) -> DataFrame:
+    """Add each payload's ``fields`` as typed columns, null where omitted, null or ill-typed.
 
     Also adds ``malformed``; ``bad_fields``, the ill-typed fields joined by commas; and
     ``fields``, the payload as a map of texts.
@@ -34,26 +37,26 @@ def typed_lines(lines: DataFrame) -> DataFrame:
     # Filters cannot be pushed below a generator, so no later filter parses the payload again.
     parsed = lines.withColumn("fields", F.explode(F.array(json_object(F.col("payload")))))
     typed = parsed.withColumns(
-        {field.name: from_text(F.col("fields")[field.name], field.type) for field in PAYLOAD_FIELDS}
+        {field.name: from_text(F.col("fields")[field.name], field.type) for field in fields}
     )
     failures = ", ".join(
         f"if(fields['{name}'] IS NOT NULL AND {name} IS NULL, '{name}', NULL)"
-        for name in PAYLOAD_COLUMNS
+        for name in (field.name for field in fields)
     )
     return typed.selectExpr(
         "*",
         "fields IS NULL AS malformed",
-        f"if(fields IS NULL, NULL, concat_ws(',', {failures})) AS bad_fields",
+        f"if(fields IS NULL, NULL, concat_ws(',', {failures or 'NULL'})) AS bad_fields",
     )
 
 
-def with_defaults(typed: DataFrame) -> DataFrame:
+def with_defaults(typed: DataFrame, fields: Sequence[Field] = PAYLOAD_FIELDS) -> DataFrame:
     """Fill the fields that an insert omits. "Now" is when the line was sent, not when it runs."""
     filled = {
         field.name: F.when(
             is_operation("insert") & ~is_given(field.name), default_of(field, F.col("sent_at"))
         ).otherwise(F.col(field.name))
-        for field in PAYLOAD_FIELDS
+        for field in fields
         if field.default is not None
     }
     return typed.withColumns(filled)
@@ -64,6 +67,21 @@ def typing_failure() -> Column:
     return F.when(F.col("malformed"), "malformed").when(F.col("bad_fields") != "", "ill_typed")
 
 
+def line_failure() -> Column:
+    """The first reason to refuse a typed line that has been given its ``faults``, else null."""
+    return (
+        typing_failure()
+        .when(has_fault(Fault.NULL_KEY, Fault.MISSING), "missing")
+        .when(has_fault(*ROW_FAULTS), "bad_value")
+        .when(has_fault(Fault.ORPHAN), "orphan")
+    )
+
+
+def failure_details() -> Column:
+    """The fields or rules behind a ``line_failure``."""
+    return F.expr("nullif(if(bad_fields = '', faults, bad_fields), '') AS details")
+
+
 def quarantined(lines: DataFrame) -> DataFrame:
     """The lines that have a ``reason`` to be set aside, as sent, with that reason's ``details``."""
     return lines.where(F.isnotnull("reason")).select(*BOOKING_FEED.columns, "reason", "details")

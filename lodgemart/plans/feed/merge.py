@@ -22,8 +22,8 @@ from lodgemart.plans.feed.lines import (
     typing_failure,
     with_defaults,
 )
-from lodgemart.sources.store import Store
-from lodgemart.sources.tables import Source, open_tables
+from lodgemart.sources.store import Store, Transaction
+from lodgemart.sources.tables import Source, Tables, open_tables
 
 VALUE_COLUMNS = BOOKING.columns[1:]
 
@@ -35,21 +35,25 @@ def merge_booking_changes(spark: SparkSession, source: Source, out: str | None =
     delete removes the row; updates and deletes of absent rows do nothing. The merged ``booking``,
     the ``quarantine`` of skipped lines and the ``deleted_bookings`` are committed together.
     """
-    tables = open_tables(spark, source)
     with Store(spark, out).transaction() as merge:
-        lines = merge.stage(screen_lines(tables.once("booking_feed")))
-        changes = net_changes(line_effects(lines))
-        merged = apply_changes(tables.by_key("booking"), changes, "full")
-        merge.replace_all(
-            {
-                "booking": merged.where("NOT gone").drop("gone"),
-                "quarantine": quarantined(lines),
-                "deleted_bookings": deleted_bookings(tables.keys("booking"), changes),
-            }
-        )
+        merge_feed(merge, open_tables(spark, source))
     return merge.read("booking")
 
 
+def merge_feed(merge: Transaction, tables: Tables) -> None:
+    """Write ``booking``, ``quarantine`` and ``deleted_bookings`` as the whole feed leaves them."""
+    lines = merge.stage(screen_lines(tables.once("booking_feed")))
+    changes = net_changes(line_effects(lines))
+    merged = apply_changes(tables.by_key("booking"), changes, "full")
+    merge.replace_all(
+        {
+            "booking": merged.where("NOT gone").drop("gone"),
+            "quarantine": quarantined(lines),
+            "deleted_bookings": deleted_bookings(tables.keys("booking"), changes),
+        }
+    )
+
+
 def screen_lines(lines: DataFrame) -> DataFrame:
     """Type the lines, fill defaults, and give those that cannot be applied a ``reason``."""
     reason = (

@@ -112,7 +112,8 @@ _NEXT_FIELDS = ", ".join(
     f"if(operation = 'insert' OR '{name}' IN given, l.{name}, s.{name})" for name in _FIELDS
 )
 
-MERGE_BOOKING_CHANGES = f"""
+# Each booking after each of its lines in turn.
+REPLAY = f"""
 WITH RECURSIVE {LINES},
 usable AS MATERIALIZED (
     SELECT *, row_number() OVER (PARTITION BY booking_id ORDER BY feed_seq) AS turn
@@ -126,6 +127,9 @@ replayed AS (
     SELECT l.turn, operation = 'insert' OR (operation = 'update' AND present), feed_seq,
            s.booking_id, {_NEXT_IDS}, {_NEXT_FIELDS}
     FROM replayed s JOIN usable l ON l.booking_id = s.booking_id AND l.turn = s.turn + 1)
+"""
+
+MERGE_BOOKING_CHANGES = f"""{REPLAY}
 SELECT booking_id, guest_id, listing_id, {", ".join(_FIELDS)}, admin_id, last_seq
 FROM replayed QUALIFY turn = max(turn) OVER (PARTITION BY booking_id) AND present
 """

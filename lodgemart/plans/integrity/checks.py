@@ -7,32 +7,39 @@ primary keys, a repeated row is reported once.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgemart.functions.filters import present
-from lodgemart.model import TABLES, Table
+from lodgemart.model import ADMIN, USERS, Table
 from lodgemart.operators.joins import union_all
 from lodgemart.operators.ranking import count_up
 from lodgemart.operators.rules import (
     ROW_FAULTS,
     Fault,
-    faulty_rows,
+    find_faults,
+    has_rules,
+    orphans,
+    own_faults,
     row_key,
-    tested_columns,
     violations,
 )
+from lodgemart.plans.statements.lines import insert_lines, typed_inserts
+from lodgemart.sources.scratch import checkpointed
 from lodgemart.sources.tables import Source, Tables, open_tables
 
+VALUE_FAULTS = ROW_FAULTS - {Fault.NULL_KEY}
+
 
 def find_violations(tables: Tables, *kinds: Fault) -> DataFrame:
     """``table_name, kind, rule_name, row_key`` of each fault of the given kinds in any table."""
-    found = []
-    for name, table in TABLES.items():
-        if columns := tested_columns(table, kinds):
-            is_joined = tested_columns(table, set(kinds) - ROW_FAULTS)
-            rows = tables.for_join(name, *columns) if is_joined else tables[name]
-            found.append(violations(faulty_rows(rows, table, tables, kinds), table))
+    found = (
+        violations(union_all(find_faults(tables[name], table, tables, kinds)), table)
+        for name, table in tables.declared.items()
+        if has_rules(table, kinds)
+    )
     return union_all(found).distinct()
 
 
@@ -78,7 +85,32 @@ def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
 def check_primary_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Each row whose primary key is null or repeated. Here exact copies are offences too."""
     tables = open_tables(spark, source)
-    bad_keys = union_all(_bad_keys(tables[name], table) for name, table in TABLES.items())
+    return _key_offences(tables, tables.declared.values())
+
+
+def check_admin_table(spark: SparkSession, source: Source) -> DataFrame:
+    """What the admin table would break if no insert of the statement feed were refused.
+
+    Its key, its reference to users, its access level and its role's length are checked. A user on
+    any insert line counts as existing. Lines that cannot be typed are skipped. Each offending row
+    is reported, so the result may hold equal rows.
+    """
+    tables = open_tables(spark, source)
+    inserted = typed_inserts(insert_lines(tables, ADMIN), ADMIN).where("bad_fields = ''")
+    admins = tables[ADMIN.name].unionByName(inserted.select(*ADMIN.columns))
+    user_ids = tables.keys(USERS.name).union(insert_lines(tables, USERS).select("user_id"))
+    counted = checkpointed(admins.groupBy(*ADMIN.columns).count())
+    faulty = [
+        counted.select("user_id", "count", own_faults(ADMIN, VALUE_FAULTS).alias("faults")),
+        *orphans(counted, ADMIN, Tables.of({USERS.name: user_ids}), ["user_id", "count"]),
+    ]
+    offences = count_up(union_all(faulty).where("faults != ''"), "count", "occurrence")
+    bad_keys = _key_offences(Tables.of({ADMIN.name: admins}), [ADMIN])
+    return violations(offences, ADMIN).drop("kind").union(bad_keys)
+
+
+def _key_offences(tables: Tables, declared: Iterable[Table]) -> DataFrame:
+    bad_keys = union_all(_bad_keys(tables[table.name], table) for table in declared)
     return count_up(bad_keys, "count", "occurrence").drop("count", "occurrence")
 
 

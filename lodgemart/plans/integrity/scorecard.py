@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgemart.functions.amounts import or_zero
-from lodgemart.model import TABLES, Table
+from lodgemart.model import Table
 from lodgemart.operators.rules import ALL_FAULTS, Fault
 from lodgemart.operators.tallies import tallied, tally
 from lodgemart.plans.integrity.checks import find_violations
@@ -30,8 +30,8 @@ def integrity_scorecard(spark: SparkSession, source: Source, out: str | None = N
     Fails first if an input's columns or types are not the declared ones. Every violation is
     written to the table ``violations``. Parents count as landed, so faults do not spread.
     """
-    verify_schemas(spark, source, TABLES)
     tables = open_tables(spark, source)
+    verify_schemas(spark, source, tables.declared)
     with Store(spark, out).transaction() as audit:
         audit.replace("violations", find_violations(tables, *ALL_FAULTS))
 
@@ -40,7 +40,7 @@ def integrity_scorecard(spark: SparkSession, source: Source, out: str | None = N
         for column, kinds in SCORECARD_COLUMNS.items()
     ]
     return tally(
-        {name: _surplus_copies(tables[name], table) for name, table in TABLES.items()},
+        {name: _surplus_copies(tables[name], table) for name, table in tables.declared.items()},
         "table_name",
         audit.read("violations").groupBy("table_name", "row_key").agg(*kinds_found),
         row_count=tallied(),

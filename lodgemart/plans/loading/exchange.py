@@ -2,27 +2,37 @@
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodgemart.model import DATE, ID, TABLES, TEXT, TIME, Field, Table
+from lodgemart.model import DATE, ID, TEXT, TIME, Field, Table
 from lodgemart.operators.joins import union_all
 from lodgemart.session import in_parallel
 from lodgemart.sources.csv import write_csv
+from lodgemart.sources.files import Folder
 from lodgemart.sources.scratch import new_folder
 from lodgemart.sources.tables import Source, Tables, load_tables, open_tables
 
+log = logging.getLogger(__name__)
+
 
 def export_import_csv(spark: SparkSession, source: Source, out: str | None = None) -> DataFrame:
-    """Export each table to a new folder ``<out>/<table>.csv`` and checksum what reads back.
+    """Export each table to ``<out>/<edition>/<table>.csv`` and checksum what reads back.
 
-    Every row survives unchanged, repeats included, so the result equals ``column_checksums`` of
-    the source. The export is complete, which means that it holds the users' passwords.
+    Each run takes the next edition number, so it never meets the files of a stopped or earlier
+    one. Every row survives unchanged, repeats included, so the result equals ``column_checksums``
+    of the source. The export is complete, which means that it holds the users' passwords.
     """
-    tables, out = open_tables(spark, source), out or new_folder(spark, "export")
-    in_parallel(spark, [partial(write_csv, tables[name], f"{out}/{name}.csv") for name in TABLES])
-    return column_checksums(load_tables(spark, out, "csv"))
+    tables, exports = open_tables(spark, source), Folder(spark, out or new_folder(spark, "export"))
+    earlier = [int(name) for name in exports.children("") if name.isdecimal()]
+    edition = exports.path(f"{max(earlier, default=0) + 1:06d}")
+    exported = {name: tables[name].select(*t.columns) for name, t in tables.declared.items()}
+    writes = [partial(write_csv, rows, f"{edition}/{name}.csv") for name, rows in exported.items()]
+    in_parallel(spark, writes)
+    log.info("exported the tables to %s", edition)
+    return column_checksums(load_tables(spark, edition, "csv", tables.admin_table))
 
 
 def column_checksums(tables: Tables) -> DataFrame:
@@ -31,13 +41,13 @@ def column_checksums(tables: Tables) -> DataFrame:
     A number adds itself, a text its length, a date its days and a time its microseconds since
     the start of 1970.
     """
-    return union_all(_checksums(tables[name], table) for name, table in TABLES.items())
+    return union_all(_checksums(tables[name], table) for name, table in tables.declared.items())
 
 
 def _checksums(rows: DataFrame, table: Table) -> DataFrame:
     per_column = ", ".join(
         f"'{field.name}', count(*), count(*) - count({field.name}),"
-        f" coalesce({_value_sum(field)}, 0)::decimal(38,6)"
+        f" coalesce(sum({measure(field)}), 0)::decimal(38,6)"
         for field in table.fields
     )
     names = "column_name, row_count, null_count, value_sum"
@@ -45,12 +55,13 @@ def _checksums(rows: DataFrame, table: Table) -> DataFrame:
     return stacked.selectExpr(f"'{table.name}' AS table_name", "*")
 
 
-def _value_sum(field: Field) -> str:
+def measure(field: Field) -> str:
+    """SQL for what a column's value adds to a checksum."""
     if field.type == TEXT:
-        return f"sum(length({field.name}))"
+        return f"length({field.name})"
     if field.type == DATE:
-        return f"sum(unix_date({field.name}))"
+        return f"unix_date({field.name})"
     if field.type == TIME:
-        return f"sum(({field.name} - TIMESTAMP_NTZ '1970-01-01')::decimal(19,6)) * 1000000"
+        return f"({field.name} - TIMESTAMP_NTZ '1970-01-01')::decimal(19,6) * 1000000"
     # Ids would overflow a bigint sum.
-    return f"sum({field.name}::decimal(20,0))" if field.type == ID else f"sum({field.name})"
+    return f"{field.name}::decimal(20,0)" if field.type == ID else field.name

@@ -10,17 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgemart.functions.calendar import midnight
-from lodgemart.model import BOOKING, TABLES, Table
-from lodgemart.operators.availability import newly_booked
-from lodgemart.operators.joins import union_all
-from lodgemart.operators.rules import parents_named_by
+from lodgemart.model import ADMIN, BOOKING, LISTING, RELATIONS, Table
+from lodgemart.operators.availability import BOOKED, newly_booked
+from lodgemart.operators.joins import lookup_group, union_all
+from lodgemart.operators.rules import Fault, parents_named_by
 from lodgemart.operators.tallies import count_events
 from lodgemart.plans.loading.marketplace import (
+    ROW_AS_JSON,
     load_store,
     parents_first,
     quarantine_entries,
     with_verdicts,
 )
+from lodgemart.sources.deliveries import next_delivery
 from lodgemart.sources.store import Snapshot, Store, Transaction
 from lodgemart.sources.tables import Source, Tables, open_tables
 
@@ -38,36 +40,53 @@ def load_increment(
 ) -> DataFrame:
     """Add the landed rows that the store in ``out`` lacks, under the rules of the full load.
 
-    The source may hold just the new rows or everything. If there is no store yet, one is first
-    loaded with what happened before ``since``. Returns, per table, the rows ``appended`` and the
-    rows now ``stored`` and ``quarantined``.
+    The source may hold just the new rows or everything; ``extend_store`` has the rules. If there
+    is no store yet, one is first loaded with what happened before ``since``. Returns, per table,
+    the rows ``appended`` and the rows now ``stored`` and ``quarantined``.
     """
     landed, store = open_tables(spark, source), Store(spark, out)
-    before, names = store.snapshot(), TABLES
+    before, names = store.snapshot(), RELATIONS
     if not before.version:
         history = {
             name: landed[name].where(F.isnull(time) | (F.col(time) < midnight(since)))
             for name, time in EVENT_TIMES.items()
         }
         before, names = load_store(landed.replace(**history), store), EVENT_TIMES
-    after = extend_store(landed, store, names)
+    return _account(before, extend_store(landed, store, names))
+
+
+def load_next_delivery(spark: SparkSession, source: Source, out: str | None = None) -> DataFrame:
+    """Add the delivery in ``next_snapshots`` and ``next_logs`` to the store in ``out``.
+
+    If there is no store yet, the landed tables are loaded first. Returns the same account as
+    ``load_increment``.
+    """
+    landed, store = open_tables(spark, source), Store(spark, out)
+    before = store.snapshot() if store.snapshot().version else load_store(landed, store)
+    return _account(before, extend_store(next_delivery(landed), store))
+
+
+def _account(before: Snapshot, after: Snapshot) -> DataFrame:
+    names = after.tables().declared
     counts = count_events(
-        {name: {"earlier": before.read(name), "stored": after.read(name)} for name in TABLES},
+        {name: {"earlier": before.read(name), "stored": after.read(name)} for name in names},
         "table_name",
         quarantined=after.read("quarantine"),
     )
     return counts.selectExpr("table_name", "stored - earlier AS appended", "stored", "quarantined")
 
 
-def extend_store(arrived: Tables, store: Store, names: Collection[str] = TABLES) -> Snapshot:
+def extend_store(arrived: Tables, store: Store, names: Collection[str] = RELATIONS) -> Snapshot:
     """Append the named tables' sound rows whose keys are new, in one commit.
 
-    A stored row keeps its key and its unique value against any newcomer. A quarantined row that
-    comes again is judged again, and leaves the quarantine if it is mended or its parent is there.
+    A stored row keeps its key and its unique value. A row that repeats it is passed over, and one
+    that brings other values for its key is quarantined as clashing. Quarantined orphans are judged
+    again, parents first, so a late guest releases their booking and that booking's payment. Any
+    other quarantined row is judged again when it is sent again.
     """
     judged, entry, is_sound = {}, ["table_name", "row_key"], F.isnull("verdict")
     with store.transaction() as load:
-        for generation in parents_first():
+        for generation in parents_first(load.tables().declared):
             due = [table for table in generation if table.name in names]
             writes = [partial(_extend, load, table, arrived) for table in due]
             judged.update(zip(due, load.together(*writes)))
@@ -81,11 +100,33 @@ def extend_store(arrived: Tables, store: Store, names: Collection[str] = TABLES)
 
 
 def _extend(load: Transaction, table: Table, arrived: Tables) -> DataFrame:
-    """Append one table's sound new rows, and return all its new rows with their verdicts."""
-    batch = arrived[table.name]
-    known = load.read_matching(table.name, batch, *table.key)
-    new = arrived.by_key(table.name).join(known, table.key, "left_anti")
-    parents = parents_named_by(batch, table, load.tables())
-    judged = load.stage(with_verdicts(new, table, parents, load.read(table.name)))
+    """Append one table's sound new rows, and return all that were judged, with their verdicts."""
+    sent = arrived.by_key(table.name, *table.columns)
+    waiting = lookup_group(_orphans(load, table), sent, table.key, "left_anti")
+    batch = load.stage(_unlike_stored(load, table, sent.unionByName(waiting)))
+    new = batch.where("NOT is_stored")
+    parents = parents_named_by(new, table, load.tables())
+    candidates = Tables(lambda _: new, with_copies=(), admin_table=table is ADMIN)
+    judged = load.stage(with_verdicts(candidates, table, parents, load.read(table.name)))
     load.append(table.name, judged.where(F.isnull("verdict")))
-    return judged
+    conflict = {"faults": F.lit(f"{Fault.CLASHING}:{table.key[0]}"), "verdict": F.lit("clashing")}
+    return union_all([judged, batch.where("is_stored").withColumns(conflict)])
+
+
+def _orphans(load: Transaction, table: Table) -> DataFrame:
+    """The quarantined rows that only lack a parent. No table with a parent has a secret column."""
+    entries = load.read("quarantine").where(f"table_name = '{table.name}' AND verdict = 'orphaned'")
+    return entries.select(F.inline(F.array(F.from_json("row", table.schema, ROW_AS_JSON))))
+
+
+def _unlike_stored(load: Transaction, table: Table, rows: DataFrame) -> DataFrame:
+    """The rows that the store does not hold as they are, and whether their key ``is_stored``."""
+    stored = load.read_matching(table.name, rows, *table.key)
+    stored = stored.select(*table.key, F.struct(*table.columns).alias("stored"))
+    same = {column: f"{column} <=> stored.{column}" for column in table.columns}
+    if table is LISTING:
+        # The store, not the sender, has marked the listing.
+        same["availability_status"] += f" OR stored.availability_status <=> '{BOOKED}'"
+    is_repeat = " AND ".join(f"({test})" for test in ["stored IS NOT NULL", *same.values()])
+    compared = lookup_group(rows, stored, table.key, "left").where(f"NOT ({is_repeat})")
+    return compared.selectExpr(*table.columns, "stored IS NOT NULL AS is_stored")

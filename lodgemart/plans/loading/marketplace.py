@@ -2,25 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from datetime import date
 from functools import partial
 from graphlib import TopologicalSorter
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lodgemart.functions.calendar import AS_OF
-from lodgemart.functions.filters import present
-from lodgemart.model import RELATIONS, TABLES, Table
-from lodgemart.operators.availability import mark_booked, newly_booked
-from lodgemart.operators.joins import lookup_group, union_all
-from lodgemart.operators.rules import ROW_FAULTS, Fault, has_fault, row_key, with_faults
+from lodgemart.model import ADMIN, BOOKING, LISTING, RELATIONS, Table
+from lodgemart.operators.availability import BOOKED, confirmed_listings
+from lodgemart.operators.joins import flag_matches, lookup_group, matching, union_all
+from lodgemart.operators.rules import (
+    ROW_FAULTS,
+    Fault,
+    at_fault,
+    has_fault,
+    orphans,
+    own_faults,
+    row_key,
+    sharers,
+    with_faults,
+)
 from lodgemart.operators.tallies import count_events
 from lodgemart.plans.reports.publish import run_reports
 from lodgemart.plans.reports.read_model import active_listings_with_ratings
 from lodgemart.sources.scratch import new_folder
-from lodgemart.sources.store import Snapshot, Store, Transaction
+from lodgemart.sources.store import Snapshot, Store
 from lodgemart.sources.tables import Source, Tables, open_tables
 
 VERDICTS = ("broken", "orphaned", "clashing")
@@ -56,73 +65,98 @@ def load_store(landed: Tables, store: Store) -> Snapshot:
     """Replace the store's tables and its quarantine in one commit.
 
     A table's references are looked up in the parents just written, and its sound and its refused
-    rows leave in the same pass.
+    rows leave in the same pass. Listings wait until the bookings have said which ones are Booked.
     """
-    refused = []
+    refused, stand_ins, marks = [], {}, Observation()
     with store.transaction() as load:
-        parents = load.tables()
-        for generation in parents_first():
-            writes = [partial(_load, load, table, landed, parents) for table in generation]
-            refused += load.together(*writes)
-        listings, bookings = parents["listing"], parents["booking"]
-        marked_booked, _, _ = load.together(
-            newly_booked(listings, bookings).count,
-            partial(load.replace, "listing", mark_booked(listings, bookings)),
-            partial(load.replace, "quarantine", union_all(refused)),
-        )
-        load.marks["marked_booked"] = marked_booked
+        if landed.admin_table or ADMIN.name in load:
+            landed = landed.replace(admin=landed[ADMIN.name])
+            load.declare(ADMIN.name, ADMIN.schema)
+
+        def judged(table: Table) -> DataFrame:
+            return with_verdicts(landed, table, load.tables().replace(**stand_ins))
+
+        def write(table: Table, rows: Callable[[Table], DataFrame] = judged) -> None:
+            set_aside = load.sift(table.name, rows(table), F.isnull("verdict"), table.schema)
+            refused.append(quarantine_entries(set_aside, table))
+
+        def marked(table: Table) -> DataFrame:
+            return _with_marks(judged(table), load.read(BOOKING.name), marks)
+
+        *earlier, last = parents_first(landed.declared)
+        for generation in earlier:
+            if LISTING in generation:
+                generation.remove(LISTING)
+                sound = judged(LISTING).where(F.isnull("verdict")).select(*LISTING.key)
+                stand_ins[LISTING.name] = load.stage(sound)
+            load.together(*(partial(write, table) for table in generation))
+        load.together(partial(write, LISTING, marked), *(partial(write, table) for table in last))
+        load.replace("quarantine", union_all(refused))
+        load.marks.update(marks.get)
     active_listings_with_ratings(store.spark, load.tables())
     return load
 
 
-def parents_first() -> Iterator[list[Table]]:
+def _with_marks(listings: DataFrame, bookings: DataFrame, marks: Observation) -> DataFrame:
+    """Mark the sound listings that have a Confirmed booking, and count them on the way."""
+    changes = f"confirmed AND verdict IS NULL AND NOT availability_status <=> '{BOOKED}'"
+    status = F.expr(f"if({changes}, '{BOOKED}', availability_status)")
+    return (
+        flag_matches(listings, confirmed_listings(bookings), "confirmed")
+        .observe(marks, F.expr(f"count(if({changes}, 1, NULL)) AS marked_booked"))
+        .withColumn("availability_status", status)
+        .drop("confirmed")
+    )
+
+
+def parents_first(tables: Mapping[str, Table]) -> Iterator[list[Table]]:
     """The tables in groups, each of which depends on earlier groups only."""
     parents = {name: [field.parent for field in t.references] for name, t in RELATIONS.items()}
     order = TopologicalSorter(parents)
     order.prepare()
     while ready := order.get_ready():
-        yield [TABLES[name] for name in ready if name in TABLES]
+        yield [tables[name] for name in ready if name in tables]
         order.done(*ready)
 
 
-def _load(load: Transaction, table: Table, landed: Tables, parents: Tables) -> DataFrame:
-    """Write one table's sound rows, and return the quarantine entries of the others."""
-    judged = with_verdicts(landed.once(table.name), table, parents)
-    refused = load.sift(table.name, judged, F.isnull("verdict"), table.schema)
-    return quarantine_entries(refused, table)
-
-
 def with_verdicts(
-    rows: DataFrame, table: Table, parents: Tables, stored: DataFrame | None = None
+    arrived: Tables, table: Table, parents: Tables, stored: DataFrame | None = None
 ) -> DataFrame:
-    """Add ``faults`` and a ``verdict``, null if the row may be loaded, to rows without copies.
+    """A table's rows without copies, with ``faults`` and a ``verdict``, null if they may be loaded.
 
-    A unique value stays with the ``stored`` row that has it, or goes to the lowest sound key.
-    Refused rows lose their secret values here, before anything is written.
+    Faults are sought in the few columns concerned, so whole rows are shuffled only once. A unique
+    value stays with the ``stored`` row that has it, or goes to the lowest sound key. Refused rows
+    lose their secret values here, before anything is written.
     """
-    judged = with_faults(rows, table, parents, ROW_FAULTS | {Fault.ORPHAN})
-    is_sound = F.col("faults") == ""
-    for column in table.unique_columns:
-        (key,) = table.key
-        claims = judged.where(is_sound).select(column, key)
-        if stored is not None:
-            wanted = rows.select(column).distinct()
-            claims = union_all([claims, stored.select(column).join(wanted, column, "left_semi")])
-        # A stored row claims without a key, which leaves its value no holder among the new rows.
-        holder = F.when(F.count(key) == F.count("*"), F.min(key)).alias("holder")
-        contested = claims.where(present(column)).groupBy(column)
-        contested = contested.agg(holder, F.expr("count(*) > 1 AS contested")).where("contested")
-        clashes = is_sound & F.expr(f"contested AND NOT {key} <=> holder")
-        faults = F.when(clashes, f"{Fault.CLASHING}:{column}").otherwise(F.col("faults"))
-        judged = lookup_group(judged, contested, column, "left").withColumn("faults", faults)
+    rows = arrived[table.name]
+    lost = orphans(rows, table, parents)
+    clashes = [_clashes(rows, table, column, lost, stored) for column in table.unique_columns]
+    judged = with_faults(arrived.by_key(table.name, *table.columns), table, lost + clashes)
     verdict = (
         F.when(has_fault(*ROW_FAULTS), "broken")
         .when(has_fault(Fault.ORPHAN), "orphaned")
         .when(has_fault(Fault.CLASHING), "clashing")
     )
-    secrets = {f.name: F.when(is_sound, F.col(f.name)) for f in table.fields if f.secret}
-    judged = judged.withColumns({**secrets, "verdict": verdict})
-    return judged.select(*table.columns, "faults", "verdict")
+    secrets = {f.name: F.expr(f"if(faults = '', {f.name}, NULL)") for f in table.fields if f.secret}
+    return judged.withColumns({**secrets, "verdict": verdict})
+
+
+def _clashes(
+    rows: DataFrame, table: Table, column: str, lost: list[DataFrame], stored: DataFrame | None
+) -> DataFrame:
+    """The otherwise sound rows whose unique value is stored, or is held by one with a lower key."""
+    (key,), unbroken = table.key, rows.where(own_faults(table) == "")
+    rivals = sharers(rows, table, column).where(own_faults(table) == "").select(key, column)
+    if stored is not None:
+        held = matching(stored.select(column).dropna(), rows, column)
+        taken = lookup_group(unbroken, held, column, "left_semi")
+        # A stored row claims without a key, which leaves its value no holder among the new rows.
+        rivals = union_all([rivals, taken.select(key, column), held])
+    if lost:
+        rivals = rivals.join(union_all(lost), key, "left_anti")
+    holder = F.expr(f"if(count({key}) = count(*), min({key}), NULL) AS holder")
+    losers = lookup_group(rivals, rivals.groupBy(column).agg(holder), column)
+    return at_fault(losers.where(f"NOT {key} <=> holder"), [key], Fault.CLASHING, column)
 
 
 def quarantine_entries(refused: DataFrame, table: Table) -> DataFrame:
@@ -138,9 +172,9 @@ def quarantine_entries(refused: DataFrame, table: Table) -> DataFrame:
 
 def _account(landed: Tables, store: Snapshot) -> DataFrame:
     """Per table: the rows read, what became of them, and the listings marked Booked."""
-    quarantine = store.read("quarantine")
+    quarantine, names = store.read("quarantine"), store.tables().declared
     counts = count_events(
-        {name: {"rows_read": landed[name], "loaded": store.read(name)} for name in TABLES},
+        {name: {"rows_read": landed[name], "loaded": store.read(name)} for name in names},
         "table_name",
         **{verdict: quarantine.where(F.col("verdict") == verdict) for verdict in VERDICTS},
     )

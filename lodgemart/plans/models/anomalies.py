@@ -9,7 +9,7 @@ from lodgemart.functions.amounts import or_zero
 from lodgemart.functions.filters import is_collected, is_earning, is_failed
 from lodgemart.model import PAYMENT
 from lodgemart.operators.joins import lookup
-from lodgemart.operators.rules import Fault, with_faults
+from lodgemart.operators.rules import sharers
 from lodgemart.sources.scratch import staged
 from lodgemart.sources.tables import Source, Tables, open_tables
 
@@ -67,15 +67,15 @@ def _surprise(graded: DataFrame) -> Column:
 def _money_trails(tables: Tables) -> DataFrame:
     """Each booking with what its payments, its refunds and its guest's account show."""
     was_received = F.col("payment_status").isin("Completed", "Refunded")
+    shared = sharers(tables["payment"], PAYMENT, "transaction_ref").select("payment_id").distinct()
     payments = (
-        with_faults(tables.for_join("payment"), PAYMENT, tables, [Fault.CLASHING])
-        .drop("transaction_ref", "payment_method")
-        .distinct()
+        tables.by_key("payment", "booking_id", "amount", "payment_status")
+        .join(shared.withColumn("shares_ref", F.lit(True)), "payment_id", "left")
         .groupBy("booking_id")
         .agg(
             F.count_if(is_failed()).alias("failures"),
             F.count_if(is_collected()).alias("charges"),
-            F.count_if(F.col("faults") != "").alias("shared_refs"),
+            F.count("shares_ref").alias("shared_refs"),
             F.sum(F.when(is_collected(), F.col("amount"))).alias("collected"),
             F.sum(F.when(was_received, F.col("amount"))).alias("received"),
             F.min("amount").alias("lowest_payment"),

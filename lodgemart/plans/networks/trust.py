@@ -54,7 +54,7 @@ def review_rings(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = open_tables(spark, source)
     is_praise = (F.col("rating") == 5) & present("guest_id")
-    praise = tables.for_join("review", "guest_id", "listing_id", where=is_praise)
+    praise = tables.once("review", "guest_id", "listing_id", where=is_praise)
     owners = property_by_listing(tables, "host_id", where=present("host_id"))
     arrows = lookup(praise, owners, "listing_id").select("guest_id", "host_id").distinct()
     return strong_components(arrows).toDF("user_id", "ring_id", "ring_size")

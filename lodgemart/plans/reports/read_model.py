@@ -103,9 +103,10 @@ def merge_into_read_model(store: Store, reviews: DataFrame, new_bookings: DataFr
 def refresh_listing_read_model(
     spark: SparkSession, source: Source, out: str | None = None, since: date = date(2025, 12, 1)
 ) -> DataFrame:
-    """Bring the stored read model up to date with the reviews and bookings from ``since`` on.
+    """Bring the stored read model up to date with uncounted reviews and new bookings.
 
-    If ``out`` holds no model yet, one is first built from the earlier and undated reviews. Returns
+    Bookings are new from ``since`` on. A review counts whenever it arrives, whatever its date. If
+    ``out`` holds no model yet, one is first built from the earlier and undated reviews. Returns
     each listing of the model as first built, and whether it was since removed, updated or kept.
     """
     tables, store = open_tables(spark, source), Store(spark, out)
@@ -114,7 +115,7 @@ def refresh_listing_read_model(
         earlier = tables["review"].where(~is_new | F.col("review_date").isNull())
         store_read_model(tables.replace(review=earlier), store)
     new_bookings = tables["booking"].where(F.col("booking_date") >= midnight(since))
-    merge_into_read_model(store, tables["review"].where(is_new), new_bookings)
+    merge_into_read_model(store, tables["review"], new_bookings)
 
     current = store.snapshot()
     first = current.read("model_as_built")

@@ -88,7 +88,14 @@ class Snapshot:
 
     def tables(self) -> Tables:
         """The stored marketplace tables, ready to be the source of any job."""
-        return Tables(self.read, with_copies=())
+        return Tables(self.read, with_copies=(), admin_table="admin" in self)
+
+    def folders(self) -> dict[str, list[str]]:
+        """The folders of each table's current rows: plain Parquet, then any folders of changes."""
+        return {
+            name: [self._folder.path(folder) for folder in (table.base, *table.changes) if folder]
+            for name, table in self._tables.items()
+        }
 
     def superseded_folders(self) -> list[str]:
         """The data folders that this version does not use, for a retention policy to expire."""
@@ -187,6 +194,8 @@ class Transaction(Snapshot):
         text = json.dumps({"tables": tables, "marks": self.marks})
         self._folder.publish_text(_commit_file(self.version + 1), text)
         log.info("committed version %d of %s", self.version + 1, self._folder.root)
+        for name, folders in self.folders().items():
+            log.info("%s is now in %s", name, ", changed by ".join(folders) or "no folder")
 
     def _new_folder(self, name: str) -> str:
         return f"{name}/{self.version + 1:06d}-{uuid.uuid4().hex[:12]}"

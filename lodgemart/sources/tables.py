@@ -9,14 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lodgemart.model import ADMIN, ADMIN_COLUMNS, LOGS, USERS, table_named
+from lodgemart.model import ADMIN, ADMIN_COLUMNS, LOGS, NORMALISED, TABLES, USERS, table_named
 from lodgemart.session import in_parallel
 from lodgemart.sources.csv import read_csv
 from lodgemart.sources.files import Folder
 
-# Even a third of a table this small is no burden for one task.
-SMALL_TABLE_BYTES = 512 * 2**20
-
 FILE_STREAM_OPTIONS = {
     # A backlog is worked off in micro-batches of this size, each committed on its own.
     "maxBytesPerTrigger": 128 * 2**30,
@@ -34,17 +31,27 @@ class Tables:
 
     ``with_copies`` names the tables that may hold a row twice. Landed logs do. A loaded store's
     do not, which spares every job on it the shuffle that drops the copies.
+
+    With ``admin_table`` the admins are a table of their own, which is checked, loaded and changed
+    as such. Jobs can read ``admin``, and ``users`` with its two admin columns, in either case.
+    ``declared`` holds the tables that really exist.
     """
 
-    def __init__(self, read: Callable[[str], DataFrame], with_copies: Iterable[str] = LOGS) -> None:
-        self.with_copies = frozenset(with_copies)
+    def __init__(
+        self,
+        read: Callable[[str], DataFrame],
+        with_copies: Iterable[str] = LOGS,
+        admin_table: bool = False,
+    ) -> None:
+        self.with_copies, self.admin_table = frozenset(with_copies), admin_table
+        self.declared = NORMALISED if admin_table else TABLES
         self._read = read
         self._frames: dict[str, DataFrame] = {}
 
     @classmethod
     def of(cls, frames: Mapping[str, DataFrame], with_copies: Iterable[str] = LOGS) -> Tables:
         """Tables from DataFrames that the caller has read, from a catalog or anywhere else."""
-        return cls(frames.__getitem__, with_copies)
+        return cls(frames.__getitem__, with_copies, ADMIN.name in frames)
 
     @classmethod
     def empty(cls, spark: SparkSession) -> Tables:
@@ -54,12 +61,16 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         """A table as it stands, copies included."""
         if name not in self._frames:
-            self._frames[name] = self._admins() if name == ADMIN.name else self._read(name)
+            self._frames[name] = self._open(name)
         return self._frames[name]
 
-    def _admins(self) -> DataFrame:
-        admins = self["users"].where(F.col("admin_role").isNotNull())
-        return admins.select("user_id", F.col("admin_role").alias("role"), "access_level")
+    def _open(self, name: str) -> DataFrame:
+        if name == ADMIN.name and not self.admin_table:
+            admins = self["users"].where(F.col("admin_role").isNotNull())
+            return admins.select("user_id", F.col("admin_role").alias("role"), "access_level")
+        if name == USERS.name and self.admin_table:
+            return with_admins(self._read(name), self[ADMIN.name])
+        return self._read(name)
 
     def once(self, name: str, *columns: str, where: Column | None = None) -> DataFrame:
         """The key and ``columns`` (all, if none are named) of each matching row, copies once.
@@ -75,16 +86,9 @@ class Tables:
         rows = self._selected(name, columns, where)
         return rows.dropDuplicates(table_named(name).key) if name in self.with_copies else rows
 
-    def for_join(self, name: str, *columns: str, where: Column | None = None) -> DataFrame:
-        """Like ``once``, for a join after which copies do no harm. A small table keeps them.
-
-        That saves it a shuffle. A large one cannot risk it: a mass of identical rows compresses so
-        well that adaptive execution, which counts bytes, would leave it to too few tasks.
-        """
-        size = self[name]._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-        if int(str(size)) > SMALL_TABLE_BYTES:
-            return self.once(name, *columns, where=where)
-        return self._selected(name, columns, where)
+    def as_declared(self, name: str, where: Column | None = None) -> DataFrame:
+        """Like ``once``, with just the columns under which the table is stored."""
+        return self.once(name, *self.declared.get(name, ADMIN).columns, where=where)
 
     def _selected(self, name: str, columns: Sequence[str], where: Column | None) -> DataFrame:
         rows = self[name] if where is None else self[name].where(where)
@@ -98,9 +102,11 @@ class Tables:
     def replace(self, distinct: bool = False, **frames: DataFrame) -> Tables:
         """The same tables with some exchanged. ``distinct`` says that the new ones lack copies."""
         with_copies = self.with_copies.difference(frames if distinct else ())
-        exchanged = Tables(self.__getitem__, with_copies)
-        exchanged._frames.update(frames)
-        return exchanged
+
+        def read(name: str) -> DataFrame:
+            return frames[name] if name in frames else self[name]
+
+        return Tables(read, with_copies, self.admin_table or ADMIN.name in frames)
 
 
 # What a job reads: a folder of landed Parquet tables, or tables that are already open.
@@ -116,21 +122,25 @@ def load_tables(
     instead of as two columns of ``users``.
     """
 
-    def read(name: str, schema: StructType | None = None) -> DataFrame:
-        path, schema = f"{root}/{name}.{fmt}", schema or table_named(name).schema
+    def read(name: str) -> DataFrame:
+        table = tables.declared.get(name) or table_named(name)
+        path = f"{root}/{name}.{fmt}"
         if fmt == "csv":
-            return read_csv(spark, path, schema)
-        return spark.read.load(path, format=fmt, schema=schema, mode="FAILFAST")
+            return read_csv(spark, path, table.schema)
+        return spark.read.load(path, format=fmt, schema=table.schema, mode="FAILFAST")
 
-    if not admin_table:
-        return Tables(read)
-    accounts = StructType([column for column in USERS.schema if column.name not in ADMIN_COLUMNS])
-    return Tables(read).replace(users=with_admins(read("users", accounts), read(ADMIN.name)))
+    tables = Tables(read, admin_table=admin_table)
+    return tables
 
 
 def with_admins(users: DataFrame, admins: DataFrame) -> DataFrame:
-    """The users, with exactly these admins. A null role becomes empty text, to stay an admin."""
-    roles = admins.selectExpr("user_id", "coalesce(role, '') AS admin_role", "access_level")
+    """The users, with exactly these admins. A null role becomes empty text, to stay an admin.
+
+    An admin who is listed twice does not double the user.
+    """
+    roles = admins.groupBy("user_id").agg(
+        F.expr("coalesce(max(role), '') AS admin_role"), F.max("access_level").alias("access_level")
+    )
     return users.drop(*ADMIN_COLUMNS).join(roles, "user_id", "left")
 
 

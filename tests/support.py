@@ -13,9 +13,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from lodgemart.model import BOOKING_FEED, TABLES, table_named
+from lodgemart.model import FEEDS, TABLES, table_named
 
-LANDED = [*TABLES, BOOKING_FEED.name]
+LANDED = [*TABLES, *FEEDS]
 
 # What a row holds unless a test says otherwise. It keeps every rule if its parents have id 1.
 # The password is made up for the tests.
@@ -58,6 +58,18 @@ def line(seq, booking_id, operation="insert", batch_id=1, listing_id=1, **fields
     return row("booking_feed", seq, operation=operation, payload=json.dumps(fields), **ids)
 
 
+def statements(*lines):
+    """A made-up statement feed from tuples of statement id, operation, table and values."""
+    feed = []
+    for seq, (statement_id, operation, table, values) in enumerate(lines, 1):
+        ids = {name: value for name, value in values.items() if name.endswith(("_id", "_by"))}
+        fields = {name: value for name, value in values.items() if name not in ids}
+        payload = fields["payload"] if "payload" in fields else json.dumps(fields)
+        head = dict(line_seq=seq, statement_id=statement_id, sent_at="2026-01-05 09:00")
+        feed.append(dict(head, operation=operation, table_name=table, payload=payload, **ids))
+    return feed
+
+
 def one_of_each(**tables):
     """User 1 as guest and as host of property 1 with listing 1, and any other tables."""
     parents = ("users", "guest", "host", "property", "listing")
@@ -90,10 +102,16 @@ def write_tables(root, tables):
     return str(root)
 
 
+def read_rows(root, name):
+    """A landed table's distinct rows as dictionaries."""
+    rows = pq.read_table(Path(root) / f"{name}.parquet").to_pylist()
+    return list({tuple(values.values()): values for values in rows}.values())
+
+
 def run_sql(sql, root):
     """The column names and rows of a DuckDB query over a folder of tables."""
     with duckdb.connect() as database:
-        for name in LANDED:
+        for name in (name for name in LANDED if name in sql):
             path = Path(root) / f"{name}.parquet"
             files = path / "*.parquet" if path.is_dir() else path
             database.sql(f"CREATE TABLE {name} AS FROM '{files}'")

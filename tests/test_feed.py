@@ -2,8 +2,20 @@
 
 from collections import Counter
 
+import pytest
+
 from lodgemart import Store, jobs
-from tests.support import add_file, assert_same_rows, line, one_of_each, row, tuples
+from tests.odd_rows import odd_marketplace
+from tests.support import (
+    add_file,
+    assert_same_rows,
+    line,
+    one_of_each,
+    row,
+    running_ahead,
+    tuples,
+    write_tables,
+)
 
 
 def marketplace(feed):
@@ -48,6 +60,62 @@ def test_a_refused_batch_leaves_its_ids_free(spark, landed, out):
     assert reasons == {"duplicate_key": 4, "batch_refused": 2}
 
 
+@pytest.fixture(scope="module")
+def two_deliveries(request, spark, odd, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("deliveries")
+
+    def compare(name):
+        job, tables = getattr(jobs, name), odd_marketplace()
+        at_once, in_parts, feed = Store(spark), Store(spark), tables["booking_feed"]
+        root = write_tables(folder / name, tables | {"booking_feed": feed[::2]})
+        job(spark, root, in_parts.root)
+        add_file(root, "booking_feed", feed[1::2] + feed[:50])
+        expected = tuples(job(spark, odd, at_once.root))
+        assert_same_rows(tuples(job(spark, root, in_parts.root)), expected)
+        for table in ("booking", "listing", "quarantine"):
+            assert_same_rows(tuples(in_parts.read(table)), tuples(at_once.read(table)))
+
+    with running_ahead(request, compare) as outcomes:
+        yield outcomes
+
+
+@pytest.mark.parametrize("name", ["ingest_booking_feed", "append_booking_batches"])
+def test_two_shuffled_deliveries_end_like_one(request, two_deliveries, name):
+    two_deliveries[request.node].result()
+
+
+def test_a_late_bad_line_takes_its_batch_back_and_lets_a_rival_in(spark, landed, out):
+    root = landed(**marketplace([line(1, 10), line(5, 10, batch_id=2, listing_id=2)]))
+    jobs.append_booking_batches(spark, root, out)
+    only_late_lines = landed(**marketplace([line(2, 11), line(3, 12, no_of_guests=0)]))
+    batches = jobs.append_booking_batches(spark, only_late_lines, out)
+    assert_same_rows(tuples(batches), [(1, 3, 1, False), (2, 1, 0, True)])
+    store = Store(spark, out).snapshot()
+    assert_same_rows(tuples(store.read("booking"), "booking_id", "listing_id"), [(1, 1), (10, 2)])
+    listings = tuples(store.read("listing"), "listing_id", "availability_status")
+    assert_same_rows(listings, [(1, "Available"), (2, "Booked")])
+    assert_same_rows(tuples(store.read("quarantine"), "feed_seq"), [(1,), (2,), (3,)])
+
+
+def test_cascading_the_feeds_deletes_completes_the_merge(spark, landed, out):
+    feed = [
+        line(1, 1, "delete"),
+        line(2, 1),
+        line(3, 2, "update", booking_status="Cancelled"),
+        line(4, 3, "delete"),
+        line(5, 4),
+    ]
+    names = ("booking", "payment", "review", "cancellation")
+    tables = {name: [row(name, n, booking_id=n) for n in (1, 2, 3)] for name in names}
+    root = landed(**one_of_each(**tables, booking_feed=feed))
+    jobs.merge_booking_changes(spark, root, out)
+    for _ in range(2):
+        account = tuples(jobs.cascade_feed_deletes(spark, root, out))
+        assert_same_rows(account, [("booking", 2, 3, 7), *((name, 2, 1, 2) for name in names[1:])])
+    bookings = tuples(Store(spark, out).read("booking"), "booking_id", "booking_status")
+    assert_same_rows(bookings, [(1, "Confirmed"), (2, "Cancelled"), (4, "Confirmed")])
+
+
 def test_a_merge_records_skipped_lines_and_deleted_ids(spark, landed, out):
     feed = [
         line(1, 1, "delete"),

@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from lodgemart import SchemaMismatch, Store, create_views, jobs, load_tables
-from lodgemart.model import GUEST, RELATIONS, TABLES
+from lodgemart.model import GUEST, NORMALISED, TABLES
 from lodgemart.operators.rules import ALL_FAULTS
 from lodgemart.plans.integrity.checks import find_violations
 from lodgemart.plans.loading.increment import extend_store
@@ -60,19 +60,72 @@ def test_an_increment_respects_stored_rows_and_releases_mended_ones(spark, lande
     assert tuples(after.read("payment"), "payment_id") == [(5,)]
     assert tuples(after.read("listing"), "availability_status") == [("Booked",)]
     quarantine = tuples(after.read("quarantine"), "table_name", "row_key", "verdict")
-    assert_same_rows(quarantine, [("payment", "6", "clashing"), ("users", "0", "clashing")])
+    clashing = [("payment", "6"), ("users", "0"), ("users", "1")]
+    assert_same_rows(quarantine, [(*entry, "clashing") for entry in clashing])
+
+
+def test_a_late_guest_alone_releases_their_booking_and_its_payment(spark, landed, out):
+    made = "2025-03-09 02:30:00.000001"
+    booking = row("booking", 1, booking_status="Confirmed", booking_date=made)
+    first = one_of_each(guest=[], booking=[booking], payment=[row("payment", 1)])
+    jobs.load_marketplace(spark, landed(**first), out)
+    late = landed(guest=[row("guest", 1)], listing=[row("listing", 1, price_per_night=90)])
+    account = {name: counts for name, *counts in jobs.load_increment(spark, late, out).collect()}
+    assert account["guest"] == account["booking"] == account["payment"] == [1, 1, 0]
+    store = Store(spark, out).snapshot()
+    assert tuples(store.read("booking")) == tuples(load_tables(spark, landed(**first))["booking"])
+    listing = tuples(store.read("listing"), "availability_status", "price_per_night")
+    assert listing == [("Booked", 100)]
+    refused = tuples(store.read("quarantine"), "table_name", "reasons")
+    assert refused == [("listing", ["clashing:listing_id"])]
+
+
+def test_the_next_delivery_leaves_a_store_that_keeps_every_rule(spark, sample, out):
+    account = jobs.load_next_delivery(spark, sample, out).collect()
+    assert len(account) == len(TABLES) and all(table.appended for table in account)
+    store, is_orphan = Store(spark, out), "verdict = 'orphaned'"
+    assert find_violations(store.snapshot().tables(), *ALL_FAULTS).isEmpty()
+    assert jobs.check_primary_keys(spark, store.snapshot().tables()).isEmpty()
+    before, after = (store.snapshot(n).read("quarantine").where(is_orphan) for n in (1, 2))
+    assert not before.join(after, ["table_name", "row_key"], "left_anti").isEmpty()
+
+
+def database_export(folder, admins):
+    """Twelve CSV files with two users. The rows, passwords included, are made up for the tests."""
+    users = "1,Ada,a@example.invalid,,x,,2025-03-09 02:30:00.5,Active\n2,Bo,b,,y,,,\n"
+    rows = {"users": users, "admin": admins}
+    for name, table in NORMALISED.items():
+        (folder / f"{name}.csv").write_text(",".join(table.columns) + "\n" + rows.get(name, ""))
+    return str(folder)
+
+
+def test_an_admin_table_is_checked_as_a_table(spark, tmp_path):
+    root = database_export(tmp_path, "1,Chief,3\n1,Chief,3\n2,Clerk,9\n99,Ghost,1\n")
+    tables = load_tables(spark, root, "csv", admin_table=True)
+    assert tables["users"].count() == 2
+    assert tuples(jobs.check_foreign_keys(spark, tables)) == [("admin", "user_id", "99")]
+    assert tuples(jobs.check_ranges(spark, tables)) == [("admin", "access_level", "2")]
+    assert tuples(jobs.check_primary_keys(spark, tables)) == [("admin", "repeated_key", "1")] * 2
+
+
+def test_a_faulty_admin_is_quarantined_without_its_user(spark, tmp_path, out):
+    root = database_export(tmp_path, "1,Chief,3\n2,Clerk,9\n99,Ghost,1\n")
+    store = load_store(load_tables(spark, root, "csv", admin_table=True), Store(spark, out))
+    roles = tuples(store.tables()["users"], "user_id", "admin_role")
+    assert_same_rows(roles, [(1, "Chief"), (2, None)])
+    refused = tuples(store.read("quarantine"), "table_name", "row_key", "verdict")
+    assert_same_rows(refused, [("admin", "2", "broken"), ("admin", "99", "orphaned")])
+
+
+def test_an_export_can_be_run_again(spark, landed, out):
+    for _ in range(2):
+        jobs.export_import_csv(spark, landed(**one_of_each()), out)
+    assert load_tables(spark, f"{out}/000002", "csv")["listing"].count() == 1
 
 
 def test_a_database_export_with_an_admin_table_can_be_queried_in_sql(spark, tmp_path):
-    # The rows, passwords included, are made up for the test.
-    rows = {
-        "users": "1,Ada,a@example.invalid,,x,,2025-03-09 02:30:00.5,Active\n2,Bo,b,,y,,,\n",
-        "admin": "1,,3\n",
-    }
-    for name, table in RELATIONS.items():
-        columns = table.columns[:-2] if name == "users" else table.columns
-        (tmp_path / f"{name}.csv").write_text(",".join(columns) + "\n" + rows.get(name, ""))
-    create_views(spark, load_tables(spark, str(tmp_path), "csv", admin_table=True))
+    root = database_export(tmp_path, "1,,3\n")
+    create_views(spark, load_tables(spark, root, "csv", admin_table=True))
     admins = spark.sql("SELECT created_at, a.access_level FROM admin a JOIN users USING (user_id)")
     assert tuples(admins) == [(datetime(2025, 3, 9, 2, 30, 0, 500_000), 3)]
 

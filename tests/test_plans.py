@@ -3,8 +3,10 @@
 import pytest
 
 from lodgemart import Tables, jobs, load_tables
+from lodgemart.model import BOOKING, PAYMENT, REVIEW
 from lodgemart.operators.joins import lookup
-from tests.support import assert_same_rows, executed_plan, tuples
+from lodgemart.plans.loading.marketplace import with_verdicts
+from tests.support import executed_plan
 
 # Thresholds scaled down so that a few thousand rows behave like a table too large to broadcast.
 AS_IF_LARGE = {
@@ -24,14 +26,27 @@ def test_a_hot_key_is_split_even_between_aggregations_on_that_key(spark, configu
     assert "skew=true" in executed_plan(lookup(rows, counts, "key", how).groupBy("key").max())
 
 
-@pytest.mark.parametrize("name", ["check_foreign_keys", "delete_blockers", "booking_terms_audit"])
-def test_large_tables_lose_their_copies_before_a_join(spark, odd, monkeypatch, name):
-    as_small = getattr(jobs, name)(spark, odd)
-    monkeypatch.setattr("lodgemart.sources.tables.SMALL_TABLE_BYTES", 0)
-    as_large = getattr(jobs, name)(spark, odd)
-    assert_same_rows(tuples(as_large), tuples(as_small))
-    small_plan, large_plan = executed_plan(as_small), executed_plan(as_large)
-    assert large_plan.count("HashAggregate") > small_plan.count("HashAggregate")
+def shuffles(frame):
+    """The partitioning and the columns of each shuffle that is planned for a DataFrame."""
+    pending = [frame._jdf.queryExecution().executedPlan().initialPlan()]
+    while pending:
+        node = pending.pop()
+        pending += [node.children().apply(n) for n in range(node.children().size())]
+        if node.nodeName() == "Exchange":
+            yield node.outputPartitioning().toString(), node.schema().treeString()
+
+
+@pytest.mark.parametrize("table", [BOOKING, PAYMENT, REVIEW], ids=lambda table: table.name)
+def test_a_load_shuffles_whole_rows_once_and_no_null_reference(spark, odd, configure, table):
+    configure(AS_IF_LARGE)
+    tables = load_tables(spark, odd)
+    planned = list(shuffles(with_verdicts(tables, table, tables)))
+    assert sum(columns.count("|--") >= len(table.columns) for _, columns in planned) == 1
+    for field in table.fields[1:]:
+        keyed = [columns for by, columns in planned if f"{field.name}#" in by]
+        assert bool(keyed) == bool(field.parent or field.unique)
+    plan = executed_plan(with_verdicts(tables, table, tables))
+    assert all(f"isnotnull({f.name}#" in plan for f in table.fields if f.parent or f.unique)
 
 
 def test_reports_filter_and_prune_in_the_scan(spark, odd, configure):
