@@ -1,51 +1,51 @@
 """Strongly connected components: the largest sets of nodes that all reach each other.
 
-The graph is cut into pieces that no component crosses. Every node learns the best-priority node
-that reaches it and the best one that it reaches. Where the two are the same node, its component
-is found; all other components lie among nodes that agree on both, so those form the next pieces.
-A piece that has become small enough for one task is finished there with Tarjan's algorithm.
+Nodes without an arrow in or an arrow out are trimmed away. Then every node learns the
+best-priority node that reaches it and the best one that it reaches. Where the two are the same
+node, its component is found. All other components lie among nodes that agree on both, so only the
+arrows between such nodes go on to the next pass, with fresh priorities.
 """
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
 from functools import partial
 from itertools import count
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgemart.operators.joins import lookup, union_all
-from lodgemart.session import in_parallel, send_with_tasks
+from lodgemart.session import in_parallel
 from lodgemart.sources.scratch import staged
 
-send_with_tasks(__name__)
+# Trimming repeats while it removes this share of the arrows. Labelling breaks up a long chain in
+# far fewer passes than trimming it from its ends would.
+WORTHWHILE_TRIM = 0.1
 
-MAX_ARROWS_PER_TASK = 500_000
 
-
-def strong_components(
-    arrows: DataFrame, max_arrows_per_task: int = MAX_ARROWS_PER_TASK
-) -> DataFrame:
+def strong_components(arrows: DataFrame) -> DataFrame:
     """``node``, ``component`` (its lowest node) and ``size`` for components of two or more nodes.
 
     ``arrows`` has two non-null bigint columns, tail and head, and no repeats.
     """
-    arrows = arrows.toDF("tail", "head").where("tail != head").withColumn("piece", F.expr("0L"))
-    found = []
+    arrows = staged(arrows.toDF("tail", "head").where("tail != head"))
+    found = [arrows.selectExpr("tail AS node", "tail AS component", "0L AS size").limit(0)]
     for step in count():
-        arrows = staged(_without_dead_ends(arrows))
-        large = arrows.groupBy("piece").count().where(F.col("count") > max_arrows_per_task)
-        small = lookup(arrows, large, "piece", "left_anti").groupBy("piece")
-        found.append(small.applyInPandas(_tarjan, "node bigint, component bigint, size bigint"))
-        if large.isEmpty():
+        arrows = _trimmed(arrows)
+        if arrows.isEmpty():
             return union_all(found)
-        components, arrows = _split(staged(lookup(arrows, large, "piece", "left_semi")), step)
+        components, arrows = _split(arrows, step)
         found.append(components)
 
 
+def _trimmed(arrows: DataFrame) -> DataFrame:
+    before, left = float("inf"), arrows.count()
+    while 0 < left <= (1 - WORTHWHILE_TRIM) * before:
+        arrows = staged(_without_dead_ends(arrows))
+        before, left = left, arrows.count()
+    return arrows
+
+
 def _without_dead_ends(arrows: DataFrame) -> DataFrame:
     """Keep the arrows between nodes that have both an arrow in and an arrow out."""
     ends = arrows.selectExpr("stack(2, tail, true, head, false) AS (node, leaves)")
@@ -57,7 +57,7 @@ def _without_dead_ends(arrows: DataFrame) -> DataFrame:
 
 
 def _split(arrows: DataFrame, step: int) -> tuple[DataFrame, DataFrame]:
-    """The components that one labelling settles, and the remaining arrows in smaller pieces."""
+    """The components that one labelling settles, and the arrows that other components may use."""
     directions = arrows.select("tail", "head"), arrows.select("head", "tail")
     searches = [partial(_best_source, direction, step) for direction in directions]
     upstream, downstream = in_parallel(arrows.sparkSession, searches)
@@ -70,11 +70,10 @@ def _split(arrows: DataFrame, step: int) -> tuple[DataFrame, DataFrame]:
     )
     components = lookup(settled, sets.where("size > 1"), "upstream")
 
-    # Two pieces that get the same hash are merely worked on together.
-    pieces = unsettled.select("node", F.xxhash64("upstream", "downstream"))
-    arrows = lookup(arrows.drop("piece"), pieces.toDF("tail", "piece"), "tail")
-    arrows = lookup(arrows, pieces.toDF("head", "piece"), ["head", "piece"])
-    return components.select("node", "component", "size"), arrows
+    arrows = lookup(arrows, unsettled.withColumnRenamed("node", "tail"), "tail")
+    heads = unsettled.withColumnRenamed("node", "head")
+    arrows = lookup(arrows, heads, heads.columns, "left_semi").select("tail", "head")
+    return components.select("node", "component", "size"), staged(arrows)
 
 
 def _best_source(arrows: DataFrame, step: int) -> DataFrame:
@@ -94,34 +93,3 @@ def _best_source(arrows: DataFrame, step: int) -> DataFrame:
         best = update.drop("before")
         if update.where("best != before").isEmpty():
             return best
-
-
-def _tarjan(piece: pd.DataFrame) -> pd.DataFrame:
-    """The components of one piece, without recursion, so that paths may have any length."""
-    heads = defaultdict(list)
-    for tail, head in zip(piece["tail"].tolist(), piece["head"].tolist()):
-        heads[tail].append(head)
-    # ``low`` is the lowest place on the stack that a node reaches, or infinity once it is placed.
-    low, stack, members = {}, [], []
-
-    def enter(node):
-        low[node] = len(stack)
-        stack.append(node)
-        return node, low[node], iter(heads[node])
-
-    for start in list(heads):
-        path = [] if start in low else [enter(start)]
-        while path:
-            node, place, successors = path[-1]
-            unseen = next((head for head in successors if head not in low), None)
-            if unseen is not None:
-                path.append(enter(unseen))
-                continue
-            path.pop()
-            low[node] = min([place, *(low[head] for head in heads[node])])
-            if low[node] == place:
-                component, stack[place:] = stack[place:], []
-                low.update(dict.fromkeys(component, math.inf))
-                lowest, size = min(component), len(component)
-                members.extend((member, lowest, size) for member in component if size > 1)
-    return pd.DataFrame(members, columns=["node", "component", "size"], dtype="int64")

@@ -1,16 +1,14 @@
-"""Frequent item sets by counting candidates where the baskets lie (Agrawal and Shafer, 1996).
+"""Frequent item sets, level by level (Agrawal and Srikant, 1994), with all sets kept in Spark.
 
 Spark's FP-growth sends every basket to one task per item, so with a few dozen items each task
-holds a large part of the data. Here the baskets never move. Each task counts all candidates in its
-own baskets and only the counts are shuffled. The candidates follow from the catalogue of items and
-from the result, not from the number of baskets.
+holds a large part of the data. Here the frequent sets of one size are joined on their common
+prefix to give the next candidates. Blocks of candidates are then counted in blocks of baskets with
+bit operations, and only the counts are summed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from functools import partial
-from itertools import batched, combinations, groupby
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -18,76 +16,58 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgemart.operators.joins import union_all
+from lodgemart.operators.blocks import compare_in_blocks
+from lodgemart.operators.joins import lookup_group, union_all
 from lodgemart.session import send_with_tasks
-from lodgemart.sources.scratch import checkpointed
+from lodgemart.sources.scratch import staged
 
 send_with_tasks(__name__)
 
-ItemSet = tuple[str, ...]
+# About this many baskets meet this many candidates in one task.
+BLOCK_ROWS = 2**17
+_CANDIDATES_PER_STEP = 256
 
-# No more candidates than this are sent to the tasks for one pass over the baskets.
-CANDIDATES_PER_PASS = 30_000
 
-
-def frequent_itemsets(baskets: DataFrame, min_count: int) -> DataFrame:
+def frequent_itemsets(
+    baskets: DataFrame, min_count: int, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
     """Each set of ``items``, sorted, that ``count`` baskets and at least ``min_count`` hold.
 
-    ``baskets`` has the column ``items``, an array of texts without repeats, and is read often.
+    ``baskets`` has a distinct ``id`` and ``items``, an array of texts without repeats.
     """
 
     def frequent(counts: DataFrame) -> DataFrame:
         totals = counts.groupBy("items").agg(F.sum("count").alias("count"))
-        return checkpointed(totals.where(F.col("count") >= min_count))
+        return staged(totals.where(F.col("count") >= min_count))
 
+    baskets = staged(baskets.select("id", "items"))
+    basket_count = baskets.count()
     singles = baskets.select(F.explode("items").alias("item"))
     found = [frequent(singles.selectExpr("array(item) AS items", "1 AS count"))]
-    size = 1
-    while candidates := _next_candidates(found[-1].where(F.size("items") == size)):
-        counts = (
-            baskets.mapInArrow(partial(_count, share), "items array<string>, count bigint")
-            for share in batched(candidates, CANDIDATES_PER_PASS)
-        )
-        found.append(frequent(union_all(counts)))
-        size = len(candidates[-1])
+    while candidate_count := (candidates := staged(_extensions(found[-1]))).count():
+        blocks = tuple(F.lit(ceil(rows / block_rows)) for rows in (basket_count, candidate_count))
+        schema = "items array<string>, count bigint"
+        found.append(frequent(compare_in_blocks(baskets, candidates, blocks, _count, schema)))
     return union_all(found)
 
 
-def _next_candidates(largest: DataFrame) -> list[ItemSet]:
-    """The candidates of the next size, and while they are few, of further ones to save passes."""
-    candidates = level = _extensions(sorted(tuple(row["items"]) for row in largest.collect()))
-    while level and len(candidates) < CANDIDATES_PER_PASS / 10:
-        level = _extensions(level)
-        candidates = candidates + level
-    return candidates
-
-
-def _extensions(sets: Sequence[ItemSet]) -> list[ItemSet]:
-    """The sets with one more item, all of whose subsets are among the sorted ``sets``."""
-    known = set(sets)
-    joined = (
-        (*stem, *ends)
-        for stem, family in groupby(sets, key=lambda items: items[:-1])
-        for ends in combinations([items[-1] for items in family], 2)
-    )
-    return [items for items in joined if known.issuperset(combinations(items, len(items) - 1))]
+def _extensions(sets: DataFrame) -> DataFrame:
+    """The union of each two sets that differ in their last item alone."""
+    split = sets.selectExpr("slice(items, 1, size(items) - 1)", "element_at(items, -1)")
+    siblings = lookup_group(split.toDF("prefix", "first"), split.toDF("prefix", "second"), "prefix")
+    longer = siblings.where("first < second").selectExpr("prefix || array(first, second) AS items")
+    return longer.withColumn("id", F.xxhash64("items"))
 
 
-def _count(candidates: Sequence[ItemSet], batches: Iterator[pa.RecordBatch]):
+def _count(baskets: pa.Table, candidates: pa.Table) -> pa.Table:
     """Give each item one bit per basket; a candidate's count is then the bits its items share."""
-    vocabulary = sorted({item for items in candidates for item in items})
-    code, width = {item: n for n, item in enumerate(vocabulary)}, len(candidates[-1])
-    # Repeating an item changes nothing, so shorter candidates are padded with their own items.
-    slots = np.array([[code[items[n % len(items)]] for items in candidates] for n in range(width)])
-    counts = np.zeros(len(candidates), np.int64)
-    for batch in batches:
-        codes = pc.index_in(batch["items"].flatten(), pa.array(vocabulary)).fill_null(-1)
-        holders = np.repeat(np.arange(batch.num_rows), batch["items"].value_lengths())
-        has = np.zeros((len(vocabulary) + 1, -(-batch.num_rows // 64) * 64), bool)
-        has[codes.to_numpy(), holders] = True
-        bits = np.packbits(has, axis=1).view(np.uint64)
-        shared = bits[slots[0]]
-        for slot in slots[1:]:
-            shared &= bits[slot]
-        counts += np.bitwise_count(shared).sum(axis=1, dtype=np.int64)
-    yield pa.record_batch({"items": pa.array(candidates), "count": counts}).filter(counts > 0)
+    wanted = pc.list_flatten(candidates["items"]).combine_chunks().dictionary_encode()
+    slots = wanted.indices.to_numpy().reshape(candidates.num_rows, -1)
+    codes = pc.index_in(pc.list_flatten(baskets["items"]), wanted.dictionary).fill_null(-1)
+    holders = np.repeat(np.arange(baskets.num_rows), pc.list_value_length(baskets["items"]))
+    bits = np.zeros((len(wanted.dictionary) + 1, ceil(baskets.num_rows / 64)), np.uint64)
+    np.bitwise_or.at(bits, (codes.to_numpy(), holders // 64), 1 << (holders % 64).view(np.uint64))
+    steps = np.array_split(slots, ceil(len(slots) / _CANDIDATES_PER_STEP))
+    shared = (np.bitwise_and.reduce(bits[step], axis=1) for step in steps)
+    counts = np.concatenate([np.bitwise_count(both).sum(axis=1, dtype=np.int64) for both in shared])
+    return pa.table({"items": candidates["items"], "count": counts}).filter(counts > 0)

@@ -6,7 +6,7 @@ rows that fall into it. A large group attracts many cuts and a small one almost
 slices are small whatever the distribution. The window runs per slice, and a tiny table carries
 each slice's outcome over to the other slices of its group. The rows are shuffled once.
 
-The cuts depend on the data alone, so a task that is run again slices its rows the same way.
+The cuts are computed once and stored, so a task that is run again slices its rows the same way.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from lodgemart.functions.amounts import or_zero
 from lodgemart.operators.joins import lookup_group
 from lodgemart.session import shuffle_partitions
+from lodgemart.sources.scratch import checkpointed
 
 CUTS_PER_PARTITION = 4
 # The cuts and the carried values are broadcast; this bounds both.
@@ -125,7 +126,7 @@ def _sliced(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFra
     draws = min(CUTS_PER_PARTITION * shuffle_partitions(rows.sparkSession) - 1, MAX_CUTS)
     columns = [*by, *order]
     lot = F.xxhash64(*columns, *(F.isnull(column) for column in columns))
-    cuts = (
+    cuts = checkpointed(
         rows.select(*columns, lot.alias("_lot"))
         .groupBy(F.pmod("_lot", F.lit(draws)))
         .agg(*(F.min_by(column, "_lot").alias(column) for column in columns))

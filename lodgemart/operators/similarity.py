@@ -1,11 +1,9 @@
 """The most similar sets within a group, by Jaccard similarity.
 
-Sets are compared in blocks of bounded size, as one matrix product per block from which only each
-set's best few leave the task. A group that fits one block is searched exactly. A larger one is
-sorted several times by different MinHash signatures, which brings similar sets together, and each
-order is cut into blocks, so the work grows with the group and not with its square. An exact
-search of the whole group takes care of the rest: it serves each set that still lacks matches, it
-audits a sample, and it takes over any group whose sample falls too far short of the best matches.
+Each group is sorted several times by different MinHash signatures, which brings similar sets
+together, and each order is cut into blocks of bounded size. The sets of a block are the candidates
+for each other. They are scored exactly, as one matrix product from which only each set's best few
+leave the task. So the work grows with the group and not with its square.
 """
 
 from __future__ import annotations
@@ -17,9 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgemart.operators.joins import lookup_group, union_all
-from lodgemart.operators.ranking import count_up, top_per_group
-from lodgemart.operators.scans import ordered_scan, row_number
+from lodgemart.operators.joins import lookup_group
+from lodgemart.operators.ranking import top_per_group
+from lodgemart.operators.scans import group_sum, ordered_scan, row_number
 from lodgemart.session import send_with_tasks, shuffle_partitions
 from lodgemart.sources.scratch import checkpointed
 
@@ -38,34 +36,24 @@ class SimilarSets:
 
     k: int
     threshold: float
-    block_size: int = 2048
-    orders: int = 4
-    audited_sets: int = 256
-    required_quality: float = 0.93
+    block_size: int = 512
+    orders: int = 6
 
     def find(self, sets: DataFrame) -> DataFrame:
         """``id``, ``match`` and their exact ``similarity``.
 
-        ``sets`` has the bigints ``id`` and ``owner``, a ``group``, and ``items``, a sorted array
+        ``sets`` has the bigints ``id`` and ``owner``, a ``group``, and ``items``, sorted bigints
         without repeats. Sets of one owner lie in one group and never match each other.
         """
         # An owner's equal sets have the same matches, and nobody needs more than k of them.
         twins = ["owner", "items"]
         kept = top_per_group(sets, twins, ["id"], self.k, "twin")
-        kept = checkpointed(kept.selectExpr(*sets.columns, "twin = 1 AS asks", "true AS offers"))
-        large = self._blocks_needed(kept, "blocks").where("blocks > 1")
-        if large.isEmpty():
-            matches = self._compare(kept, "group")
-        else:
-            exact = self._compare(lookup_group(kept, large, "group", "left_anti"), "group")
-            matches = exact.union(self._search_large(lookup_group(kept, large, "group")))
-        shared = kept.select("id", *twins).join(matches, "id").drop("id")
-        return lookup_group(sets, shared, twins).select("id", "match", "similarity")
-
-    def _blocks_needed(self, sets: DataFrame, name: str) -> DataFrame:
-        return sets.groupBy("group").agg(F.ceil(F.count("*") / self.block_size).alias(name))
-
-    def _search_large(self, sets: DataFrame) -> DataFrame:
+        matches = self._compare(self._blocks(kept.drop("twin"))).distinct()
+        best = top_per_group(matches, twins, [F.desc("similarity"), "match"], self.k, "rank")
+        return lookup_group(sets, best, twins).select("id", "match", "similarity")
+
+    def _blocks(self, sets: DataFrame) -> DataFrame:
+        """Each set once for each ``ordering``, with the ``block`` that it falls into there."""
         copies = sets.selectExpr("*", f"explode(sequence(1, {self.orders})) AS ordering")
         signed = copies.selectExpr("*", f"{SIGNATURE} AS signature", "xxhash64(items) AS content")
         placed = ordered_scan(
@@ -73,75 +61,46 @@ class SimilarSets:
             by=["group", "ordering"],
             order=["signature", "content", "id"],
             place=row_number(),
+            places=group_sum(F.lit(1)),
         )
-        blocked = placed.withColumn("block", F.expr(f"(place - 1) div {self.block_size}"))
-        nearby = checkpointed(self._best(self._compare(blocked, "group", "ordering", "block")))
-        askers = sets.where("asks")
-        trusted = lookup_group(askers, self._passing_groups(sets, nearby), "group", "left_semi")
-        served = nearby.where(F.col("rank") == self.k).join(trusted, "id", "left_semi")
-        wanting = checkpointed(askers.join(served, "id", "left_anti"))
-        found = [nearby.join(wanting, "id", "left_anti"), self._search_everywhere(wanting, sets)]
-        return union_all(found).select("id", "match", "similarity")
-
-    def _passing_groups(self, sets: DataFrame, found: DataFrame) -> DataFrame:
-        """The groups in which the matches found for a sample are nearly as good as the best."""
-        askers, by_lot = sets.where("asks"), [F.xxhash64("id")]
-        drawn = top_per_group(askers, ["group"], by_lot, self.audited_sets, "draw")
-        sample = checkpointed(drawn.drop("draw"))
-        ideal = self._search_everywhere(sample, sets).withColumnRenamed("similarity", "ideal")
-        quality = F.try_divide(F.sum("similarity"), F.sum("ideal")).alias("quality")
-        audit = union_all([found, ideal]).join(sample, "id").groupBy("group").agg(quality)
-        return audit.where(F.col("quality") >= self.required_quality)
-
-    def _search_everywhere(self, askers: DataFrame, sets: DataFrame) -> DataFrame:
-        """Compare the askers, a party of one block's size at a time, with each block of sets."""
-        parties = self._blocks_needed(askers, "parties")
-        askers, sets = (lookup_group(side, parties, "group") for side in (askers, sets))
-        questions = count_up(askers, "blocks", "block").withColumns(
-            {"party": F.expr("1 + pmod(xxhash64(id), parties)"), "offers": F.lit(False)}
-        )
-        answers = count_up(sets, "parties", "party").withColumns(
-            {"block": F.expr("1 + pmod(xxhash64(id), blocks)"), "asks": F.lit(False)}
-        )
-        return self._best(self._compare(questions.unionByName(answers), "group", "party", "block"))
-
-    def _best(self, matches: DataFrame) -> DataFrame:
-        best_first = [F.desc("similarity"), "match"]
-        return top_per_group(matches.distinct(), ["id"], best_first, self.k, "rank")
+        # The blocks of a group are equally large, so none is left with too few candidates.
+        block = f"(place - 1) * ceil(places / {self.block_size}) div places"
+        return placed.withColumn("block", F.expr(block))
 
-    def _compare(self, sets: DataFrame, *block: str) -> DataFrame:
-        k, threshold = self.k, self.threshold
+    def _compare(self, blocks: DataFrame) -> DataFrame:
+        k, threshold, block = self.k, self.threshold, ["group", "ordering", "block"]
         return (
-            sets.select(*block, "id", "owner", "items", "asks", "offers")
-            .repartition(shuffle_partitions(sets.sparkSession), *block)
+            blocks.select(*block, "id", "owner", "items")
+            .repartition(shuffle_partitions(blocks.sparkSession), *block)
             .groupBy(*block)
             .applyInArrow(
                 lambda rows: _best_in_block(rows, k, threshold),
-                "id bigint, match bigint, similarity double",
+                "owner bigint, items array<bigint>, match bigint, similarity double",
             )
         )
 
 
 def _best_in_block(block: pa.Table, k: int, threshold: float) -> pa.Table:
-    """For each set that ``asks``, its best matches among those that the block ``offers``."""
+    """Each set's owner and items, with its best matches in the block."""
     block = block.sort_by("id")
-    ids, owners, asks, offers = (block[c].to_numpy() for c in ("id", "owner", "asks", "offers"))
+    ids, owners = block["id"].to_numpy(), block["owner"].to_numpy()
     items = block["items"].combine_chunks()
     sizes = items.value_lengths().to_numpy()
     vocabulary, codes = np.unique(items.flatten().to_numpy(), return_inverse=True)
     has = np.zeros((len(ids), len(vocabulary)), np.float32)
     has[np.repeat(np.arange(len(ids)), sizes), codes] = 1
 
-    common = has[asks] @ has[offers].T
-    similarity = common / (sizes[asks, None] + sizes[offers] - common)
-    similarity[owners[asks, None] == owners[offers]] = -1
+    common = has @ has.T
+    similarity = common / (sizes[:, None] + sizes - common)
+    similarity[owners[:, None] == owners] = -1
 
-    askers, turns = np.arange(asks.sum()), min(k, offers.sum())
+    askers, turns = np.arange(len(ids)), min(k, len(ids))
     picks, scores = np.zeros((turns, len(askers)), int), np.zeros((turns, len(askers)))
     for turn in range(turns):
         picks[turn] = similarity.argmax(axis=1)
         scores[turn] = similarity[askers, picks[turn]]
         similarity[askers, picks[turn]] = -1
     good = scores >= threshold
-    found = [ids[asks][good.nonzero()[1]], ids[offers][picks[good]], scores[good]]
-    return pa.table(found, names=["id", "match", "similarity"])
+    asking = block.select(["owner", "items"]).take(good.nonzero()[1])
+    found = [*asking.columns, ids[picks[good]], scores[good]]
+    return pa.table(found, names=["owner", "items", "match", "similarity"])

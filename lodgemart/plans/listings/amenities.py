@@ -56,7 +56,7 @@ def frequent_amenity_bundles(
     offered = lookup(amenity_names(tables), available, "listing_id", "left_semi")
     baskets = offered.groupBy("listing_id").agg(F.collect_set("amenity_name").alias("items"))
     needed = max(min_listings, -(-available.count() * min_percent // 100))
-    bundles = frequent_itemsets(checkpointed(baskets.select("items")), needed)
+    bundles = frequent_itemsets(baskets.toDF("id", "items"), needed)
     return bundles.where(F.size("items") > 1).selectExpr(
         "array_join(items, '|') AS bundle", "size(items) AS bundle_size", "count AS listing_count"
     )

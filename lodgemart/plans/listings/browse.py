@@ -80,9 +80,8 @@ def similar_listings(
 ) -> DataFrame:
     """For each Available listing, up to ``k`` of other properties in its city with like amenities.
 
-    Similarity is the amenities both have over those either has. The choice is exact in cities of
-    up to some two thousand listings. In larger ones a listing still gets as many suggestions as
-    exist, but a near-best one may stand in for the best.
+    Similarity is the amenities both have over those either has. It is exact, but candidates come
+    from signatures, so in a large city a near-best one may stand in for the best.
     """
     tables = open_tables(spark, source)
     available = tables["listing"].where(is_available())

@@ -8,12 +8,13 @@ from datetime import date
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import HashingTF, NGram, Normalizer, RegexTokenizer, StopWordsRemover
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgemart.functions.calendar import midnight
 from lodgemart.functions.filters import is_rated
-from lodgemart.sources.scratch import checkpointed
+from lodgemart.operators.joins import lookup_group
+from lodgemart.sources.scratch import checkpointed, staged
 from lodgemart.sources.tables import Source, Tables, open_tables
 
 STARS = range(1, 6)
@@ -21,8 +22,6 @@ LETTER = r"[\p{L}\p{M}\p{N}]"
 SENTENCE_END = r"[.!?;\n。！？]+"
 # Words and word pairs are hashed into this many weights, so the model's size is fixed.
 TERM_SLOTS = 2**16
-# A theme word occurs in at least this share of the comments, and in no fewer than this many.
-THEME_SHARE, THEME_COMMENTS = 0.01, 5
 # How far the ratings around a theme word may differ from all ratings, as total variation distance.
 THEME_SLANT = 0.08
 # Words without a subject of their own that Spark's English stop words lack.
@@ -45,22 +44,23 @@ def rating_from_comment(
     return rated.select("review_id", "rating", F.col("tone").alias("predicted_rating"))
 
 
-def review_themes(spark: SparkSession, source: Source, theme_words: int = 100) -> DataFrame:
+def review_themes(spark: SparkSession, source: Source, min_comments: int = 5) -> DataFrame:
     """What guests praise and complain about, per listing and theme.
 
-    Themes are found in the comments themselves: they are the frequent words that come up in good
-    and bad reviews alike, as "shower" does and "superb" does not. Adjacent ones form one theme.
+    Themes are found in the comments themselves: they are all words that come up in good and bad
+    reviews alike, as "shower" does and "superb" does not, and in at least ``min_comments`` of them.
+    So a theme of one small town is kept however large the market. Adjacent words form one theme.
     Each sentence on a theme is rated by its own wording, so one review can praise the bed and
     fault the street. ``tone`` is the mean of those ratings, from 1 to 5.
     """
     tables = open_tables(spark, source)
     reviews = _commented_reviews(tables, "listing_id")
-    phrases = _phrases_of(_theme_words(reviews, theme_words))
-    sentences = reviews.select("listing_id", F.explode(F.split("text", SENTENCE_END)).alias("text"))
+    theme_words = staged(_theme_words(reviews, min_comments))
+    numbered = F.posexplode(F.split("text", SENTENCE_END)).alias("sentence", "text")
+    sentences = reviews.select("review_id", "listing_id", numbered).where("text != ''")
     tone = F.col("tone")
     return (
-        learn_tone(reviews)(sentences.where("text != ''"))
-        .select("listing_id", "tone", F.explode(phrases).alias("theme"))
+        _themes(learn_tone(reviews)(sentences), theme_words)
         .groupBy("listing_id", "theme")
         .agg(
             F.count("*").alias("mentions"),
@@ -112,30 +112,38 @@ def _term_shares(texts: DataFrame) -> DataFrame:
     return weigh.transform(split.transform(texts).withColumn("terms", F.concat("words", "pairs")))
 
 
-def _phrases_of(theme_words: list[str]) -> Column:
-    """The themes among a text's ``words``: each theme word, or each two that stand side by side."""
-    if not theme_words:
-        return F.array().cast("array<string>")
-    word = rf"(?:{'|'.join(theme_words)})(?!\S)"
-    phrase = F.lit(rf"(?<!\S){word}(?: {word})?")
-    return F.array_distinct(F.regexp_extract_all(F.array_join("words", " "), phrase, 0))
+def _themes(sentences: DataFrame, theme_words: DataFrame) -> DataFrame:
+    """Each ``theme`` of each sentence: a theme word, or two that stand side by side."""
+    sentence = ["review_id", "sentence", "listing_id", "tone"]
+    words = sentences.select(*sentence, F.posexplode("words").alias("place", "word"))
+    found = F.sort_array(F.collect_list(F.struct("place", "word"))).alias("found")
+    # Neighbours are joined by a space and all others by a comma.
+    gap = "if(get(found, n - 1).place = one.place - 1, ' ', ',')"
+    spelled = f"transform(found, (one, n) -> {gap} || one.word)"
+    themes = f"regexp_extract_all(array_join({spelled}, ''), '[^ ,]+( [^ ,]+)?', 0)"
+    return (
+        lookup_group(words, theme_words, "word", "left_semi")
+        .groupBy(*sentence)
+        .agg(found)
+        .selectExpr("listing_id", "tone", f"explode(array_distinct({themes})) AS theme")
+    )
 
 
-def _theme_words(reviews: DataFrame, limit: int) -> list[str]:
-    """The most frequent words whose presence says next to nothing about a review's rating."""
+def _theme_words(reviews: DataFrame, min_comments: int) -> DataFrame:
+    """Each ``word`` whose presence says next to nothing about a review's rating."""
     per_star = [F.count_if(F.col("rating") == star) for star in STARS]
     overall = reviews.agg(*per_star).first()
     total, uses = max(sum(overall), 1), F.count("*")
     slant = sum(F.abs(own / uses - all_ / total) for own, all_ in zip(per_star, overall)) / 2
-    themes = (
+    return (
         _words()
         .transform(reviews)
         .select("rating", F.explode(F.array_distinct("words")).alias("word"))
         .groupBy("word")
         .agg(uses.alias("uses"), slant.alias("slant"))
-        .where(F.col("uses") >= max(THEME_COMMENTS, THEME_SHARE * total))
+        .where(F.col("uses") >= min_comments)
         # A rare word strays from the overall ratings by chance alone.
         .where(F.col("slant") <= THEME_SLANT + 1 / F.sqrt("uses"))
         .where(~F.col("word").isin(*StopWordsRemover.loadDefaultStopWords("english"), *FILLERS))
+        .select("word")
     )
-    return [row.word for row in themes.orderBy(F.desc("uses"), "word").take(limit)]

@@ -19,12 +19,8 @@ from lodgemart.sources.scratch import checkpointed
 from lodgemart.sources.tables import Source, Tables, open_tables
 
 SIZES = ["bedrooms", "bathrooms", "max_guests"]
-# Sizes beyond this are taken to be typing errors and count as this.
-LARGEST_SIZE = 20
-# The most frequent property types and amenities get a weight each.
-TRAITS = 512
-# Amenity ids are folded onto this many codes, which bounds a listing's set whatever its links.
-AMENITY_CODES = 9973
+# Every property type and amenity gets a weight; Spark would otherwise cut the vocabulary.
+ALL_TRAITS = 2**31 - 1
 # The ridge penalty weighs as much as this many listings, so it matters only while there are few.
 RIDGE_LISTINGS = 20
 # A city's own level counts half once it has this many priced listings.
@@ -47,9 +43,9 @@ def predict_nightly_price(
         log_price = F.lit(lowest or 0.0)
     else:
         stages = [
-            CountVectorizer(inputCol="traits", outputCol="trait_flags", vocabSize=TRAITS),
+            CountVectorizer(inputCol="traits", outputCol="trait_flags", vocabSize=ALL_TRAITS),
             VectorAssembler(inputCols=[*SIZES, "trait_flags"], outputCol="features"),
-            LinearRegression(solver="normal", regParam=RIDGE_LISTINGS / known),
+            LinearRegression(regParam=RIDGE_LISTINGS / known),
         ]
         model = Pipeline(stages=stages).fit(history)
         level = F.sum(F.expr("label - prediction")) / (F.count("*") + CITY_PRIOR_LISTINGS)
@@ -62,7 +58,7 @@ def predict_nightly_price(
 
 def _described_listings(tables: Tables, cutoff: date) -> DataFrame:
     """Listings with their sizes and ``traits``. Only priced earlier ones have a ``label``."""
-    codes = F.expr(f"collect_set(string(pmod(amenity_id, {AMENITY_CODES}))) AS codes")
+    codes = F.expr("collect_set(string(amenity_id)) AS codes")
     amenities = tables["listing_amenity"].groupBy("listing_id").agg(codes)
     gaps = ", ".join(f"if({size} IS NULL, 'no {size}', NULL)" for size in SIZES)
     kind = "'type ' || coalesce(property_type, '')"
@@ -74,7 +70,7 @@ def _described_listings(tables: Tables, cutoff: date) -> DataFrame:
             "listing_id",
             "price_per_night",
             *PLACE,
-            *(F.expr(f"least(greatest({size}, 0), {LARGEST_SIZE}) AS {size}") for size in SIZES),
+            *(F.expr(f"log1p(greatest({size}, 0)) AS {size}") for size in SIZES),
             F.expr(f"array_compact(array({kind}, {gaps})) || coalesce(codes, array()) AS traits"),
             is_new.alias("is_new"),
             F.when(~is_new & is_priced(), F.log("price_per_night")).alias("label"),

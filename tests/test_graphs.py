@@ -1,4 +1,4 @@
-"""The graph operators against brute force, with limits low enough to force the large-scale path."""
+"""The graph operators against brute force."""
 
 import random
 from collections import defaultdict
@@ -43,7 +43,7 @@ def test_connected_components(spark, links_per_chunk):
     assert_same_rows(tuples(found), [(node, min(others)) for node, others in reach.items()])
 
 
-def test_strong_components_within_a_task(spark):
+def test_strong_components_of_random_islands(spark):
     dice = random.Random(4)
     arrows = [(-n - 1, -((n + 1) % 1100) - 1) for n in range(1100)]
     for island in range(0, 4000, 20):
@@ -51,17 +51,16 @@ def test_strong_components_within_a_task(spark):
     assert_same_rows(tuples(strong_components(frame(spark, arrows))), rings(arrows))
 
 
-def test_strong_components_across_tasks(spark):
+def test_strong_components_in_a_chain(spark):
     arrows = [(n, (n + 1) % 24) for n in range(24)]
     for start in range(30, 48, 3):
         arrows += [(start + n, start + (n + 1) % 3) for n in range(3)] + [(start, start + 3)]
     arrows += [(5, 99), (99, 30), (98, 5), (7, 7)]
-    found = strong_components(frame(spark, arrows), max_arrows_per_task=12)
+    found = strong_components(frame(spark, arrows))
     assert_same_rows(tuples(found), rings(arrows))
 
 
-@pytest.mark.parametrize("max_claims_per_task", [0, 10_000])
-def test_claimants_are_served_in_order(spark, max_claims_per_task):
+def test_claimants_are_served_in_order(spark):
     dice = random.Random(5)
     wishes = {n: set(dice.sample(range(150), dice.randint(1, 3))) for n in range(80)}
     wishes |= {100 + n: {200 + n, 201 + n} for n in range(7)}
@@ -73,4 +72,4 @@ def test_claimants_are_served_in_order(spark, max_claims_per_task):
         else:
             taken |= items
     claims = frame(spark, [(claimant, item) for claimant in wishes for item in wishes[claimant]])
-    assert_same_rows(tuples(losing_claimants(claims, "a", "b", max_claims_per_task)), losers)
+    assert_same_rows(tuples(losing_claimants(claims, "a", "b")), losers)

@@ -2,14 +2,12 @@ import random
 from collections import Counter
 from itertools import combinations
 
-import pytest
-
+from lodgemart import jobs
 from lodgemart.operators import itemsets
+from tests.support import row, tuples
 
 
-@pytest.mark.parametrize("candidates_per_pass", [40, 30_000])
-def test_frequent_sets_equal_a_count_of_all_subsets(spark, monkeypatch, candidates_per_pass):
-    monkeypatch.setattr(itemsets, "CANDIDATES_PER_PASS", candidates_per_pass)
+def test_frequent_sets_equal_a_count_of_all_subsets(spark):
     dice, names = random.Random(9), ["", "a", "B", "é", "ｚ", "🏠", "a|b", "cot"]
     baskets = [dice.sample(names, dice.randint(0, 7)) for _ in range(200)] + [["rare", "a"]]
     counts = Counter(
@@ -18,7 +16,18 @@ def test_frequent_sets_equal_a_count_of_all_subsets(spark, monkeypatch, candidat
         for size in range(1, len(basket) + 1)
         for items in combinations(sorted(basket), size)
     )
-    frame = spark.createDataFrame([(basket,) for basket in baskets], "items array<string>")
-    found = itemsets.frequent_itemsets(frame.coalesce(2), 8).collect()
+    frame = spark.createDataFrame(enumerate(baskets), "id bigint, items array<string>")
+    found = itemsets.frequent_itemsets(frame.coalesce(2), 8, block_rows=40).collect()
     expected = [(items, count) for items, count in counts.items() if count >= 8]
     assert sorted((tuple(items), count) for items, count in found) == sorted(expected)
+
+
+def test_eighteen_shared_amenities_make_every_bundle(spark, landed):
+    root = landed(
+        listing=[row("listing", n) for n in range(5)],
+        amenity=[row("amenity", n, amenity_name=f"Feature {n}") for n in range(18)],
+        listing_amenity=[row("listing_amenity", n // 18, amenity_id=n % 18) for n in range(90)],
+    )
+    bundles = jobs.frequent_amenity_bundles(spark, root)
+    counts = bundles.selectExpr("count(*)", "count(DISTINCT bundle)", "count_if(listing_count = 5)")
+    assert tuples(counts) == [(2**18 - 19,) * 3]

@@ -207,6 +207,14 @@ def test_themes_are_found_and_judged_sentence_by_sentence(spark, landed):
     ]
 
 
+def test_rare_themes_are_kept_however_many_there_are(spark, landed):
+    themes, opinions = [f"feature{n}" for n in range(150)], [("superb", 5), ("dreadful", 1)] * 3
+    remarks = [(f"The {theme} was {word}.", stars) for theme in themes for word, stars in opinions]
+    reviews = [row("review", n, comment=c, rating=r) for n, (c, r) in enumerate(remarks)]
+    found = jobs.review_themes(spark, landed(review=reviews, listing=[row("listing", 1)]))
+    assert_same_rows(tuples(found, "theme", "mentions"), [(theme, 6) for theme in themes])
+
+
 def test_planted_payment_anomalies_come_first(spark, landed):
     bookings = [row("booking", n) for n in range(100)]
     payments = [row("payment", n, booking_id=n) for n in range(100)] * 2

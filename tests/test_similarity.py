@@ -1,12 +1,11 @@
-import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from lodgemart import jobs
-from lodgemart.operators.similarity import SimilarSets
 from lodgemart.plans.listings.sql import SIMILAR_LISTING_CANDIDATES
-from tests.support import run_sql, tuples
+from tests.support import row, run_sql, tuples
 
 
 def share_of_ideal(found, candidates):
@@ -28,26 +27,21 @@ def test_small_cities_are_searched_exactly(spark, request, tables):
     assert share_of_ideal(found, candidates) == pytest.approx(1)
 
 
-@pytest.mark.parametrize(
-    ("settings", "share"),
-    [(dict(required_quality=0), 0.9), (dict(orders=1, required_quality=0.99), 1 - 1e-9)],
-    ids=["passing the audit", "failing the audit"],
-)
-def test_a_group_of_many_blocks_gets_nearly_the_best_matches(spark, settings, share):
-    dice = random.Random(7)
-    odds = [1 / rank for rank in range(1, 41)]
-    sets = [
-        (n, n // 2, "large" if n < 1400 else "small", sorted({*dice.choices(range(40), odds, k=8)}))
-        for n in range(1440)
-    ]
-    sets += [(2000 + n, -1, "large", [0, 1, 2]) for n in range(300)]
-    candidates = [
-        (asker, match, similarity)
-        for asker, owner, group, items in sets
-        for match, other_owner, other_group, others in sets
-        if group == other_group and owner != other_owner
-        if (similarity := len({*items} & {*others}) / len({*items, *others})) >= 0.4
-    ]
-    frame = spark.createDataFrame(sets, "id long, owner long, group string, items array<long>")
-    found = tuples(SimilarSets(k=5, threshold=0.4, block_size=64, **settings).find(frame))
-    assert share_of_ideal(found, candidates) >= share
+def test_a_large_city_gets_nearly_the_best_matches(spark, landed):
+    random, size = np.random.default_rng(7), 5200
+    has = random.random((size, 40)) < 0.9 / np.arange(1, 41) ** 0.7
+    has[:300] = has[0]
+    owners = np.append(np.zeros(200, int), np.arange(200, size) // 2)
+    root = landed(
+        property=[row("property", n) for n in range(size // 2)],
+        listing=[row("listing", n, property_id=owner) for n, owner in enumerate(owners)],
+        amenity=[row("amenity", n) for n in range(40)],
+        listing_amenity=[row("listing_amenity", n, amenity_id=a) for n, a in np.argwhere(has)],
+    )
+    common, sizes = has.astype(float) @ has.T, has.sum(axis=1)
+    similarity = common / np.maximum(sizes[:, None] + sizes - common, 1)
+    similarity[(owners[:, None] == owners) | (similarity < 0.4)] = 0
+    found = tuples(jobs.similar_listings(spark, root))
+    assert len(set(found)) == len(found) and max(Counter(n for n, *_ in found).values()) == 5
+    assert all(similarity[n, match] == value >= 0.4 for n, match, value in found)
+    assert sum(value for *_, value in found) >= 0.95 * np.sort(similarity)[:, -5:].sum()
