@@ -1,4 +1,4 @@
-"""Listings to recommend to each guest."""
+"""Listings to recommend to each guest, learnt from booking history alone."""
 
 from __future__ import annotations
 
@@ -9,15 +9,19 @@ from pyspark.sql import functions as F
 
 from lodgemart.functions.calendar import midnight
 from lodgemart.functions.filters import is_available, is_earning, present
-from lodgemart.operators.dimensions import PLACE
-from lodgemart.operators.joins import lookup, lookup_group, union_all
+from lodgemart.operators.joins import lookup, union_all
 from lodgemart.operators.ranking import count_up, top_per_group
 from lodgemart.operators.scans import group_sum, ordered_scan, row_number
-from lodgemart.sources.scratch import checkpointed
+from lodgemart.sources.scratch import staged
 from lodgemart.sources.tables import Source, open_tables
 
-# How strongly the whole market draws a guest, measured in visits to one city.
-MARKET_PULL = 1.0
+# A guest's listings are paired in random parties of about this size, so that a travel desk with a
+# million of them makes a few million pairs and not a trillion.
+PARTY_SIZE = 10
+# A listing's companions count half once it has this many pairs.
+PRIOR_PAIRS = 10
+# A visited listing, and likewise the market, makes this many suggestions for each pick.
+SUGGESTIONS_PER_PICK = 2
 
 
 def recommend_listings(
@@ -25,39 +29,73 @@ def recommend_listings(
 ) -> DataFrame:
     """The ``k`` Available listings that each guest is likeliest to book next and has not yet.
 
-    Guests return to cities they know. A guest is modelled as drawing from *pools*: each city in
-    proportion to their listings there before ``cutoff``, and now and then the whole market.
-    Within a pool a listing is as likely as it is popular. A guest has already been to n listings
-    of a pool, so its best n + k hold the k best new ones, and only those are scored.
+    Each listing that the guest booked before ``cutoff`` suggests its *companions*: the listings
+    that its guests also booked, by their share. The whole market suggests its most booked
+    listings with the weight of one more visit, and so also fills up a short list.
     """
     tables = open_tables(spark, source)
     before = is_earning() & present("guest_id") & (F.col("booking_date") < midnight(cutoff))
     visits = tables["booking"].where(before).select("guest_id", "listing_id").distinct()
-    listings = lookup(tables["listing"], tables["property"], "property_id", "left").select(
-        "listing_id", is_available().alias("available"), F.xxhash64(*PLACE).alias("city")
-    )
-    history = checkpointed(lookup(visits, listings, "listing_id"))
-    city_and_market = F.explode(F.array("city", F.lit(None)))
-
-    popular = history.where("available").groupBy("listing_id", "city").count()
-    charts = ordered_scan(
-        popular.selectExpr("*", "-count AS most_first").withColumn("pool", city_and_market),
-        by=["pool"],
-        order=["most_first", "listing_id"],
-        place=row_number(),
-        pool_visits=group_sum("count"),
-    ).selectExpr("pool", "place", "listing_id", "count / pool_visits AS share")
-
-    tastes = history.withColumn("pool", city_and_market).groupBy("guest_id", "pool").count()
-    wanted = count_up(tastes.withColumn("depth", F.col("count") + k), "depth", "place")
-    candidates = lookup_group(wanted, charts, ["pool", "place"]).selectExpr(
-        "guest_id", "listing_id", f"share * if(pool IS NULL, {MARKET_PULL}D, count) AS score"
-    )
+    listings = tables["listing"].select("listing_id", is_available().alias("available"))
+    history = staged(lookup(visits, listings, "listing_id"))
+
+    suggested = lookup(history, _companions(history, SUGGESTIONS_PER_PICK * k), "listing_id")
+    candidates = [
+        suggested.selectExpr("guest_id", "companion AS listing_id", "share"),
+        *_from_the_market(history, k),
+        history.selectExpr("guest_id", "listing_id", "true AS visited"),
+    ]
+    # Decimal sums do not depend on the order of the rows, so ties always break the same way.
     scored = (
-        union_all([candidates, history.selectExpr("guest_id", "listing_id", "true AS visited")])
+        union_all(candidates)
         .groupBy("guest_id", "listing_id")
-        .agg(F.sum("score").alias("score"), F.count("visited").alias("visits"))
+        .agg(F.expr("sum(share::decimal(18,15)) AS score"), F.count("visited").alias("visits"))
         .where("visits = 0")
     )
     picks = top_per_group(scored, ["guest_id"], [F.desc("score"), "listing_id"], k, "pick_rank")
     return picks.select("guest_id", "pick_rank", "listing_id")
+
+
+def _companions(history: DataFrame, count: int) -> DataFrame:
+    """For each listing, the Available ones that its guests booked most, and their ``share``."""
+    parties = history.groupBy("guest_id").agg(F.ceil(F.count("*") / PARTY_SIZE).alias("parties"))
+    party = F.expr("pmod(xxhash64(guest_id, listing_id), parties)")
+    dealt = lookup(history, parties, "guest_id").withColumn("party", party)
+    others = dealt.where("available").selectExpr("guest_id", "party", "listing_id AS companion")
+    paired = dealt.join(others, ["guest_id", "party"]).where("listing_id != companion")
+    pairs = staged(paired.groupBy("listing_id", "companion").count())
+    totals = pairs.groupBy("listing_id").agg((F.sum("count") + PRIOR_PAIRS).alias("total"))
+    best = top_per_group(pairs, ["listing_id"], [F.desc("count"), "companion"], count, "place")
+    shares = best.join(totals, "listing_id").withColumn("share", F.expr("count / total"))
+    return shares.select("listing_id", "companion", "share")
+
+
+def _from_the_market(history: DataFrame, k: int) -> list[DataFrame]:
+    """For each guest, enough of the market's chart to hold ``k`` listings that are new to them.
+
+    Everyone gets the head of the chart as one small value, without a join. Only the rare guests
+    who have been to most of it go further down, by as many places as they have listings.
+    """
+    popular = history.where("available").groupBy("listing_id").count()
+    chart = staged(
+        ordered_scan(
+            staged(popular.selectExpr("*", "-count AS most_first")),
+            by=[],
+            order=["most_first", "listing_id"],
+            place=row_number(),
+            all_visits=group_sum("count"),
+        ).selectExpr("place", "listing_id", "count / all_visits AS share")
+    )
+    head_places = SUGGESTIONS_PER_PICK * k
+    head = chart.where(F.col("place") <= head_places).drop("place")
+    guests = (
+        history.join(F.broadcast(head), "listing_id", "left")
+        .groupBy("guest_id")
+        .agg((F.count("*") + k).alias("depth"), F.count("share").alias("in_head"))
+    )
+    whole_head = head.agg(F.collect_list(F.struct("listing_id", "share"))).scalar()
+    deeper = count_up(guests.where(F.col("in_head") > head_places - k), "depth", "place")
+    return [
+        guests.select("guest_id", whole_head.alias("head")).select("guest_id", F.inline("head")),
+        lookup(deeper.where(F.col("place") > head_places), chart, "place"),
+    ]
