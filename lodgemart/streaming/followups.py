@@ -29,8 +29,9 @@ def keep_unpaid_bookings(
 ) -> StreamingQuery:
     """Keep each booking's earliest timely payment, or its lack of one, in ``payment_flags``.
 
-    A payment that comes before its booking waits in ``early_payments``. Spark's stream-to-stream
-    outer join cannot do this job: it reports a missing match only once a watermark has passed.
+    A payment that comes before its booking waits in ``early_payments`` until the booking comes.
+    Spark's stream-to-stream outer join cannot do this job: it reports a missing match only once a
+    watermark has passed.
     """
     booked, paid = ["booking_id", "booking_date"], ["booking_id", "payment_id", "payment_date"]
 
@@ -50,10 +51,12 @@ def keep_unpaid_bookings(
             .agg(F.min("payment").alias("payment"))
             .selectExpr(*booked, "payment.*", "payment IS NULL AS unpaid")
         )
-        early = lookup(new.where(present("payment_id")), known, "booking_id", "left_anti")
+        unmatched = lookup(new.where(present("payment_id")), known, "booking_id", "left_anti")
+        matched = lookup(waiting, known, "booking_id", "left_semi")
+        early = union_all([unmatched, matched.withColumn("matched", F.lit(True))])
         change.together(
             partial(change.upsert, "payment_flags", flags, ["booking_id"]),
-            partial(change.upsert, "early_payments", early, ["payment_id"]),
+            partial(change.upsert, "early_payments", early, ["payment_id"], F.col("matched")),
         )
 
     prepare(store, payment_flags=FLAGS, early_payments=PAYMENTS)

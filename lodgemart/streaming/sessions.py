@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lodgemart.functions.amounts import TOTAL, total_or_zero
 from lodgemart.functions.filters import present
 from lodgemart.operators.joins import union_all
-from lodgemart.sources.store import Store, Transaction
+from lodgemart.sources.store import Snapshot, Store, Transaction
 from lodgemart.sources.tables import read_stream
 from lodgemart.streaming.sink import first_seen, prepare, write_to_store
 
@@ -17,8 +17,11 @@ from lodgemart.streaming.sink import first_seen, prepare, write_to_store
 PAUSE = "30 minutes"
 
 SESSIONS = f"""guest_id bigint, first_booked timestamp_ntz, last_booked timestamp_ntz,
-    bookings bigint, total_amount {TOTAL}"""
-KEY = ["guest_id", "first_booked"]
+    bookings bigint, total_amount {TOTAL}, first_day date, last_day date"""
+# Parquet scans skip by dates but not by zone-less times, so the days are stored too. The first day
+# leads the key, which keeps the files in order of time when the store folds its changes together.
+DAYS = {"first_day": "date(first_booked)", "last_day": "date(last_booked)"}
+KEY = ["first_day", "guest_id", "first_booked"]
 
 
 def keep_guest_booking_sessions(
@@ -46,13 +49,16 @@ def keep_guest_booking_sessions(
             F.expr(f"min(first_booked) - INTERVAL {PAUSE} AS earliest"),
             F.expr(f"max(last_booked) + INTERVAL {PAUSE} AS latest"),
         )
+        days = reach.selectExpr("string(date(min(earliest)))", "string(date(max(latest)))").first()
         stored = (
-            change.read("sessions")
+            sessions_between(change, *days)
             .join(reach, "guest_id")
             .where("last_booked > earliest AND first_booked < latest")
             .selectExpr(*spans.columns, "true AS stored")
         )
-        change.upsert("sessions", _merged(union_all([spans, stored])), KEY, F.isnull("bookings"))
+        merged = _merged(union_all([spans, stored]))
+        dated = merged.withColumns({name: F.expr(day) for name, day in DAYS.items()})
+        change.upsert("sessions", dated.sortWithinPartitions(*KEY), KEY, F.isnull("bookings"))
 
     prepare(store, sessions=SESSIONS)
     made = ["guest_id", "booking_date"]
@@ -60,6 +66,12 @@ def keep_guest_booking_sessions(
     return write_to_store("guest_booking_sessions", first_seen(dated), store, apply, every)
 
 
+def sessions_between(store: Snapshot, first_day: str | None, last_day: str | None) -> DataFrame:
+    """The stored sessions that touch a range of days. The scan skips all other row groups."""
+    touches = (F.col("last_day") >= first_day) & (F.col("first_day") <= last_day)
+    return store.read("sessions").where(touches)
+
+
 def _merged(spans: DataFrame) -> DataFrame:
     """The sessions that the spans form, and the bare keys of stored ones that others absorbed."""
     timeline = Window.partitionBy("guest_id").orderBy("first_booked")
@@ -72,7 +84,8 @@ def _merged(spans: DataFrame) -> DataFrame:
         F.sum("bookings").alias("bookings"),
         F.sum("total_amount").alias("total_amount"),
     )
-    return union_all([sessions, placed.where("stored AND first_booked > start").select(*KEY)])
+    absorbed = placed.where("stored AND first_booked > start").select("guest_id", "first_booked")
+    return union_all([sessions, absorbed])
 
 
 def stream_guest_booking_sessions(
@@ -81,4 +94,4 @@ def stream_guest_booking_sessions(
     """Each burst of two or more bookings by one guest, less than half an hour apart."""
     store = Store(spark, out)
     keep_guest_booking_sessions(read_stream(spark, source, "booking"), store).awaitTermination()
-    return store.read("sessions").where("bookings > 1")
+    return store.read("sessions").where("bookings > 1").drop(*DAYS)

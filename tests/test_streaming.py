@@ -9,12 +9,14 @@ from lodgemart import Store, jobs, load_tables
 from lodgemart.sources.tables import read_stream
 from lodgemart.streaming import sql
 from lodgemart.streaming.availability import keep_listing_availability
+from lodgemart.streaming.sessions import sessions_between
 from lodgemart.streaming.sink import STATE_SETTINGS
 from tests.odd_rows import odd_marketplace
 from tests.support import (
     add_file,
     assert_matches_sql,
     assert_same_rows,
+    executed_plan,
     line,
     one_of_each,
     row,
@@ -99,6 +101,22 @@ def test_a_late_booking_joins_two_sessions(spark, landed, out):
     assert tuples(sessions, "bookings", "total_amount") == [(5, 1500)]
 
 
+def test_a_batch_reads_only_the_sessions_of_its_days(spark, landed, out, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    bookings = [row("booking", day, booking_date=f"2025-02-{day:02} 23:50") for day in range(1, 9)]
+    jobs.stream_guest_booking_sessions(spark, landed(booking=bookings), out)
+    near = sessions_between(Store(spark, out).snapshot(), "2025-02-03", "2025-02-04")
+    assert near.count() == 2 and "GreaterThanOrEqual(last_day,2025-02-03)" in executed_plan(near)
+
+
+def test_an_early_payment_waits_only_until_its_booking_comes(spark, landed, out):
+    root = landed(payment=[row("payment", 1), row("payment", 2, booking_id=2)])
+    jobs.stream_unpaid_bookings(spark, root, out)
+    add_file(root, "booking", [row("booking", 1)])
+    assert tuples(jobs.stream_unpaid_bookings(spark, root, out)) == [(1, 1, False)]
+    assert tuples(Store(spark, out).read("early_payments"), "payment_id") == [(2,)]
+
+
 def test_a_file_with_an_old_timestamp_is_not_passed_over(spark, landed, out):
     root = landed(booking=[row("booking", 1)])
     jobs.stream_monthly_booking_trend(spark, root, out)
