@@ -22,6 +22,19 @@ from lodgemart.llm.tables import read_table, tokenizer_file
 from lodgemart.llm.token_counts import UnigramCounter
 from lodgemart.llm.unigrams import UnigramModel
 
+__all__ = [
+    "byte_pair_round_trip",
+    "embedding_near_duplicates",
+    "language_model_scores",
+    "license_scan",
+    "nearest_vectors",
+    "quality_scores",
+    "secret_scan",
+    "simhash_near_duplicates",
+    "source_mix",
+    "token_counts",
+]
+
 RANK_FILE = "byte_bpe_50k.tiktoken"
 PIECE_FILE = "piece_bpe_32k.model"
 

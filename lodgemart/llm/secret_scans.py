@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lodgemart.functions.arrays import bound, running
 from lodgemart.llm import trigrams
 from lodgemart.operators.joins import lookup
 from lodgemart.sources.scratch import staged
@@ -101,7 +102,7 @@ def redact_secrets(
     A redacted text's ``length_column`` is brought up to date. Other rows stay exactly as they are.
     """
     scanned = _scanned(docs, rules, id_column, text, None)
-    redacted = _bound(_redacted(F.col("text"), F.col("spans")), _row_with(text, length_column))
+    redacted = bound(_redacted(F.col("text"), F.col("spans")), _row_with(text, length_column))
     row = F.when(F.size("spans") > 0, redacted).otherwise(F.col("row"))
     return scanned.select(F.inline(F.array(row)))
 
@@ -148,7 +149,7 @@ def _spans(text: Column, number: int, rule: Rule) -> Column:
     def placed(lengths: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(lengths))
         steps = F.zip_with(gaps, lengths, lambda gap, length: F.length(gap) + length)
-        return F.zip_with(_running(steps, operator.add, 0), lengths, span)
+        return F.zip_with(running(steps, operator.add), lengths, span)
 
     def span(end: Column, length: Column) -> Column:
         fields = dict(start=end - length, rule=F.lit(number), end=end, kind=F.lit(rule.kind))
@@ -157,7 +158,7 @@ def _spans(text: Column, number: int, rule: Rule) -> Column:
     def long_enough(found: Column, secret: Column) -> Column:
         return F.when(F.length(secret) >= rule.min_length, found)
 
-    spans = _bound(F.transform(F.regexp_extract_all(text, pattern, 0), F.length), placed)
+    spans = bound(F.transform(F.regexp_extract_all(text, pattern, 0), F.length), placed)
     secrets = F.regexp_extract_all(text, pattern, rule.group)
     return F.array_compact(F.zip_with(spans, secrets, long_enough))
 
@@ -170,28 +171,8 @@ def _redacted(text: Column, spans: Column) -> Column:
             between = F.slice(characters, start + 1, end - start)
             return F.when(end >= start, F.array_join(between, ""))
 
-        starts = F.array_prepend(_running(spans["end"], F.greatest, 0), 0)
+        starts = F.array_prepend(running(spans["end"], F.greatest), 0)
         return F.zip_with(starts, F.array_append(spans["start"], F.size(characters)), stretch)
 
     # Cutting an array costs a stretch's length; cutting a string would cost the whole text's.
-    return F.array_join(_bound(F.split(F.make_valid_utf8(text), ""), uncovered), REDACTED)
-
-
-def _running(values: Column, combine: Callable[[Column, Column], Column], start: int) -> Column:
-    """The running combination of an array that is not empty, in logarithmically many passes."""
-
-    def doubled(so_far: Column, step: Column) -> Column:
-        reach = F.pow(2, step).cast("int")
-        return F.transform(
-            so_far, lambda own, n: combine(own, F.coalesce(F.get(so_far, n - reach), F.lit(start)))
-        )
-
-    def scanned(array: Column) -> Column:
-        return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(array)).cast("int")), array, doubled)
-
-    return _bound(values, scanned)
-
-
-def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``use`` refers to it."""
-    return F.transform(F.array(value), lambda evaluated: use(evaluated))[0]
+    return F.array_join(bound(F.split(F.make_valid_utf8(text), ""), uncovered), REDACTED)

@@ -1,18 +1,15 @@
-"""What the embedding operators share: usable vectors, a sample to fit on, and work in blocks."""
+"""What the embedding operators share: usable vectors, a sample to fit on, and packed codes."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgemart.session import shuffle_partitions
-
 
 def as_vectors(rows: DataFrame, id_column: str, vector: str) -> DataFrame:
     """Just the two columns that matter, as ``id`` and ``vector``."""
@@ -78,32 +75,3 @@ def table_sums(tables: np.ndarray, codes: np.ndarray) -> np.ndarray:
     for table, byte in zip(tables, codes.T):
         sums += table.take(byte, axis=0)
     return sums
-
-
-def compare_in_blocks(
-    indexed: DataFrame,
-    queries: DataFrame,
-    blocks: tuple[Column, Column],
-    compare: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: str,
-    by: Sequence[str] = (),
-) -> DataFrame:
-    """Let each block of queries meet each block of indexed rows of the same ``by`` group.
-
-    ``blocks`` says into how many blocks either side is dealt by id, which bounds what one call of
-    ``compare`` holds. It is not called when one of its sides would be empty.
-    """
-    names = ("index_block", "query_block")
-    tasks = shuffle_partitions(indexed.sparkSession)
-
-    def dealt(rows: DataFrame, own: int, other: int) -> GroupedData:
-        rows = rows.withColumn(names[own], F.pmod(F.xxhash64("id"), blocks[own]))
-        partners = F.sequence(F.lit(0).cast("bigint"), blocks[other] - 1)
-        rows = rows.withColumn(names[other], F.explode(partners))
-        # Fresh aliases keep the two sides apart when they come from one DataFrame.
-        return rows.toDF(*rows.columns).repartition(tasks, *by, *names).groupBy(*by, *names)
-
-    def compare_blocks(block: pa.Table, asking: pa.Table) -> pa.Table:
-        return compare(block, asking) if block.num_rows and asking.num_rows else pa.table({})
-
-    return dealt(indexed, 0, 1).cogroup(dealt(queries, 1, 0)).applyInArrow(compare_blocks, schema)
