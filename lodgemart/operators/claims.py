@@ -21,13 +21,15 @@ def losing_claimants(claims: DataFrame, claimant: str, item: str) -> DataFrame:
     ``claims`` holds each pair of claimant and item once. Neither is null; claimants are bigints.
     """
     undecided = _contested(claims.select(claimant, item).toDF("claimant", "item"))
-    losers = [undecided.select("claimant").limit(0)]
+    losers = []
     while not undecided.isEmpty():
         behind = undecided.where("claimant != head")
         waiting = behind.select("claimant").distinct()
         lost = lookup(behind, waiting.toDF("head"), "head", "left_anti").select("claimant")
         losers.append(lost)
         undecided = _contested(lookup(undecided, waiting.subtract(lost), "claimant", "left_semi"))
+    if not losers:
+        return claims.select(claimant).limit(0)
     return staged(union_all(losers).distinct().toDF(claimant))
 
 

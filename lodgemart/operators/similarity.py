@@ -102,5 +102,6 @@ def _best_in_block(block: pa.Table, k: int, threshold: float) -> pa.Table:
         similarity[askers, picks[turn]] = -1
     good = scores >= threshold
     asking = block.select(["owner", "items"]).take(good.nonzero()[1])
-    found = [*asking.columns, ids[picks[good]], scores[good]]
+    owned = [asking["owner"], asking["items"].cast(pa.list_(pa.int64()))]
+    found = [*owned, ids[picks[good]], scores[good]]
     return pa.table(found, names=["owner", "items", "match", "similarity"])

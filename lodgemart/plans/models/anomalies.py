@@ -69,7 +69,7 @@ def _money_trails(tables: Tables) -> DataFrame:
     was_received = F.col("payment_status").isin("Completed", "Refunded")
     shared = sharers(tables["payment"], PAYMENT, "transaction_ref").select("payment_id").distinct()
     payments = (
-        tables.by_key("payment", "booking_id", "amount", "payment_status")
+        tables.by_key("payment", "booking_id", "amount", "payment_date", "payment_status")
         .join(shared.withColumn("shares_ref", F.lit(True)), "payment_id", "left")
         .groupBy("booking_id")
         .agg(
