@@ -21,6 +21,7 @@ from xxhash import xxh64_intdigest
 
 from lodgemart.llm.groups import Forest, back_to_rows, distinct_values, grouped_values
 from lodgemart.llm.texts import lower_words, over_texts
+from lodgemart.operators.joins import lookup, union_all
 from lodgemart.session import shuffle_partitions
 from lodgemart.sources.scratch import staged
 
@@ -69,12 +70,17 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The document with the lowest id in each of the ``simhash_groups``, with all its columns.
 
-    A repeated row stays once. Rows without an id belong to no group and all stay.
+    A repeated row stays once. Rows without an id belong to no group and all stay. The texts are
+    joined to the ids that go, not to those that stay, so they need no shuffle while those are few.
     """
     groups = simhash_groups(docs, shingle_words, radius, id_column, text).toDF("id", "_", "lowest")
+    by_id = groups.dropna().groupBy("id", "lowest").count()
+    surplus = staged(by_id.where("id != lowest OR count > 1").selectExpr("id", "id = lowest stays"))
     rows = docs.select(F.col(id_column).cast("bigint").alias("id"), F.struct("*").alias("row"))
-    kept = rows.join(groups.where("id = lowest"), "id", "left_semi").dropDuplicates(["id"])
-    return kept.select("row.*").union(docs.where(F.isnull(id_column)))
+    kept = [rows.where("id IS NULL"), lookup(rows.dropna(), surplus, "id", "left_anti")]
+    if not (repeated := surplus.where("stays")).isEmpty():
+        kept.append(lookup(rows, repeated, "id", "left_semi").dropDuplicates(["id"]))
+    return union_all(kept).select("row.*")
 
 
 def simhash(text: str, shingle_words: int = 3) -> Column:
