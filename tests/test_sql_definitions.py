@@ -1,6 +1,7 @@
 """Each job against the SQL definition that lies beside it."""
 
 from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
@@ -10,7 +11,7 @@ from tests.support import assert_matches_sql, running_ahead
 
 def definition(name):
     package = getattr(jobs, name).__module__.rpartition(".")[0]
-    if package.endswith("models"):
+    if not find_spec(f"{package}.sql"):
         return None
     return getattr(import_module(f"{package}.sql"), name.upper(), None)
 
