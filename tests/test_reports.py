@@ -5,7 +5,7 @@ from decimal import Decimal
 
 from lodgemart import Store, jobs
 from lodgemart.plans.reports.sql import ACTIVE_LISTINGS_WITH_RATINGS, REFRESH_LISTING_READ_MODEL
-from tests.support import assert_matches_sql, one_of_each, row, tuples
+from tests.support import add_file, assert_matches_sql, one_of_each, row, tuples
 
 
 def reviews_of(listing, *ratings):
@@ -130,3 +130,12 @@ def test_a_repeated_refresh_leaves_the_model_of_a_rebuild(spark, odd, out):
         SELECT listing_id FROM ({REFRESH_LISTING_READ_MODEL}) WHERE outcome <> 'removed')"""
     model = Store(spark, out).read("active_listings_with_ratings").drop("rating_sum")
     assert_matches_sql(model, rebuilt, odd)
+
+
+def test_a_refresh_counts_reviews_that_arrive_late_or_undated(spark, landed, out):
+    root = landed(**one_of_each(review=[row("review", 1)]))
+    assert tuples(jobs.refresh_listing_read_model(spark, root, out)) == [(1, "kept", 1, 5)]
+    late = [row("review", 2, rating=1), row("review", 3, rating=1, review_date=None)]
+    add_file(root, "review", late)
+    refreshed = jobs.refresh_listing_read_model(spark, root, out)
+    assert tuples(refreshed) == [(1, "updated", 3, Decimal("2.33"))]
