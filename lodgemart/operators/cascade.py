@@ -5,15 +5,16 @@ Only the graph of tables is walked in Python. The keys stay in DataFrames throug
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Collection
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lodgemart.model import RELATIONS, Field, Table
-from lodgemart.operators.joins import lookup, union_all
+from lodgemart.operators.joins import lookup, lookup_group, union_all
 from lodgemart.operators.rules import ChangeRefused
 from lodgemart.sources.scratch import staged
 from lodgemart.sources.tables import Tables, no_rows, with_admins
@@ -51,19 +52,22 @@ class Deletion:
 
     def blockers(self) -> DataFrame:
         """``table_name, rule_name, row_key`` of each reference that refuses the delete."""
-        by_parent = defaultdict(list)
-        for child, field in blocking_references(self.reached):
-            named = self.tables.once(child.name, field.name, where=F.isnotnull(field.name))
-            names = f"'{child.name}' AS table_name", f"'{field.name}' AS rule_name"
-            ids = f"{child.key[0]} AS key", f"{field.name} AS parent"
-            by_parent[field.parent].append(named.selectExpr(*names, *ids))
-        if not by_parent:
+        references = blocking_references(self.reached)
+        if not references:
             return no_rows(self.doomed(self.name).sparkSession, StructType.fromDDL(BLOCKERS))
-        found = (
-            lookup(union_all(named), self.doomed(parent).toDF("parent", "root"), "parent")
-            for parent, named in by_parent.items()
+        named = []
+        for child, group in groupby(references, key=itemgetter(0)):
+            fields = [field for _, field in group]
+            each = ", ".join(f"'{field.name}', '{field.parent}', {field.name}" for field in fields)
+            stacked = f"stack({len(fields)}, {each}) AS (rule_name, parent, id)"
+            rows = self.tables.once(child.name, *(field.name for field in fields))
+            named.append(rows.selectExpr(f"'{child.name}' child", f"{child.key[0]} key", stacked))
+        doomed = union_all(
+            self.doomed(parent).toDF("id", "root").selectExpr(f"'{parent}' AS parent", "id")
+            for parent in sorted({field.parent for _, field in references})
         )
-        return union_all(found).selectExpr("table_name", "rule_name", "string(key) AS row_key")
+        found = lookup_group(union_all(named).dropna(), doomed, ["parent", "id"], "left_semi")
+        return found.selectExpr("child AS table_name", "rule_name", "string(key) AS row_key")
 
     def blocked_roots(self) -> DataFrame:
         """Each ``root`` whose own delete is refused, once."""

@@ -111,13 +111,16 @@ def orphans(
     Only the distinct values of a reference meet its parent, and only the unknown ones meet the
     rows again. So neither a hot listing nor the many null admins ever gather in one task.
     """
-    found = []
+    found, key = [], list(key or table.key)
     for field in table.references:
         named = rows.where(f"{field.name} IS NOT NULL")
         known = parents.keys(field.parent, field.name)
-        unknown = named.select(field.name).distinct().join(known, field.name, "left_anti")
-        lost = lookup(named, unknown, field.name, "left_semi")
-        found.append(at_fault(lost, key or table.key, Fault.ORPHAN, field.name))
+        if [field.name] == key:
+            lost = named.join(known, field.name, "left_anti")
+        else:
+            unknown = named.select(field.name).distinct().join(known, field.name, "left_anti")
+            lost = lookup(named, unknown, field.name, "left_semi")
+        found.append(at_fault(lost, key, Fault.ORPHAN, field.name))
     return found
 
 

@@ -34,12 +34,12 @@ BY_LINE = BOOKING_FEED.key
 
 
 def judge_inserts(inserts: DataFrame, parents: Tables, taken_ids: DataFrame) -> DataFrame:
-    """Type insert lines, fill their defaults, and give each unsound one a ``reason``.
+    """Type each distinct insert line, fill its defaults, and give it a ``reason`` if unsound.
 
     The reason is the first that applies of malformed, ill_typed, missing, bad_value, orphan and
     duplicate_key; ``details`` names the fields or rules. Lines are not compared with each other.
     """
-    typed = with_defaults(typed_lines(inserts)).drop("fields")
+    typed = with_defaults(typed_lines(inserts.distinct())).drop("fields")
     tested = with_faults(typed, BOOKING, orphans(inserts, BOOKING, parents, BY_LINE))
     reason = line_failure().when(F.col("taken"), DUPLICATE_KEY)
     return flag_matches(tested, taken_ids, "taken").select(
@@ -125,7 +125,7 @@ def _settle(
 
 def _judge_new_inserts(change: Transaction, tables: Tables, ledger: str) -> DataFrame:
     """Judge the inserts that the ledger lacks. A new store takes in the landed tables meanwhile."""
-    inserts = tables.once("booking_feed", where=is_operation("insert"))
+    inserts = tables["booking_feed"].where(is_operation("insert"))
     stored = change.read("booking") if "booking" in change else tables["booking"]
     absent = [name for name in ("booking", "listing") if name not in change]
 

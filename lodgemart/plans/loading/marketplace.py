@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
 from graphlib import TopologicalSorter
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgemart.functions.calendar import AS_OF
@@ -25,11 +26,11 @@ from lodgemart.operators.rules import (
     sharers,
     with_faults,
 )
-from lodgemart.operators.tallies import count_events
+from lodgemart.operators.tallies import tally
 from lodgemart.plans.reports.publish import run_reports
 from lodgemart.plans.reports.read_model import active_listings_with_ratings
 from lodgemart.sources.scratch import new_folder
-from lodgemart.sources.store import Snapshot, Store
+from lodgemart.sources.store import Snapshot, Store, Transaction
 from lodgemart.sources.tables import Source, Tables, open_tables
 
 VERDICTS = ("broken", "orphaned", "clashing")
@@ -44,8 +45,7 @@ def load_marketplace(spark: SparkSession, source: Source, out: str | None = None
     the table ``quarantine``. Loaded Confirmed bookings mark their listings Booked, and the view
     ``active_listings_with_ratings`` is pointed at the store.
     """
-    landed = open_tables(spark, source)
-    return _account(landed, load_store(landed, Store(spark, out)))
+    return load_store(open_tables(spark, source), Store(spark, out)).read("load_account")
 
 
 def load_and_report(
@@ -62,56 +62,97 @@ def load_and_report(
 
 
 def load_store(landed: Tables, store: Store) -> Snapshot:
-    """Replace the store's tables and its quarantine in one commit.
+    """Replace the store's tables, its ``quarantine`` and its ``load_account`` in one commit.
 
     A table's references are looked up in the parents just written, and its sound and its refused
-    rows leave in the same pass. Listings wait until the bookings have said which ones are Booked.
+    rows leave in the same pass. Listings are written last, when the bookings have said which ones
+    are Booked. Until then, their keys stand in for them.
     """
-    refused, stand_ins, marks = [], {}, Observation()
-    with store.transaction() as load:
-        if landed.admin_table or ADMIN.name in load:
+    with store.transaction() as change:
+        if landed.admin_table or ADMIN.name in change:
             landed = landed.replace(admin=landed[ADMIN.name])
-            load.declare(ADMIN.name, ADMIN.schema)
-
-        def judged(table: Table) -> DataFrame:
-            return with_verdicts(landed, table, load.tables().replace(**stand_ins))
-
-        def write(table: Table, rows: Callable[[Table], DataFrame] = judged) -> None:
-            set_aside = load.sift(table.name, rows(table), F.isnull("verdict"), table.schema)
-            refused.append(quarantine_entries(set_aside, table))
-
-        def marked(table: Table) -> DataFrame:
-            return _with_marks(judged(table), load.read(BOOKING.name), marks)
-
-        *earlier, last = parents_first(landed.declared)
-        for generation in earlier:
-            if LISTING in generation:
-                generation.remove(LISTING)
-                sound = judged(LISTING).where(F.isnull("verdict")).select(*LISTING.key)
-                stand_ins[LISTING.name] = load.stage(sound)
-            load.together(*(partial(write, table) for table in generation))
-        load.together(partial(write, LISTING, marked), *(partial(write, table) for table in last))
-        load.replace("quarantine", union_all(refused))
-        load.marks.update(marks.get)
-    active_listings_with_ratings(store.spark, load.tables())
-    return load
-
-
-def _with_marks(listings: DataFrame, bookings: DataFrame, marks: Observation) -> DataFrame:
-    """Mark the sound listings that have a Confirmed booking, and count them on the way."""
-    changes = f"confirmed AND verdict IS NULL AND NOT availability_status <=> '{BOOKED}'"
-    status = F.expr(f"if({changes}, '{BOOKED}', availability_status)")
-    return (
-        flag_matches(listings, confirmed_listings(bookings), "confirmed")
-        .observe(marks, F.expr(f"count(if({changes}, 1, NULL)) AS marked_booked"))
-        .withColumn("availability_status", status)
-        .drop("confirmed")
-    )
+            change.declare(ADMIN.name, ADMIN.schema)
+        load = _Load(change, landed)
+        first, *later = parents_first(landed.declared)
+        # Who shares a unique value does not depend on any parent, so it is found out early.
+        ahead = [partial(load.find_sharers, table) for tables in later for table in tables]
+        change.together(*(partial(load.write, table) for table in first), *ahead)
+        later[-1].append(LISTING)
+        for generation in later:
+            change.together(*(partial(load.write, table) for table in generation))
+        change.together(
+            lambda: change.replace("quarantine", load.quarantine()),
+            lambda: change.replace("load_account", load.account()),
+        )
+    active_listings_with_ratings(store.spark, change.tables())
+    return change
+
+
+@dataclass
+class _Load:
+    """What the tables of one load hand on to each other."""
+
+    change: Transaction
+    landed: Tables
+    sound_listings: DataFrame | None = None
+    sharing: dict[Table, dict[str, DataFrame]] = field(default_factory=dict)
+    refused: dict[Table, DataFrame] = field(default_factory=dict)
+
+    def find_sharers(self, table: Table) -> dict[str, DataFrame]:
+        if table not in self.sharing:
+            found = _unbroken_sharers(self.landed[table.name], table)
+            self.sharing[table] = {name: self.change.stage(rows) for name, rows in found.items()}
+        return self.sharing[table]
+
+    def write(self, table: Table) -> None:
+        change, parents = self.change, self.change.tables()
+        if self.sound_listings is not None:
+            parents = parents.replace(listing=self.sound_listings)
+        rows = with_verdicts(self.landed, table, parents, sharing=self.find_sharers(table))
+        if table is LISTING and self.sound_listings is None:
+            sound = rows.where(F.isnull("verdict")).select(*table.key, "availability_status")
+            self.sound_listings = change.stage(sound)
+            return
+        if table is LISTING:
+            rows = _with_marks(rows, change.read(BOOKING.name))
+        self.refused[table] = change.sift(table.name, rows, F.isnull("verdict"), table.schema)
+
+    def quarantine(self) -> DataFrame:
+        return union_all(quarantine_entries(rows, table) for table, rows in self.refused.items())
+
+    def account(self) -> DataFrame:
+        """Per table: the rows read, what became of them, and the listings marked Booked."""
+        fates = {
+            table.name: rows.select("verdict")
+            .union(self.landed[table.name].selectExpr("'rows_read'"))
+            .union(self.change.read(table.name).selectExpr("'loaded'"))
+            for table, rows in self.refused.items()
+        }
+        for rows, fate in (self.sound_listings, "was"), (self.change.read(LISTING.name), "is"):
+            booked = rows.where(F.col("availability_status") == BOOKED)
+            fates[LISTING.name] = fates[LISTING.name].union(booked.selectExpr(f"'{fate}_booked'"))
+        distinct = [*VERDICTS, "loaded"]
+        counted = ["rows_read", *distinct, "was_booked", "is_booked"]
+        counts = {fate: F.expr(f"count_if(verdict = '{fate}')") for fate in counted}
+        return tally(fates, "table_name", **counts).selectExpr(
+            "table_name",
+            "rows_read",
+            f"rows_read - {' - '.join(distinct)} AS repeats",
+            *distinct,
+            "is_booked - was_booked AS marked_booked",
+        )
+
+
+def _with_marks(listings: DataFrame, bookings: DataFrame) -> DataFrame:
+    """Mark the sound listings that have a Confirmed booking. Refused ones stay as they came."""
+    status = F.expr(f"if(confirmed AND verdict IS NULL, '{BOOKED}', availability_status)")
+    flagged = flag_matches(listings, confirmed_listings(bookings), "confirmed")
+    return flagged.withColumn("availability_status", status).drop("confirmed")
 
 
 def parents_first(tables: Mapping[str, Table]) -> Iterator[list[Table]]:
     """The tables in groups, each of which depends on earlier groups only."""
-    parents = {name: [field.parent for field in t.references] for name, t in RELATIONS.items()}
+    parents = {name: [f.parent for f in t.references] for name, t in RELATIONS.items()}
     order = TopologicalSorter(parents)
     order.prepare()
     while ready := order.get_ready():
@@ -120,7 +161,11 @@ def parents_first(tables: Mapping[str, Table]) -> Iterator[list[Table]]:
 
 
 def with_verdicts(
-    arrived: Tables, table: Table, parents: Tables, stored: DataFrame | None = None
+    arrived: Tables,
+    table: Table,
+    parents: Tables,
+    stored: DataFrame | None = None,
+    sharing: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
     """A table's rows without copies, with ``faults`` and a ``verdict``, null if they may be loaded.
 
@@ -130,7 +175,8 @@ def with_verdicts(
     """
     rows = arrived[table.name]
     lost = orphans(rows, table, parents)
-    clashes = [_clashes(rows, table, column, lost, stored) for column in table.unique_columns]
+    sharing = sharing or _unbroken_sharers(rows, table)
+    clashes = [_clashes(rows, table, rivals, lost, stored) for rivals in sharing.values()]
     judged = with_faults(arrived.by_key(table.name, *table.columns), table, lost + clashes)
     verdict = (
         F.when(has_fault(*ROW_FAULTS), "broken")
@@ -141,15 +187,27 @@ def with_verdicts(
     return judged.withColumns({**secrets, "verdict": verdict})
 
 
+def _unbroken_sharers(rows: DataFrame, table: Table) -> dict[str, DataFrame]:
+    """For each unique column, the key and value of the unbroken rows that share theirs."""
+    is_unbroken = own_faults(table) == ""
+    return {
+        column: sharers(rows, table, column).where(is_unbroken).select(*table.key, column)
+        for column in table.unique_columns
+    }
+
+
 def _clashes(
-    rows: DataFrame, table: Table, column: str, lost: list[DataFrame], stored: DataFrame | None
+    rows: DataFrame,
+    table: Table,
+    rivals: DataFrame,
+    lost: list[DataFrame],
+    stored: DataFrame | None,
 ) -> DataFrame:
     """The otherwise sound rows whose unique value is stored, or is held by one with a lower key."""
-    (key,), unbroken = table.key, rows.where(own_faults(table) == "")
-    rivals = sharers(rows, table, column).where(own_faults(table) == "").select(key, column)
+    key, column = rivals.columns
     if stored is not None:
         held = matching(stored.select(column).dropna(), rows, column)
-        taken = lookup_group(unbroken, held, column, "left_semi")
+        taken = lookup_group(rows.where(own_faults(table) == ""), held, column, "left_semi")
         # A stored row claims without a key, which leaves its value no holder among the new rows.
         rivals = union_all([rivals, taken.select(key, column), held])
     if lost:
@@ -168,21 +226,3 @@ def quarantine_entries(refused: DataFrame, table: Table) -> DataFrame:
         F.split("faults", ",").alias("reasons"),
         F.to_json(F.struct(*table.public_columns), ROW_AS_JSON).alias("row"),
     )
-
-
-def _account(landed: Tables, store: Snapshot) -> DataFrame:
-    """Per table: the rows read, what became of them, and the listings marked Booked."""
-    quarantine, names = store.read("quarantine"), store.tables().declared
-    counts = count_events(
-        {name: {"rows_read": landed[name], "loaded": store.read(name)} for name in names},
-        "table_name",
-        **{verdict: quarantine.where(F.col("verdict") == verdict) for verdict in VERDICTS},
-    )
-    fates = [*VERDICTS, "loaded"]
-    return counts.selectExpr(
-        "table_name",
-        "rows_read",
-        f"rows_read - {' - '.join(fates)} AS repeats",
-        *fates,
-        f"if(table_name = 'listing', {store.marks['marked_booked']}L, 0) AS marked_booked",
-    )

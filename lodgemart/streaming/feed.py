@@ -81,7 +81,7 @@ def keep_booking_ingest(
     """
 
     def apply(change: Transaction, batch: DataFrame) -> None:
-        inserts = change.stage(batch.distinct())
+        inserts = change.stage(batch)
         parents = parents_named_by(inserts, BOOKING, tables)
         taken = matching(tables["booking"].select(*BY_BOOKING), inserts, *BY_BOOKING).distinct()
         judged = change.stage(judge_inserts(inserts, parents, taken))
