@@ -32,7 +32,7 @@ def append_batch(
     price of 0.004 fails as 0.00. Only the batch is tested; the existing rows just lend their
     keys. Inserted Confirmed bookings mark their listings Booked.
     """
-    table = RELATIONS[name]
+    table = tables.declared.get(name) or RELATIONS[name]
     # Staging the batch makes sure that the rows inserted are the rows that were tested.
     batch, rejects = conform(staged(fill_defaults(rows, table, now)), table)
     ill_typed = F.regexp_replace("bad_fields", "([^,]+)", "ill_typed:$1")
@@ -44,7 +44,7 @@ def append_batch(
     ChangeRefused.raise_if_any(
         f"insert into {name}", union_all(violations(found, table) for found in faulty).distinct()
     )
-    extended = tables[name].unionByName(batch)
+    extended = tables[name].select(*table.columns).unionByName(batch)
     if table is ADMIN and not tables.admin_table:
         return tables.replace(users=with_admins(tables["users"], extended))
     if table is BOOKING:
