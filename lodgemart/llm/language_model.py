@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import batched, chain
 from math import ceil
 
 import numpy as np
@@ -28,7 +28,7 @@ from lodgemart.llm.bloom import (
     partial_counts,
     read_levels,
 )
-from lodgemart.llm.texts import in_slices, lower_words, over_texts, utf8
+from lodgemart.llm.texts import in_slices, over_texts, utf8, word_array
 from lodgemart.session import shuffle_partitions
 from lodgemart.sources.scratch import staged
 
@@ -39,10 +39,12 @@ TEXT_BYTES_PER_SHARD = 2**22
 # A context's own counts get at most this weight, and half of it once it was seen so often.
 MOST_TRUST, HALF_TRUST_COUNT = 0.6, 8.0
 
-_COUNTING_SLICE_BYTES = 2**24
+# The n-grams of this many slices of text are summed before they are shuffled.
+_SLICES_PER_SUM = 8
 _BLOCK_BYTES = 2**23
 # No word holds white space, so these two cannot be mistaken for words.
-_START, _END = b" start", b" end"
+_START, _END = xxh3_64_intdigest(b" start"), xxh3_64_intdigest(b" end")
+_START_AND_END_BYTES = 10
 
 Levels = Callable[[np.ndarray], np.ndarray]
 
@@ -60,12 +62,13 @@ class Ngrams:
         A text is a start token, its words and an end token. N-grams never reach into another text,
         so the keys of order n leave out the tokens before place n - 1.
         """
-        per_text = [
-            np.fromiter(map(xxh3_64_intdigest, chain([_START], lower_words(text), [_END])), "u8")
-            for text in texts
-        ]
-        places = np.concatenate([np.arange(len(tokens), dtype=np.int32) for tokens in per_text])
-        hashes = tokens = np.concatenate(per_text)
+        words, n_words = word_array(texts)
+        encoded, ends = words.dictionary_encode(), np.cumsum(n_words + 2)
+        distinct = np.fromiter(map(xxh3_64_intdigest, encoded.dictionary.to_numpy(False)), "u8")
+        places = np.arange(ends[-1]) - np.repeat(ends - n_words - 2, n_words + 2)
+        tokens = np.where(places > 0, np.uint64(_END), np.uint64(_START))
+        tokens[(places > 0) & (np.roll(places, -1) > 0)] = distinct[encoded.indices.to_numpy()]
+        hashes = tokens
         keys = [as_keys(hashes, 0, self.shards)]
         for history in range(1, self.order):
             hashes = mix(np.roll(hashes, 1)) + tokens
@@ -136,8 +139,8 @@ class LanguageModel:
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             every_text = chain.from_iterable(batch["text"] for batch in batches)
-            for part in in_slices(every_text, _COUNTING_SLICE_BYTES):
-                yield partial_counts(ngrams.all_keys(part))
+            for keys in batched(map(ngrams.all_keys, in_slices(every_text)), _SLICES_PER_SUM):
+                yield partial_counts(np.concatenate(keys))
 
         shards = staged(build_shards(texts.mapInArrow(count, COUNTS_SCHEMA)))
         n_words, tokens, vocabulary = shards.selectExpr(
@@ -238,4 +241,4 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _measure(texts: DataFrame) -> tuple[int, int]:
     """The number of texts, and a positive size in bytes that allows for start and end tokens."""
     n_texts, n_bytes = texts.agg(F.count("*"), F.sum(F.length("text"))).first()
-    return n_texts, 1 + (n_bytes or 0) + n_texts * len(_START + _END)
+    return n_texts, 1 + (n_bytes or 0) + n_texts * _START_AND_END_BYTES

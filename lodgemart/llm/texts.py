@@ -7,13 +7,16 @@ from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 from typing import AnyStr
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A word is a run of anything but ASCII white space, which is also where ``bytes.split`` cuts.
 WORD = r"[^\x20\x09-\x0D]+"
-_WHITE_SPACE = re.compile(rb"[\x20\x09-\x0D]")
+_BLANKS = b" \t\n\v\f\r"
+_WHITE_SPACE = re.compile(b"[%b]" % _BLANKS)
+_IS_WHITE_SPACE = bytes(byte in _BLANKS for byte in range(256))
 
 SLICE_BYTES = 2**21
 PIECE_LENGTH = 2**16
@@ -26,11 +29,16 @@ def utf8(text: str) -> Column:
     return F.coalesce(F.col(text).cast("string"), F.lit("")).cast("binary")
 
 
-def over_texts(compute: Callable[[list[bytes]], pa.Array], result_type: str, text: str) -> Column:
+def over_texts(
+    compute: Callable[[list[bytes]], pa.Array],
+    result_type: str,
+    text: str,
+    slice_bytes: int = SLICE_BYTES,
+) -> Column:
     """The column that ``compute`` makes of a text column, one value for each text it is given."""
 
     def over_batch(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(part) for part in in_slices(texts)])
+        return pa.concat_arrays([compute(part) for part in in_slices(texts, slice_bytes)])
 
     return F.arrow_udf(over_batch, result_type)(utf8(text))
 
@@ -60,3 +68,26 @@ def pieces(text: AnyStr, boundary: re.Pattern, length: int = PIECE_LENGTH) -> It
 def lower_words(text: bytes) -> Iterator[bytes]:
     """A text's words with A to Z in lower case. A long text is never split all at once."""
     return chain.from_iterable(piece.lower().split() for piece in pieces(text, _WHITE_SPACE))
+
+
+def word_array(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
+    """The ``lower_words`` of all texts as one array, and how many each text has."""
+    joined = b" ".join([b"", *texts, b""]).lower()
+    is_space = np.frombuffer(joined.translate(_IS_WHITE_SPACE), bool)
+    starts, ends = np.flatnonzero(is_space[1:] != is_space[:-1]).reshape(-1, 2).T
+    text_starts = np.cumsum([0, *(len(text) + 1 for text in texts)])
+    words = cut_at(joined.translate(None, _BLANKS), np.append(0, np.cumsum(ends - starts)))
+    return words, np.diff(starts.searchsorted(text_starts))
+
+
+def cut_at(data: bytes, cuts: np.ndarray) -> pa.Array:
+    """The stretches between each cut and the next, as an array that shares the bytes."""
+    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
+
+
+def sums_by_text(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The sum of each text's values, given in their order with how many each text has."""
+    sums, filled = np.zeros(len(counts), values.dtype), counts > 0
+    sums[filled] = np.add.reduceat(values, (np.cumsum(counts) - counts)[filled])
+    return sums

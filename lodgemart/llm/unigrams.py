@@ -7,45 +7,48 @@ any size, and the words that would be hot keys never enter the join.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain, repeat
+from itertools import chain
+from math import log10
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgemart.llm.texts import in_slices, lower_words, over_texts, utf8
+from lodgemart.llm.texts import in_slices, over_texts, sums_by_text, utf8, word_array
 from lodgemart.operators.joins import lookup_group
 from lodgemart.sources.scratch import staged
 
 FREQUENT_WORDS = 2**18
 # Longer words never travel with the tasks, which bounds the bytes that do.
 _FREQUENT_WORD_BYTES = 64
-_COUNTING_SLICE_BYTES = 2**24
+_SLICE_BYTES = 2**23
 # No word is empty, so this cannot be mistaken for one.
 _END = b""
 # Logarithms are summed as whole multiples of this, so that the order of a sum cannot matter.
 _LOG_UNIT = 2.0**-36
-_TALLY = pa.struct({"n_tokens": pa.int64(), "logs": pa.float64(), "rare": pa.list_(pa.binary())})
 
 
 @dataclass(frozen=True)
 class UnigramModel:
-    """Each ``token`` and its ``count``, the sum of the counts, and the number of tokens listed."""
+    """Each ``token`` with its ``count``, and the numbers of all, of distinct and of end tokens."""
 
     counts: DataFrame
     tokens: int
     vocabulary: int
+    ends: int
 
     @classmethod
     def fit(cls, docs: DataFrame, text: str = "text") -> UnigramModel:
         """Count the lower-case words of all whole texts, and one end token for each row."""
         partial = docs.select(utf8(text).alias("text")).mapInArrow(_count, "token binary, n long")
         counts = staged(partial.groupBy("token").agg(F.sum("n").alias("count")))
-        return cls(counts, *counts.selectExpr("coalesce(sum(count), 0)", "count(*)").first())
+        ends = F.sum(F.when(F.col("token") == _END, F.col("count")))
+        totals = counts.agg(F.sum("count"), F.count("*"), ends).first()
+        return cls(counts, *(total or 0 for total in totals))
 
     def score(
         self, docs: DataFrame, text: str = "text", frequent_words: int = FREQUENT_WORDS
@@ -56,11 +59,12 @@ class UnigramModel:
         columns stay, unless they have one of those names. ``frequent_words`` only divides the work.
         """
         frequent = docs.sparkSession.sparkContext.broadcast(self._frequent(frequent_words))
-
-        def tally_all(texts: list[bytes]) -> pa.Array:
-            return pa.array([_tally(one, frequent.value) for one in texts], _TALLY)
-
-        tally = over_texts(tally_all, "n_tokens long, logs double, rare array<binary>", text)
+        tally = over_texts(
+            lambda texts: _tally(texts, frequent.value),
+            "n_words long, logs double, rare array<binary>",
+            text,
+            _SLICE_BYTES,
+        )
         row = F.struct("*").withField("n_tokens", F.lit(0)).dropFields(text)
         tallied = docs.select(row.alias("row"), tally.alias("tally"))
         rows = staged(tallied.select("row", "tally.*", F.monotonically_increasing_id().alias("n")))
@@ -70,36 +74,40 @@ class UnigramModel:
         units = F.round(F.log10(F.col("count") + 1) / _LOG_UNIT).cast("decimal(18, 0)")
         found = known.groupBy("n").agg(F.count("*").alias("n_found"), F.sum(units).alias("units"))
         logs = F.col("logs") + F.expr("double(coalesce(units, 0))") * _LOG_UNIT
-        denominator = F.log10(F.lit(self.tokens + self.vocabulary + 1))
+        n_tokens, denominator = F.col("n_words") + 1, log10(self.tokens + self.vocabulary + 1)
+        n_known = F.expr("n_words - n_rare + coalesce(n_found, 0)") + min(self.ends, 1)
         scored = (
             F.col("row")
-            .withField("n_tokens", F.col("n_tokens"))
-            .withField("n_known", F.expr("n_frequent + coalesce(n_found, 0)"))
-            .withField("base_score", logs - F.col("n_tokens") * denominator)
+            .withField("n_tokens", n_tokens)
+            .withField("n_known", n_known)
+            .withField("base_score", logs + log10(self.ends + 1) - n_tokens * denominator)
         )
-        sums = rows.withColumn("n_frequent", F.expr("n_tokens - size(rare)"))
+        sums = rows.withColumn("n_rare", F.size("rare"))
         return sums.join(found, "n", "left").select(scored.alias("row")).select("row.*")
 
-    def _frequent(self, at_most: int) -> dict[bytes, int]:
+    def _frequent(self, at_most: int) -> pa.Table:
         # The floor bounds what all partitions together send towards the top of the ranking.
         floor = max(1, self.tokens // (16 * max(at_most, 1)))
         short = F.length("token") <= _FREQUENT_WORD_BYTES
         common = self.counts.where(short & (F.col("count") > floor))
-        top = common.orderBy(F.desc("count"), "token").limit(at_most)
-        return dict(zip(*top.toArrow().to_pydict().values()))
+        return common.orderBy(F.desc("count"), "token").limit(at_most).toArrow()
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     every_text = chain.from_iterable(batch["text"] for batch in batches)
-    for texts in in_slices(every_text, _COUNTING_SLICE_BYTES):
-        counts = Counter(chain.from_iterable(map(lower_words, texts)))
-        counts[_END] = len(texts)
-        yield pa.record_batch({"token": list(counts), "n": list(counts.values())})
-
-
-def _tally(text: bytes, frequent: dict[bytes, int]) -> tuple[int, float, list[bytes]]:
-    """A text's number of tokens, the summed logarithms of the frequent ones, and all others."""
-    tokens = [*lower_words(text), _END]
-    counts = np.fromiter(map(frequent.get, tokens, repeat(0)), np.float64, len(tokens))
-    rare = [tokens[place] for place in np.flatnonzero(counts == 0).tolist()]
-    return len(tokens), np.log10(counts + 1).sum(), rare
+    for texts in in_slices(every_text, _SLICE_BYTES):
+        words, counts = word_array(texts)[0].value_counts().flatten()
+        yield pa.record_batch({"token": words.cast(pa.binary()), "n": counts})
+        yield pa.record_batch({"token": [_END], "n": [len(texts)]})
+
+
+def _tally(texts: list[bytes], frequent: pa.Table) -> pa.Array:
+    """Each text's number of words, the summed logarithms of the frequent ones, and all others."""
+    words, n_words = word_array(texts)
+    places = pc.index_in(words, frequent["token"].cast(words.type)).fill_null(-1).to_numpy()
+    logs = np.append(np.log10(frequent["count"].to_numpy() + 1), 0)[places]
+    n_rare = sums_by_text((places < 0).astype(np.int32), n_words)
+    rare_words = words.filter(places < 0).cast(pa.binary())
+    rare = pa.ListArray.from_arrays(np.append(0, np.cumsum(n_rare)), rare_words)
+    columns = [n_words, sums_by_text(logs, n_words), rare]
+    return pa.StructArray.from_arrays(columns, ["n_words", "logs", "rare"])
