@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lodgemart.llm.texts import WORD
 from lodgemart.operators.joins import lookup_group
-from lodgemart.operators.scans import group_sum, ordered_scan, row_number, running_sum
+from lodgemart.operators.scans import ordered_scan, row_number, running_sum
 from lodgemart.sources.scratch import staged
 
 # Adds a ``weight`` column to a table with one row per ``source`` and its ``source_size``.
@@ -101,7 +101,7 @@ class Mixer:
 
     def _plan(self, measured: DataFrame) -> DataFrame:
         """Each source's target, its complete ``epochs``, and the ``last_key`` taken once more."""
-        budgets = staged(self._budgets(measured))
+        budgets = self._budgets(measured)
         draws = staged(measured.groupBy("source", "key").agg(F.sum("size").alias("size")))
         summed = ordered_scan(draws, ["source"], ["key"], so_far=running_sum("size"))
         cut_offs = (
@@ -118,33 +118,31 @@ class Mixer:
             "source", "source_size", "greatest(nanvl(double(weight), 0), 0) AS weight"
         )
         sources = staged(weighed)
-        # Sources reach their caps in the order of size per weight. Suppose that just those before
-        # a given one are capped: the others then share the rest at some level per unit of weight.
-        # No such supposition overstates the true level, and one of them is right.
-        filling = ordered_scan(
-            sources.withColumn("depth", F.try_divide("source_size", "weight")),
-            [],
-            ["depth", "source"],
-            size_so_far=running_sum(F.when(F.col("weight") > 0, F.col("source_size"))),
-            weight_so_far=running_sum(_exact("weight")),
-            all_sizes=group_sum("source_size"),
-            all_weights=group_sum(_exact("weight")),
-        )
-        capped = self.max_epochs * F.expr("size_so_far - source_size")
-        rest = self.share * F.col("all_sizes") - capped
-        open_weight = (F.expr("all_weights - weight_so_far") + _exact("weight")).cast("double")
-        level = filling.where("weight > 0").agg(F.max(F.try_divide(rest, open_weight))).scalar()
-        cap = float(self.max_epochs) * F.col("source_size")
-        target = F.least(cap, F.col("weight") * F.coalesce(level, F.lit(0.0)))
+        target = F.least(self._cap(), F.col("weight") * self._level(sources))
         targets = sources.select("source", "source_size", target.alias("target"))
         return targets.withColumn("epochs", F.expr("int(target / greatest(source_size, 1))"))
 
+    def _cap(self) -> Column:
+        return float(self.max_epochs) * F.col("source_size")
+
+    def _level(self, sources: DataFrame) -> float:
+        """The words per unit of weight, raised until resharing caps no further source."""
+        level, capped_before = 0.0, None
+        while True:
+            is_capped = (F.col("weight") > 0) & (self._cap() <= F.col("weight") * level)
+            capped, capped_size, all_sizes, open_weight = sources.agg(
+                F.count_if(is_capped),
+                F.sum(F.when(is_capped, F.col("source_size")).otherwise(0)),
+                F.sum("source_size"),
+                # A decimal sum does not depend on the order of the rows.
+                F.sum(F.when(~is_capped, F.col("weight").cast("decimal(26, 12)"))),
+            ).first()
+            if capped == capped_before or not open_weight:
+                return level
+            rest = self.share * all_sizes - self.max_epochs * capped_size
+            level, capped_before = max(level, rest / float(open_weight)), capped
+
     @staticmethod
     def _with_copies(measured: DataFrame, plan: DataFrame) -> DataFrame:
         planned = lookup_group(measured, plan, "source")
         return planned.withColumn("copies", F.expr("epochs + if(key <= last_key, 1, 0)"))
-
-
-def _exact(weight: str) -> Column:
-    """A weight as a decimal, whose sums do not depend on the order of the rows."""
-    return F.col(weight).cast("decimal(26, 12)")

@@ -9,7 +9,7 @@ from __future__ import annotations
 import operator
 import re
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -136,15 +136,18 @@ def _scanned(
         if rule in indexed:
             bitmap = F.coalesce(F.col("hits")[indexed.index(rule)], F.lit(0))
             matches = (bitmap.bitwiseAND(trigrams.bit_of("number")) != 0) & matches
-        return F.when(matches, _spans(F.col("text"), number, rule)).otherwise(F.array())
+        fields = (F.lit(value).alias(name) for name, value in asdict(rule).items())
+        return F.when(matches, F.struct(F.lit(number).alias("number"), *fields))
 
-    spans = F.sort_array(F.concat(*(verified(*numbered) for numbered in enumerate(rules))))
+    # The rules that match become values, so that one expression places the spans of them all.
+    matching = F.array_compact(F.array(*(verified(*numbered) for numbered in enumerate(rules))))
+    spans = F.sort_array(F.flatten(F.transform(matching, lambda rule: _spans(F.col("text"), rule))))
     return lookup(rows, hits, "block", "left").select("row", "text", spans.alias("spans"))
 
 
-def _spans(text: Column, number: int, rule: Rule) -> Column:
+def _spans(text: Column, rule: Column) -> Column:
     """A rule's spans. Spark reports no places, so they are summed from matches and gaps."""
-    pattern = F.lit(rule.pattern)
+    pattern = rule.pattern
 
     def placed(lengths: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(lengths))
@@ -152,7 +155,7 @@ def _spans(text: Column, number: int, rule: Rule) -> Column:
         return F.zip_with(running(steps, operator.add), lengths, span)
 
     def span(end: Column, length: Column) -> Column:
-        fields = dict(start=end - length, rule=F.lit(number), end=end, kind=F.lit(rule.kind))
+        fields = dict(start=end - length, rule=rule.number, end=end, kind=rule.kind)
         return F.struct(*(value.alias(name) for name, value in fields.items()))
 
     def long_enough(found: Column, secret: Column) -> Column:
