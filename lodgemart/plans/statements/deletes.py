@@ -61,8 +61,8 @@ def apply_delete_statements(
         }
         gone = _removals(change, tables, granted, gone)
         remaining = {
-            name: lookup(tables.once(name, *table.columns), gone[name], table.key, "left_anti")
-            for name, table in NORMALISED.items()
+            name: lookup_group(tables.once(name, *t.columns), gone[name], t.key, "left_anti")
+            for name, t in NORMALISED.items()
         }
         change.replace_all(remaining | {"delete_outcomes": _outcomes(lines, named, gone, blocking)})
     return change.read("delete_outcomes")

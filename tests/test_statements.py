@@ -223,6 +223,7 @@ def test_a_refused_delete_succeeds_once_its_blockers_are_gone(spark, landed, out
         (3, "listing", 0, 0, True, 0),
         (4, "listing_amenity", 0, 0, True, 0),
     ]
+    assert tuples(Store(spark, out).read("listing_amenity")) == [(9, None)]
     blocking = sorted(tuples(Store(spark, out).read("blocking_references")))
     assert blocking == [(1, "users", "booking", rule, "1") for rule in ("guest_id", "listing_id")]
 
