@@ -144,4 +144,6 @@ def _sliced(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFra
     for step in (2**bit for bit in reversed(range(draws.bit_length()))):
         advance = f"if(get(_cuts, _slice + {step - 1}) <= _position, _slice + {step}, _slice)"
         sliced = sliced.withColumn("_slice", F.expr(advance))
-    return sliced.drop("_cuts")
+    # The optimizer traces a join key back through its aliases, which would triple the expression
+    # with each step of the search. It stops at a generator.
+    return sliced.drop("_cuts").withColumn("_slice", F.explode(F.array("_slice")))

@@ -74,3 +74,9 @@ def test_counting_up_crosses_block_borders(spark, monkeypatch):
     monkeypatch.setattr(ranking, "NUMBERS_PER_ARRAY", 3)
     counted = ranking.count_up(spark.range(1, 9), "id", "number")
     assert_same_rows(tuples(counted), [(n, i) for n in range(1, 9) for i in range(1, n + 1)])
+
+
+def test_a_scan_can_be_planned_for_thousands_of_partitions(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "20000"})
+    placed = ordered_scan(spark.range(0, 50, 1, 1), [], ["id"], place=row_number())
+    assert sorted(tuples(placed)) == [(n, n + 1) for n in range(50)]
