@@ -1,139 +1,174 @@
 """Token counts under a unigram model (Kudo, 2018), with the work for shared prefixes done once.
 
-The best segmentation of a prefix does not depend on what follows it. So each task inserts its
-distinct pre-tokens into a trie whose nodes hold that forward score, and stores the token count
-where a pre-token ends. A repeated pre-token costs one lookup, and a new one only its new suffix.
-Nothing is shuffled.
+The best segmentation of a prefix does not depend on what follows it. So a task inserts the distinct
+pre-tokens of a slice of texts into a trie, one depth at a time, computes that forward score once
+for each node, and stores the token count where a pre-token ends. Nothing is shuffled.
 """
 
 from __future__ import annotations
 
 import math
-import re
-from collections import deque
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import cached_property
-from itertools import count
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from sentencepiece import SentencePieceProcessor
 
-from lodgemart.llm.texts import over_texts, pieces
+from lodgemart.llm.texts import cut_at, over_texts, sums_by_text
 
 # SentencePiece's sign for a space.
 SPACE_MARK = "▁"
 # How far a character outside the vocabulary scores below the rarest piece.
 UNKNOWN_PENALTY = 10.0
-TRIE_NODES = 2**19
+# Texts of about this many bytes together share one trie.
+TRIE_TEXT_BYTES = 2**23
+# A longer pre-token would walk the trie alone, one array operation for each character, so the same
+# recurrence counts it in a plain loop.
+TRIE_PRETOKEN_BYTES = 2**10
 
-_PRETOKEN = re.compile(r" +[^ ]*")
-_PRETOKEN_START = re.compile(r"(?<=[^ ]) ")
-_COUNTS = pa.struct({"n_pretokens": pa.int64(), "n_tokens": pa.int64()})
+_CHARACTER_BITS = 21
+# The first code points that take two, three and four bytes in UTF-8.
+_WIDER_FROM = np.array([0x80, 0x800, 0x10000])
+# The state of a match that can no longer become a piece.
+_DEAD = -1
 
-# A trie node: its number, and the score and the token count of its prefix's best segmentation.
-Node = tuple[int, float, int]
 
-
-@dataclass
+@dataclass(frozen=True)
 class UnigramCounter:
-    """Counts tokens by ``scores``, the log probability of each piece of a vocabulary.
+    """A vocabulary as a matcher whose states are the prefixes of its pieces, 0 being the empty one.
 
-    A task's trie holds at most ``trie_nodes`` nodes and then starts afresh, which changes no count.
+    ``edges`` holds, sorted, the state and character that lead to each further state. ``scores``
+    gives each state's log probability as a piece, or minus infinity, and ``prefixes`` does by name.
     """
 
-    scores: Mapping[str, float]
-    trie_nodes: int = TRIE_NODES
+    prefixes: Mapping[str, float]
+    edges: np.ndarray
+    scores: np.ndarray
+    unknown_score: float
+
+    @classmethod
+    def from_scores(cls, scores: Mapping[str, float]) -> UnigramCounter:
+        """Take the log probability of each piece."""
+        prefixes = {piece[:end] for piece in scores for end in range(len(piece) + 1)}
+        states = {prefix: n for n, prefix in enumerate(sorted(sorted(prefixes), key=len))}
+        edges = [states[p[:-1]] << _CHARACTER_BITS | ord(p[-1]) for p in states if p]
+        by_name = {prefix: scores.get(prefix, -math.inf) for prefix in states}
+        by_state = np.array([*by_name.values(), -math.inf])
+        return cls(by_name, np.array(edges), by_state, min(scores.values()) - UNKNOWN_PENALTY)
 
     @classmethod
     def from_file(cls, path: str) -> UnigramCounter:
-        """Take the ordinary pieces of a SentencePiece model.
+        return cls.from_scores(piece_scores(path))
 
-        A unigram model brings log probabilities. A BPE model has only whole-numbered ranks, so its
-        pieces get probabilities by Zipf's law, and counts need not equal its own exactly.
-        """
-        model = SentencePieceProcessor(model_file=path)
-        special = (model.is_control, model.is_unknown, model.is_byte, model.is_unused)
-        ids = [n for n in range(model.vocab_size()) if not any(test(n) for test in special)]
-        scores = model.get_score(ids)
-        if all(score.is_integer() for score in scores):
-            harmonic = sum(1 / rank for rank in range(1, len(ids) + 1))
-            scores = [-math.log(rank * harmonic) for rank in range(1, len(ids) + 1)]
-        names = (piece.replace(SPACE_MARK, " ") for piece in model.id_to_piece(ids))
-        return cls(dict(zip(names, scores)))
-
-    def count(self, text: str = "text") -> Column:
+    def count(self, text: str = "text", trie_text_bytes: int = TRIE_TEXT_BYTES) -> Column:
         """A struct of each whole text's ``n_pretokens`` and ``n_tokens``.
 
         A text gets a space in front, and a pre-token is a run of spaces with all that follows up
         to the next space. Of equally likely segmentations the shortest counts. A character outside
-        the vocabulary counts one token per UTF-8 byte. Null and empty texts count zero.
+        the vocabulary counts one token per UTF-8 byte. Null and empty texts count zero, and
+        repeated rows alike. ``trie_text_bytes`` only divides the work.
         """
-
-        def count_all(texts: list[bytes]) -> pa.Array:
-            return pa.array([self._count(one) for one in texts], _COUNTS)
-
-        return over_texts(count_all, "n_pretokens bigint, n_tokens bigint", text)
-
-    def _count(self, text: bytes) -> tuple[int, int]:
-        spaced = " " + text.decode(errors="replace").replace(SPACE_MARK, " ") if text else ""
-        n_pretokens = n_tokens = 0
-        for pretokens in map(_PRETOKEN.findall, pieces(spaced, _PRETOKEN_START)):
-            n_pretokens += len(pretokens)
-            n_tokens += sum(map(self._trie.__getitem__, pretokens))
-        return n_pretokens, n_tokens
-
-    @cached_property
-    def _trie(self) -> PretokenTrie:
-        return PretokenTrie(self.scores, self.trie_nodes)
-
-
-class PretokenTrie(dict):
-    """Maps a pre-token to its terminal count, inserting it when it is first asked for."""
-
-    def __init__(self, scores: Mapping[str, float], capacity: int) -> None:
-        super().__init__()
-        self.capacity = capacity
-        self.nodes: dict[int, Node] = {}
-        self._numbers = count(1)
-        self._longest = max(map(len, scores), default=1)
-        self._unknown = min(scores.values(), default=0.0) - UNKNOWN_PENALTY
-        # Mere endings of pieces are listed too, so that a search backwards knows when to stop.
-        endings = (piece[start:] for piece in scores for start in range(1, len(piece)))
-        self._endings = dict.fromkeys(endings, -math.inf) | dict(scores)
-
-    def __missing__(self, pretoken: str) -> int:
-        nodes = self.nodes
-        if len(nodes) >= self.capacity:
-            nodes.clear()
-            self.clear()
-        node = (0, 0.0, 0)
-        path = deque([node], self._longest)
-        for end, character in enumerate(pretoken, 1):
-            edge = node[0] << 21 | ord(character)
-            node = nodes.get(edge)
-            if node is None:
-                node = self._forward(pretoken, end, path)
-                if len(nodes) < self.capacity:
-                    nodes[edge] = node
-            path.appendleft(node)
-        self[pretoken] = node[2]
-        return node[2]
-
-    def _forward(self, pretoken: str, end: int, ancestors: deque[Node]) -> Node:
-        """The node of ``pretoken[:end]``, from the nodes of its prefixes, longest first."""
-        endings, last = self._endings, pretoken[end - 1]
-        best, fewest, start = -math.inf, 0, end
-        if endings.get(last, best) == best:
-            _, before, tokens = ancestors[0]
-            best, fewest = before + self._unknown, tokens + len(last.encode())
-        for _, before, tokens in ancestors:
-            start -= 1
-            score = endings.get(pretoken[start:end])
-            if score is None:
-                break
-            score += before
-            if score > best or score == best and tokens < fewest:
-                best, fewest = score, tokens + 1
-        return next(self._numbers), best, fewest
+        counts = "n_pretokens bigint, n_tokens bigint"
+        return over_texts(self._count_all, counts, text, trie_text_bytes)
+
+    def _count_all(self, texts: list[bytes]) -> pa.Array:
+        pretokens, n_pretokens = _pretokens(texts)
+        encoded = pretokens.dictionary_encode()
+        distinct, counts = encoded.dictionary, np.zeros(len(encoded.dictionary), np.int64)
+        fits = pc.binary_length(distinct).to_numpy() <= TRIE_PRETOKEN_BYTES
+        counts[fits] = self.terminal_counts(distinct.filter(fits))
+        counts[~fits] = [self._count_alone(one.as_py().decode()) for one in distinct.filter(~fits)]
+        columns = [n_pretokens, sums_by_text(counts[encoded.indices.to_numpy()], n_pretokens)]
+        return pa.StructArray.from_arrays(columns, ["n_pretokens", "n_tokens"])
+
+    def terminal_counts(self, pretokens: pa.Array) -> np.ndarray:
+        """The tokens in the best segmentation of each pre-token, none of which may be empty."""
+        pretokens = pretokens.cast(pa.large_utf8())
+        characters = np.frombuffer("".join(pretokens.to_pylist()).encode("utf-32-le"), "<i4")
+        lengths = pc.utf8_length(pretokens).to_numpy()
+        ends, terminal_counts = np.cumsum(lengths), np.zeros(len(pretokens), np.int64)
+        # In sorted order, the pre-tokens that pass through one node lie side by side.
+        walking = pc.sort_indices(pretokens).to_numpy()
+        places, nodes = (ends - lengths)[walking], np.zeros(len(walking), np.int64)
+        level = np.zeros((1, 1)), np.zeros((1, 1), np.int64), np.zeros((1, 1), np.int64)
+        while walking.size:
+            edges = nodes << _CHARACTER_BITS | characters[places]
+            is_new = np.concatenate([[True], edges[1:] != edges[:-1]])
+            parents = (part.take(nodes[is_new], axis=1) for part in level)
+            level = self._next_level(*parents, characters[places[is_new]])
+            nodes, places = is_new.cumsum() - 1, places + 1
+            terminal_counts[walking] = level[1][0, nodes]
+            goes_on = places < ends[walking]
+            walking, places, nodes = walking[goes_on], places[goes_on], nodes[goes_on]
+        return terminal_counts
+
+    def _next_level(
+        self, scores: np.ndarray, counts: np.ndarray, states: np.ndarray, characters: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Extend trie nodes, one in each column, by a character.
+
+        Row n describes a node's prefix without its last n characters: the score and token count of
+        its best segmentation, and the state of a match that starts there and runs up to the node.
+        """
+        states = self._follow(states, characters)
+        totals, tokens = scores + self.scores[states], counts + 1
+        if (unknown := np.isinf(totals[0])).any():
+            totals[0, unknown] = scores[0, unknown] + self.unknown_score
+            tokens[0, unknown] += _WIDER_FROM.searchsorted(characters[unknown], side="right")
+        best = totals.max(axis=0, keepdims=True)
+        fewest = tokens.min(axis=0, keepdims=True, where=totals == best, initial=2**62)
+        open_matches = np.flatnonzero((states != _DEAD).any(axis=1))
+        rows = open_matches[-1] + 1 if open_matches.size else 0
+        pairs = (best, scores), (fewest, counts), (0 * fewest, states)
+        return tuple(np.concatenate([own, earlier[:rows]]) for own, earlier in pairs)
+
+    def _follow(self, states: np.ndarray, characters: np.ndarray) -> np.ndarray:
+        alive = states != _DEAD
+        wanted = (states << _CHARACTER_BITS | characters)[alive]
+        found = self.edges.searchsorted(wanted, side="right")
+        states[alive] = np.where(self.edges[found - 1] == wanted, found, _DEAD)
+        return states
+
+    def _count_alone(self, pretoken: str) -> int:
+        prefixes, matches = self.prefixes, [("", 0.0, 0)]
+        for character in pretoken:
+            _, score, count = matches[0]
+            matches = [(p + character, s, n) for p, s, n in matches if p + character in prefixes]
+            costs = [(-s - prefixes[p], n + 1) for p, s, n in matches]
+            if prefixes.get(character, -math.inf) == -math.inf:
+                costs.append((-score - self.unknown_score, count + len(character.encode())))
+            cost, count = min(costs)
+            matches.insert(0, ("", -cost, count))
+        return matches[0][2]
+
+
+def piece_scores(path: str) -> dict[str, float]:
+    """The log probability of each ordinary piece of a SentencePiece model.
+
+    A unigram model brings its own. A BPE model has only whole-numbered ranks, so its pieces get
+    probabilities by Zipf's law, and counts need not equal those of its own encoder exactly.
+    """
+    model = SentencePieceProcessor(model_file=path)
+    special = (model.is_control, model.is_unknown, model.is_byte, model.is_unused)
+    ids = [n for n in range(model.vocab_size()) if not any(test(n) for test in special)]
+    scores = model.get_score(ids)
+    if all(score.is_integer() for score in scores):
+        harmonic = sum(1 / rank for rank in range(1, len(ids) + 1))
+        scores = [-math.log(rank * harmonic) for rank in range(1, len(ids) + 1)]
+    return dict(zip((piece.replace(SPACE_MARK, " ") for piece in model.id_to_piece(ids)), scores))
+
+
+def _pretokens(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
+    """The pre-tokens of all texts in their order, and how many each text has."""
+    decoded = (text.decode(errors="replace").replace(SPACE_MARK, " ") for text in texts)
+    spaced = [f" {text}".encode() if text else b"" for text in decoded]
+    joined, text_starts = b"".join(spaced), np.cumsum([0, *map(len, spaced)])
+    is_space = np.frombuffer(joined, np.uint8) == ord(" ")
+    is_cut = np.zeros(len(joined) + 1, bool)
+    is_cut[1:-1] = is_space[1:] > is_space[:-1]
+    is_cut[text_starts] = True
+    cuts = np.flatnonzero(is_cut)
+    return cut_at(joined, cuts), np.diff(cuts.searchsorted(text_starts))

@@ -1,6 +1,7 @@
 import random
 from hashlib import sha256
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from tokenizers.models import Unigram
 from lodgemart.llm import jobs
 from lodgemart.llm.byte_pairs import SPLIT_PATTERN, BytePairCodec
 from lodgemart.llm.tables import tokenizer_file
-from lodgemart.llm.token_counts import PretokenTrie, UnigramCounter
+from lodgemart.llm.token_counts import UnigramCounter, piece_scores
 from tests.llm.corpus import ODD_TEXTS, documents, prose, saved, with_clashing_columns
 from tests.support import tuples
 
@@ -69,22 +70,31 @@ def test_the_round_trip_job_digests_ids_and_bytes(spark, encoding, tmp_path):
     assert sorted(tuples(jobs.byte_pair_round_trip(spark, root))) == sorted(expected)
 
 
-@pytest.mark.parametrize("trie_nodes", [50, 2**19])
-def test_counts_equal_those_of_an_independent_unigram_tokenizer(spark, trie_nodes):
-    scores = UnigramCounter.from_file(tokenizer_file(jobs.PIECE_FILE)).scores
+@pytest.mark.parametrize("trie_text_bytes", [1, 2**23])
+def test_counts_equal_those_of_an_independent_unigram_tokenizer(spark, trie_text_bytes):
+    scores = piece_scores(tokenizer_file(jobs.PIECE_FILE))
     fallback = [(f"<0x{byte:02X}>", 0.0) for byte in range(256)]
     other = Tokenizer(Unigram([("<unk>", 0.0), *fallback, *scores.items()], 0, byte_fallback=True))
     texts = [*ODD_TEXTS, *tricky_texts(200), *[prose(3)] * 2, prose(4, 20_000), "then" * 5_000]
+    texts.append("".join(tricky_texts(200)).replace(" ", ""))
     docs = with_clashing_columns(documents(spark, enumerate(texts)))
-    found = tuples(docs.select("doc_id", UnigramCounter(scores, trie_nodes).count()["n_tokens"]))
+    counts = UnigramCounter.from_scores(scores).count("text", trie_text_bytes)
+    found = tuples(docs.select("doc_id", counts["n_tokens"]))
     expected = [len(other.encode(" " + text).ids) if text else 0 for text in texts]
     assert sorted(found) == list(enumerate(expected))
 
 
-def test_the_trie_scores_a_shared_prefix_once_and_prefers_fewer_tokens():
-    trie = PretokenTrie({"a": -1.0, "b": -1.0, "c": -1.0, "ab": -2.0, "bc": -1.5, "abc": -9.0}, 99)
-    assert [trie[word] for word in ("ab", "abc", "abb", "abé", "ab")] == [1, 2, 2, 3, 1]
-    assert len(trie.nodes) == 5 and len(trie) == 4
+def test_the_trie_scores_a_shared_prefix_once_and_prefers_fewer_tokens(monkeypatch):
+    scored, next_level = [], UnigramCounter._next_level
+
+    def recording(*arguments):
+        scored.append("".join(map(chr, arguments[-1])))
+        return next_level(*arguments)
+
+    monkeypatch.setattr(UnigramCounter, "_next_level", recording)
+    counter = UnigramCounter.from_scores(dict(a=-1.0, b=-1.0, c=-1.0, ab=-2.0, bc=-1.5, abc=-9.0))
+    counts = counter.terminal_counts(pa.array(["ab", "abc", "abb", "abé", "ab"]))
+    assert counts.tolist() == [1, 2, 2, 3, 1] and scored == ["a", "b", "bcé"]
 
 
 def test_counts_of_the_sample_come_near_the_vocabularys_own(spark, sample):
