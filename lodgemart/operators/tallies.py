@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import json
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgemart.operators.joins import union_all
@@ -34,6 +35,12 @@ def tallied() -> Column:
     return F.count("_tallied")
 
 
+def summary(spark: SparkSession, lines: Iterable[Mapping[str, object]], schema: str) -> DataFrame:
+    """A few lines of names and whole numbers, such as those observed during writes, as a table."""
+    text = F.lit(json.dumps(list(lines), default=int))
+    return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(text, f"array<struct<{schema}>>")))
+
+
 def count_events(
     events: Mapping[str, Mapping[str, DataFrame]], label: str, **labelled: DataFrame
 ) -> DataFrame:

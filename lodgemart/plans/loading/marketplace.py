@@ -8,7 +8,7 @@ from datetime import date
 from functools import partial
 from graphlib import TopologicalSorter
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lodgemart.functions.calendar import AS_OF
@@ -26,7 +26,7 @@ from lodgemart.operators.rules import (
     sharers,
     with_faults,
 )
-from lodgemart.operators.tallies import tally
+from lodgemart.operators.tallies import summary, tallied, tally
 from lodgemart.plans.reports.publish import run_reports
 from lodgemart.plans.reports.read_model import active_listings_with_ratings
 from lodgemart.sources.scratch import new_folder
@@ -34,6 +34,7 @@ from lodgemart.sources.store import Snapshot, Store, Transaction
 from lodgemart.sources.tables import Source, Tables, open_tables
 
 VERDICTS = ("broken", "orphaned", "clashing")
+COUNTED = ("rows_read", "repeats", *VERDICTS, "loaded", "marked_booked")
 ROW_AS_JSON = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
@@ -65,8 +66,8 @@ def load_store(landed: Tables, store: Store) -> Snapshot:
     """Replace the store's tables, its ``quarantine`` and its ``load_account`` in one commit.
 
     A table's references are looked up in the parents just written, and its sound and its refused
-    rows leave in the same pass. Listings are written last, when the bookings have said which ones
-    are Booked. Until then, their keys stand in for them.
+    rows leave, and are counted, in the same pass. Listings are written last, when the bookings have
+    said which ones are Booked. Until then, their keys stand in for them.
     """
     with store.transaction() as change:
         if landed.admin_table or ADMIN.name in change:
@@ -76,7 +77,7 @@ def load_store(landed: Tables, store: Store) -> Snapshot:
         first, *later = parents_first(landed.declared)
         # Who shares a unique value does not depend on any parent, so it is found out early.
         ahead = [partial(load.find_sharers, table) for tables in later for table in tables]
-        change.together(*(partial(load.write, table) for table in first), *ahead)
+        change.together(*(partial(load.write, table) for table in first), *ahead, load.count_landed)
         later[-1].append(LISTING)
         for generation in later:
             change.together(*(partial(load.write, table) for table in generation))
@@ -97,6 +98,12 @@ class _Load:
     sound_listings: DataFrame | None = None
     sharing: dict[Table, dict[str, DataFrame]] = field(default_factory=dict)
     refused: dict[Table, DataFrame] = field(default_factory=dict)
+    rows_read: dict[str, int] = field(default_factory=dict)
+    fates: dict[str, dict[str, int]] = field(default_factory=dict)
+
+    def count_landed(self) -> None:
+        rows = {name: self.landed[name].select() for name in self.landed.declared}
+        self.rows_read = dict(tally(rows, "table_name", rows=tallied()).collect())
 
     def find_sharers(self, table: Table) -> dict[str, DataFrame]:
         if table not in self.sharing:
@@ -115,39 +122,44 @@ class _Load:
             return
         if table is LISTING:
             rows = _with_marks(rows, change.read(BOOKING.name))
+        # Observed in the stage that writes, where Spark counts a repeated task only once.
+        fates = Observation()
+        rows = rows.observe(
+            fates,
+            *(F.expr(f"count_if(verdict = '{verdict}') AS {verdict}") for verdict in VERDICTS),
+            F.expr("count_if(verdict IS NULL) AS loaded"),
+            F.count_if("marked" if table is LISTING else F.lit(False)).alias("marked_booked"),
+        ).drop("marked")
         self.refused[table] = change.sift(table.name, rows, F.isnull("verdict"), table.schema)
+        self.fates[table.name] = fates.get
 
     def quarantine(self) -> DataFrame:
         return union_all(quarantine_entries(rows, table) for table, rows in self.refused.items())
 
     def account(self) -> DataFrame:
         """Per table: the rows read, what became of them, and the listings marked Booked."""
-        fates = {
-            table.name: rows.select("verdict")
-            .union(self.landed[table.name].selectExpr("'rows_read'"))
-            .union(self.change.read(table.name).selectExpr("'loaded'"))
-            for table, rows in self.refused.items()
-        }
-        for rows, fate in (self.sound_listings, "was"), (self.change.read(LISTING.name), "is"):
-            booked = rows.where(F.col("availability_status") == BOOKED)
-            fates[LISTING.name] = fates[LISTING.name].union(booked.selectExpr(f"'{fate}_booked'"))
-        distinct = [*VERDICTS, "loaded"]
-        counted = ["rows_read", *distinct, "was_booked", "is_booked"]
-        counts = {fate: F.expr(f"count_if(verdict = '{fate}')") for fate in counted}
-        return tally(fates, "table_name", **counts).selectExpr(
-            "table_name",
-            "rows_read",
-            f"rows_read - {' - '.join(distinct)} AS repeats",
-            *distinct,
-            "is_booked - was_booked AS marked_booked",
-        )
+
+        def line(name: str) -> dict[str, object]:
+            fates, rows_read = self.fates[name], self.rows_read[name]
+            repeats = rows_read - sum(fates[fate] for fate in (*VERDICTS, "loaded"))
+            return dict(fates, table_name=name, rows_read=rows_read, repeats=repeats)
+
+        schema = ", ".join(["table_name string", *(f"{name} bigint" for name in COUNTED)])
+        return summary(self.change.spark, map(line, self.landed.declared), schema)
 
 
 def _with_marks(listings: DataFrame, bookings: DataFrame) -> DataFrame:
-    """Mark the sound listings that have a Confirmed booking. Refused ones stay as they came."""
-    status = F.expr(f"if(confirmed AND verdict IS NULL, '{BOOKED}', availability_status)")
-    flagged = flag_matches(listings, confirmed_listings(bookings), "confirmed")
-    return flagged.withColumn("availability_status", status).drop("confirmed")
+    """Mark the sound listings that have a Confirmed booking. Refused ones stay as they came.
+
+    ``marked`` says whether that changed the status.
+    """
+    marked = F.expr(f"confirmed AND verdict IS NULL AND NOT availability_status <=> '{BOOKED}'")
+    return (
+        flag_matches(listings, confirmed_listings(bookings), "confirmed")
+        .withColumn("marked", marked)
+        .withColumn("availability_status", F.expr(f"if(marked, '{BOOKED}', availability_status)"))
+        .drop("confirmed")
+    )
 
 
 def parents_first(tables: Mapping[str, Table]) -> Iterator[list[Table]]:
