@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lodgemart.model import RELATIONS, Field, Table
-from lodgemart.operators.joins import lookup, lookup_group, union_all
+from lodgemart.operators.joins import flag_matches, lookup, lookup_group, union_all
 from lodgemart.operators.rules import ChangeRefused
 from lodgemart.sources.scratch import staged
 from lodgemart.sources.tables import Tables, no_rows, with_admins
@@ -79,6 +79,14 @@ class Deletion:
         ]
         return union_all(found or [self.doomed(self.name).limit(0)]).select("root").distinct()
 
+    def flagged(self, name: str) -> DataFrame:
+        """A reached table's rows, copies once, with a column that says which are ``doomed``."""
+        rows, field = self.tables.as_declared(name), self.reached[name]
+        if field is None and isinstance(self.selection, Column):
+            return rows.withColumn("doomed", self.selection.eqNullSafe(True))
+        ids = self._doomed_parents(field) if field else self.doomed(name)
+        return flag_matches(rows, ids.drop("root"), "doomed")
+
     def remaining(self) -> dict[str, DataFrame]:
         """What is left of each stored table that the delete reaches, copies once."""
         if self.name not in self.tables.declared:

@@ -7,24 +7,27 @@ commit, so no reader ever sees a child whose parent is gone.
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterable
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lodgemart.functions.amounts import or_zero
 from lodgemart.model import TABLES
 from lodgemart.operators.cascade import Deletion
 from lodgemart.operators.joins import flag_matches, union_all
-from lodgemart.operators.tallies import tally
+from lodgemart.operators.tallies import summary
 from lodgemart.plans.feed.merge import merge_feed
 from lodgemart.sources.scratch import checkpointed
-from lodgemart.sources.store import Snapshot, Store
+from lodgemart.sources.store import Store, Transaction
 from lodgemart.sources.tables import Source, Tables, open_tables
 
 log = logging.getLogger(__name__)
 
+ACCOUNT = "table_name string, rows_removed bigint, rows_left bigint, key_sum decimal(38,0)"
+
 # The columns of an erasure receipt, and the tables whose removed rows each one counts.
 RECEIPT_COLUMNS = {
     "role_rows": ("guest", "host"),
@@ -43,8 +46,8 @@ def cascade_delete_bookings(
     """
     deletion = Deletion(open_tables(spark, source), "booking", F.col("check_out_date") < before)
     with Store(spark, out).transaction() as purge:
-        purge.replace_all(deletion.remaining())
-    return _account(purge, {name: deletion.doomed(name) for name in deletion.reached})
+        account = _prune(purge, deletion, deletion.reached)
+    return summary(spark, account, ACCOUNT)
 
 
 def cascade_feed_deletes(spark: SparkSession, source: Source, out: str | None = None) -> DataFrame:
@@ -58,24 +61,35 @@ def cascade_feed_deletes(spark: SparkSession, source: Source, out: str | None =
     with Store(spark, out).transaction() as change:
         merge_feed(change, tables)
         deletion = Deletion(tables, "booking", change.read("deleted_bookings"))
-        children = deletion.remaining()
-        del children["booking"]
-        change.replace_all(children)
-    return _account(change, {name: deletion.doomed(name) for name in deletion.reached})
-
-
-def _account(store: Snapshot, removed: Mapping[str, DataFrame]) -> DataFrame:
-    def fates(name: str) -> DataFrame:
-        left = store.read(name).selectExpr(f"{TABLES[name].key[0]}::decimal(28,0) AS key_left")
-        return union_all([left, removed[name].select("root")])
-
-    return tally(
-        {name: fates(name) for name in removed},
-        "table_name",
-        rows_removed=F.count("root"),
-        rows_left=F.count("key_left"),
-        key_sum=or_zero(F.sum("key_left")),
-    )
+        children = _prune(change, deletion, [n for n in deletion.reached if n != "booking"])
+        merged = change.read("booking").selectExpr("booking_id", "false AS doomed")
+        deleted = deletion.doomed("booking").selectExpr("booking_id", "true AS doomed")
+        bookings = merged.union(deleted).agg(*_measures("booking")).first().asDict()
+    return summary(spark, [dict(bookings, table_name="booking"), *children], ACCOUNT)
+
+
+def _prune(change: Transaction, deletion: Deletion, names: Iterable[str]) -> list[dict]:
+    """Write what is left of each table, and return its line of the account.
+
+    Rows are counted in the stage that writes, where Spark counts a repeated task only once.
+    """
+
+    def prune(name: str) -> dict:
+        counts = Observation()
+        rows = deletion.flagged(name).observe(counts, *_measures(name))
+        change.replace(name, rows.where("NOT doomed").drop("doomed"))
+        return dict(counts.get, table_name=name)
+
+    return change.together(*(partial(prune, name) for name in names))
+
+
+def _measures(name: str) -> list[Column]:
+    key_left = F.when(~F.col("doomed"), F.col(TABLES[name].key[0]).cast("decimal(28,0)"))
+    return [
+        F.count_if("doomed").alias("rows_removed"),
+        F.count(key_left).alias("rows_left"),
+        or_zero(F.sum(key_left)).alias("key_sum"),
+    ]
 
 
 def _erasure_of_deactivated(tables: Tables) -> Deletion:
