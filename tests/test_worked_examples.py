@@ -3,7 +3,7 @@
 A job gets only the tables that its example names, so it fails here if it opens any other.
 """
 
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
@@ -328,6 +328,153 @@ example(
         *each("guest_id", 2, 3, listing_id=4),
     ],
 )
+example(
+    jobs.mark_listings_booked,
+    [
+        (1, "Inactive", "Booked"),
+        (2, None, "Booked"),
+        (3, "Available", "Available"),
+        (4, "Booked", "Booked"),
+    ],
+    listing=each("availability_status", "Inactive", None, "Available", "Booked"),
+    booking=[
+        *each("listing_id", 1, 1, 2, 9, None, booking_status="Confirmed"),
+        *each("booking_status", "confirmed", "Confirmed ", "Pending", None, listing_id=3),
+        dict(listing_id=4, booking_status="Cancelled"),
+    ],
+)
+# The payloads are made up for the test, and the last one is cut off on purpose.
+example(
+    jobs.apply_defaults,
+    [
+        (1, 7, "Confirmed", datetime(2026, 1, 5, 9), True, True),
+        (2, 7, None, None, False, False),
+        (3, 7, "Confirmed", None, True, False),
+        (4, 7, "Confirmed", datetime(2024, 2, 29, 8), True, False),
+    ],
+    booking_feed=each(
+        "payload",
+        '{"note": {"booking_status": "Pending"}}',
+        '{"booking_status": null, "booking_date": null}',
+        '{"Booking_Status": "Pending", "booking_date": "2025-02-29 08:00:00"}',
+        '{"booking_date": "2024-02-29 08:00:00"}',
+        '{"booking_status": "Pend',
+        booking_id=7,
+    ),
+)
+# The median is 250, so the four priced listings stand at 0.4, 0.8, 1.2 and 2.4.
+example(
+    jobs.amenity_price_premium,
+    [("Pool", 2, 1.8, 0.6), ("Kettle", 4, 1.2, None)],
+    property=ONE,
+    listing=each("price_per_night", 100, 200, 300, 600, 0),
+    amenity=each("amenity_name", "Pool", "Pool", "Kettle", None),
+    listing_amenity=[
+        *each("listing_id", 3, 3, 4, 5, amenity_id=1),
+        *each("listing_id", 4, amenity_id=2),
+        *each("listing_id", 1, 2, 3, 4, amenity_id=3),
+        *each("listing_id", 1, amenity_id=4),
+    ],
+)
+example(
+    jobs.listing_vacancy_gaps,
+    [(1, date(2025, 3, 12), date(2025, 3, 13), 1), (1, date(2025, 3, 14), date(2025, 4, 1), 18)],
+    booking=[
+        stay("03-01", "03-10"),
+        stay("03-02", "03-03"),
+        stay("03-10", "03-12"),
+        stay("03-13", "03-14"),
+        stay("03-14", "03-20", booking_status="Cancelled"),
+        stay("03-25", "03-25"),
+        stay("04-01", "04-02", booking_status="Confirmed"),
+    ],
+)
+# The listing is offered from 29 November. Its stays cover that day to 2 December, and the 31st.
+example(
+    jobs.city_monthly_occupancy,
+    [
+        ("Norland", "Ashby", date(2025, 11, 1), 2, 2, Decimal("100.00")),
+        ("Norland", "Ashby", date(2025, 12, 1), 31, 3, Decimal("9.68")),
+    ],
+    property=ONE,
+    listing=each("created_at", "2025-11-29 23:59", "2026-01-01 00:00"),
+    booking=[
+        stay("11-20", "12-02"),
+        stay("12-01", "12-03"),
+        stay("12-10", "12-12", booking_status="Pending"),
+        dict(check_in_date="2025-12-31", check_out_date="2026-01-05"),
+    ],
+)
+example(
+    jobs.relisting_price_history,
+    [
+        (1, datetime(2025, 1, 1), datetime(2025, 3, 1), 1, 100, None),
+        (1, datetime(2025, 3, 1), datetime(2025, 5, 1), 4, 120, 20),
+        (1, datetime(2025, 5, 1), None, 6, 100, -20),
+    ],
+    listing=[
+        *each("created_at", "2025-01-01", "2025-02-01"),
+        *each("price_per_night", 150, 120, created_at="2025-03-01"),
+        dict(price_per_night=0, created_at="2025-04-01"),
+        *each("created_at", "2025-05-01", None),
+    ],
+)
+example(
+    jobs.rating_at_booking_time,
+    [
+        (1, 0, None, None),
+        (2, 2, Decimal("3.50"), 2),
+        (3, 3, Decimal("3.67"), 4),
+        (4, 0, None, None),
+    ],
+    booking=each("booking_date", "2025-03-05", "2025-03-05 00:00:00.000001", "2025-05-01", None),
+    review=[
+        *each("rating", 5, 2, 6),
+        *each("review_date", "2025-04-01", None, rating=4),
+        dict(review_id=1),
+    ],
+)
+example(
+    jobs.linked_account_clusters,
+    [(user, 1, 3, True) for user in (1, 2, 3)],
+    users=[
+        dict(email=" Åsa@example.invalid"),
+        dict(email="åsa@example.invalid", phone="555-0100"),
+        dict(phone="(555) 01 00", status="Suspended"),
+        *each("phone", "555010", "555010", email=" "),
+    ],
+)
+# Hosts 1, 2 and 3 praise each other in a circle. Host 4 praises host 1 and gets four stars back.
+example(
+    jobs.review_rings,
+    [(user, 1, 3) for user in (1, 2, 3)],
+    property=each("host_id", 1, 2, 3, 4),
+    listing=each("property_id", 1, 2, 3, 4),
+    review=[
+        *(dict(guest_id=a, listing_id=b) for a, b in [(1, 2), (2, 3), (3, 1), (4, 1), (4, 4)]),
+        dict(guest_id=1, listing_id=4, rating=4),
+    ],
+)
+# Guest 0 has 3 of 1,500 bookings, just the share that must appear. Copies do not help guest 3.
+example(
+    jobs.approx_booking_heavy_hitters,
+    [("guest", 0, 3), ("listing", 1, 1500)],
+    booking=[*each("guest_id", 0, 0, 0, *range(3, 1500)), *[dict(booking_id=4, guest_id=3)] * 9],
+)
+# The sum of the two highest keys does not fit a bigint.
+example(
+    jobs.cascade_delete_bookings,
+    [
+        ("booking", 1, 2, 5),
+        ("payment", 1, 3, 9),
+        ("review", 0, 2, 2**64 - 3),
+        ("cancellation", 0, 0, 0),
+    ],
+    booking=each("check_out_date", "2022-12-31", "2023-01-01", None),
+    payment=[*each("booking_id", 1, 2, 9, None), dict(payment_id=1)],
+    review=each("review_id", 2**63 - 1, 2**63 - 2, booking_id=3),
+    cancellation=[],
+)
 
 
 @pytest.fixture(scope="module")
