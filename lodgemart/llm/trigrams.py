@@ -10,12 +10,13 @@ from __future__ import annotations
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import groupby
 from re import _parser as syntax
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lodgemart.functions.arrays import bound
+
 # A stretch of an expression is spelled out while it has no more spellings than this.
 MOST_SPELLINGS = 16
 _PRINTABLE = range(0x20, 0x7F)
@@ -133,10 +134,10 @@ def trigram_index(
 ) -> DataFrame:
     """The ``postings`` of each ``trigram`` and ``block`` of documents, as a bitmap.
 
-    Without ``trigrams`` all are indexed, which is worth storing if rules will change.
+    Each of the named ``trigrams`` costs one byte search of a text. Without them all trigrams are
+    indexed in a single, slower pass, which is worth storing if rules are many or will change.
     """
-    wanted = r"[\x20-\x7E]{3}" if trigrams is None else _alternatives(sorted(trigrams))
-    found = F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(f"(?=({wanted}))"), 1))
+    found = bound(F.lower(text), lambda lowered: _trigrams_in(lowered, trigrams))
     return (
         docs.select(document_number(id_column).alias("number"), F.explode(found).alias("trigram"))
         .groupBy("trigram", block_of("number").alias("block"))
@@ -144,17 +145,11 @@ def trigram_index(
     )
 
 
-def _alternatives(trigrams: Sequence[str]) -> str:
-    """A pattern for just these sorted trigrams that rules most places out after one character."""
-
-    def escaped(characters: str) -> str:
-        return "".join(f"\\x{ord(character):02x}" for character in characters)
-
-    branches = (
-        f"{escaped(first)}(?:{'|'.join(escaped(trigram[1:]) for trigram in group)})"
-        for first, group in groupby(trigrams, key=lambda trigram: trigram[0])
-    )
-    return "|".join(branches) or "(?!)"
+def _trigrams_in(text: Column, trigrams: Collection[str] | None) -> Column:
+    if trigrams is None:
+        return F.array_distinct(F.regexp_extract_all(text, F.lit(r"(?=([\x20-\x7E]{3}))"), 1))
+    wanted = F.lit(sorted(trigrams)).cast("array<string>")
+    return F.filter(wanted, lambda trigram: F.contains(text, trigram))
 
 
 def candidates(index: DataFrame, queries: Sequence[Query]) -> DataFrame:
