@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from itertools import batched
 from typing import NamedTuple
 
 
@@ -12,6 +13,15 @@ class License(NamedTuple):
     text: str
 
 
+class LicenseDigest(NamedTuple):
+    """All that a scan needs of a wording: how its canonical text opens, its length and SHA-256."""
+
+    identifier: str
+    opening: str
+    length: int
+    digest: str
+
+
 _MIT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction,
@@ -118,6 +128,46 @@ FULL_TEXTS = (
     ),
 )
 
+# What ``licenses.digest_of`` gives for the published texts of long licences. Where a name comes
+# twice, the second text ends with the terms and lacks the appendix on how to apply them.
+_LONG_TEXTS = """
+Apache-2.0 apachelicens 8273
+    f60f8d2e92e99fe178d9276783a2fd857f8a3f6edf37446a099e0483cebce6d2
+Apache-2.0 apachelicens 7428
+    e5973be2bfbeb124ea99d765ba259a425d123f4b33b3acb078ceb3a802d757fa
+Artistic-1.0-Perl theartisticl 4832
+    5f57d6b61084743b67446ff3e70e44dffcfa2c06c2d4c951b32fe38987af371a
+CC0-1.0 creativecomm 5602
+    d9bede14bc6733252a6af0f8346469b64bd8b813a3c2c22eef6459a3ab2ecf51
+GFDL-1.2-only gnufreedocum 16249
+    cd3acedd4940ef593ce5d3002c8ef729f6425058e4104bb97cbf29bfe09a17bb
+GFDL-1.3-only gnufreedocum 18264
+    1f552edbe2aa4449116089e69b6a89d22462cfdfed2750ff7ee55555adf6279d
+GPL-2.0-only gnugeneralpu 14120
+    7583c68eb560fa9587035565eac8cd71aa855411f4756dc012b9b0c791b5ec68
+GPL-2.0-only gnugeneralpu 11957
+    f7eff6292492707fab3a3277d4686cf29741010e825652bc6290276be5f88017
+GPL-3.0-only gnugeneralpu 27567
+    1def5bbe97ad0106c4ae9547fb685c957ee96de7d0f0f2d921eb952b6f9cb8c6
+GPL-3.0-only gnugeneralpu 25572
+    de75234636f38f1278e1f4c1f0f736eadb7176ac0ff657cc3c7e2fe41247e9f3
+LGPL-2.1-only gnulessergen 20731
+    1f4ad5d5931aa47650920fd90c39b54d5bd81c41ba219352a373a87e0117556c
+LGPL-2.1-only gnulessergen 19266
+    0ee3efb78dfadae0e3b326d8c0d94336441c1fe32fbd6fbdbc4e4e87750bb6d9
+LGPL-3.0-only gnulessergen 5854
+    a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98
+MPL-1.1 mozillapubli 18645
+    53c8158fd9e5836e06dd3720254f8992253d1b60fdcc6326be976d618adef4f3
+MPL-2.0 mozillapubli 11894
+    e9af5613d12178ca32b91b2ade7529235ddbb410b0f44d3d1f6d47044bf9c363
+"""
+
+LONG_TEXTS = tuple(
+    LicenseDigest(identifier, opening, int(length), digest)
+    for identifier, opening, length, digest in batched(_LONG_TEXTS.split(), 4)
+)
+
 # What one-sentence notices call each licence.
 NAMES = {
     "MIT": "the MIT License",
@@ -154,4 +204,4 @@ NOTICES = (
     License("LicenseRef-All-Rights-Reserved", "All rights reserved."),
 )
 
-KNOWN_LICENSES = (*FULL_TEXTS, *NOTICES)
+KNOWN_LICENSES = (*FULL_TEXTS, *LONG_TEXTS, *NOTICES)

@@ -17,10 +17,11 @@ from hashlib import sha256
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgemart.llm.license_texts import KNOWN_LICENSES, License
+from lodgemart.functions.arrays import bound, running
+from lodgemart.llm.license_texts import KNOWN_LICENSES, License, LicenseDigest
 from lodgemart.llm.texts import over_texts, pieces
 
 # Spellings that count as the same word, each with the one that stands for it.
@@ -37,6 +38,8 @@ EQUIVALENT_SPELLINGS = {
     "judgement": "judgment",
     "licence": "license",
     "licenced": "licensed",
+    "licencee": "licensee",
+    "licencees": "licensees",
     "licences": "licenses",
     "merchantibility": "merchantability",
     "organisation": "organization",
@@ -45,6 +48,8 @@ EQUIVALENT_SPELLINGS = {
     "programme": "program",
     "recognise": "recognize",
     "sublicence": "sublicense",
+    "sublicenced": "sublicensed",
+    "sublicences": "sublicenses",
     "unlicence": "unlicense",
     "whilst": "while",
     "wilful": "willful",
@@ -68,25 +73,24 @@ _PASSAGES_TYPE = "array<struct<first_line: int, last_line: int, entire: boolean,
 
 def find_licenses(
     docs: DataFrame,
-    known: Sequence[License] = KNOWN_LICENSES,
+    known: Sequence[License | LicenseDigest] = KNOWN_LICENSES,
     id_column: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
     """Each document's id, canonical ``digest``, the ``license`` that it is, and its ``matches``.
 
     ``license`` is null unless the entire text is a known one. ``matches`` lists every licence in
-    the text with its ``first_line`` and ``last_line``, counted from one. If known licences share a
-    wording, all are listed and ``license`` is the least. Texts are read whole. Null counts as the
-    empty text, which matches nothing. Rows with the same id and canonical text give one row, also
-    if the id is null. Other columns are ignored, and an empty table gives an empty result.
+    the text with its ``first_line`` and ``last_line``, counted from one, but for those inside
+    another, such as the sample notice in an appendix. If known licences share a wording, all are
+    listed and ``license`` is the least. Texts are read whole. Null counts as the empty text, which
+    matches nothing. Rows with the same id and canonical text give one row, also if the id is null.
+    Other columns are ignored, and an empty table gives an empty result.
     """
-    wordings = {(name, "".join(canonical_lines(wording))) for name, wording in known}
-    if any(len(wording) < _OPENING_LENGTH for _, wording in wordings):
-        raise ValueError(f"a licence needs at least {_OPENING_LENGTH} letters or digits")
+    wordings = {digest_of(one) if isinstance(one, License) else one for one in known}
     lengths = defaultdict(set)
-    for _, wording in wordings:
-        lengths[wording[:_OPENING_LENGTH]].add(len(wording))
-    digests = [{"license": name, "digest": _digest(wording)} for name, wording in wordings]
+    for wording in wordings:
+        lengths[wording.opening].add(wording.length)
+    digests = [{"license": wording.identifier, "digest": wording.digest} for wording in wordings]
     catalogue = pa.Table.from_pylist(digests, pa.schema({"license": "utf8", "digest": "utf8"}))
 
     def digest_all(texts: list[bytes]) -> pa.Array:
@@ -102,9 +106,38 @@ def find_licenses(
         .groupBy("id", "own_digest")
         .agg(F.min(F.when(F.col("entire"), F.col("license"))), F.sort_array(F.collect_set(match)))
         .toDF(id_column, "digest", "license", "matches")
+        .withColumn("matches", _outermost(F.col("matches")))
     )
 
 
+def _outermost(matches: Column) -> Column:
+    """The matches that lie inside no longer one, in the order of their lines."""
+
+    def reach(match: Column) -> Column:
+        return match.last_line * 2**32 - match.first_line
+
+    def keyed(match: Column) -> Column:
+        return F.struct(F.array(match.first_line, -match.last_line), match.alias("match"))
+
+    def if_furthest(match: Column, furthest: Column) -> Column:
+        return F.when(reach(match) == furthest, match)
+
+    def uncovered(ordered: Column) -> Column:
+        furthest = running(F.transform(ordered, reach), F.greatest)
+        return F.array_compact(F.zip_with(ordered, furthest, if_furthest))
+
+    outer_first = F.sort_array(F.transform(matches, keyed))["match"]
+    return F.when(F.size(matches) > 1, bound(outer_first, uncovered)).otherwise(matches)
+
+
+def digest_of(known: License) -> LicenseDigest:
+    """Reduce a wording to what a scan needs, so that a catalogue need not hold long texts."""
+    text = "".join(canonical_lines(known.text))
+    if len(text) < _OPENING_LENGTH:
+        raise ValueError(f"a licence needs at least {_OPENING_LENGTH} letters or digits")
+    return LicenseDigest(known.identifier, text[:_OPENING_LENGTH], len(text), _digest(text))
+
+
 def canonical_lines(text: str) -> Iterator[str]:
     """Each line's significant letters and digits. Joined, they are the canonical text."""
     after_copyright = False

@@ -2,17 +2,27 @@
 
 import textwrap
 from hashlib import sha256
+from pathlib import Path
 
 import pytest
 
 from lodgemart.llm import jobs
-from lodgemart.llm.license_texts import FULL_TEXTS, License
+from lodgemart.llm.license_texts import FULL_TEXTS, LONG_TEXTS, License
 from lodgemart.llm.licenses import canonical_lines, find_licenses
 from tests.llm.corpus import ODD_TEXTS, documents, prose, saved, with_clashing_columns
 from tests.support import tuples
 
 WORDING = {identifier: text for identifier, text in reversed(FULL_TEXTS)}
 
+# Where Debian keeps the published texts of long licences, and its name for each.
+PUBLISHED = Path("/usr/share/common-licenses")
+PUBLISHED_FILES = {
+    **{name: name for name in ("Apache-2.0", "CC0-1.0", "MPL-1.1", "MPL-2.0")},
+    **{f"{name}-only": name for name in ("GFDL-1.2", "GFDL-1.3", "LGPL-2.1")},
+    **{f"{name}.0-only": name for name in ("GPL-2", "GPL-3", "LGPL-3")},
+    "Artistic-1.0-Perl": "Artistic",
+}
+
 
 def canonical(text):
     return "".join(canonical_lines(text))
@@ -51,6 +61,24 @@ def test_entire_texts_and_passages_are_recognised(spark):
     assert {doc.digest for doc in found if doc.doc_id in (100, 101, 102)} == {sha256().hexdigest()}
 
 
+@pytest.mark.skipif(not PUBLISHED.is_dir(), reason="needs the licence texts of a Debian system")
+def test_long_licences_are_recognised_by_their_digests(spark):
+    assert set(PUBLISHED_FILES) == {known.identifier for known in LONG_TEXTS}
+    cases = []
+    for name, file in PUBLISHED_FILES.items():
+        text = (PUBLISHED / file).read_text(encoding="utf-8")
+        commented = textwrap.indent(text.upper().replace("LICENSE", "LICENCE"), "# ")
+        terms = "".join(text.partition("END OF TERMS AND CONDITIONS")[:2])
+        cases += [
+            (f"Copyright 2031 Ada Example\n{commented}", name, [name]),
+            (terms, name, [name]),
+            (f"{prose(1)}\n{text}\n{prose(2)}", None, [name]),
+            (terms.lower().replace(" not ", " ").replace("all rights", "some rights"), None, []),
+        ]
+    found = find_licenses(documents(spark, enumerate(text for text, *_ in cases)))
+    assert tuples(found.orderBy("doc_id"), "license", "matches.license") == [c[1:] for c in cases]
+
+
 def test_a_catalogue_of_ones_own(spark):
     docs = documents(spark, [(1, "DO WHAT\nyou like!")])
     known = [License("B", "Do what you like."), License("A", "do what you like")]
