@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgemart.llm.groups import Forest, back_to_rows, distinct_values, grouped_values
-from lodgemart.llm.product_codes import ProductQuantiser
+from lodgemart.llm.product_codes import CALIBRATION_PAIRS, ProductQuantiser
 from lodgemart.llm.vectors import (
     Shape,
     as_matrix,
@@ -35,6 +35,7 @@ from lodgemart.sources.scratch import staged
 SAMPLE_ROWS = 2**16
 BLOCK_ROWS = 2**14
 _SAMPLE_ROWS_PER_LIST = 16
+_SAMPLE_ROWS_PER_HELD_OUT = 4
 _PAIRS_PER_STEP = 2**18
 _MOST_QUERIES_PER_STEP = 256
 # Covers the rounding of single-precision distance tables.
@@ -53,8 +54,10 @@ def embedding_groups(
     """Each row's id, its ``n_links`` to other rows, and the lowest id it reaches, ``component_id``.
 
     Linked vectors have a cosine of at least ``min_cosine`` in double precision. Enough lists are
-    probed to find a ``recall`` share of the pairs that lie just on that threshold. The index is
-    fitted on at most ``sample_rows`` vectors and holds all. ``block_rows`` only divides the work.
+    probed to find a ``recall`` share of the pairs that lie just on that threshold, as estimated on
+    vectors that the index was not fitted on. A ``recall`` of 1 probes all lists: it is exact, and
+    its work is quadratic. The index is fitted on at most ``sample_rows`` vectors and holds all.
+    ``block_rows`` only divides the work.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with
     nothing. Nor does a row without an id, whose component is null. Shorter vectors count as padded
@@ -69,10 +72,8 @@ def embedding_groups(
     if not shape.rows:
         return vectors.selectExpr("id", "0L", "id").toDF(id_column, "n_links", "component_id")
 
-    sample = unit(draw_sample(values, shape, sample_rows))
-    lists = max(1, min(isqrt(shape.rows), len(sample) // _SAMPLE_ROWS_PER_LIST))
-    quantiser = ProductQuantiser.fit(sample, lists)
-    probes = quantiser.sufficient_probes(sample, min_cosine, recall)
+    sample = unit(draw_sample(values, shape, sample_rows + CALIBRATION_PAIRS))
+    quantiser, probes = calibrated_quantiser(sample, shape.rows, min_cosine, recall, sample_rows)
     index = staged(_indexed(values, quantiser, probes))
     found = staged(_search(index, quantiser, min_cosine, block_rows))
 
@@ -88,6 +89,17 @@ def embedding_groups(
     )
 
 
+def calibrated_quantiser(
+    sample: np.ndarray, rows: int, min_cosine: float, recall: float, sample_rows: int = SAMPLE_ROWS
+) -> tuple[ProductQuantiser, int]:
+    """A quantiser for ``rows`` vectors from one part of a sample, and its probes from the rest."""
+    spared = min(CALIBRATION_PAIRS, len(sample) // _SAMPLE_ROWS_PER_HELD_OUT)
+    training, held_out = np.split(sample, [min(sample_rows, len(sample) - spared)])
+    lists = max(1, min(isqrt(rows), len(training) // _SAMPLE_ROWS_PER_LIST))
+    quantiser = ProductQuantiser.fit(training, lists)
+    return quantiser, quantiser.sufficient_probes(held_out, min_cosine, recall)
+
+
 def _indexed(values: DataFrame, quantiser: ProductQuantiser, probes: int) -> DataFrame:
     """Add the ``lists`` that a vector probes, its own first, and its ``code`` and ``error``."""
 

@@ -11,10 +11,10 @@ from lodgemart.llm.vectors import table_sums, unit
 
 SUBSPACE_WIDTH = 8
 CODEWORDS = 256
+CALIBRATION_PAIRS = 4096
 _ROWS_PER_CODEWORD = 32
 _LLOYD_STEPS = 8
 _ROWS_PER_STEP = 1024
-_CALIBRATION_PAIRS = 4096
 
 
 @dataclass(frozen=True)
@@ -37,14 +37,20 @@ class ProductQuantiser:
         steps = _distances_in_steps(vectors, self.centres)
         return np.vstack([np.argsort(step, axis=1)[:, :count].astype(np.int32) for step in steps])
 
-    def sufficient_probes(self, sample: np.ndarray, cosine: float, recall: float) -> int:
+    def sufficient_probes(self, held_out: np.ndarray, cosine: float, recall: float) -> int:
         """How many lists to probe so that a ``recall`` share of pairs at just that cosine meet.
 
-        Each sample vector is turned towards another until it reaches the cosine. Two vectors meet
-        if either probes the other's list. Closer pairs meet more often still.
+        The vectors must be ``held_out`` of the fit: one that helped to place a centre lies nearer
+        to it than other rows do, and needs fewer probes. Each is turned towards another until it
+        reaches the cosine, and towards several if they are few. Two vectors meet if either probes
+        the other's list. Closer pairs meet more often still. No sample can vouch for all pairs, so
+        a ``recall`` of 1 takes all lists.
         """
-        vectors = sample[:_CALIBRATION_PAIRS]
-        others = np.roll(vectors, 1, axis=0)
+        if recall == 1 or len(held_out) < 2:
+            return len(self.centres)
+        lap, row = np.divmod(np.arange(CALIBRATION_PAIRS), len(held_out))
+        vectors = held_out[row]
+        others = held_out[row - 1 - lap % (len(held_out) - 1)]
         sideways = unit(others - vectors * (others * vectors).sum(axis=1, keepdims=True))
         turned = cosine * vectors + np.sqrt(1 - cosine**2) * sideways
         own, their = (self.nearest_lists(side, len(self.centres)) for side in (vectors, turned))

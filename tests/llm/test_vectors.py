@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from lodgemart.llm import jobs
-from lodgemart.llm.embedding_groups import embedding_groups
+from lodgemart.llm.embedding_groups import calibrated_quantiser, embedding_groups
 from lodgemart.llm.neighbours import BitQuantiser, nearest_neighbours
 from lodgemart.llm.product_codes import ProductQuantiser
 from lodgemart.llm.vectors import unit
@@ -55,6 +55,29 @@ def test_pairs_near_the_threshold_are_found_and_none_below_it(spark, tmp_path):
     assert (found.kept == (found.vec_id == found.component_id)).all()
 
 
+def test_pairs_are_found_in_a_table_much_larger_than_the_sample(spark):
+    originals = directions(12, 4000)
+    vectors = as_stored(originals, turned(originals, 0.9001, 13))
+    found = embedding_groups(embeddings(spark, enumerate(vectors)), sample_rows=1024)
+    assert found.where("component_id = vec_id - 4000").count() >= 0.99 * 4000
+
+
+@pytest.mark.parametrize("lists", [1024, 4096])
+def test_the_probes_of_a_large_table_suffice_for_unseen_pairs(lists):
+    quantiser, probes = calibrated_quantiser(directions(14, 65_536 + 4096), lists**2, 0.9, 0.995)
+    unseen = directions(15, 5000)
+    own, their = (quantiser.nearest_lists(v, probes) for v in (unseen, turned(unseen, 0.9, 16)))
+    assert len(quantiser.centres) == lists and probes < lists / 20
+    assert ((own == their[:, :1]) | (their == own[:, :1])).any(axis=1).mean() >= 0.99
+
+
+def test_full_recall_finds_every_pair_on_the_threshold(spark):
+    originals = directions(17, 4000)
+    vectors = as_stored(originals, turned(originals, 0.9001, 18))
+    found = embedding_groups(embeddings(spark, enumerate(vectors)), recall=1, sample_rows=256)
+    assert sorted(tuples(found)) == [(n, 1, n % 4000) for n in range(8000)]
+
+
 def test_crowds_copies_and_chains_are_counted_exactly_in_small_blocks(spark):
     lone, chain = directions(3, 200, 20), [directions(4, 1, 20)]
     for step in range(30):
