@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 
 from lodgemart.functions.calendar import midnight
 from lodgemart.functions.filters import is_available, is_earning, present
-from lodgemart.operators.joins import lookup, union_all
+from lodgemart.operators.joins import lookup, lookup_group, union_all
 from lodgemart.operators.ranking import count_up, top_per_group
 from lodgemart.operators.scans import group_sum, ordered_scan, row_number
 from lodgemart.sources.scratch import staged
 from lodgemart.sources.tables import Source, open_tables
 
-# A guest's listings are paired in random parties of about this size, so that a travel desk with a
-# million of them makes a few million pairs and not a trillion.
-PARTY_SIZE = 10
+# A guest with more listings than this is a *desk*, whose pairs are counted without being listed: a
+# million listings would make a trillion. The number only divides the work, and changes no count.
+DESK_LISTINGS = 256
 # A listing's companions count half once it has this many pairs.
 PRIOR_PAIRS = 10
 # A visited listing, and likewise the market, makes this many suggestions for each pick.
@@ -57,17 +57,55 @@ def recommend_listings(
 
 
 def _companions(history: DataFrame, count: int) -> DataFrame:
-    """For each listing, the Available ones that its guests booked most, and their ``share``."""
-    parties = history.groupBy("guest_id").agg(F.ceil(F.count("*") / PARTY_SIZE).alias("parties"))
-    party = F.expr("pmod(xxhash64(guest_id, listing_id), parties)")
-    dealt = lookup(history, parties, "guest_id").withColumn("party", party)
-    others = dealt.where("available").selectExpr("guest_id", "party", "listing_id AS companion")
-    paired = dealt.join(others, ["guest_id", "party"]).where("listing_id != companion")
-    pairs = staged(paired.groupBy("listing_id", "companion").count())
-    totals = pairs.groupBy("listing_id").agg((F.sum("count") + PRIOR_PAIRS).alias("total"))
+    """For each listing, the Available ones that its guests booked most, and their ``share``.
+
+    Every pair of every guest's listings counts.
+    """
+    guests = history.groupBy("guest_id").agg(
+        (F.count("*") > DESK_LISTINGS).alias("desk"), F.count_if("available").alias("on_offer")
+    )
+    visits = staged(lookup(history, guests, "guest_id"))
+    all_pairs = F.expr("sum(on_offer - int(available))")
+    totals = visits.groupBy("listing_id").agg((all_pairs + PRIOR_PAIRS).alias("total"))
+
+    ordinary = visits.where("NOT desk")
+    others = ordinary.where("available").selectExpr("guest_id", "listing_id AS companion")
+    paired = ordinary.join(others, "guest_id").selectExpr("listing_id", "companion", "1 AS count")
+    pairs = _with_desks(paired, visits.where("desk"), count)
     best = top_per_group(pairs, ["listing_id"], [F.desc("count"), "companion"], count, "place")
     shares = best.join(totals, "listing_id").withColumn("share", F.expr("count / total"))
-    return shares.select("listing_id", "companion", "share")
+    return staged(shares.select("listing_id", "companion", "share"))
+
+
+def _with_desks(paired: DataFrame, desk_visits: DataFrame, count: int) -> DataFrame:
+    """The full ``count`` of every pair that can be among the first so many of its listing.
+
+    Listings with the same desks form a *circle*, and shared desks are counted between circles. A
+    companion that no ordinary guest pairs with a listing can only place if it leads by desks
+    alone, so just those leaders join ``paired``. One more is kept, as one may be the listing.
+    """
+    listed = desk_visits.groupBy("listing_id", "available").agg(
+        F.sort_array(F.collect_list("guest_id")).alias("desks")
+    )
+    circles = staged(listed.groupBy("desks").agg(F.min("listing_id").alias("circle")))
+    members = staged(lookup_group(listed, circles, "desks").drop("desks"))
+    seats = circles.select("circle", F.explode("desks").alias("guest_id"))
+    meetings = lookup(seats, seats.withColumnRenamed("circle", "other"), "guest_id")
+    overlaps = staged(meetings.groupBy("circle", "other").agg(F.count("*").alias("shared")))
+
+    own = members.drop("available")
+    theirs = members.where("available").selectExpr("listing_id AS companion", "circle AS other")
+    lowest = top_per_group(theirs, ["other"], ["companion"], count + 1, "place")
+    offers = lookup(overlaps, lowest, "other")
+    leaders = top_per_group(offers, ["circle"], [F.desc("shared"), "companion"], count + 1, "place")
+    led = lookup(own, leaders, "circle").selectExpr("listing_id", "companion", "0 AS count")
+
+    contenders = union_all([paired, led]).where("listing_id != companion")
+    pairs = contenders.groupBy("listing_id", "companion").agg(F.sum("count").alias("count"))
+    placed = lookup(lookup(pairs, own, "listing_id", "left"), theirs, "companion", "left")
+    return lookup(placed, overlaps, ["circle", "other"], "left").selectExpr(
+        "listing_id", "companion", "count + coalesce(shared, 0) AS count"
+    )
 
 
 def _from_the_market(history: DataFrame, k: int) -> list[DataFrame]:

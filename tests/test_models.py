@@ -1,6 +1,7 @@
 """Models are judged on held-out rows, against the simple rule that they have to beat."""
 
 import math
+import random
 from collections import Counter, defaultdict
 from datetime import datetime
 
@@ -9,6 +10,7 @@ import pandas as pd
 import pytest
 
 from lodgemart import jobs
+from lodgemart.plans.models import recommendations
 from lodgemart.plans.models.forecasts import market_forecast
 from lodgemart.plans.reports.sql import EARNING, PLACED, RATED
 from tests.odd_rows import odd_marketplace
@@ -119,6 +121,35 @@ def test_every_guest_gets_all_the_new_listings_that_are_due(spark, odd):
     checked_recommendations(spark, odd, past, candidates)
 
 
+@pytest.mark.parametrize("size", [40, 600])
+def test_all_listings_of_a_busy_guest_are_companions(spark, landed, size):
+    visits = [(1, size), *((2, listing) for listing in range(1, size + 1))]
+    root = landed(
+        listing=[row("listing", listing) for listing in range(1, size + 1)],
+        booking=[row("booking", n, guest_id=g, listing_id=at) for n, (g, at) in enumerate(visits)],
+    )
+    picks = tuples(jobs.recommend_listings(spark, root))
+    assert sorted(picks) == [(1, n, n) for n in range(1, 11)]
+
+
+@pytest.mark.parametrize("desk_listings", [0, 20, 1000])
+def test_companions_equal_a_count_of_all_pairs(spark, monkeypatch, desk_listings):
+    dice = random.Random(1)
+    guests = [dice.sample(range(150), size) for size in [120, 90, 60, *range(1, 16)]]
+    expected = []
+    for listing in range(150):
+        fellows = (other for booked in guests if listing in booked for other in booked)
+        counts = Counter(other for other in fellows if other != listing and other % 4)
+        total = counts.total() + recommendations.PRIOR_PAIRS
+        best = sorted(counts.items(), key=lambda pair: (-pair[1], pair[0]))[:5]
+        expected += [(listing, other, count / total) for other, count in best]
+
+    visits = [(guest, at, at % 4 > 0) for guest, booked in enumerate(guests) for at in booked]
+    history = spark.createDataFrame(visits, "guest_id long, listing_id long, available boolean")
+    monkeypatch.setattr(recommendations, "DESK_LISTINGS", desk_listings)
+    assert_same_rows(tuples(recommendations._companions(history, 5)), expected)
+
+
 @pytest.mark.parametrize("tables", ["sample", "odd"])
 def test_forecasts_cover_every_city_and_beat_last_year(spark, request, tables):
     root = request.getfixturevalue(tables)
