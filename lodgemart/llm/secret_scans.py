@@ -64,7 +64,7 @@ FORMAT_RULES = (
     Rule("stripe_key", r"[rs]k_live_[A-Za-z0-9]{20,}"),
     Rule("google_key", r"AIza[A-Za-z0-9_-]{35}"),
     Rule("web_token", r"(?<![\w-])eyJ[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{16,}"),
-    Rule("url_password", r"://[^\s:/@]{1,64}:[^\s:/@]{3,128}@"),
+    Rule("url_password", r"://[^\s:/@]++:[^\s:/@]{3,}+@"),
 )
 
 RULES = (*BASE_RULES, *FORMAT_RULES)
