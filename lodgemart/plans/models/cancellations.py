@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,14 +39,26 @@ def predict_cancellation(
             (F.col("booking_date") < midnight(cutoff)).alias("is_history"),
             _features().alias("features"),
         )
-    ).withColumn("features", array_to_vector(F.col("features")))
-    history = bookings.where("is_history").selectExpr("features", "double(cancelled) AS label")
+    )
+    history = bookings.where("is_history").select(
+        array_to_vector(F.col("features")).alias("features"), F.expr("double(cancelled) AS label")
+    )
     recent = bookings.where("NOT is_history")
     if history.isEmpty():
         return recent.select("booking_id", "cancelled", F.lit(UNINFORMED).alias("probability"))
     model = LogisticRegression(family="binomial", regParam=1e-3, tol=1e-4).fit(history)
-    probability = vector_to_array(F.col("probability"))[1].alias("probability")
-    return model.transform(recent).select("booking_id", "cancelled", probability)
+    return recent.select("booking_id", "cancelled", _probability(model).alias("probability"))
+
+
+def _probability(model: LogisticRegressionModel) -> Column:
+    """The model's prediction for the array ``features``, from its weights alone.
+
+    ``transform`` would send the tasks the model's training summary and with it the session, which
+    cannot be serialised once any job in it has observed metrics.
+    """
+    weights = model.coefficients.toArray().tolist()
+    margin = sum(F.col("features")[n] * weight for n, weight in enumerate(weights))
+    return 1 / (1 + F.exp(-(margin + model.intercept)))
 
 
 def _features() -> Column:

@@ -8,6 +8,8 @@ from datetime import datetime
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from lodgemart import jobs
 from lodgemart.plans.models import recommendations
@@ -56,6 +58,16 @@ def test_held_out_statuses_do_not_inform_the_probabilities(spark, odd, landed):
     assert_same_rows(first, second)
 
 
+def test_cancellations_are_predicted_after_another_job_observed_metrics(spark, landed):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    past = [
+        row("booking", n, booking_date="2024-12-01 12:00", booking_status=status)
+        for n, status in enumerate(["Cancelled", "Completed", "Completed", "Confirmed"])
+    ]
+    root = landed(**one_of_each(booking=[*past, row("booking", 9)]))
+    assert tuples(jobs.predict_cancellation(spark, root)) == [(9, False, pytest.approx(0.25))]
+
+
 def test_suggested_prices_beat_the_median(spark, sample):
     rows = tuples(jobs.predict_nightly_price(spark, sample).where("price_per_night > 0"))
     median = scalar(
