@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from lodgemart.functions.calendar import midnight
 from lodgemart.functions.filters import is_available, is_earning, present
-from lodgemart.operators.joins import lookup, lookup_group, union_all
+from lodgemart.operators.joins import flag_matches, lookup, lookup_group, union_all
 from lodgemart.operators.ranking import count_up, top_per_group
 from lodgemart.operators.scans import group_sum, ordered_scan, row_number
+from lodgemart.session import shuffle_partitions
 from lodgemart.sources.scratch import staged
 from lodgemart.sources.tables import Source, open_tables
 
@@ -22,6 +23,10 @@ DESK_LISTINGS = 256
 PRIOR_PAIRS = 10
 # A visited listing, and likewise the market, makes this many suggestions for each pick.
 SUGGESTIONS_PER_PICK = 2
+# Pairs and suggestions are added up in tasks of about this many rows.
+ROWS_PER_TASK = 500_000
+# Decimal sums do not depend on the order of the rows, so ties always break the same way.
+SHARE = "decimal(18,15)"
 
 
 def recommend_listings(
@@ -38,21 +43,46 @@ def recommend_listings(
     visits = tables["booking"].where(before).select("guest_id", "listing_id").distinct()
     listings = tables["listing"].select("listing_id", is_available().alias("available"))
     history = staged(lookup(visits, listings, "listing_id"))
+    desks = history.groupBy("guest_id").count().where(F.col("count") > DESK_LISTINGS)
+    booked = flag_matches(history, staged(desks.select("guest_id")), "desk")
 
-    suggested = lookup(history, _companions(history, SUGGESTIONS_PER_PICK * k), "listing_id")
+    companions = _companions(history, SUGGESTIONS_PER_PICK * k).selectExpr(
+        "listing_id", f"share::{SHARE} AS share", "companion"
+    )
+    suggested = lookup(booked, companions, "listing_id")
     candidates = [
-        suggested.selectExpr("guest_id", "companion AS listing_id", "share"),
-        *_from_the_market(history, k),
-        history.selectExpr("guest_id", "listing_id", "true AS visited"),
+        suggested.selectExpr("guest_id", "desk", "companion AS listing_id", "share"),
+        *_from_the_market(booked, k),
+        booked.selectExpr("guest_id", "desk", "listing_id", "true AS visited"),
     ]
-    # Decimal sums do not depend on the order of the rows, so ties always break the same way.
+    tasks = _tasks_for(spark, history.count() * SUGGESTIONS_PER_PICK * k)
+    return _picks(union_all(candidates), k, tasks)
+
+
+def _tasks_for(spark: SparkSession, rows: int) -> int:
+    """How many tasks add up so many rows, each in the same memory whatever their number.
+
+    Spark would size the tasks by the visits that enter a join, not by the many rows that leave it.
+    """
+    return max(shuffle_partitions(spark), rows // ROWS_PER_TASK + 1)
+
+
+def _picks(candidates: DataFrame, k: int, tasks: int) -> DataFrame:
+    """Each guest's ``k`` unvisited candidates with the highest sum of shares.
+
+    One task adds up and ranks all candidates of a *lane*. A guest has one lane and a desk many, so
+    only the best of each lane are shuffled again.
+    """
+    order = [F.desc("score"), "listing_id"]
     scored = (
-        union_all(candidates)
-        .groupBy("guest_id", "listing_id")
-        .agg(F.expr("sum(share::decimal(18,15)) AS score"), F.count("visited").alias("visits"))
+        candidates.withColumn("lane", F.expr(f"if(desk, pmod(hash(listing_id), {tasks}), 0)"))
+        .repartition(tasks, "guest_id", "lane")
+        .groupBy("guest_id", "lane", "listing_id")
+        .agg(F.sum("share").alias("score"), F.count("visited").alias("visits"))
         .where("visits = 0")
     )
-    picks = top_per_group(scored, ["guest_id"], [F.desc("score"), "listing_id"], k, "pick_rank")
+    best = top_per_group(scored, ["guest_id", "lane"], order, k, "place")
+    picks = top_per_group(best.repartition(tasks, "guest_id"), ["guest_id"], order, k, "pick_rank")
     return picks.select("guest_id", "pick_rank", "listing_id")
 
 
@@ -68,21 +98,18 @@ def _companions(history: DataFrame, count: int) -> DataFrame:
     all_pairs = F.expr("sum(on_offer - int(available))")
     totals = visits.groupBy("listing_id").agg((all_pairs + PRIOR_PAIRS).alias("total"))
 
-    ordinary = visits.where("NOT desk")
-    others = ordinary.where("available").selectExpr("guest_id", "listing_id AS companion")
-    paired = ordinary.join(others, "guest_id").selectExpr("listing_id", "companion", "1 AS count")
-    pairs = _with_desks(paired, visits.where("desk"), count)
+    pairs = _pair_counts(visits.where("NOT desk"), visits.where("desk"), count)
     best = top_per_group(pairs, ["listing_id"], [F.desc("count"), "companion"], count, "place")
     shares = best.join(totals, "listing_id").withColumn("share", F.expr("count / total"))
     return staged(shares.select("listing_id", "companion", "share"))
 
 
-def _with_desks(paired: DataFrame, desk_visits: DataFrame, count: int) -> DataFrame:
+def _pair_counts(ordinary: DataFrame, desk_visits: DataFrame, count: int) -> DataFrame:
     """The full ``count`` of every pair that can be among the first so many of its listing.
 
     Listings with the same desks form a *circle*, and shared desks are counted between circles. A
     companion that no ordinary guest pairs with a listing can only place if it leads by desks
-    alone, so just those leaders join ``paired``. One more is kept, as one may be the listing.
+    alone, so just those leaders join their pairs. One more is kept, as one may be the listing.
     """
     listed = desk_visits.groupBy("listing_id", "available").agg(
         F.sort_array(F.collect_list("guest_id")).alias("desks")
@@ -98,12 +125,23 @@ def _with_desks(paired: DataFrame, desk_visits: DataFrame, count: int) -> DataFr
     lowest = top_per_group(theirs, ["other"], ["companion"], count + 1, "place")
     offers = lookup(overlaps, lowest, "other")
     leaders = top_per_group(offers, ["circle"], [F.desc("shared"), "companion"], count + 1, "place")
-    led = lookup(own, leaders, "circle").selectExpr("listing_id", "companion", "0 AS count")
+    pair = ["listing_id", "companion", "circle", "other"]
+    led = lookup(own, leaders, "circle").selectExpr(*pair, "0 AS count")
 
-    contenders = union_all([paired, led]).where("listing_id != companion")
-    pairs = contenders.groupBy("listing_id", "companion").agg(F.sum("count").alias("count"))
-    placed = lookup(lookup(pairs, own, "listing_id", "left"), theirs, "companion", "left")
-    return lookup(placed, overlaps, ["circle", "other"], "left").selectExpr(
+    placed = staged(lookup(ordinary, own, "listing_id", "left"))
+    others = placed.where("available").selectExpr(
+        "guest_id", "listing_id AS companion", "circle AS other"
+    )
+    paired = placed.join(others, "guest_id").selectExpr(*pair, "1 AS count")
+    size = (placed.agg(F.sum("on_offer")).first()[0] or 0) + members.count() * (count + 1)
+    pairs = (
+        union_all([paired, led])
+        .where("listing_id != companion")
+        .repartition(_tasks_for(placed.sparkSession, size), "listing_id", "companion")
+        .groupBy(*pair)
+        .agg(F.sum("count").alias("count"))
+    )
+    return lookup(pairs, overlaps, ["circle", "other"], "left").selectExpr(
         "listing_id", "companion", "count + coalesce(shared, 0) AS count"
     )
 
@@ -122,18 +160,18 @@ def _from_the_market(history: DataFrame, k: int) -> list[DataFrame]:
             order=["most_first", "listing_id"],
             place=row_number(),
             all_visits=group_sum("count"),
-        ).selectExpr("place", "listing_id", "count / all_visits AS share")
+        ).selectExpr("place", "listing_id", f"(count / all_visits)::{SHARE} AS share")
     )
     head_places = SUGGESTIONS_PER_PICK * k
     head = chart.where(F.col("place") <= head_places).drop("place")
     guests = (
         history.join(F.broadcast(head), "listing_id", "left")
-        .groupBy("guest_id")
+        .groupBy("guest_id", "desk")
         .agg((F.count("*") + k).alias("depth"), F.count("share").alias("in_head"))
     )
     whole_head = head.agg(F.collect_list(F.struct("listing_id", "share"))).scalar()
     deeper = count_up(guests.where(F.col("in_head") > head_places - k), "depth", "place")
     return [
-        guests.select("guest_id", whole_head.alias("head")).select("guest_id", F.inline("head")),
+        guests.withColumn("head", whole_head).select("guest_id", "desk", F.inline("head")),
         lookup(deeper.where(F.col("place") > head_places), chart, "place"),
     ]

@@ -144,6 +144,16 @@ def test_all_listings_of_a_busy_guest_are_companions(spark, landed, size):
     assert sorted(picks) == [(1, n, n) for n in range(1, 11)]
 
 
+def test_more_suggestions_take_more_tasks_and_give_the_same_picks(spark, odd, monkeypatch):
+    expected = tuples(jobs.recommend_listings(spark, odd))
+    visits = sum(map(len, recommendation_task(odd)[0].values()))
+    monkeypatch.setattr(recommendations, "ROWS_PER_TASK", visits)
+    monkeypatch.setattr(recommendations, "DESK_LISTINGS", 3)
+    picks = jobs.recommend_listings(spark, odd)
+    assert picks.rdd.getNumPartitions() >= 10 * recommendations.SUGGESTIONS_PER_PICK
+    assert_same_rows(tuples(picks), expected)
+
+
 @pytest.mark.parametrize("desk_listings", [0, 20, 1000])
 def test_companions_equal_a_count_of_all_pairs(spark, monkeypatch, desk_listings):
     dice = random.Random(1)
