@@ -13,12 +13,19 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 Keys = str | Sequence[str]
 
+# A batch of up to this many rows is broadcast as it is and needs no Bloom filter.
+SMALL_BATCH = 5_000
+# A Bloom filter has one 64-bit word for so many keys. It is broadcast, so its size is bounded.
+KEYS_PER_WORD, MAX_WORDS = 4, 2**19
+# With more keys than this in a word, a Bloom filter would let most rows through.
+CROWDED_WORD = 32
+
 
 def lookup(rows: DataFrame, per_id: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
     """Join ``rows`` to a side with few rows per integer id. A null id matches nothing."""
@@ -44,16 +51,37 @@ def flag_matches(rows: DataFrame, ids: DataFrame, flag: str) -> DataFrame:
 
 
 def matching(table: DataFrame, batch: DataFrame, *key: str) -> DataFrame:
-    """The rows of a large table whose ``key`` occurs in a batch. A small batch saves its shuffle.
+    """The rows of a large table whose ``key`` occurs in a batch. Few others are shuffled."""
+    candidates = possibly_matching(table, batch, *key, above=SMALL_BATCH)
+    return lookup_group(candidates, batch.select(*key).distinct(), key, "left_semi")
+
+
+def possibly_matching(table: DataFrame, batch: DataFrame, *key: str, above: int = 0) -> DataFrame:
+    """All rows of a large table whose ``key`` occurs in a batch, and some others, unshuffled.
 
-    Ids rise with time and batches favour recent ones, so the scan is also told their range, which
-    lets it skip the row groups and pages that lie outside.
+    Ids rise with time and batches favour recent ones, so the scan is told their range, which lets
+    it skip the row groups and pages that lie outside. A Bloom filter of the batch's keys drops
+    most other rows, which a join with a batch too large to broadcast would have to shuffle. It is
+    built for a batch of more than ``above`` rows.
     """
+    leading = F.col(key[0])
+    size, lowest, highest = batch.agg(F.count("*"), F.min(leading), F.max(leading)).first()
     if batch.schema[key[0]].dataType == LongType():
-        leading = F.col(key[0])
-        lowest, highest = batch.agg(F.min(leading), F.max(leading)).first()
         table = table.where(leading.between(lowest, highest) | leading.isNull())
-    return lookup_group(table, batch.select(*key).distinct(), key, "left_semi")
+    hash_alike = table.select(*key).dtypes == batch.select(*key).dtypes
+    if not (hash_alike and above < size <= CROWDED_WORD * MAX_WORDS):
+        return table
+    word, bits = _bloom_place(key, min(size // KEYS_PER_WORD + 1, MAX_WORDS))
+    words = batch.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_set = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return table.join(F.broadcast(words), is_set, "left_semi")
+
+
+def _bloom_place(key: Sequence[str], words: int) -> tuple[Column, Column]:
+    """The word of a Bloom filter that stands for a row's key, and its three bits in that word."""
+    lot = f"xxhash64({', '.join(key)})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({lot}, {n}) & 63))" for n in (0, 6, 12))
+    return F.expr(f"pmod(shiftright({lot}, 18), {words})"), F.expr(bits)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

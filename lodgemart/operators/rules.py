@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgemart.model import Table, table_named
-from lodgemart.operators.joins import lookup, lookup_group, union_all
+from lodgemart.operators.joins import lookup, lookup_group, matching, union_all
 from lodgemart.sources.tables import Tables
 
 
@@ -151,14 +151,14 @@ def with_faults(rows: DataFrame, table: Table, found: Sequence[DataFrame]) -> Da
 
 
 def parents_named_by(batch: DataFrame, table: Table, tables: Tables) -> Tables:
-    """The tables, with the parents of ``table`` cut down to the rows that a small batch names.
+    """The tables, with the parents of ``table`` cut down to the rows that a batch names.
 
     An anti join cannot broadcast the batch and would shuffle every parent; this semi join can.
     """
     named = {}
     for field in table.references:
-        ids = batch.select(field.name).distinct().toDF(*table_named(field.parent).key)
-        named[field.parent] = tables[field.parent].join(ids, ids.columns, "left_semi")
+        ids = batch.select(field.name).dropna().toDF(*table_named(field.parent).key)
+        named[field.parent] = matching(tables[field.parent], ids, *ids.columns)
     return tables.replace(**named)
 
 

@@ -1,10 +1,12 @@
 """The shapes of plans on which behaviour at scale depends."""
 
+from collections import Counter
+
 import pytest
 
 from lodgemart import Tables, jobs, load_tables
 from lodgemart.model import BOOKING, PAYMENT, REVIEW
-from lodgemart.operators.joins import lookup
+from lodgemart.operators.joins import lookup, matching, possibly_matching
 from lodgemart.plans.loading.marketplace import with_verdicts
 from tests.support import executed_plan
 
@@ -26,6 +28,16 @@ def test_a_hot_key_is_split_even_between_aggregations_on_that_key(spark, configu
     assert "skew=true" in executed_plan(lookup(rows, counts, "key", how).groupBy("key").max())
 
 
+@pytest.mark.parametrize("key", ["nullif(id, 0)", "string(nullif(id, 0))"])
+def test_a_large_batch_spares_the_shuffle_of_rows_that_it_does_not_name(spark, configure, key):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    table, batch = (spark.range(0, 100_000, step).selectExpr(f"{key} AS key") for step in (1, 10))
+    found = matching(table, batch, "key")
+    assert "BroadcastHashJoin" in executed_plan(found)
+    assert Counter(found.collect()) == Counter(batch.collect())
+    assert possibly_matching(table, batch, "key").count() < 12_000
+
+
 def shuffles(frame):
     """The partitioning and the columns of each shuffle that is planned for a DataFrame."""
     pending = [frame._jdf.queryExecution().executedPlan().initialPlan()]
