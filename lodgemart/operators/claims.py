@@ -1,19 +1,33 @@
 """First come, first served, where each claimant gets all the items it asks for or none.
 
 Whether a claimant succeeds depends on which earlier ones did, so this is a greedy maximal
-independent set. It is settled in parallel waves (Blelloch, Fineman and Shun, 2012): whoever is
-first in line for all their items wins, and whoever wants an item of a winner loses. A chain of
-rivals takes one wave for every two links, and each wave reads only the claims still undecided.
+independent set. It is settled in parallel waves (after Blelloch, Fineman and Shun, 2012): each task
+serves a range of claimants in order, as far as no earlier range has a say, and then whoever wants
+an item of a winner loses. A chain of rivals within a range takes one wave, any other at most one
+for every two links, and each wave reads only the claims still undecided.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lodgemart.operators.joins import lookup, lookup_group, union_all
+from lodgemart.session import send_with_tasks
 from lodgemart.sources.scratch import staged
 
+send_with_tasks(__name__)
+
+# A task serves about this many claims. The number only divides the work, and changes no outcome.
+CLAIMS_PER_TASK = 100_000
+
 
 def losing_claimants(claims: DataFrame, claimant: str, item: str) -> DataFrame:
     """The claimants that find an item taken when they are served in ascending order.
@@ -22,17 +36,37 @@ def losing_claimants(claims: DataFrame, claimant: str, item: str) -> DataFrame:
     """
     undecided = _contested(claims.select(claimant, item).toDF("claimant", "item"))
     losers = []
-    while not undecided.isEmpty():
-        behind = undecided.where("claimant != head")
-        waiting = behind.select("claimant").distinct()
-        lost = lookup(behind, waiting.toDF("head"), "head", "left_anti").select("claimant")
-        losers.append(lost)
-        undecided = _contested(lookup(undecided, waiting.subtract(lost), "claimant", "left_semi"))
+    while size := undecided.count():
+        ranges = undecided.repartitionByRange(math.ceil(size / CLAIMS_PER_TASK), "claimant")
+        schema = StructType([*undecided.schema]).add("won", "boolean")
+        served = staged(ranges.sortWithinPartitions("claimant").mapInArrow(_serve, schema))
+        losers.append(served.where("NOT won").select("claimant"))
+        waiting = served.where("won IS NULL")
+        if waiting.isEmpty():
+            break
+        beaten = lookup_group(waiting, served.where("won").select("item"), "item", "left_semi")
+        losers.append(staged(beaten.select("claimant").distinct()))
+        undecided = _contested(lookup(waiting, losers[-1], "claimant", "left_anti"))
     if not losers:
         return claims.select(claimant).limit(0)
     return staged(union_all(losers).distinct().toDF(claimant))
 
 
+def _serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add to a range of sorted claims whether their claimant ``won``; null if it has to wait."""
+    if not (received := list(batches)):
+        return
+    claims, is_free, outcomes = pa.Table.from_batches(received), {}, {}
+    for claimant, own in groupby(zip(*claims.to_pydict().values()), itemgetter(0)):
+        # Nothing is known of an item whose line starts in an earlier range.
+        found = {item: is_free.get(item, head == claimant or None) for _, item, head in own}
+        won = False if False in found.values() else None if None in found.values() else True
+        is_free |= found if won is False else dict.fromkeys(found, False if won else None)
+        outcomes[claimant] = won
+    per_claim = [outcomes[claimant] for claimant in claims["claimant"].to_pylist()]
+    yield from claims.append_column("won", pa.array(per_claim, pa.bool_())).to_batches()
+
+
 def _contested(claims: DataFrame) -> DataFrame:
     """The claims to items that several want, each with the claimant at the ``head`` of the line."""
     claims = claims.select("claimant", "item")

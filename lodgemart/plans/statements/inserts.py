@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from lodgemart.model import ACCOUNTS, ADMIN, BOOKING, LISTING, NORMALISED, STATEMENT_FEED, Table
 from lodgemart.operators.claims import losing_claimants
 from lodgemart.operators.joins import flag_matches, lookup, lookup_group, matching, union_all
-from lodgemart.operators.rules import orphans, row_key, with_faults
+from lodgemart.operators.rules import orphans, parents_named_by, row_key, with_faults
 from lodgemart.plans.feed.lines import failure_details, line_failure
 from lodgemart.plans.feed.standing import store_marks, store_standing_rows
 from lodgemart.plans.loading.exchange import measure
@@ -42,8 +42,11 @@ def apply_insert_statements(
     tables, decided = open_tables(spark, source), {}
     with Store(spark, out).transaction() as change:
         _prepare(change, tables)
+        # Typing depends on no stored row, so it does not wait for a table's parents.
+        typing = {name: partial(_typed, change, tables, t) for name, t in NORMALISED.items()}
+        typed = dict(zip(typing, change.together(*typing.values())))
         for generation in parents_first(NORMALISED):
-            inserts = [partial(_insert, change, t, insert_lines(tables, t)) for t in generation]
+            inserts = [partial(_insert, change, table, typed[table.name]) for table in generation]
             decided.update(zip(generation, change.together(*inserts)))
         new_listings = decided[LISTING].where("stands").select(*LISTING.columns)
         unmarked = change.read(UNMARKED).join(new_listings, LISTING.key, "left_anti")
@@ -79,10 +82,15 @@ def _prepare(change: Transaction, tables: Tables) -> None:
     change.declare(LEDGER, StructType.fromDDL(LEDGER_COLUMNS))
 
 
+def _typed(change: Transaction, tables: Tables, table: Table) -> DataFrame:
+    """One table's typed lines, for which the feed is read and rid of its copies only once."""
+    return change.stage(typed_inserts(insert_lines(tables, table), table))
+
+
 def _insert(change: Transaction, table: Table, lines: DataFrame) -> DataFrame:
-    """Decide one table's lines and bring the stored table in line with the outcomes."""
-    lost = orphans(lines, table, change.tables(), BY_LINE)
-    tested = with_faults(typed_inserts(lines, table), table, lost)
+    """Decide one table's typed lines and bring the stored table in line with the outcomes."""
+    lost = orphans(lines, table, parents_named_by(lines, table, change.tables()), BY_LINE)
+    tested = with_faults(lines, table, lost)
     judged = change.stage(tested.select("*", line_failure().alias("failure"), failure_details()))
     earlier = change.read(LEDGER).where(_is_inserted() & (F.col("table_name") == table.name))
     conflicts = _conflicts(change, _claims(change, table, judged, earlier), judged)

@@ -2,9 +2,11 @@
 
 import random
 from collections import defaultdict
+from unittest.mock import Mock
 
 import pytest
 
+from lodgemart.operators import claims as serving
 from lodgemart.operators.claims import losing_claimants
 from lodgemart.operators.components import connected_components
 from lodgemart.operators.cycles import strong_components
@@ -73,3 +75,24 @@ def test_claimants_are_served_in_order(spark):
             taken |= items
     claims = frame(spark, [(claimant, item) for claimant in wishes for item in wishes[claimant]])
     assert_same_rows(tuples(losing_claimants(claims, "a", "b")), losers)
+
+
+def test_a_chain_of_rivals_is_settled_in_one_wave(spark, monkeypatch):
+    monkeypatch.setattr(serving, "_contested", waves := Mock(wraps=serving._contested))
+    chain = frame(spark, [(n, n + step) for n in range(12) for step in (0, 1)])
+    assert_same_rows(tuples(losing_claimants(chain, "a", "b")), [(n,) for n in range(1, 12, 2)])
+    assert waves.call_count == 1
+
+
+def test_rivals_in_different_tasks_are_served_in_order(spark, monkeypatch):
+    monkeypatch.setattr(serving, "CLAIMS_PER_TASK", 25)
+    dice = random.Random(7)
+    wishes = {n: set(dice.sample(range(120), dice.randint(1, 3))) for n in range(100)}
+    taken, losers = set(), []
+    for claimant, items in wishes.items():
+        if taken & items:
+            losers.append((claimant,))
+        else:
+            taken |= items
+    claims = frame(spark, [(claimant, item) for claimant in wishes for item in wishes[claimant]])
+    assert_same_rows(tuples(losing_claimants(claims, "a", "b")), losers)
