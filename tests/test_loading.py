@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from lodgemart import SchemaMismatch, Store, create_views, jobs, load_tables
-from lodgemart.model import GUEST, NORMALISED, TABLES
+from lodgemart.model import BOOKING, GUEST, NORMALISED, TABLES
 from lodgemart.operators.rules import ALL_FAULTS
 from lodgemart.plans.integrity.checks import find_violations
 from lodgemart.plans.loading.increment import extend_store
@@ -17,6 +17,7 @@ from lodgemart.sources.csv import read_csv, write_csv
 from lodgemart.sources.store import Transaction
 from tests.odd_rows import TEXTS
 from tests.support import assert_same_rows, executed_plan, one_of_each, row, run_sql, tuples
+from tests.test_plans import shuffles
 
 
 def data_files(folder):
@@ -64,6 +65,23 @@ def test_an_increment_respects_stored_rows_and_releases_mended_ones(spark, lande
     assert_same_rows(quarantine, [(*entry, "clashing") for entry in clashing])
 
 
+def test_resent_and_stored_rows_are_each_shuffled_once(spark, landed, out, configure, monkeypatch):
+    arrived = load_tables(spark, landed(**one_of_each(booking=[row("booking", 1)] * 2)))
+    store, stage, planned = Store(spark, out), Transaction.stage, []
+    load_store(arrived, store)
+
+    def watched(transaction, rows):
+        if rows.columns == [*BOOKING.columns, "is_stored"]:
+            planned.extend(shuffles(rows))
+        return stage(transaction, rows)
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(Transaction, "stage", watched)
+    after = extend_store(arrived, store, ["booking"])
+    assert sum(columns.count("|--") >= len(BOOKING.columns) for _, columns in planned) == 2
+    assert after.read("booking").count() == 1 and after.read("quarantine").isEmpty()
+
+
 def test_a_late_guest_alone_releases_their_booking_and_its_payment(spark, landed, out):
     made = "2025-03-09 02:30:00.000001"
     booking = row("booking", 1, booking_status="Confirmed", booking_date=made)
