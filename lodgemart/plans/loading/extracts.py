split_marketplace_by_country: shuffle log rows twice, not three times

Symptom: Splitting by country shuffled about seven times its input.
Evidence: On 0.11 GB it wrote and read 775 MB of shuffle. Each log was shuffled whole to drop copies, to join its parent and to be laid out by country; bookings went through the first two again just for their keys.
Fix: Drop copies in the shuffle and sort of the join, and take the bookings' countries from the written bookings. Rows of a parent with more than one task's share keep the map-side merge and the splittable join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1251 -> 1050 s, shuffle 7.19 -> 5.30 GB, spill 0.00 -> 0.00 GB, read 2.31 -> 2.36 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 4916 -> 3897 s, shuffle 49.27 -> 32.88 GB, spill 0.05 -> 0.00 GB, read 13.51 -> 14.24 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1147 -> 1048 s, shuffle 7.17 -> 5.32 GB, spill 0.00 -> 0.00 GB, read 2.29 -> 2.35 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lodgemart.model import ADMIN, PROPERTY, TABLES, USERS, Table
+from lodgemart.functions.filters import present
+from lodgemart.model import ADMIN, BOOKING, LISTING, PROPERTY, TABLES, USERS, Table
 from lodgemart.operators.joins import lookup, union_all
 from lodgemart.plans.loading.marketplace import parents_first
+from lodgemart.session import shuffle_partitions
 from lodgemart.sources.store import Snapshot, Store, Transaction
 from lodgemart.sources.tables import Source, Tables, open_tables
 
@@ -35,10 +37,15 @@ def split_marketplace_by_country(
     """
     tables = open_tables(spark, source)
     with Store(spark, out).transaction() as split:
-        own = _own_rows(split, tables)
-        for generation in reversed(list(parents_first(TABLES))):
-            split.together(*(partial(_write, split, tables, table, own) for table in generation))
-        split.replace("extracts", own[PROPERTY.name].select("extract", "country").distinct())
+        placed = tables[PROPERTY.name].withColumn("extract", _folder_name(F.col("country")))
+        owners = _own_keys(split, tables, placed)
+        # No booking crosses a border, so the written ones say where their children belong.
+        _write(split, tables, BOOKING, owners)
+        owners[BOOKING.name] = split.read(BOOKING.name).select(*BOOKING.key, "extract")
+        others = {name: table for name, table in TABLES.items() if table is not BOOKING}
+        for generation in reversed(list(parents_first(others))):
+            split.together(*(partial(_write, split, tables, table, owners) for table in generation))
+        split.replace("extracts", placed.select("extract", "country").distinct())
     keys = union_all(
         split.read(name).selectExpr("extract", f"'{name}' AS table_name", f"{table.key[0]} AS key")
         for name, table in TABLES.items()
@@ -62,24 +69,54 @@ def _folder_name(country: Column) -> Column:
     return F.coalesce(named, F.lit("unknown"))
 
 
-def _own_rows(split: Transaction, tables: Tables) -> dict[str, DataFrame]:
-    """The properties and all below them, each row with the one ``extract`` that it belongs to."""
-    placed = tables[PROPERTY.name].withColumn("extract", _folder_name(F.col("country")))
-    own, owners = {PROPERTY.name: placed}, {}
-    for name, column in BELONGS_THROUGH.items():
-        parent = TABLES[name].field(column).parent
-        if parent not in owners:
-            owners[parent] = split.stage(own[parent].select(column, "extract"))
-        own[name] = lookup(tables.once(name), owners[parent], column)
-    return own
+def _own_keys(split: Transaction, tables: Tables, placed: DataFrame) -> dict[str, DataFrame]:
+    """The keys of the properties and their listings, each with the ``extract`` it belongs to."""
+    properties = split.stage(placed.select(*PROPERTY.key, "extract"))
+    listings = lookup(tables.once(LISTING.name), properties, BELONGS_THROUGH[LISTING.name])
+    listings = split.stage(listings.select(*LISTING.key, "extract"))
+    return {PROPERTY.name: properties, LISTING.name: listings}
 
 
-def _write(split: Transaction, tables: Tables, table: Table, own: dict[str, DataFrame]) -> None:
-    """Write a table once its children are written. Only a snapshot is named across borders."""
+def _own_rows(tables: Tables, log: Table, owners: dict[str, DataFrame]) -> DataFrame:
+    """A log's rows without copies, each with the ``extract`` of its parent.
+
+    Copies have the same parent, so the shuffle and the sort of the join bring them together too.
+    Such a join cannot be split. The rows of a busy parent therefore go apart: they lose their
+    copies on the map side and stay spread over all tasks.
+    """
+    rows, column = tables[log.name], BELONGS_THROUGH[log.name]
+    parents = owners[log.field(column).parent]
+    if log.name not in tables.with_copies:
+        return lookup(rows, parents, column)
+    is_busy = F.col(column).isin(_busy_ids(rows, column))
+    busy = lookup(tables.once(log.name, where=is_busy), parents.where(is_busy), column)
+    quiet = _distinct_by_sorting(rows.where(~is_busy), column).join(parents, column)
+    return union_all([busy, quiet])
+
+
+def _busy_ids(rows: DataFrame, column: str) -> list[int]:
+    """The ids with more than one task's share of the rows. There are fewer of them than tasks."""
+    tasks = shuffle_partitions(rows.sparkSession)
+    counts = rows.where(present(column)).rollup(column).count()
+    largest = dict(counts.orderBy(F.desc("count"), column).take(tasks))
+    total = largest.pop(None, 0)
+    return [value for value, count in largest.items() if count * tasks > total]
+
+
+def _distinct_by_sorting(rows: DataFrame, column: str) -> DataFrame:
+    """Each row that has a value in ``column`` once, partitioned and sorted for a join on it."""
+    copies = Window.partitionBy(column, *rows.drop(column).columns).orderBy(column)
+    gathered = rows.where(present(column)).repartition(column)
+    numbered = gathered.withColumn("_copy", F.row_number().over(copies))
+    return numbered.where("_copy = 1").drop("_copy")
+
+
+def _write(split: Transaction, tables: Tables, table: Table, owners: dict[str, DataFrame]) -> None:
+    """Write a table. Only a snapshot is named across borders and has to wait for its children."""
     if table.log:
-        rows = own[table.name]
+        rows = _own_rows(tables, table, owners)
     else:
-        owned = [own[table.name].select("extract", *table.key)] if table.name in own else []
+        owned = [owners[table.name]] if table.name in owners else []
         held = union_all([*owned, *_named(split, tables, table)]).distinct()
         rows = tables[table.name].join(held, table.key)
     # Rebalancing gathers a small country in one file and spreads a large one over many.
@@ -88,12 +125,16 @@ def _write(split: Transaction, tables: Tables, table: Table, own: dict[str, Data
 
 
 def _named(split: Transaction, tables: Tables, parent: Table) -> list[DataFrame]:
-    """For each reference to a table, the keys that the rows of each extract name through it."""
+    """For each reference to a table, the keys that the rows of each extract name through it.
+
+    The reference through which a log belongs is left out: it names only the extract's own rows.
+    """
     found = [
         split.read(child.name).select("extract", field.name).dropna().toDF("extract", *parent.key)
         for child in TABLES.values()
         for field in child.references
         if field.parent == parent.name
+        and not (child.log and field.name == BELONGS_THROUGH[child.name])
     ]
     if parent is USERS:
         approvers = union_all(_named(split, tables, ADMIN)).distinct()

@@ -1,13 +1,15 @@
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import date
 
 import pytest
 
-from lodgemart import Store, jobs, load_tables
+from lodgemart import Store, Tables, jobs, load_tables
 from lodgemart.model import SNAPSHOTS, TABLES
 from lodgemart.plans.loading.extracts import BELONGS_THROUGH, read_extract
 from lodgemart.plans.loading.history import merge_delivery, tables_as_of
-from tests.support import assert_same_rows, executed_plan, read_rows, row, tuples
+from lodgemart.sources.store import Transaction
+from tests.support import assert_same_rows, executed_plan, one_of_each, read_rows, row, tuples
+from tests.test_plans import shuffles
 
 JANUARY, FEBRUARY = date(2026, 1, 1), date(2026, 2, 1)
 
@@ -79,3 +81,57 @@ def test_each_country_gets_its_rows_and_all_that_they_name(spark, request, out,
     for name in ("users", "property", "review"):
         assert_same_rows(tuples(unknown[name]), list(extracts[None][name]))
     assert "PartitionFilters: [isnotnull(extract" in executed_plan(unknown["booking"])
+
+
+def booked_and_paid(times):
+    """As many listings, each with one booking that has one payment."""
+    ids = range(1, times + 1)
+    return one_of_each(
+        listing=[row("listing", n) for n in ids],
+        booking=[row("booking", n, listing_id=n) for n in ids],
+        payment=[row("payment", n, booking_id=n) for n in ids],
+    )
+
+
+def test_a_split_drops_copies_in_the_shuffle_of_the_join(spark, landed, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    tables, whole_rows, replace = booked_and_paid(20), {}, Transaction.replace
+    tables["review"] = [row("review", n, booking_id=max(n - 20, 1)) for n in range(40)]
+
+    def noting_shuffles(split, name, rows, **options):
+        if name in ("booking", "payment", "review"):
+            last = TABLES[name].columns[-1]
+            whole_rows[name] = [by for by, columns in shuffles(rows) if last in columns]
+        replace(split, name, rows, **options)
+
+    monkeypatch.setattr(Transaction, "replace", noting_shuffles)
+    jobs.split_marketplace_by_country(spark, landed(**tables))
+    # Once to meet their parents, and once to be arranged in files.
+    assert len(whole_rows["booking"]) == len(whole_rows["payment"]) == 2
+    # The reviews of the one busy booking are dealt out by their own values.
+    assert any("review_id#" in by for by in whole_rows["review"])
+
+
+def test_a_split_drops_only_exact_copies_under_busy_and_quiet_parents(spark, landed, out):
+    tables = booked_and_paid(40)
+    tables["payment"] += [row("payment", n, booking_id=1) for n in range(100, 140)]
+    for parent in (1, 2):
+        odd = [(None, 5), (None, None), (parent, 7), (parent, None)]
+        tables["payment"] += 2 * [row("payment", n, booking_id=parent, amount=a) for n, a in odd]
+    placed = Counter((p["payment_id"], p["booking_id"], p["amount"]) for p in tables["payment"])
+    tables["payment"] += [row("payment", 200, booking_id=None), row("payment", 201, booking_id=99)]
+    tables["booking"] += [row("booking", None), row("booking", 99, listing_id=None)]
+    source = load_tables(spark, landed(**tables))
+
+    def payments(source):
+        jobs.split_marketplace_by_country(spark, source, out)
+        extract = read_extract(Store(spark, out).snapshot(), "Norland")
+        assert extract["booking"].count() == 41 and extract["review"].isEmpty()
+        return Counter(tuples(extract["payment"], "payment_id", "booking_id", "amount"))
+
+    assert payments(source) == Counter(set(placed))
+    assert payments(Tables.of({name: source[name] for name in TABLES}, with_copies=())) == placed
+
+
+def test_an_empty_marketplace_has_no_extracts(spark, landed):
+    assert jobs.split_marketplace_by_country(spark, landed()).isEmpty()
