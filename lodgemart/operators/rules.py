@@ -108,8 +108,8 @@ def orphans(
 ) -> list[DataFrame]:
     """For each reference, the ``key`` and the ``faults`` of the rows that name no parent.
 
-    Only the distinct values of a reference meet its parent, and only the unknown ones meet the
-    rows again. So neither a hot listing nor the many null admins ever gather in one task.
+    Each reference is read once, with nothing but the key. The many null admins enter no join, and
+    the rows of a hot listing are split over tasks like those of any ``lookup``.
     """
     found, key = [], list(key or table.key)
     for field in table.references:
@@ -118,8 +118,7 @@ def orphans(
         if [field.name] == key:
             lost = named.join(known, field.name, "left_anti")
         else:
-            unknown = named.select(field.name).distinct().join(known, field.name, "left_anti")
-            lost = lookup(named, unknown, field.name, "left_semi")
+            lost = lookup(named, known, field.name, "left_anti")
         found.append(at_fault(lost, key, Fault.ORPHAN, field.name))
     return found
 

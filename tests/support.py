@@ -11,6 +11,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from lodgemart.model import FEEDS, TABLES, table_named
@@ -155,6 +156,19 @@ def executed_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def scans_of_writes(monkeypatch):
+    """A list that from now on receives the file scans behind each Parquet write."""
+    scans, write = [], DataFrameWriter.parquet
+
+    def noting(writer, path):
+        lines = executed_plan(writer._df).splitlines()
+        scans.extend([line for line in lines if "FileScan" in line])
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    return scans
+
+
 @contextmanager
 def running_ahead(request, check):
     """Start ``check`` with the parameters of each selected test that uses the calling fixture.

@@ -16,7 +16,15 @@ from lodgemart.plans.loading.yearly import add_yearly_bookings, read_yearly_book
 from lodgemart.sources.csv import read_csv, write_csv
 from lodgemart.sources.store import Transaction
 from tests.odd_rows import TEXTS
-from tests.support import assert_same_rows, executed_plan, one_of_each, row, run_sql, tuples
+from tests.support import (
+    assert_same_rows,
+    executed_plan,
+    one_of_each,
+    row,
+    run_sql,
+    scans_of_writes,
+    tuples,
+)
 from tests.test_plans import shuffles
 
 
@@ -218,3 +226,44 @@ def test_an_increment_touches_only_its_own_years_and_only_once(spark, landed, ou
     assert data_files(f"{out}/stay_year=2024") == old_year and data_files(out) == everything
     stored = read_yearly_bookings(spark, out)
     assert_same_rows(tuples(stored, "stay_year"), [(2024,), (2025,), (2025,), (None,)])
+
+
+def test_a_load_reads_references_and_common_parents_once(spark, odd, out, configure, monkeypatch):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    scans = scans_of_writes(monkeypatch)
+    jobs.load_marketplace(spark, odd, out)
+    # For the whole rows, and for each reference.
+    assert sum(f"{odd}/booking.parquet" in scan for scan in scans) == 1 + 3
+    assert sum(f"{odd}/listing.parquet" in scan for scan in scans) == 1 + 1
+    # For payments, reviews and cancellations together, and for the Booked marks.
+    assert sum(f"{out}/booking/" in scan and "kept=true" in scan for scan in scans) == 2
+
+
+def test_a_load_accounts_for_null_keys_repeated_keys_and_null_references(spark, landed, out):
+    bookings = [
+        *2 * [row("booking", 1)],
+        *2 * [row("booking", 2, guest_id=9, listing_id=9)],
+        row("booking", 3, listing_id=None),
+        row("booking", 4, listing_id=2),
+        row("booking", None, guest_id=9),
+    ]
+    tables = one_of_each(
+        listing=[*2 * [row("listing", 1)], row("listing", 2), row("listing", 2, property_id=9)],
+        booking=bookings,
+        payment=[row("payment", 1, booking_id=2)],
+        review=[row("review", 1)],
+    )
+    lines = tuples(jobs.load_marketplace(spark, landed(**tables), out))
+    account = {name: counts for name, *counts in lines}
+    assert account["listing"] == [4, 0, 0, 2, 0, 2, 0]
+    assert account["booking"] == [7, 2, 2, 2, 0, 1, 0]
+    assert account["payment"] == [1, 0, 0, 1, 0, 0, 0]
+    assert account["review"] == [1, 0, 0, 0, 0, 1, 0]
+    assert account["cancellation"] == 7 * [0]
+    refused = Store(spark, out).read("quarantine").where("table_name = 'booking'")
+    assert dict(tuples(refused, "row_key", "reasons")) == {
+        "2": ["orphan:guest_id", "orphan:listing_id"],
+        "3": ["missing:listing_id"],
+        "4": ["orphan:listing_id"],
+        "null": ["null_key:booking_id"],
+    }

@@ -7,6 +7,7 @@ import pytest
 from lodgemart import Tables, jobs, load_tables
 from lodgemart.model import BOOKING, PAYMENT, REVIEW
 from lodgemart.operators.joins import lookup, matching, possibly_matching
+from lodgemart.operators.rules import orphans
 from lodgemart.plans.loading.marketplace import with_verdicts
 from tests.support import executed_plan
 
@@ -28,6 +29,16 @@ def test_a_hot_key_is_split_even_between_aggregations_on_that_key(spark, configu
     assert "skew=true" in executed_plan(lookup(rows, counts, "key", how).groupBy("key").max())
 
 
+def test_the_search_for_orphans_splits_a_hot_parent(spark, configure):
+    configure(AS_IF_LARGE)
+    ids = spark.range(0, 60_000, 1, 8)
+    payments = ids.selectExpr("xxhash64(id) payment_id", "if(id % 3 = 0, 0, id) booking_id")
+    parents = Tables.of({"booking": spark.range(6_000).toDF("booking_id")})
+    (lost,) = orphans(payments, PAYMENT, parents)
+    assert "skew=true" in executed_plan(lost)
+    assert lost.count() == 36_000
+
+
 @pytest.mark.parametrize("key", ["nullif(id, 0)", "string(nullif(id, 0))"])
 def test_a_large_batch_spares_the_shuffle_of_rows_that_it_does_not_name(spark, configure, key):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
