apply_insert_statements: read the feed and each stored parent once

Symptom: Applying inserts read the feed and the stored tables many times over.
Evidence: The feed was scanned for each of twelve tables, a stored parent for its own key and again for every reference to it, and all claims were searched twice for doubles. On 0.01 GB it had read 2,525,316 rows when it was stopped at the memory limit, shortly before its end.
Fix: Set the feed's inserts aside by table in one pass. Look up all keys named of a parent in one scan and keep them in step with its inserts. Find doubled claims once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1598 -> 1389 s, shuffle 2.24 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 3.54 -> 2.67 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 5529 -> 4282 s, shuffle 16.87 -> 15.02 GB, spill 0.00 -> 0.00 GB, read 21.30 -> 15.97 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 537 -> 570 MB; with hot keys, at 1 GB of input CPU 1502 -> 1419 s, shuffle 2.06 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 3.39 -> 2.56 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -26,6 +26,12 @@ def store_standing_rows(change: Transaction, table: Table, lines: DataFrame) ->
         change.upsert(table.name, gained.unionByName(lost), table.key, remove=~F.col("stands"))
 
 
+def standing_keys(stored: DataFrame, table: Table, lines: DataFrame) -> DataFrame:
+    """What ``store_standing_rows`` leaves of some ``stored`` keys, and the keys that it adds."""
+    kept = stored.join(lines.where(LOST), table.key, "left_anti")
+    return kept.union(lines.where(GAINED).select(*table.key))
+
+
 def store_marks(
     change: Transaction, bookings: DataFrame, standing: DataFrame, unmarked: DataFrame
 ) -> None:

@@ -8,12 +8,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lodgemart.model import ACCOUNTS, ADMIN, BOOKING, LISTING, NORMALISED, STATEMENT_FEED, Table
+from lodgemart.model import (
+    ACCOUNTS,
+    ADMIN,
+    BOOKING,
+    ID,
+    LISTING,
+    NORMALISED,
+    STATEMENT_FEED,
+    Field,
+    Table,
+)
 from lodgemart.operators.claims import losing_claimants
 from lodgemart.operators.joins import flag_matches, lookup, lookup_group, matching, union_all
 from lodgemart.operators.rules import orphans, parents_named_by, row_key, with_faults
-from lodgemart.plans.feed.lines import failure_details, line_failure
-from lodgemart.plans.feed.standing import store_marks, store_standing_rows
+from lodgemart.plans.feed.lines import failure_details, is_operation, line_failure
+from lodgemart.plans.feed.standing import standing_keys, store_marks, store_standing_rows
 from lodgemart.plans.loading.exchange import measure
 from lodgemart.plans.loading.marketplace import ROW_AS_JSON, parents_first
 from lodgemart.plans.statements.lines import insert_lines, typed_inserts
@@ -24,6 +34,7 @@ LEDGER, REFUSED, UNMARKED = "insert_outcomes", "refused_inserts", "listings_befo
 LEDGER_COLUMNS = """line_seq bigint, statement_id bigint, table_name string, outcome string,
     row_sum decimal(38,6), row_key string"""
 BY_LINE = STATEMENT_FEED.key
+PARENTS = {field.parent for table in NORMALISED.values() for field in table.references}
 
 
 def apply_insert_statements(
@@ -43,10 +54,13 @@ def apply_insert_statements(
     with Store(spark, out).transaction() as change:
         _prepare(change, tables)
         # Typing depends on no stored row, so it does not wait for a table's parents.
-        typing = {name: partial(_typed, change, tables, t) for name, t in NORMALISED.items()}
+        by_table = _inserts_by_table(change, tables)
+        typing = {name: partial(_typed, change, by_table, t) for name, t in NORMALISED.items()}
         typed = dict(zip(typing, change.together(*typing.values())))
+        seeking = [partial(_named_keys, change, NORMALISED[name], typed) for name in PARENTS]
+        keys = dict(zip(PARENTS, change.together(*seeking)))
         for generation in parents_first(NORMALISED):
-            inserts = [partial(_insert, change, table, typed[table.name]) for table in generation]
+            inserts = [partial(_insert, change, t, typed[t.name], keys) for t in generation]
             decided.update(zip(generation, change.together(*inserts)))
         new_listings = decided[LISTING].where("stands").select(*LISTING.columns)
         unmarked = change.read(UNMARKED).join(new_listings, LISTING.key, "left_anti")
@@ -82,18 +96,41 @@ def _prepare(change: Transaction, tables: Tables) -> None:
     change.declare(LEDGER, StructType.fromDDL(LEDGER_COLUMNS))
 
 
+def _inserts_by_table(change: Transaction, tables: Tables) -> Tables:
+    """Read the feed once and set its inserts aside so that each table reads only its own."""
+    is_insert = is_operation("insert") & F.col("table_name").isin(*NORMALISED)
+    inserts = tables[STATEMENT_FEED.name].where(is_insert)
+    return tables.replace(statement_feed=change.stage_by(inserts, "table_name"))
+
+
 def _typed(change: Transaction, tables: Tables, table: Table) -> DataFrame:
-    """One table's typed lines, for which the feed is read and rid of its copies only once."""
+    """One table's typed lines, which are read and rid of their copies only once."""
     return change.stage(typed_inserts(insert_lines(tables, table), table))
 
 
-def _insert(change: Transaction, table: Table, lines: DataFrame) -> DataFrame:
-    """Decide one table's typed lines and bring the stored table in line with the outcomes."""
-    lost = orphans(lines, table, parents_named_by(lines, table, change.tables()), BY_LINE)
+def _named_keys(change: Transaction, parent: Table, typed: dict[str, DataFrame]) -> DataFrame:
+    """The stored keys of a parent that any line names, as its own key or through a reference."""
+    named = [typed[parent.name].select(*parent.key)]
+    for name, table in NORMALISED.items():
+        named += [typed[name].select(f.name) for f in table.references if f.parent == parent.name]
+    mentions = Table("mentions", (Field("id", ID, parent=parent.name),))
+    ids = union_all(rows.toDF(*mentions.columns) for rows in named)
+    return change.stage(parents_named_by(ids, mentions, change.tables()).keys(parent.name))
+
+
+def _insert(
+    change: Transaction, table: Table, lines: DataFrame, keys: dict[str, DataFrame]
+) -> DataFrame:
+    """Decide one table's typed lines and bring the stored table in line with the outcomes.
+
+    ``keys`` holds the named keys of each parent. The table's own are brought in line too.
+    """
+    parents = Tables.of({f.parent: keys[f.parent] for f in table.references}, with_copies=())
+    lost = orphans(lines, table, parents, BY_LINE)
     tested = with_faults(lines, table, lost)
     judged = change.stage(tested.select("*", line_failure().alias("failure"), failure_details()))
     earlier = change.read(LEDGER).where(_is_inserted() & (F.col("table_name") == table.name))
-    conflicts = _conflicts(change, _claims(change, table, judged, earlier), judged)
+    conflicts = _conflicts(change, _claims(change, table, judged, earlier, keys), judged)
 
     failed = conflicts.select("statement_id").union(_spoilt(judged)).distinct()
     flagged = judged.join(conflicts.drop("statement_id"), BY_LINE, "left")
@@ -102,6 +139,8 @@ def _insert(change: Transaction, table: Table, lines: DataFrame) -> DataFrame:
     decided = flag_matches(flagged, earlier.select(*BY_LINE), "stood")
     decided = change.stage(decided.selectExpr("*", outcome, "NOT failed AS stands"))
     store_standing_rows(change, table, decided)
+    if table.name in keys:
+        keys[table.name] = change.stage(standing_keys(keys[table.name], table, decided))
     return decided
 
 
@@ -109,7 +148,13 @@ def _spoilt(judged: DataFrame) -> DataFrame:
     return judged.where("failure IS NOT NULL").select("statement_id")
 
 
-def _claims(change: Transaction, table: Table, judged: DataFrame, earlier: DataFrame) -> DataFrame:
+def _claims(
+    change: Transaction,
+    table: Table,
+    judged: DataFrame,
+    earlier: DataFrame,
+    keys: dict[str, DataFrame],
+) -> DataFrame:
     """Each ``item`` that a sound line wants, its key or unique value, and whether it is ``held``.
 
     Rows that ``earlier`` runs inserted hold nothing, because their lines compete again.
@@ -118,7 +163,10 @@ def _claims(change: Transaction, table: Table, judged: DataFrame, earlier: DataF
     for columns in (table.key, *([column] for column in table.unique_columns)):
         item = F.concat_ws(":", F.lit(columns[0]), *columns).alias("item")
         wanted = sound.dropna(subset=columns)
-        stored = matching(change.read(table.name).dropna(subset=columns), wanted, *columns)
+        if columns == table.key and table.name in keys:
+            stored = keys[table.name]
+        else:
+            stored = matching(change.read(table.name).dropna(subset=columns), wanted, *columns)
         held = stored.select(item, row_key(table)).join(earlier, "row_key", "left_anti")
         held = held.select("item").distinct().withColumn("held", F.lit(True))
         named = wanted.select(*BY_LINE, "statement_id", item)
@@ -128,7 +176,8 @@ def _claims(change: Transaction, table: Table, judged: DataFrame, earlier: DataF
 
 def _conflicts(change: Transaction, claims: DataFrame, judged: DataFrame) -> DataFrame:
     """The sound lines whose ``conflict`` is 'taken', or else 'doubled' within their statement."""
-    failing = union_all([_spoilt(judged), claims.where("held"), _doubled(claims)])
+    twins = change.stage(_doubled(claims))
+    failing = union_all([_spoilt(judged), claims.where("held"), twins])
     hopeless = failing.select("statement_id").distinct()
     contending = change.stage(lookup(claims, hopeless, "statement_id", "left_anti"))
     losers = losing_claimants(contending, claimant="statement_id", item="item")
@@ -136,7 +185,7 @@ def _conflicts(change: Transaction, claims: DataFrame, judged: DataFrame) -> Dat
     owned = lookup_group(claims, won.selectExpr("item", "statement_id AS owner"), "item", "left")
     line = [*BY_LINE, "statement_id"]
     taken = change.stage(owned.where("held OR owner < statement_id").select(*line).distinct())
-    doubled = _doubled(claims.join(taken, BY_LINE, "left_anti")).select(*line).distinct()
+    doubled = _doubled(twins.join(taken, BY_LINE, "left_anti")).select(*line).distinct()
     return taken.withColumn("conflict", F.lit("taken")).union(doubled.selectExpr("*", "'doubled'"))
 
 

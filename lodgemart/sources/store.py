@@ -134,6 +134,12 @@ class Transaction(Snapshot):
         rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def stage_by(self, rows: DataFrame, column: str) -> DataFrame:
+        """Like ``stage``, with a folder per value of ``column``: a filter on it reads only one."""
+        path = self.scratch.path(uuid.uuid4().hex)
+        rows.hint("rebalance", column).write.partitionBy(column).parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
     def together(self, *writes: Callable[[], object]) -> list:
         """Run writes to different tables at the same time."""
         return in_parallel(self.spark, writes)

@@ -18,6 +18,7 @@ from tests.support import (
     one_of_each,
     read_rows,
     row,
+    scans_of_writes,
     statements,
     tuples,
 )
@@ -199,6 +200,53 @@ def test_a_late_line_takes_back_its_statement_and_all_that_rests_on_it(spark, la
         jobs.apply_insert_statements(spark, landed(statement_feed=feed[4:]), out)
 
 
+def test_inserts_read_the_feed_and_a_stored_parent_once(spark, landed, out, configure, monkeypatch):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    feed = statements(
+        (1, "insert", "booking", dict(STAY, booking_id=2, listing_id=1)),
+        (2, "insert", "payment", dict(payment_id=1, booking_id=2, amount=5)),
+        (3, "insert", "cancellation", dict(cancellation_id=1, booking_id=1, cancelled_by=1)),
+    )
+    root = landed(**one_of_each(booking=[row("booking", 1)], statement_feed=feed))
+    scans = scans_of_writes(monkeypatch)
+    assert tuples(jobs.apply_insert_statements(spark, root, out), "outcome") == 3 * [("inserted",)]
+    assert sum(f"{root}/statement_feed.parquet" in scan for scan in scans) == 1
+    assert sum(f"{out}/booking/" in scan for scan in scans) == 1
+
+
+def test_inserts_with_null_keys_copies_and_unknown_tables(spark, landed, out):
+    def user(user_id, name):
+        email = name and f"{name}@example.invalid"
+        return dict(user_id=user_id, full_name="Bo", email=email, password="made-up-secret")
+
+    lines = [
+        ("taken", (1, "insert", "users", user(1, "bo"))),
+        ("rolled_back", (1, "insert", "users", user(2, "bo"))),
+        ("doubled", (2, "insert", "users", user(3, "cy"))),
+        ("doubled", (2, "insert", "users", user(3, "di"))),
+        ("missing", (3, "insert", "users", user(None, "ed"))),
+        ("missing", (3, "insert", "users", user(4, None))),
+        ("inserted", (4, "insert", "users", user(5, "bo"))),
+        ("inserted", (5, "insert", "guest", dict(user_id=5))),
+        ("orphan", (6, "insert", "guest", dict(user_id=2))),
+        ("taken", (7, "insert", "guest", dict(user_id=1))),
+        ("malformed", (8, "insert", "host", dict(user_id=5, payload=None))),
+        (None, (9, "insert", "Users", user(6, "fay"))),
+        (None, (9, "insert", None, user(6, "fay"))),
+        (None, (9, None, "users", user(6, "fay"))),
+    ]
+    feed = statements(*(line for _, line in lines))
+    users = [row("users", 1), row("users", 1), row("users", None)]
+    root = landed(**one_of_each(users=users, statement_feed=2 * feed))
+    decided = tuples(jobs.apply_insert_statements(spark, root, out), "line_seq", "outcome")
+    assert sorted(decided) == [(n, outcome) for n, (outcome, _) in enumerate(lines, 1) if outcome]
+
+
+def test_an_empty_feed_inserts_nothing(spark, landed, out):
+    assert jobs.apply_insert_statements(spark, landed(**one_of_each()), out).isEmpty()
+    assert tuples(Store(spark, out).read("users"), "user_id") == [(1,)]
+
+
 def test_a_refused_delete_succeeds_once_its_blockers_are_gone(spark, landed, out):
     feed = statements(
         (1, "delete", "users", dict(user_id=1)),
